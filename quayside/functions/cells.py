@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from quayside.datasets import Kind
 
-# Unicode white space and the separators U+001C to U+001F. The last of them is U+3000.
-_WHITE_SPACE = "".join(rf"\u{point:04x}" for point in range(0x3001) if chr(point).isspace())
+# Unicode white space and the separators U+001C to U+001F, as part of a character class.
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+_CONTENT = rf"(?s)[^{_WHITE_SPACE}](?:.*[^{_WHITE_SPACE}])?"
 
 _NUMBER = r"(?i)^[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\z"
 
@@ -26,13 +27,13 @@ _AS_PLAIN_TIME = "$1$7-$2$5-$3$6 $4$8"
 
 def trimmed(cell: str) -> str:
     """The cell without surrounding white space, or null if nothing else is in it."""
-    # Nearly all cells begin and end in visible ASCII. Passing those through is about three times
-    # as fast as searching the white space list for both ends.
-    clean = (
-        f"{cell} >= '!' AND {cell} < '~' "
-        f"AND substring(CAST({cell} AS BINARY), -1) BETWEEN X'21' AND X'7E'"
-    )
-    return f"IF({clean}, {cell}, nullif(btrim({cell}, '{_WHITE_SPACE}'), ''))"
+    # Nearly all cells begin and end in visible ASCII, and are passed through as they are.
+    last = f"substring(binary({cell}), -1)"
+    clean = f"{cell} >= '!' AND {cell} < '~' AND {last} >= X'21' AND {last} <= X'7E'"
+    # The lambda also keeps the projection out of whole-stage code generation, on purpose. Fused
+    # with typing, a wide feed makes a method too large for the JVM to compile, at twice the cost.
+    stripped = f"filter(array(regexp_extract({cell}, r'{_CONTENT}', 0)), text -> text != '')"
+    return f"IF({clean}, {cell}, get({stripped}, 0))"
 
 
 def as_time(text: str) -> str:

@@ -18,7 +18,7 @@ _SEEDS = (1, 2, 3, 4)
 
 
 def standardized_points(sessions: DataFrame) -> tuple[DataFrame, int]:
-    """``row_id`` and ``features`` of the sessions with sound measures, and how many there are.
+    """``row_id`` and ``features`` of the sessions with sound measures, and about how many differ.
 
     A point is ln(1 + x) of each measure, scaled to mean 0 and variance 1; a constant one is 0.
     """
@@ -27,7 +27,8 @@ def standardized_points(sessions: DataFrame) -> tuple[DataFrame, int]:
     means = [f"avg({name})" for name in BEHAVIOUR]
     spreads = [f"IF(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in BEHAVIOUR]
     logs = materialize(logs, "points")
-    count, *moments = logs.selectExpr("count(*)", *means, *spreads).first()
+    distinct = f"approx_count_distinct(xxhash64({', '.join(BEHAVIOUR)}))"
+    count, *moments = logs.selectExpr(distinct, *means, *spreads).first()
     scaled = (
         f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D"
         for name, mean, spread in zip(BEHAVIOUR, moments, moments[len(BEHAVIOUR) :], strict=False)
@@ -38,12 +39,14 @@ def standardized_points(sessions: DataFrame) -> tuple[DataFrame, int]:
 
 def segment(sessions: DataFrame, segments: int = 6) -> DataFrame:
     """``row_id`` and ``segment`` by k-means. A fit that leaves a segment empty is tried anew."""
-    points, count = standardized_points(sessions)
-    if not count:
+    points, distinct_points = standardized_points(sessions)
+    k = min(segments, distinct_points)
+    if k < 2:
         return points.selectExpr("row_id", "0 AS segment")
     for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= min(segments, count):
+        # Each step of the seeding finds at least one new centre, even among a few points.
+        model = KMeans(k=k, initSteps=k - 1, seed=seed, maxIter=100, tol=0.02).fit(points)
+        if all(model.summary.clusterSizes):
             break
     return model.transform(points).selectExpr("row_id", "prediction AS segment")
 

@@ -8,56 +8,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import lookup, reusable_lookup
+from quayside.operators.joins import lookup, lookup_each, reusable_lookup
 from quayside.runtime import materialize
 
-_STEPS_PER_PASS = 7
+_STEPS_PER_PASS = 6
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """Weighted PageRank of distinct ``source``, ``target`` pairs with a positive ``weight``.
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Weighted PageRank of distinct, non-null ``source``, ``target`` pairs with a ``weight``.
 
-    The result has ``node``, ``weight_in``, ``weight_out`` and ``rank``, which adds up to 1. A node
-    without outgoing edges passes its rank on evenly to all nodes. The iteration ends when a whole
-    pass of several steps moves the ranks by less than ``tolerance`` in total.
-
-    The share that all nodes get alike is held still within a pass, and the ranks are rescaled
-    after it. That share only scales the solution, and holding it spares a job per step.
+    The result has ``node``, ``weight_in``, ``weight_out`` and ``rank``, which adds up to 1. A dead
+    end passes its rank on evenly to all nodes. The iteration stops when the total error left, as
+    judged from how fast the passes shrink, is below ``tolerance``.
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr(
         "stack(2, target, weight, 0 * weight, source, 0 * weight, weight) AS (node, into, out_of)"
     )
     nodes = aggregate(ends, ["node"], "sum(into) AS weight_in", "sum(out_of) AS weight_out")
-    totals = "sum(rank)", "sum(IF(weight_out = 0, rank, 0))"
-    ranks = materialize(nodes.selectExpr("*", "1D AS rank"), "ranks")
-    node_count, mass, stranded = ranks.selectExpr("count(*)", *totals).first()
+    nodes = materialize(nodes, "nodes")
+    node_count = nodes.count()
     if not node_count:
-        return ranks
-
-    def outflow(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("node AS source", "try_divide(rank, weight_out) AS per_weight")
+        return nodes.selectExpr("*", "0D AS rank")
 
-    follow_edges = reusable_lookup(edges, outflow(ranks), ["source"], fact_key=["source", "target"])
-    moved = float("inf")
+    links = materialize(_links(edges, nodes, node_count), "links")
+    follow_links = reusable_lookup(links, ["source"], fact_key=["source", "target"])
+    ranks = aggregate(links, ["target"], "sum(even_share) AS rank")
+    step = f"sum({1 - damping!r}D * even_share + {damping!r}D * share * rank) AS rank"
+    moved_before = 0.0
     while True:
-        ranks = ranks.selectExpr("node", "weight_in", "weight_out", f"rank / {mass!r}D AS rank")
-        if moved < tolerance:
-            return ranks
-        even_share = (1 - damping + damping * stranded / mass) / node_count
-        start = ranks.withColumnRenamed("rank", "start_rank")
+        start = ranks.toDF("target", "start_rank")
         for _ in range(_STEPS_PER_PASS):
-            flow = follow_edges(outflow(ranks))
-            ranks = aggregate(
-                union_all([start, flow.selectExpr("target AS node", "weight * per_weight AS flow")]),
-                ["node"],
-                "max(weight_in) AS weight_in",
-                "max(weight_out) AS weight_out",
-                "max(start_rank) AS start_rank",
-                f"{even_share!r}D + {damping!r}D * coalesce(sum(flow), 0) AS rank",
-            )
-        ranks = materialize(ranks, "ranks")
-        moved, mass, stranded = ranks.selectExpr("sum(abs(rank - start_rank))", *totals).first()
+            ranks = aggregate(follow_links(ranks.toDF("source", "rank")), ["target"], step)
+        ranks = materialize(ranks.join(start, "target"), "ranks")
+        moved = ranks.selectExpr("sum(abs(rank - start_rank))").first()[0]
+        ranks = ranks.drop("start_rank")
+        # The later passes would move the ranks by a geometric series.
+        if moved < tolerance or moved * moved < tolerance * (moved_before - moved):
+            return nodes.join(ranks.select("target.node", "rank"), "node")
+        moved_before = moved
+
+
+def _links(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """The ``share`` of its source's rank that each link carries, and its target's ``even_share``.
+
+    One extra node, which has a null name, holds the summed rank of all dead ends and links to every
+    node (Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling Nodes", 2007).
+    A step is then a plain join and sum, with no total to wait for.
+    """
+    ends = {
+        "source": nodes.selectExpr("node AS source", "weight_out AS source_weight"),
+        "target": nodes.selectExpr("node AS target", "weight_out = 0 AS is_dead_end"),
+    }
+    even_share = f"{1 / node_count!r}D"
+    links = union_all(
+        [
+            lookup_each(edges, ends, fact_key=["source", "target"]).selectExpr(
+                "source", "target", "is_dead_end", "weight / source_weight AS share"
+            ),
+            ends["target"].selectExpr("*", f"{even_share} AS share", f"{even_share} AS even_share"),
+            # An empty loop keeps the extra node in the iteration when there is no dead end.
+            edges.sparkSession.sql("SELECT 0D AS share"),
+        ]
+    )
+    return links.selectExpr(
+        "*", "explode(IF(is_dead_end, array(target, NULL), array(target))) AS node"
+    ).selectExpr(
+        "struct(source AS node) AS source",
+        "struct(node) AS target",
+        "share",
+        "coalesce(even_share, 0) AS even_share",
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,36 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are spotted in the rows whose hash lies in the lowest 1/64 of the 64-bit range. These
-# rows only guide the partitioning; the join itself sees every row.
-_PROBE_BELOW = -(2**63) + 2**58
-_MIN_PROBED_ROWS = 8
-# A key is hot if it alone fills a quarter of an even shuffle partition.
-_PIECES_PER_PARTITION = 4
-# Salts fall on partitions at random, so many small ones spread more evenly than a few large ones.
-_SALTS_PER_PIECE = 8
+from quayside.operators.sizing import MIN_PROBED_ROWS, fits_broadcast, in_probe, most_hot_values
 
+type JoinKey = tuple[str, ...]
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark sizes a join as the product of its sides, so the summed size of all inputs counts as
-    well. That is a bound for filters, aggregates and many-to-one joins; do not ask it about a
-    plan that multiplies rows.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    inputs = plan.collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+# Salts fall on partitions at random, so many small ones spread more evenly than a few large ones.
+_SALTS_PER_PIECE = 8
 
 
 def lookup(
@@ -50,8 +30,7 @@ def lookup(
     of that one dimension row. ``fact_key`` identifies a fact. The salt is a hash of it, so that
     a retried task sends every row to the same place again.
     """
-    (join,) = _plan_joins(facts, [(on, dimension)], how, fact_key)
-    return join(facts, dimension)
+    return _lookups(facts, {tuple(on): dimension}, how, fact_key)
 
 
 def lookup_each(
@@ -62,51 +41,47 @@ def lookup_each(
     fact_key: Sequence[str],
 ) -> DataFrame:
     """``lookup`` for several dimensions, given by the fact column that refers to each."""
-    joins = _plan_joins(facts, [([on], rows) for on, rows in dimensions.items()], how, fact_key)
-    for join, dimension in zip(joins, dimensions.values(), strict=True):
-        facts = join(facts, dimension)
-    return facts
+    return _lookups(facts, {(on,): rows for on, rows in dimensions.items()}, how, fact_key)
 
 
 def reusable_lookup(
-    facts: DataFrame, like: DataFrame, on: Sequence[str], *, fact_key: Sequence[str]
+    facts: DataFrame, on: Sequence[str], *, fact_key: Sequence[str]
 ) -> Callable[[DataFrame], DataFrame]:
-    """An inner ``lookup`` for an iteration, planned once for all dimensions as large as ``like``."""
-    (join,) = _plan_joins(facts, [(on, like)], "inner", fact_key)
-    return partial(join, facts)
+    """An inner ``lookup`` for the steps of an iteration, whose hot values are looked for once.
+
+    It never broadcasts: all steps of a plan share one shuffle of the facts, which costs less.
+    """
+    hot = _salts_for_hot_values(facts, [tuple(on)], fact_key)[tuple(on)]
+    return lambda rows: _salted_join(facts, rows.hint("shuffle_hash"), on, "inner", fact_key, hot)
 
 
-def _plan_joins(
-    facts: DataFrame,
-    dimensions: Sequence[tuple[Sequence[str], DataFrame]],
-    how: str,
-    fact_key: Sequence[str],
-) -> list[Callable[[DataFrame, DataFrame], DataFrame]]:
-    shuffled = [_value_hash(on) for on, dimension in dimensions if not fits_broadcast(dimension)]
-    salts = _salts_for_hot_values(facts, shuffled, fact_key) if shuffled else {}
-    return [
-        partial(_join, on=list(on), how=how, fact_key=fact_key, hot=salts.get(_value_hash(on)))
-        for on, _ in dimensions
-    ]
+def _lookups(
+    facts: DataFrame, dimensions: Mapping[JoinKey, DataFrame], how: str, fact_key: Sequence[str]
+) -> DataFrame:
+    large = [on for on, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    salts = _salts_for_hot_values(facts, large, fact_key)
+    for on, dimension in dimensions.items():
+        if on in large:
+            facts = _salted_join(facts, dimension, on, how, fact_key, salts[on])
+        else:
+            facts = facts.join(F.broadcast(dimension), list(on), how)
+    return facts
 
 
 def _value_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 
 
-def _join(
+def _salted_join(
     facts: DataFrame,
     dimension: DataFrame,
-    on: list[str],
+    on: Sequence[str],
     how: str,
     fact_key: Sequence[str],
-    hot: Mapping[int, int] | None,
+    hot: Mapping[int, int],
 ) -> DataFrame:
-    """Join with the salts in ``hot``, which is None for a dimension that fits a broadcast."""
-    if hot is None:
-        return facts.join(F.broadcast(dimension), on, how)
     if not hot:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension, list(on), how)
     hot_values = ", ".join(f"{value}L" for value in hot)
     by_value = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     salts = f"IF({_value_hash(on)} IN ({hot_values}), map({by_value})[{_value_hash(on)}], 1)"
@@ -116,27 +91,26 @@ def _join(
 
 
 def _salts_for_hot_values(
-    facts: DataFrame, value_hashes: Sequence[str], fact_key: Sequence[str]
-) -> dict[str, dict[int, int]]:
-    """For each join, how many salts each hot value gets. One probe serves all joins."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = partitions * _PIECES_PER_PARTITION
-    # The constant at the end of the array counts the probed rows.
-    values = facts.where(f"xxhash64('probe', {', '.join(fact_key)}) < {_PROBE_BELOW}").selectExpr(
-        f"posexplode(array({', '.join(value_hashes)}, 0L)) AS (join_no, value)"
-    )
-    # No more than `pieces` values of a join can be hot.
+    facts: DataFrame, joins: Sequence[JoinKey], fact_key: Sequence[str]
+) -> dict[JoinKey, dict[int, int]]:
+    """For each join, how many salts each hot value gets, by its hash. One probe serves them all."""
+    salts: dict[JoinKey, dict[int, int]] = {on: {} for on in joins}
+    if not joins or fits_broadcast(facts):
+        return salts
+    pieces = most_hot_values(facts.sparkSession)
+    # The constant at the end of the array counts the probed rows, and comes out on top.
     largest = (
-        values.groupBy("join_no", "value")
+        facts.where(in_probe(fact_key))
+        .selectExpr(f"posexplode(array({', '.join(map(_value_hash, joins))}, 0L)) AS (no, value)")
+        .groupBy("no", "value")
         .count()
-        .orderBy("count", "join_no", ascending=False)
-        .take(len(value_hashes) * pieces + 1)
+        .orderBy("count", "no", ascending=False)
+        .take(len(joins) * pieces + 1)
     )
-    salts: dict[str, dict[int, int]] = {value_hash: {} for value_hash in value_hashes}
     for join_no, value, count in largest[1:]:
         share_in_pieces = pieces * count // largest[0]["count"]
-        if count >= _MIN_PROBED_ROWS and share_in_pieces:
-            salts[value_hashes[join_no]][value] = share_in_pieces * _SALTS_PER_PIECE
+        if count >= MIN_PROBED_ROWS and share_in_pieces:
+            salts[joins[join_no]][value] = share_in_pieces * _SALTS_PER_PIECE
     return salts
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ _KIND_OF_TYPE = {
 }
 
 
-def _typed_columns(kinds: Mapping[str, Kind]) -> list[str]:
-    return [f"{typed(column, kind)} AS {column}" for column, kind in kinds.items()]
+def typed_key(dataset: Dataset) -> list[str]:
+    """SQL for the key columns' values, given their trimmed cells."""
+    return [typed(column, dataset.kinds[column]) for column in dataset.key]
 
 
 def trim_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -31,22 +32,32 @@ def trim_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def normalize(
-    records: DataFrame, dataset: Dataset, hashed: Sequence[str] | None = None
+def type_cells(
+    cells: DataFrame,
+    dataset: Dataset,
+    hashed: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The arrival columns, the typed declared columns and ``md5_hash``.
+    """The arrival columns, those in ``keep``, the trimmed ``cells`` typed, and ``md5_hash``.
 
     A keyed dataset is hashed before typing, over ``hashed`` or else all declared columns, so
     the hash tells ``1`` from ``1.0``. A dataset without a key is identified by its typed values
     instead, and the hash is over those.
     """
-    cells = trim_cells(records, dataset)
-    columns = [*ARRIVAL, *_typed_columns(dataset.kinds)]
+    values = [f"{typed(column, kind)} AS {column}" for column, kind in dataset.kinds.items()]
+    columns = [*ARRIVAL, *keep, *values]
     if not dataset.key:
         return cells.selectExpr(*columns).selectExpr("*", f"{value_hash(dataset)} AS md5_hash")
     return cells.selectExpr(*columns, f"{canonical_hash(hashed or dataset.columns)} AS md5_hash")
 
 
+def normalize(
+    records: DataFrame, dataset: Dataset, hashed: Sequence[str] | None = None
+) -> DataFrame:
+    """Trim, type and hash text records."""
+    return type_cells(trim_cells(records, dataset), dataset, hashed)
+
+
 def stamp_load_time(rows: DataFrame) -> DataFrame:
     """Add the audit column ``dv_load_timestamp``, the time at which the row was received."""
     return rows.selectExpr("*", "load_ts AS dv_load_timestamp")

@@ -9,42 +9,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.datasets import ARRIVAL, RECORD_ID, Dataset
 from quayside.functions.keys import all_filled
-from quayside.operators.joins import split_by_batch, without_stored
-from quayside.operators.normalize import normalize
-from quayside.operators.ranking import leading_rows
+from quayside.operators.frames import aggregate, union_all
+from quayside.operators.joins import split_by_batch
+from quayside.operators.normalize import trim_cells, type_cells, typed_key
+from quayside.operators.sizing import MIN_PROBED_ROWS, fits_broadcast, in_probe, most_hot_values
 
+_ARRIVAL = ", ".join(ARRIVAL)
 
-def kept_rows(
-    rows: DataFrame,
-    key: Sequence[str],
-    seen: DataFrame | None = None,
-    archived: DataFrame | None = None,
-    hash_key: Sequence[str] = ("md5_hash",),
-) -> DataFrame:
-    """Key, arrival columns and ``layer`` of the rows that are staged or archived.
 
-    ``seen`` holds all rows of earlier runs and ``archived`` those that they archived. Only the two
-    leading rows of a key are ever brought together.
+def number_copies(rows: DataFrame, key: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
+    """Add ``copy_no``: 1 and 2 for a key's first two arrivals, 3 for later ones, 0 without a key.
+
+    ``seen`` has the keys of earlier runs, each at least twice if it was repeated. The rows are
+    shuffled once, by key. Those that are sure to be keyless or surplus are scattered instead, so a
+    much repeated key burdens no task.
     """
-    candidates = rows.select(*key, *ARRIVAL, "md5_hash")
+    scattered = _mark_surplus(rows, key).selectExpr(
+        *rows.columns,
+        f"IF(is_surplus OR NOT {all_filled(key)}, hash({_ARRIVAL}), NULL) AS scatter",
+    )
     if seen is not None:
         # Earlier rows get null arrival columns, which sort first.
-        earlier, _ = split_by_batch(seen.select(*key), rows, key)
-        candidates = candidates.unionByName(earlier, allowMissingColumns=True)
+        scattered = union_all([scattered, split_by_batch(seen, rows, key)[0]])
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)}, scatter ORDER BY {_ARRIVAL})"
+    copy_no = f"IF(scatter IS NULL, least({rank}, 3), IF({all_filled(key)}, 3, 0))"
+    return scattered.selectExpr(*rows.columns, f"{copy_no} AS copy_no").where("load_ts IS NOT NULL")
+
+
+def _mark_surplus(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``is_surplus`` for the rows of a hot key that came after two of its probed rows.
 
-    # Keyless rows are set aside after the ranking. A filter on the key alone would be pushed down
-    # to the source, and keep Spark from sharing the source's shuffle with the caller.
-    leaders = leading_rows(candidates, key, ARRIVAL, 2).selectExpr(
-        *candidates.columns, f"IF(load_ts IS NOT NULL AND {all_filled(key)}, rank_no, 0) AS copy_no"
+    However often a key is sent, only its first hundred rows or so are left unmarked.
+    """
+    if fits_broadcast(rows):
+        return rows.selectExpr("*", "false AS is_surplus")
+    probed = rows.where(in_probe(RECORD_ID)).selectExpr(
+        *key, f"struct({_ARRIVAL}) AS arrival", f"hash({_ARRIVAL}) < 0 AS half"
     )
-    repeats = leading_rows(leaders.where("copy_no = 2"), hash_key, ARRIVAL, 1)
-    if archived is not None:
-        repeats = without_stored(repeats, archived, hash_key)
-    staged = leaders.where("copy_no = 1").selectExpr(*key, *ARRIVAL, "'stage' AS layer")
-    return staged.union(repeats.selectExpr(*key, *ARRIVAL, "'archive' AS layer"))
+    # The earliest rows of two halves are two different rows.
+    halves = aggregate(probed, [*key, "half"], "count(*) AS copies", "min(arrival) AS arrival")
+    hot = (
+        aggregate(halves, key, "count(*) AS halves", "sum(copies) AS copies", "max(arrival) AS cut")
+        .where(f"halves = 2 AND copies >= {MIN_PROBED_ROWS}")
+        .orderBy(F.desc("copies"), *key)
+        .limit(most_hot_values(rows.sparkSession))
+    )
+    marked = rows.join(F.broadcast(hot), list(key), "left")
+    return marked.selectExpr(*rows.columns, f"struct({_ARRIVAL}) > cut AS is_surplus")
 
 
 def route(
@@ -55,10 +70,21 @@ def route(
 ) -> DataFrame:
     """Normalize text records and give each its ``layer``: stage, archive or dropped.
 
-    Verdicts are joined back by record id, not by key, so a much repeated key burdens no task.
-    Partitioning by that id first also spreads the records of a very large file, and lets both
-    sides of the join read one shuffle instead of parsing the source twice.
+    ``seen`` has the key columns of earlier runs as for ``number_copies``, and ``archived`` the rows
+    that those runs archived.
     """
-    rows = normalize(records.repartition(*RECORD_ID), dataset)
-    verdicts = kept_rows(rows, dataset.key, seen, archived).select(*RECORD_ID, "layer")
-    return rows.join(verdicts, list(RECORD_ID), "left").fillna("dropped", ["layer"])
+    key = [f"typed_{column}" for column in dataset.key]
+    cells = trim_cells(records, dataset).selectExpr(
+        "*", *(f"{value} AS {name}" for value, name in zip(typed_key(dataset), key, strict=True))
+    )
+    numbered = number_copies(cells, key, None if seen is None else seen.toDF(*key))
+    rows = type_cells(numbered, dataset, keep=["copy_no"])
+
+    seconds = rows.where("copy_no = 2")
+    if archived is not None:
+        hashes = split_by_batch(archived.select("md5_hash"), seconds, ["md5_hash"])[0]
+        seconds = union_all([seconds, hashes])
+    is_new_hash = f"row_number() OVER (PARTITION BY md5_hash ORDER BY {_ARRIVAL}) = 1"
+    seconds = seconds.selectExpr("*", f"IF({is_new_hash}, 'archive', 'dropped') AS layer")
+    others = rows.selectExpr("*", "IF(copy_no = 1, 'stage', 'dropped') AS layer")
+    return others.where("copy_no != 2").union(seconds.where("copy_no = 2")).drop("copy_no")

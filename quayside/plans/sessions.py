@@ -15,6 +15,7 @@ from quayside.operators.joins import without_stored
 from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import normalize, stamp_load_time
 from quayside.operators.sequences import number_rows
+from quayside.operators.sizing import use_all_cores
 from quayside.plans.loads import pending_loads, unapplied
 from quayside.plans.run_log import log_runs, open_run_log
 from quayside.sources.csv_files import csv_records, files_of
@@ -30,7 +31,8 @@ def open_session_dimension(database: Database) -> AppendTable:
 
 def new_sessions(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The first arrival of each session in the text ``records`` that is not stored yet."""
-    return stamp_load_time(unseen_rows(normalize(records, SESSIONS), stored, ["md5_hash"]))
+    sessions = normalize(use_all_cores(records, RECORD_ID), SESSIONS)
+    return stamp_load_time(unseen_rows(sessions, stored, ["md5_hash"]))
 
 
 def stage_sessions(

@@ -7,7 +7,7 @@ repeats, so that every received row can be accounted for.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +43,13 @@ def open_stage(database: Database, dataset: Dataset) -> LayeredTables:
 
 def stage_batch(tables: LayeredTables, dataset: Dataset, records: DataFrame, label: str) -> None:
     """Check text records against the stored keys and append them to all three tables or none."""
-    routed = route(records, dataset, seen=tables.read(), archived=tables["archive"].read())
-    tables.append(stamp_load_time(routed), label)
+    seen = archived = None
+    if tables.labels:
+        # A repeat that was dropped for its hash has still used up its key's turn.
+        dropped = tables["dropped"].read().select(*dataset.key).distinct()
+        seen = tables.read("stage", "archive").select(*dataset.key).union(dropped)
+        archived = tables["archive"].read()
+    tables.append(stamp_load_time(route(records, dataset, seen, archived)), label)
 
 
 def stage_feed(database: Database, dataset: Dataset, feed: DataFrame) -> LayeredTables:
@@ -55,6 +60,13 @@ def stage_feed(database: Database, dataset: Dataset, feed: DataFrame) -> Layered
     return tables
 
 
+def stage_feeds(
+    database: Database, feeds: Mapping[Dataset, DataFrame]
+) -> dict[Dataset, LayeredTables]:
+    """Stage several feeds side by side."""
+    return run_each(database.spark, lambda each: stage_feed(database, each, feeds[each]), feeds)
+
+
 def stage_uploads(
     database: Database, uploads: DataFrame, datasets: Iterable[Dataset] = KEYED
 ) -> dict[Dataset, LayeredTables]:

@@ -12,8 +12,8 @@ from quayside.functions.keys import all_filled, key_text
 from quayside.operators.constraints import KeyViolation, key_violations, repeated_keys
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.normalize import stamp_load_time
-from quayside.plans.staging import stage_feed
-from quayside.runtime import materialize, run_each
+from quayside.plans.staging import stage_feeds
+from quayside.runtime import materialize
 from quayside.sources.feeds import read_keyed_feeds
 from quayside.sources.tables import AppendTable, Database, LayeredTables, UnusableTable
 
@@ -131,17 +131,14 @@ def append_strict(
     table.append(stamp_load_time(rows), label)
 
 
-def stage_and_validate(database: Database, feeds: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Stage feeds side by side, and return the ``summary`` of the stored tables."""
-
-    def stage_and_check(dataset: Dataset) -> DataFrame:
-        check = StageCheck(dataset, stage_feed(database, dataset, feeds[dataset]))
+def validate(loaded: Mapping[Dataset, LayeredTables]) -> DataFrame:
+    """Log each dataset's previews, and return the ``summary`` of its stored tables."""
+    checks = [StageCheck(dataset, tables) for dataset, tables in loaded.items()]
+    for check in checks:
         check.log()
-        return check.findings()
-
-    return summary(run_each(database.spark, stage_and_check, feeds).values())
+    return summary(check.findings() for check in checks)
 
 
 def validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the seven keyed feeds, then check the stored tables."""
-    return stage_and_validate(Database.scratch(spark), read_keyed_feeds(spark, data_dir))
+    return validate(stage_feeds(Database.scratch(spark), read_keyed_feeds(spark, data_dir)))

@@ -90,6 +90,15 @@ def open_fact(database: Database) -> SnapshotTable:
     return SnapshotTable(database, "fact_sales", _FACT_SCHEMA)
 
 
+def open_warehouse(database: Database) -> tuple[Tables, DataFrame]:
+    """The dimensions and the fact as they were last written, attached to the session's catalog."""
+    dimensions = {
+        dataset: SnapshotTable(database, f"dim_{dataset.name}", dataset.typed_schema).read()
+        for dataset in KEYED
+    }
+    return dimensions, open_fact(database).read()
+
+
 def _store_fact(fact: SnapshotTable, rows: DataFrame) -> DataFrame:
     # Sorted files let a filter on the month skip most pages, without one more shuffle.
     fact.replace(rows.sortWithinPartitions("order_month"))

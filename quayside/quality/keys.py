@@ -10,18 +10,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ARRIVAL, AUDIT_SCHEMA, RECORD_ID, Dataset
-from quayside.functions.cells import same_value, typed
+from quayside.functions.cells import same_value
 from quayside.functions.hashes import canonical_hash
 from quayside.functions.keys import declared_columns, declared_kinds, key_text
 from quayside.operators.constraints import KeyViolation
 from quayside.operators.frames import aggregate, empty_frame, union_all
 from quayside.operators.joins import lookup
-from quayside.operators.normalize import normalize, stamp_load_time, trim_cells
+from quayside.operators.normalize import normalize, stamp_load_time, trim_cells, typed_key
 from quayside.operators.ranking import first_arrivals
-from quayside.operators.routing import kept_rows
+from quayside.operators.routing import number_copies
 from quayside.plans.loads import before_latest_load
 from quayside.plans.validation import append_strict
-from quayside.runtime import run_each
+from quayside.runtime import materialize, run_each
 from quayside.sources.feeds import read_keyed_feeds
 from quayside.sources.tables import AppendTable, Database
 
@@ -40,7 +40,7 @@ def stack_feeds(feeds: Feeds) -> DataFrame:
     return union_all(
         trim_cells(feed, dataset).selectExpr(
             f"'{dataset.name}' AS dataset",
-            f"{key_text([typed(c, dataset.kinds[c]) for c in dataset.key])} AS record_key",
+            f"{key_text(typed_key(dataset))} AS record_key",
             *ARRIVAL,
             f"{canonical_hash(dataset.columns)} AS md5_hash",
             f"array({', '.join(dataset.columns)}) AS cells",
@@ -70,17 +70,22 @@ def repeats(feeds: Feeds) -> DataFrame:
 
 def account_for_rows(feeds: Feeds) -> DataFrame:
     """Per feed and load, the rows received and how many staging would stage, archive and drop."""
-    rows = stack_feeds(feeds)
-    kept = kept_rows(rows, _KEY, hash_key=["dataset", "md5_hash"])
-    received = rows.selectExpr("dataset", "load_ts", "record_key IS NULL AS keyless")
+    numbered = number_copies(stack_feeds(feeds).drop("cells"), _KEY).selectExpr(
+        "dataset", "load_ts", "copy_no", "IF(copy_no = 2, md5_hash, NULL) AS repeat_hash"
+    )
+    # Of the second copies that share a hash, one is archived, in the first load that has any.
+    first_load = "min(load_ts) OVER (PARTITION BY dataset, repeat_hash)"
+    counts = aggregate(numbered, numbered.columns, "count(*) AS copies").selectExpr(
+        "*", f"int(copy_no = 2 AND load_ts = {first_load}) AS to_archive"
+    )
     return aggregate(
-        union_all([received, kept.select("dataset", "load_ts", "layer")]),
+        counts,
         ["dataset", "load_ts"],
-        "count(keyless) AS received",
-        "count_if(layer = 'stage') AS staged",
-        "count_if(layer = 'archive') AS archived",
-        "count_if(keyless) AS dropped_keyless",
-        "count_if(NOT keyless) - count(layer) AS dropped_repeats",
+        "sum(copies) AS received",
+        "sum(IF(copy_no = 1, copies, 0)) AS staged",
+        "sum(to_archive) AS archived",
+        "sum(IF(copy_no = 0, copies, 0)) AS dropped_keyless",
+        "sum(IF(copy_no > 1, copies - to_archive, 0)) AS dropped_repeats",
     )
 
 
@@ -115,17 +120,20 @@ def discarded_changes(feeds: Feeds) -> DataFrame:
 
 def case_collisions(feeds: Feeds) -> DataFrame:
     """The staged keys that equal another once lower-cased, with the one that came first."""
-    keys = first_arrivals(stack_feeds(feeds).select(*_KEY, *ARRIVAL), _KEY).selectExpr(
-        "*", "lower(record_key) AS folded_key"
-    )
+    folded = ["dataset", "folded_key"]
+    rows = stack_feeds(feeds).selectExpr(*_KEY, *ARRIVAL, "lower(record_key) AS folded_key")
+    # Every collision has a key that is not in lower case. Those are usually few, and once their
+    # size is known they pick out the affected rows without a shuffle.
+    suspects = rows.where("record_key != folded_key").select(*folded).distinct()
+    suspects = materialize(suspects, "recased-keys")
+    keys = materialize(first_arrivals(lookup(rows, suspects, folded, fact_key=_ROW), _KEY), "keys")
     groups = aggregate(
         keys,
-        ["dataset", "folded_key"],
+        folded,
         f"min_by(record_key, {_IN_ARRIVAL_ORDER}) AS kept_key",
         "count(*) AS group_size",
     ).where("group_size > 1")
-    colliding = lookup(keys, groups, ["dataset", "folded_key"], fact_key=_KEY)
-    return colliding.select(*_KEY, "kept_key", "group_size")
+    return lookup(keys, groups, folded, fact_key=_KEY).select(*_KEY, "kept_key", "group_size")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .getOrCreate()
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.datasets import ARRIVAL, Dataset
 from quayside.functions.cells import trimmed
 from quayside.functions.hashes import raw_hash
+from quayside.operators.sizing import use_all_cores
 
 FAILED = "outcome IN ('http_error', 'malformed')"
 
@@ -44,7 +45,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
              ELSE 'malformed' END
     """
     return (
-        responses.selectExpr(
+        use_all_cores(responses, ["response_id"])
+        .selectExpr(
             "*", f"from_json({marked}, 'array<array<map<string, string>>>', {_STRICT}) AS parsed"
         )
         .selectExpr("*", f"{outcome} AS outcome")

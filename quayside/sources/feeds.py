@@ -9,9 +9,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import KEYED, Dataset
+from quayside.datasets import KEYED, RECORD_ID, SESSIONS, Dataset
 from quayside.operators.normalize import normalize
 from quayside.operators.ranking import first_arrivals
+from quayside.operators.sizing import use_all_cores
 
 UPLOAD_SCHEMA = "upload_id bigint, load_ts timestamp_ntz, dataset string, content string"
 RESPONSE_SCHEMA = (
@@ -51,7 +52,9 @@ def read_responses(spark: SparkSession, data_dir: str, stream: bool = False) ->
 
 def read_typed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Every row of a feed, typed and hashed."""
-    return normalize(read_feed(spark, data_dir, dataset), dataset)
+    feed = read_feed(spark, data_dir, dataset)
+    # Sessions are mostly numbers, so their files are small for the work of typing them.
+    return normalize(use_all_cores(feed, RECORD_ID) if dataset is SESSIONS else feed, dataset)
 
 
 def read_staged(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -34,6 +34,12 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """A path as Hadoop sees it, and its file system."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved, resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Batch(NamedTuple):
     number: int
     label: str
@@ -48,15 +54,13 @@ class BatchFolder:
         self.batches: list[Batch] = []
         self._last_number = 0
 
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        folder = hadoop_path(self.path)
-        files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        folder, files = _resolve(spark, self.path)
         entries = files.listStatus(folder) if files.exists(folder) else []
         for name in sorted(entry.getPath().getName() for entry in entries):
             number, _, label = name.partition("_")
             if number.isdigit():
                 self._last_number = int(number)
-                if files.exists(hadoop_path(f"{self.path}/{name}/_SUCCESS")):
+                if files.exists(folder.suffix(f"/{name}/_SUCCESS")):
                     self.batches.append(Batch(int(number), label, f"{self.path}/{name}"))
 
     @property
@@ -80,9 +84,14 @@ class Database:
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        # The catalog would take a relative path to lie in its own folder.
+        folder, files = _resolve(spark, location)
+        self.location = files.makeQualified(folder).toString()
         self.name = name or f"quayside_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}")
+        if not spark.catalog.databaseExists(self.name):
+            spark.sql(f"CREATE DATABASE {self.name} LOCATION {_quoted(self.location)}")
+        elif spark.catalog.getDatabase(self.name).locationUri != self.location:
+            raise UnusableTable(f"The database {self.name} exists, but not in {self.location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:

@@ -12,8 +12,9 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from datetime import datetime
+from functools import cache
 
-from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, Dataset, Kind
+from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, SELLERS, USERS, Dataset, Kind
 from tests.support import read_table
 
 _DATE = r"(?P<year>\d{4})-(?P<month>\d\d?)-(?P<day>\d\d?)"
@@ -71,6 +72,7 @@ def firsts(rows: Iterable[dict], dataset: Dataset) -> list[dict]:
     return list(seen.values())
 
 
+@cache
 def feed_rows(data_dir: str, dataset: Dataset) -> list[dict]:
     return typed(read_table(data_dir, f"raw_{dataset.name}"), dataset)
 
@@ -83,6 +85,19 @@ def staged_by_key(data_dir: str, dataset: Dataset) -> dict[str, dict]:
     return {row[dataset.key[0]]: row for row in staged(data_dir, dataset)}
 
 
+def shipments(data_dir: str) -> Iterator[tuple[dict, dict, dict]]:
+    """Seller, order and buyer of every staged item that has all three."""
+    sellers, orders, users = (staged_by_key(data_dir, each) for each in (SELLERS, ORDERS, USERS))
+    for item in staged(data_dir, ORDER_ITEMS):
+        seller, order = sellers.get(item["seller_id"]), orders.get(item["order_id"])
+        if seller and order and order["user_name"] in users:
+            yield seller, order, users[order["user_name"]]
+
+
+def latest_load(data_dir: str, dataset: Dataset) -> datetime:
+    return feed_rows(data_dir, dataset)[-1]["load_ts"]
+
+
 def route(rows: Iterable[dict], key: Sequence[str]) -> Iterator[tuple[str, dict]]:
     copies: Counter = Counter()
     archived = set()

@@ -43,7 +43,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame from tuples, which may leave out trailing nulls."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def _received(rows: Iterable[Sequence]) -> list[tuple]:
