@@ -5,18 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import API_ENDPOINTS, DATASETS, KEYED, SESSIONS, Dataset
+from quayside.datasets import API_ENDPOINTS, DATASETS, KEYED, Dataset
 from quayside.plans import api_loads, end_to_end, feedback, sessions, staging, validation, warehouse
 from quayside.queries import named_queries
 from quayside.runtime import local_session
 from quayside.sources.feeds import read_feed, read_responses, read_uploads
 from quayside.sources.landing import landed_responses, landed_uploads
-from quayside.sources.tables import Database
+from quayside.sources.tables import Database, LayeredTables
 
 type Options = argparse.Namespace
 
@@ -35,6 +35,16 @@ def _chosen(options: Options) -> list[Dataset]:
     return [DATASETS[name] for name in options.datasets]
 
 
+def _checked(
+    database: Database, loaded: Mapping[Dataset, LayeredTables], options: Options
+) -> DataFrame:
+    summary, *details = validation.validate(database, loaded)
+    if options.verbose:
+        for detail in details:
+            detail.show(len(loaded) * validation.PREVIEW_ROWS, truncate=100)
+    return summary
+
+
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
     return named_queries()[options.name](spark, options.data)
@@ -43,13 +53,14 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
 def load_files(spark: SparkSession, options: Options) -> DataFrame:
     """Stage new CSV files of the keyed datasets, and check the stored tables."""
     database, uploads = _database(spark, options), _uploads(spark, options)
-    return validation.validate(staging.stage_uploads(database, uploads, _chosen(options)))
+    return _checked(database, staging.stage_uploads(database, uploads, _chosen(options)), options)
 
 
 def load_feeds(spark: SparkSession, options: Options) -> DataFrame:
     """Stage new loads of the keyed feeds, and check the stored tables."""
     feeds = {dataset: read_feed(spark, options.data, dataset) for dataset in _chosen(options)}
-    return validation.validate(staging.stage_feeds(_database(spark, options), feeds))
+    database = _database(spark, options)
+    return _checked(database, staging.stage_feeds(database, feeds), options)
 
 
 def load_api(spark: SparkSession, options: Options) -> DataFrame:
@@ -72,7 +83,7 @@ def load_sessions(spark: SparkSession, options: Options) -> DataFrame:
     database = _database(spark, options)
     stage = sessions.stage_session_uploads(database, _uploads(spark, options))
     dimension = sessions.load_session_dimension(database, stage).read()
-    return dimension.selectExpr(f"count(*) AS {SESSIONS.name}", "max(dim_id) AS largest_id")
+    return dimension.selectExpr("count(*) AS sessions", "max(dim_id) AS largest_id")
 
 
 def build_reports(spark: SparkSession, options: Options) -> DataFrame:
@@ -101,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--database", default="dwh", help="their database in the catalog")
         sub.add_argument("--output", help="write the result to this new folder as Parquet")
         sub.add_argument("--cores", type=int, help="run on this machine with so many cores")
-        sub.add_argument("--verbose", action="store_true", help="log previews and counts")
+        sub.add_argument("--verbose", action="store_true", help="show previews and counts")
         return sub
 
     def loader(run: Callable, datasets: Iterable[Dataset] = (), landing: bool = True) -> None:

@@ -20,6 +20,7 @@ from pathlib import Path
 from quayside.datasets import DATASETS, KEYED, Dataset, Kind
 
 _SPACE = r"[\pZ\t-\r\x1c-\x1f\x85]"
+_TRIMMED = f"nullif(regexp_replace(cell, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '')"
 _FLOAT = (
     r"CASE WHEN regexp_full_match(cell, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)') "
     "THEN cell::DOUBLE END"
@@ -46,7 +47,7 @@ def _applied(template: str, column: str) -> str:
 
 def _dataset_relations(dataset: Dataset) -> dict[str, str]:
     name, kinds = dataset.name, dataset.kinds
-    cells = (f"nullif(regexp_replace({c}, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '') AS {c}" for c in kinds)
+    cells = (f"{_applied(_TRIMMED, column)} AS {column}" for column in kinds)
     values = (f"{_applied(_READERS[kind], f'cells.{c}')} AS {c}" for c, kind in kinds.items())
     hashed = " || '|' || ".join(f"coalesce(lower(cells.{column}), '')" for column in kinds)
     extras = [f"{_applied(_MONEY, c)} AS {c}_money" for c in kinds if kinds[c] is Kind.FLOAT]

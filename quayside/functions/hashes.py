@@ -45,13 +45,12 @@ def labelled_hash(fields: Mapping[str, str]) -> str:
 
 def value_hash(dataset: Dataset) -> str:
     """A labelled hash of typed columns, which rows share exactly when all values are equal."""
-    return labelled_hash(
-        {
-            # Doubling the separator keeps a text from posing as the pairs after it.
-            column: f"replace({column}, '|', '||')" if kind is Kind.TEXT else value_text(column, kind)
-            for column, kind in dataset.kinds.items()
-        }
-    )
+
+    def written(column: str, kind: Kind) -> str:
+        # Doubling the separator keeps a text from posing as the pairs after it.
+        return f"replace({column}, '|', '||')" if kind is Kind.TEXT else value_text(column, kind)
+
+    return labelled_hash({column: written(column, kind) for column, kind in dataset.kinds.items()})
 
 
 def time_text(time: str) -> str:

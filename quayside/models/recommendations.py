@@ -61,9 +61,10 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     )
 
     visit = ["user_name", "shelf"]
-    visits = lookup(aggregate(shelved, visit, "count(*) AS owned"), shelves, ["shelf"], fact_key=visit)
+    visits = aggregate(shelved, visit, "count(*) AS owned")
     slots = (
-        visits.selectExpr(
+        lookup(visits, shelves, ["shelf"], fact_key=visit)
+        .selectExpr(
             "user_name",
             "IF(shelf = '', 0, owned / shelf_purchases) AS own_liking",
             f"least(last_slot, first_slot + owned + {count - 1}) AS until",
@@ -82,10 +83,10 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
         *_PURCHASE, f"buyers * (own_liking + {general_liking!r}D) AS score"
     )
 
-    owned = purchases.selectExpr(*_PURCHASE, "true AS is_owned")
+    owned = purchases.selectExpr(*_PURCHASE, "true AS owned")
     new = aggregate(
-        union_all([candidates, owned]), _PURCHASE, "max(score) AS score", "max(is_owned) AS is_owned"
-    ).where("is_owned IS NULL")
+        union_all([candidates, owned]), _PURCHASE, "max(score) AS score", "max(owned) AS owned"
+    ).where("owned IS NULL")
     best = leading_rows(new, ["user_name"], ["score DESC", "product_id"], count)
     return best.select("user_name", "rank_no", "product_id")
 

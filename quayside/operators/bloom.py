@@ -29,7 +29,7 @@ def _with_bits(rows: DataFrame, key: Sequence[str], word_count: int) -> DataFram
 
 
 def build_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The filter for the keys in ``rows``: ``word_no``, ``bits`` and the constant ``word_count``."""
+    """The filter for the keys in ``rows``: ``word_no``, ``bits`` and a constant ``word_count``."""
     keys = rows.select(*key)
     distinct = keys.selectExpr(f"approx_count_distinct(xxhash64({', '.join(key)}))").first()[0]
     word_count = distinct // _KEYS_PER_WORD + 1

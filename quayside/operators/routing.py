@@ -16,7 +16,7 @@ from quayside.functions.keys import all_filled
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import split_by_batch
 from quayside.operators.normalize import trim_cells, type_cells, typed_key
-from quayside.operators.sizing import MIN_PROBED_ROWS, fits_broadcast, in_probe, most_hot_values
+from quayside.operators.sizing import MIN_PROBED_ROWS, in_probe, most_hot_values
 
 _ARRIVAL = ", ".join(ARRIVAL)
 
@@ -45,21 +45,23 @@ def _mark_surplus(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     However often a key is sent, only its first hundred rows or so are left unmarked.
     """
-    if fits_broadcast(rows):
-        return rows.selectExpr("*", "false AS is_surplus")
-    probed = rows.where(in_probe(RECORD_ID)).selectExpr(
-        *key, f"struct({_ARRIVAL}) AS arrival", f"hash({_ARRIVAL}) < 0 AS half"
+    arrival = f"struct({_ARRIVAL})"
+    # The earliest probed rows of two halves are two different rows.
+    firsts = aggregate(
+        rows.where(in_probe(RECORD_ID)),
+        key,
+        "count(*) AS copies",
+        f"min({arrival}) FILTER (WHERE hash({_ARRIVAL}) < 0) AS one",
+        f"min({arrival}) FILTER (WHERE hash({_ARRIVAL}) >= 0) AS another",
     )
-    # The earliest rows of two halves are two different rows.
-    halves = aggregate(probed, [*key, "half"], "count(*) AS copies", "min(arrival) AS arrival")
     hot = (
-        aggregate(halves, key, "count(*) AS halves", "sum(copies) AS copies", "max(arrival) AS cut")
-        .where(f"halves = 2 AND copies >= {MIN_PROBED_ROWS}")
+        firsts.where(f"copies >= {MIN_PROBED_ROWS}")
         .orderBy(F.desc("copies"), *key)
         .limit(most_hot_values(rows.sparkSession))
     )
-    marked = rows.join(F.broadcast(hot), list(key), "left")
-    return marked.selectExpr(*rows.columns, f"struct({_ARRIVAL}) > cut AS is_surplus")
+    return rows.join(F.broadcast(hot), list(key), "left").selectExpr(
+        *rows.columns, f"{arrival} > one AND {arrival} > another AS is_surplus"
+    )
 
 
 def route(

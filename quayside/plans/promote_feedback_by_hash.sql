@@ -1,7 +1,8 @@
 WITH hashed AS (
     SELECT staged.* EXCLUDE (md5_hash),
            md5(lower(concat(cells.order_id, '|', cells.feedback_score, '|',
-                            cells.feedback_form_sent_date, '|', cells.feedback_answer_date))) AS md5_hash
+                            cells.feedback_form_sent_date, '|', cells.feedback_answer_date)))
+               AS md5_hash
     FROM staged_feedback staged JOIN cells_feedback cells USING (row_id)
 )
 SELECT feedback_id, order_id, feedback_score, feedback_form_sent_date, feedback_answer_date,

@@ -10,7 +10,7 @@ SELECT dataset,
        count(*) FILTER (destination = 'archive') AS archive_rows,
        0::BIGINT AS repeated_keys,
        0::BIGINT AS missing_audit,
-       coalesce((list(md5_hash ORDER BY key_text, key_number) FILTER (destination = 'stage'))[:5], [])
+       coalesce(list(md5_hash ORDER BY key_text, key_number) FILTER (destination = 'stage'), [])[:5]
            AS preview_hashes
 FROM (VALUES ('orders'), ('order_items'), ('payments'), ('products'), ('sellers'), ('users'),
              ('feedback')) feeds (dataset)

@@ -2,99 +2,105 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import AUDIT_COLUMNS, RECORD_ID, Dataset
-from quayside.functions.keys import all_filled, key_text
+from quayside.datasets import AUDIT_COLUMNS, KEYED, RECORD_ID, Dataset
+from quayside.functions.keys import all_filled, key_text, text_array
 from quayside.operators.constraints import KeyViolation, key_violations, repeated_keys
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.normalize import stamp_load_time
 from quayside.plans.staging import stage_feeds
-from quayside.runtime import materialize
-from quayside.sources.feeds import read_keyed_feeds
+from quayside.runtime import materialize, run_all
+from quayside.sources.feeds import read_keyed_feeds, read_staged
 from quayside.sources.tables import AppendTable, Database, LayeredTables, UnusableTable
 
-logger = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 10
 AUDIT_PREVIEW_ROWS = 5
 # How many offenders an error message quotes.
 _EXAMPLES = 5
 
 
-class StageCheck:
-    """What a person looks at after a load, for one dataset's stored stage and archive."""
+class Validation(NamedTuple):
+    """What a person looks at after a load."""
+
+    summary: DataFrame
+    previews: DataFrame
+    audit_previews: DataFrame
+    repeated_keys: DataFrame
 
-    def __init__(self, dataset: Dataset, tables: LayeredTables):
-        self.dataset = dataset
-        self.stage = tables["stage"].read()
-        self.archive = tables["archive"].read()
 
-    def preview(self) -> DataFrame:
-        """The ten stage rows with the smallest keys."""
-        return self.stage.orderBy(*self.dataset.key).limit(PREVIEW_ROWS)
+def _stacked(tables: Mapping[Dataset, DataFrame], *columns: str) -> DataFrame:
+    """``dataset``, ``record_key`` and ``columns`` of all tables, for one job to check them all."""
+    return union_all(
+        rows.selectExpr(
+            f"'{dataset.name}' AS dataset", f"{key_text(dataset.key)} AS record_key", *columns
+        )
+        for dataset, rows in tables.items()
+    )
 
-    def audit_preview(self) -> DataFrame:
-        """Key, hash and load time of the five stage rows with the smallest keys."""
-        key = self.dataset.key
-        return self.stage.select(*key, *AUDIT_COLUMNS).orderBy(*key).limit(AUDIT_PREVIEW_ROWS)
 
-    def repeated_keys(self) -> DataFrame:
-        """The stage keys that have more than one row, with their counts."""
-        return repeated_keys(self.stage, self.dataset.key)
+def preview(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """The ten rows of each table with the smallest keys: their place, audit columns and values."""
 
-    def findings(self) -> DataFrame:
-        """The parts of ``summary``, stacked so that one aggregation serves many datasets."""
-        key = self.dataset.key
-        per_key = aggregate(
-            self.stage,
-            key,
-            "count(*) AS key_rows",
-            f"count_if(NOT {all_filled(AUDIT_COLUMNS)}) AS unaudited",
+    def smallest(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        row = f"struct({', '.join([*dataset.key, *dataset.payload, *AUDIT_COLUMNS])})"
+        return (
+            rows.orderBy(*dataset.key)
+            .limit(PREVIEW_ROWS)
+            .selectExpr(f"posexplode(sort_array(collect_list({row}))) AS (position, row)")
+            .selectExpr("position + 1 AS row_no", "row.*")
+            .selectExpr("*", f"to_json(struct({', '.join(dataset.columns)})) AS record")
         )
-        in_key_order = f"sort_array(collect_list(struct({', '.join(key)}, md5_hash)))"
-        parts = [
-            per_key.drop(*key),
-            self.archive.selectExpr("true AS archived"),
-            self.audit_preview().selectExpr(f"{in_key_order}.md5_hash AS preview_hashes"),
-        ]
-        return union_all(parts).selectExpr(f"'{self.dataset.name}' AS dataset", "*")
-
-    def log(self) -> None:
-        """Write both previews and the most repeated keys to the log, if it is being kept."""
-        if logger.isEnabledFor(logging.INFO):
-            worst = self.repeated_keys().orderBy("row_count", ascending=False).limit(PREVIEW_ROWS)
-            views = {"row": self.preview(), "audit": self.audit_preview(), "repeated key": worst}
-            for title, view in views.items():
-                for row in view.collect():
-                    logger.info("%s %s: %s", self.dataset.name, title, row.asDict())
-
-
-def summary(findings: Iterable[DataFrame]) -> DataFrame:
-    """One row per checked dataset. After a sound load no key is repeated or lacks audit values."""
-    return aggregate(
+
+    leading = {dataset: smallest(dataset, rows) for dataset, rows in tables.items()}
+    return _stacked(leading, "row_no", *AUDIT_COLUMNS, "record")
+
+
+def validate(database: Database, loaded: Mapping[Dataset, LayeredTables]) -> Validation:
+    """Check stored stage and archive tables, keeping ``stage_previews`` and ``stage_repeats``.
+
+    The summary has one row per dataset. After a sound load no key in it is repeated, and no row
+    lacks its hash or load time.
+    """
+    stages = {dataset: tables["stage"].read() for dataset, tables in loaded.items()}
+    archives = {dataset: tables["archive"].read() for dataset, tables in loaded.items()}
+    staged = _stacked(stages, f"{all_filled(AUDIT_COLUMNS)} AS is_audited")
+    previews, repeats = run_all(
+        database.spark,
+        lambda: database.replace("stage_previews", preview(stages)),
+        lambda: database.replace("stage_repeats", repeated_keys(staged, ["dataset", "record_key"])),
+    )
+    audit_previews = previews.where(f"row_no <= {AUDIT_PREVIEW_ROWS}").drop("record")
+
+    names = text_array(dataset.name for dataset in loaded)
+    findings = [
+        database.spark.sql(f"SELECT explode({names}) AS dataset"),
+        aggregate(
+            staged, ["dataset"], "count(*) AS staged", "count_if(NOT is_audited) AS unaudited"
+        ),
+        aggregate(_stacked(archives), ["dataset"], "count(*) AS archived"),
+        repeats,
+        audit_previews.selectExpr("dataset", "struct(row_no, md5_hash) AS previewed"),
+    ]
+    summary = aggregate(
         union_all(findings),
         ["dataset"],
-        "coalesce(sum(key_rows), 0) AS stage_rows",
-        "count(archived) AS archive_rows",
-        "count_if(key_rows > 1) AS repeated_keys",
+        "coalesce(sum(staged), 0) AS stage_rows",
+        "coalesce(sum(archived), 0) AS archive_rows",
+        "count(row_count) AS repeated_keys",
         "coalesce(sum(unaudited), 0) AS missing_audit",
-        "flatten(collect_list(preview_hashes)) AS preview_hashes",
+        "sort_array(collect_list(previewed)).md5_hash AS preview_hashes",
     )
+    return Validation(summary, previews, audit_previews, repeats)
 
 
 def require_sound_keys(tables: Mapping[Dataset, DataFrame]) -> None:
     """Raise ``KeyViolation`` unless every table's key is filled and unique."""
-    keys = union_all(
-        rows.selectExpr(f"'{dataset.name}' AS dataset", f"{key_text(dataset.key)} AS record_key")
-        for dataset, rows in tables.items()
-    )
-    broken = aggregate(keys, ["dataset", "record_key"], "count(*) AS row_count").where(
-        "row_count > 1 OR record_key IS NULL"
-    )
+    keys = aggregate(_stacked(tables), ["dataset", "record_key"], "count(*) AS row_count")
+    broken = keys.where("row_count > 1 OR record_key IS NULL")
     if examples := broken.orderBy("dataset", "record_key").take(_EXAMPLES):
         raise KeyViolation(f"Null or repeated keys, such as {list(map(tuple, examples))}", broken)
 
@@ -131,14 +137,12 @@ def append_strict(
     table.append(stamp_load_time(rows), label)
 
 
-def validate(loaded: Mapping[Dataset, LayeredTables]) -> DataFrame:
-    """Log each dataset's previews, and return the ``summary`` of its stored tables."""
-    checks = [StageCheck(dataset, tables) for dataset, tables in loaded.items()]
-    for check in checks:
-        check.log()
-    return summary(check.findings() for check in checks)
-
-
 def validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the seven keyed feeds, then check the stored tables."""
-    return validate(stage_feeds(Database.scratch(spark), read_keyed_feeds(spark, data_dir)))
+    database = Database.scratch(spark)
+    return validate(database, stage_feeds(database, read_keyed_feeds(spark, data_dir))).summary
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten staged rows of every keyed feed, to look at before anything is stored."""
+    return preview({each: stamp_load_time(read_staged(spark, data_dir, each)) for each in KEYED})

@@ -92,7 +92,7 @@ def parent_delays(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 
 def reconcile(by_file: DataFrame, by_api: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per key on either side: ``csv_only``, ``api_only``, ``same``, or ``different`` and in what."""
+    """Per key on either side: ``csv_only``, ``api_only``, ``same``, or ``different`` and where."""
     values = f"struct({', '.join(dataset.payload)})"
     differing = ", ".join(f"IF(csv.{c} <=> api.{c}, NULL, '{c}')" for c in dataset.payload)
     verdict = """
@@ -122,7 +122,8 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
     steps = [step(position) for position in range(1, len(MILESTONES))]
     return orders.selectExpr(
         "order_id",
-        f"stack({len(steps)}, {', '.join(steps)}) AS (milestone, previous_milestone, seconds_early)",
+        f"stack({len(steps)}, {', '.join(steps)}) "
+        "AS (milestone, previous_milestone, seconds_early)",
     ).where("seconds_early > 0")
 
 

@@ -5,7 +5,8 @@ FROM (
            CASE count(trimmed)
                WHEN 0 THEN 'empty'
                WHEN count(*) FILTER (lower(trimmed) IN ('true', 'false')) THEN 'boolean'
-               WHEN count(TRY_CAST(trimmed AS BIGINT)) FILTER (regexp_full_match(trimmed, '[+-]?\d+'))
+               WHEN count(TRY_CAST(trimmed AS BIGINT))
+                   FILTER (regexp_full_match(trimmed, '[+-]?\d+'))
                    THEN 'integer'
                WHEN count(*) FILTER (regexp_full_match(
                    trimmed, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)')) THEN 'double'

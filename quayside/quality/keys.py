@@ -100,6 +100,7 @@ def discarded_changes(feeds: Feeds) -> DataFrame:
         .drop("copies")
     )
     # Only cells whose text differs are typed at all.
+    unchanged = same_value("staged_cell", "later_cell", "kind")
     return (
         lookup(rows, staged, _KEY, fact_key=_ROW)
         .where("cells != staged_cells")
@@ -113,7 +114,7 @@ def discarded_changes(feeds: Feeds) -> DataFrame:
             "later_cell",
             f"({declared_kinds('dataset', feeds)})[position] AS kind",
         )
-        .where(f"NOT (staged_cell <=> later_cell OR {same_value('staged_cell', 'later_cell', 'kind')})")
+        .where(f"NOT (staged_cell <=> later_cell OR {unchanged})")
         .drop("kind")
     )
 
@@ -157,7 +158,7 @@ def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each feed's earlier loads, try to append its latest strictly, and list the offenders."""
+    """Store each feed's earlier loads, append its latest strictly, and list the offending rows."""
     database, feeds = Database.scratch(spark), read_keyed_feeds(spark, data_dir)
     no_offenders = empty_frame(
         spark, "dataset string, row_id bigint, record_key string, violation string"
@@ -170,7 +171,9 @@ def enforce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             append_strict(table, dataset, rows.where(f"NOT {earlier}"))
         except KeyViolation as refusal:
-            return refusal.rows.selectExpr(f"'{dataset.name}' AS dataset", *no_offenders.columns[1:])
+            return refusal.rows.selectExpr(
+                f"'{dataset.name}' AS dataset", "row_id", "record_key", "violation"
+            )
         return no_offenders
 
     return union_all(run_each(spark, offenders, feeds).values())

@@ -5,7 +5,8 @@ SELECT order_id,
        CASE WHEN charges IS NULL THEN 'no_items' WHEN payments IS NULL THEN 'no_payments'
             WHEN paid > billed THEN 'overpaid' ELSE 'underpaid' END AS finding
 FROM (
-    SELECT order_id, coalesce(sum(price_money), 0) + coalesce(sum(shipping_cost_money), 0) AS charges
+    SELECT order_id,
+           coalesce(sum(price_money), 0) + coalesce(sum(shipping_cost_money), 0) AS charges
     FROM staged_order_items GROUP BY order_id
 )
 FULL JOIN (

@@ -19,6 +19,7 @@ from quayside.operators.joins import lookup
 from quayside.runtime import materialize
 from quayside.sources.feeds import read_all_staged
 
+_NAME = ["region", "name"]
 _POSTAL_AREA = "coalesce(left(zip_code, 2), '')"
 # The width of a city column. Longer text is not a name with a typo, and must match as a whole.
 _LONGEST_NAME = 100
@@ -45,32 +46,31 @@ def place_mapping(users: DataFrame, sellers: DataFrame) -> DataFrame:
     A place goes by its commonest spelling, ``place_state`` and ``place_city``. ``match`` is
     ``exact`` for that spelling, ``variant`` for another spelling of its name, and else ``typo``.
     """
-    addresses = users.selectExpr(
-        "customer_state AS state", "customer_city AS city", "customer_zip_code AS zip_code", "1 AS buyer"
-    ).union(sellers.selectExpr("seller_state", "seller_city", "seller_zip_code", "0"))
-    in_area = aggregate(
+    addresses = (
+        users.selectExpr("customer_state", "customer_city", "customer_zip_code", "1")
+        .union(sellers.selectExpr("seller_state", "seller_city", "seller_zip_code", "0"))
+        .toDF("state", "city", "zip_code", "buyers")
+    )
+    by_area = aggregate(
         addresses.where("city IS NOT NULL").selectExpr("*", f"{_POSTAL_AREA} AS area"),
         ["state", "city", "area"],
-        "sum(buyer) AS buyers",
-        "count(*) AS addresses",
-    )
-    spellings = aggregate(
-        in_area,
-        ["state", "city"],
         f"coalesce({_folded('state')}, '') AS region",
         f"{_folded('city')} AS name",
         "sum(buyers) AS buyers",
-        "sum(addresses) AS addresses",
-        "collect_list(area) AS areas",
+        "count(*) AS addresses",
+    )
+    by_area = materialize(by_area, "spellings")
+    spellings = aggregate(
+        by_area, [*_NAME, "state", "city"], "sum(buyers) AS buyers", "sum(addresses) AS addresses"
     )
-    spellings = materialize(spellings, "spellings")
 
-    names = _names(spellings)
-    places = connected_components(_typo_links(names)).toDF("standing", "place")
+    names = materialize(_names(spellings), "names")
+    located = by_area.select(*_NAME, "area").distinct().join(names, _NAME)
+    places = connected_components(_typo_links(located)).toDF("standing", "place")
     resolved = names.join(places, "standing", "left").selectExpr(
-        "region", "name", "coalesce(place, standing) AS place"
+        *_NAME, "coalesce(place, standing) AS place"
     )
-    return lookup(spellings, resolved, ["region", "name"], fact_key=["state", "city"]).selectExpr(
+    return lookup(spellings, resolved, _NAME, fact_key=["state", "city"]).selectExpr(
         "state",
         "city",
         "place.state AS place_state",
@@ -92,21 +92,20 @@ def _names(spellings: DataFrame) -> DataFrame:
     """
     return aggregate(
         spellings,
-        ["region", "name"],
+        _NAME,
         "sum(addresses) AS addresses",
         "min(struct(-addresses, city = upper(city), length(city), state, city)) AS usual",
-        "array_distinct(flatten(collect_list(areas))) AS areas",
-    ).selectExpr("region", "name", "areas", f"{standing} AS standing")
+    ).selectExpr(*_NAME, f"{standing} AS standing")
 
 
-def _typo_links(names: DataFrame) -> DataFrame:
+def _typo_links(located: DataFrame) -> DataFrame:
     """Link each likely typo to its best rival. Names meet in blocks, never pair by pair."""
     shortened = f"""
         transform(sequence(0, IF(length(name) > {_LONGEST_NAME}, 0, length(name))),
                   dropped -> left(name, dropped - 1) || substring(name, dropped + 1))
     """
     block = ["region", "area", "shortened"]
-    entries = names.selectExpr("*", "explode(areas) AS area").selectExpr(
+    entries = located.selectExpr(
         "standing", "region", "area", f"explode(array_distinct({shortened})) AS shortened"
     )
     # A name also stands in the blocks where those without a state or zip code look.

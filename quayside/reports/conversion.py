@@ -10,7 +10,7 @@ from quayside.sources.feeds import read_typed
 
 
 def per_attribute(sessions: DataFrame) -> DataFrame:
-    """Per attribute and value: sessions, purchases and conversion. Unknown outcomes are left out."""
+    """Per attribute and value: the sessions with a known outcome, purchases and conversion."""
     pairs = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in SESSION_ATTRIBUTES)
     values = sessions.where("revenue IS NOT NULL").selectExpr(
         f"stack({len(SESSION_ATTRIBUTES)}, {pairs}) AS (attribute, attribute_value)", "revenue"

@@ -10,12 +10,20 @@ from quayside.functions.measures import (
     DAYS_OVER_ESTIMATE,
     HAS_DELIVERY_DATES,
     IS_LATE,
+    ORDER_MONTH,
     SHIP_DAYS,
     rounded_ratio,
+    seconds_between,
 )
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import lookup
-from quayside.sources.feeds import read_all_staged
+from quayside.sources.feeds import read_all_staged, read_staged
+
+LEGS = {
+    "approval": ("order_date", "order_approved_date"),
+    "handling": ("order_approved_date", "pickup_date"),
+    "transit": ("pickup_date", "delivered_date"),
+}
 
 
 def with_buyer(
@@ -45,6 +53,30 @@ def per_state(orders: DataFrame, users: DataFrame) -> DataFrame:
     return slowest_first(report)
 
 
+def per_leg(orders: DataFrame) -> DataFrame:
+    """Per order month and leg of fulfilment: orders, their mean hours, and the share over a day.
+
+    The legs are approval by the shop, handling by the seller and transit with the carrier, so a
+    slow month can be traced to one of them. A leg counts if it has both ends, in the right order.
+    """
+    spans = ", ".join(f"'{leg}', {seconds_between(*ends)}" for leg, ends in LEGS.items())
+    legs = orders.where("order_date IS NOT NULL").selectExpr(
+        f"{ORDER_MONTH} AS order_month", f"stack({len(LEGS)}, {spans}) AS (leg, seconds)"
+    )
+    return aggregate(
+        legs.where("seconds >= 0"),
+        ["order_month", "leg"],
+        "count(*) AS orders",
+        "avg(seconds) / 3600 AS avg_hours",
+        "100 * count_if(seconds > 86400) / count(*) AS pct_over_a_day",
+    )
+
+
+def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the time between order and delivery goes, from month to month."""
+    return per_leg(read_staged(spark, data_dir, ORDERS))
+
+
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery speed and lateness for each buyer state, the most overdue state first."""
     return per_state(*read_all_staged(spark, data_dir, ORDERS, USERS))

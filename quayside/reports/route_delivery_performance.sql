@@ -7,10 +7,10 @@ WITH shipped AS (
     JOIN staged_orders USING (order_id)
     JOIN staged_users USING (user_name)
 )
-SELECT seller_state, customer_state, count(*) AS orders, avg(ship_days) AS avg_ship_days,
+SELECT seller_state, customer_state, count(*) AS orders, sum(ship_days) / count(*) AS avg_ship_days,
        list(ship_days ORDER BY ship_days)[(count(*) + 1) // 2] AS median_ship_days,
        list(ship_days ORDER BY ship_days)[(9 * count(*) + 9) // 10] AS p90_ship_days,
-       100 * avg(is_late::INTEGER) AS pct_late
+       100 * count_if(is_late) / count(*) AS pct_late
 FROM shipped
 WHERE COLUMNS(*) IS NOT NULL
 GROUP BY seller_state, customer_state

@@ -1,5 +1,5 @@
 SELECT attribute, attribute_value, count(*) AS sessions, sum(revenue)::BIGINT AS purchases,
-       100 * avg(revenue) AS conversion_pct
+       100 * sum(revenue) / count(*) AS conversion_pct
 FROM (
     SELECT revenue,
            unnest(['month', 'operating_systems', 'browser', 'region', 'traffic_type',

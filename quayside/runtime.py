@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,12 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
     )
 
 
+def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path as Hadoop sees it, and its file system."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved, resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="quayside-", ignore_cleanup_errors=True)

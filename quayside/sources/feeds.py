@@ -5,14 +5,13 @@ All tables lie in one data folder and are read against their declared schemas.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import KEYED, RECORD_ID, SESSIONS, Dataset
 from quayside.operators.normalize import normalize
 from quayside.operators.ranking import first_arrivals
 from quayside.operators.sizing import use_all_cores
+from quayside.runtime import resolve_path
 
 UPLOAD_SCHEMA = "upload_id bigint, load_ts timestamp_ntz, dataset string, content string"
 RESPONSE_SCHEMA = (
@@ -25,11 +24,14 @@ def feed_schema(dataset: Dataset) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str, stream: bool) -> DataFrame:
+    path = f"{data_dir}/{table}.parquet"
     if not stream:
-        return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
-    # A file stream refuses the path of a single file. A pattern serves for files and folders.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    return spark.readStream.schema(schema).parquet(f"{folder}/{{{table}.parquet}}")
+        return spark.read.schema(schema).parquet(path)
+    resolved, files = resolve_path(spark, path)
+    if files.getFileStatus(resolved).isDirectory():
+        return spark.readStream.schema(schema).parquet(path)
+    # A file stream watches a folder, so a table that is a single file is picked out by name.
+    return spark.readStream.schema(schema).parquet(data_dir, pathGlobFilter=f"{table}.parquet")
 
 
 def read_feed(

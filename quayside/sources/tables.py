@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.operators.frames import empty_frame
-from quayside.runtime import scratch_folder
+from quayside.runtime import resolve_path, scratch_folder
 
 
 class UnusableTable(Exception):
@@ -34,12 +34,6 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
-    """A path as Hadoop sees it, and its file system."""
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return resolved, resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-
 class Batch(NamedTuple):
     number: int
     label: str
@@ -54,7 +48,7 @@ class BatchFolder:
         self.batches: list[Batch] = []
         self._last_number = 0
 
-        folder, files = _resolve(spark, self.path)
+        folder, files = resolve_path(spark, self.path)
         entries = files.listStatus(folder) if files.exists(folder) else []
         for name in sorted(entry.getPath().getName() for entry in entries):
             number, _, label = name.partition("_")
@@ -85,7 +79,7 @@ class Database:
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
         # The catalog would take a relative path to lie in its own folder.
-        folder, files = _resolve(spark, location)
+        folder, files = resolve_path(spark, location)
         self.location = files.makeQualified(folder).toString()
         self.name = name or f"quayside_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
         if not spark.catalog.databaseExists(self.name):

@@ -31,9 +31,9 @@ _STATE_ON_DISK = {
 
 
 def first_arrivals_once(stream: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of each complete key's first row, in the micro-batch that brings it (update mode).
+    """``columns`` of each complete key's first row, given once by a stream in update mode.
 
-    ``dropDuplicates`` would keep any one of a key's rows in that micro-batch. An aggregation keeps
+    ``dropDuplicates`` would keep any one of a key's rows in a micro-batch. An aggregation keeps
     the earliest, and reduces a hot key before the shuffle. ``current_timestamp`` is the logged time
     of the micro-batch, the same in a replay, so a key is new as long as it has only one such time.
     """
@@ -79,8 +79,11 @@ class PaymentMixStream(RunningTotals):
     """Keeps count, share and mean installments per payment type; a repeat never counts."""
 
     def __init__(self, database: Database):
-        schema = "payment_type string, txn_cnt bigint, installments bigint, with_installments bigint"
-        super().__init__(database, "live_payment_mix", schema)
+        counts = "payment_type string, txn_cnt bigint"
+        totals = f"{counts}, installments bigint, with_installments bigint"
+        super().__init__(database, "live_payment_totals", totals)
+        report = f"{counts}, pct double, avg_installments double"
+        self.report = SnapshotTable(database, "live_payment_mix", report)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals_once(stream, PAYMENTS, ["payment_type", "payment_installments"])
@@ -95,13 +98,13 @@ class PaymentMixStream(RunningTotals):
         sums = (f"sum({column}) AS {column}" for column in stored.columns[1:])
         return aggregate(payments.unionByName(stored), ["payment_type"], *sums)
 
+    def apply(self, batch: DataFrame, label: str) -> None:
+        super().apply(batch, label)
+        mean = "try_divide(installments, with_installments) AS avg_installments"
+        self.report.replace(with_share(self.table.read()).selectExpr("*", mean), label)
+
     def result(self) -> DataFrame:
-        return with_share(self.table.read()).selectExpr(
-            "payment_type",
-            "txn_cnt",
-            "pct",
-            "try_divide(installments, with_installments) AS avg_installments",
-        )
+        return self.report.read()
 
 
 class HourlyOrdersStream(RunningTotals):

@@ -191,7 +191,10 @@ def incremental_load(data_dir: str, dataset: Dataset) -> list[tuple]:
 
 
 def feedback_load(data_dir: str) -> list[tuple]:
-    records = [{k: v or None for k, v in record.items()} for record in csv_records(data_dir, FEEDBACK)]
+    records = [
+        {column: cell or None for column, cell in record.items()}
+        for record in csv_records(data_dir, FEEDBACK)
+    ]
     stage, final, archive = {}, {}, {}
     for load in sorted({record["load_ts"] for record in records}):
         for record in records:

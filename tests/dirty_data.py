@@ -55,8 +55,10 @@ def _clean_cell(random: Random, column: str, kind: Kind) -> str:
         time = datetime(2024, 1, 1) + timedelta(minutes=random.randrange(200 * 24 * 60))
         return time.strftime(random.choice(_TIME_FORMATS))
     if kind is Kind.INT:
-        return str(random.randint(1, 3000 if column == "order_item_id" and random.random() < 0.5 else 5))
-    return f"{random.randrange(5000) / 100}" if kind is Kind.FLOAT else random.choice(["0", "1", "true"])
+        return str(random.randint(1, random.choice([5, 3000]) if column == "order_item_id" else 5))
+    if kind is Kind.FLOAT:
+        return str(random.randrange(5000) / 100)
+    return random.choice(["0", "1", "true"])
 
 
 def _cell(random: Random, column: str, kind: Kind) -> str | None:
@@ -95,10 +97,12 @@ def _csv_file(random: Random, dataset: Dataset) -> str:
 
 
 def _api_page(random: Random, dataset: Dataset) -> tuple[int | None, str | None]:
+    # So few keys that some runs repeat one and others don't.
+    key_range = 66 if len(dataset.key) == 1 else 7
     objects = []
     for record in _records(random, dataset, random.randrange(4)):
         fields = dict(zip(dataset.columns, record, strict=True))
-        fields |= {column: f"{random.randrange(60 ** (2 - len(dataset.key)) + 6)}" for column in dataset.key}
+        fields |= {column: str(random.randrange(key_range)) for column in dataset.key}
         fields.pop(random.choice(dataset.payload * 8 + [dataset.key[0]]))
         objects.append(fields | random.choice([{}, {"version": 2.5}, {dataset.payload[0]: 1.0}]))
     body = json.dumps(objects, ensure_ascii=random.random() < 0.5)

@@ -38,7 +38,8 @@ def load_time(load_no: int) -> datetime:
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
     names = [name for name, _ in fields]
-    return pa.Table.from_pylist([dict(zip(names, row, strict=False)) for row in rows], pa.schema(fields))
+    records = [dict(zip(names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

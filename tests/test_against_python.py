@@ -21,7 +21,7 @@ from quayside.datasets import (
     SESSIONS,
     USERS,
 )
-from quayside.plans import api_loads, end_to_end, exports, feedback, sessions, staging
+from quayside.plans import api_loads, end_to_end, exports, feedback, sessions, staging, validation
 from quayside.quality import consistency, intake
 from quayside.streaming import loads
 from tests import by_hand
@@ -29,6 +29,10 @@ from tests.by_hand import pick
 from tests.support import assert_rows, read_table
 
 
+def _declared(name):
+    return DATASETS[name].columns if name in DATASETS else []
+
+
 def _typed_uploads(data_dir, dataset):
     return by_hand.typed(by_hand.csv_records(data_dir, dataset), dataset)
 
@@ -47,6 +51,16 @@ def test_csv_stage_all(spark, data_dir):
     assert_rows(staging.csv_stage_all(spark, data_dir), expected)
 
 
+def test_preview_rows(spark, data_dir):
+    expected = []
+    for dataset in KEYED:
+        rows = {pick(row, dataset.key): row for row in by_hand.staged(data_dir, dataset)}
+        for number, key in enumerate(sorted(rows)[:10], 1):
+            audit = pick(rows[key], ["md5_hash", "load_ts"])
+            expected.append((dataset.name, "|".join(map(str, key)), number, *audit))
+    assert_rows(validation.preview_rows(spark, data_dir).drop("record"), expected)
+
+
 def test_files_to_reports(spark, data_dir):
     users = by_hand.firsts(_typed_uploads(data_dir, USERS), USERS)
     states = {user["user_name"]: user["customer_state"] for user in users}
@@ -67,7 +81,8 @@ def test_files_to_reports(spark, data_dir):
 def test_stage_session_files(spark, data_dir):
     result = sessions.stage_session_files(spark, data_dir)
     expected = by_hand.firsts(_typed_uploads(data_dir, SESSIONS), SESSIONS)
-    assert_rows(result.drop("md5_hash"), [pick(s, [*SESSIONS.columns, "load_ts"]) for s in expected])
+    columns = [*SESSIONS.columns, "load_ts"]
+    assert_rows(result.drop("md5_hash"), [pick(session, columns) for session in expected])
     assert result.select("md5_hash").distinct().count() == len(expected)
 
 
@@ -105,7 +120,7 @@ def test_full_api_load(spark, data_dir, query, dataset):
 
 
 def test_api_run_report(spark, data_dir):
-    report = {(run.endpoint, run.load_ts): run for run in api_loads.api_run_report(spark, data_dir).collect()}
+    report = {run[:2]: run for run in api_loads.api_run_report(spark, data_dir).collect()}
     failures = [
         (response["endpoint"], response["load_ts"])
         for response in read_table(data_dir, "api_responses")
@@ -121,7 +136,8 @@ def test_api_run_report(spark, data_dir):
             assert run.refused == (offenders > 0)
             assert not (run.refused and run.inserted)
         if dataset in api_loads.PROMOTIONS:
-            stored = [row for row in by_hand.incremental_load(data_dir, dataset) if row[0] == "final"]
+            layers = by_hand.incremental_load(data_dir, dataset)
+            stored = [row for row in layers if row[0] == "final"]
         else:
             stored = by_hand.full_load(data_dir, dataset)
         assert sum(report[dataset.name, load_ts].inserted for load_ts in runs) == len(stored)
@@ -166,7 +182,7 @@ def test_export_feedback_json(spark, data_dir):
 def test_audit_csv_files(spark, data_dir):
     def audit(upload):
         header, lines = by_hand.csv_lines(upload["content"])
-        declared = DATASETS[upload["dataset"]].columns if upload["dataset"] in DATASETS else []
+        declared = _declared(upload["dataset"])
         return (
             *pick(upload, ["upload_id", "dataset"]),
             (upload["content"] or "").startswith("\N{BYTE ORDER MARK}"),
@@ -184,7 +200,7 @@ def test_audit_csv_files(spark, data_dir):
 def test_audit_api_responses(spark, data_dir):
     def audit(response):
         outcome, records = by_hand.parse_response(response)
-        declared = DATASETS[response["endpoint"]].columns if response["endpoint"] in DATASETS else []
+        declared = _declared(response["endpoint"])
         return (
             *pick(response, ["response_id", "endpoint"]),
             outcome,

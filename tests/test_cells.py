@@ -60,7 +60,8 @@ EXAMPLES = {
 
 def _read(spark, cells, kind):
     texts = frame(spark, "cell string", [(cell,) for cell in cells])
-    return texts.selectExpr("cell", f"{trimmed('cell')} AS text").selectExpr("cell", typed("text", kind))
+    texts = texts.selectExpr("cell", f"{trimmed('cell')} AS text")
+    return texts.selectExpr("cell", typed("text", kind))
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -80,7 +81,7 @@ def near_misses(draw):
 
 
 @hypothesis_settings(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=HealthCheck
 )
 @given(cells=st.lists(near_misses(), min_size=300, max_size=300, unique=True))
 def test_near_misses_are_read_as_in_python(spark, cells):
@@ -124,7 +125,8 @@ def test_money_rounds_the_shortest_decimal_form(spark):
 
 
 def test_ratios_round_ties_away_from_zero(spark):
-    pairs = frame(spark, "a bigint, b bigint", [(201, 200), (-201, 200), (200, 3), (-1, 300), (1, 0)])
+    ratios = [(201, 200), (-201, 200), (200, 3), (-1, 300), (1, 0)]
+    pairs = frame(spark, "a bigint, b bigint", ratios)
     expected = [(1.01,), (-1.01,), (66.67,), (0.0,), (None,)]
     assert [tuple(row) for row in pairs.selectExpr(rounded_ratio("a", "b")).collect()] == expected
 

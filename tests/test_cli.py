@@ -34,7 +34,8 @@ def run(spark, tmp_path):
     def run_command(*arguments, database=None, tables="tables"):
         name = f"cli_{uuid.uuid4().hex}"
         where = ["--tables", str(tmp_path / tables), "--database", database or name]
-        source = [] if {"sql", "--data"} & {*arguments} else ["--landing", str(tmp_path / "landing")]
+        landing = ["--landing", str(tmp_path / "landing")]
+        source = [] if {"sql", "--data"} & {*arguments} else landing
         main([*arguments, *where, *source, "--output", str(tmp_path / name)])
         return spark.read.parquet(str(tmp_path / name))
 

@@ -75,7 +75,8 @@ def test_approx_hot_keys(spark, data_dir):
     columns = "order_id", "product_id", "seller_id"
     exact = Counter((column, item[column]) for item in items for column in columns if item[column])
     result = hot_keys.approx_hot_keys(spark, data_dir).collect()
-    assert {key for key, rows in exact.items() if rows >= len(items) / 100} <= {r[:2] for r in result}
+    hot = {key for key, rows in exact.items() if rows >= len(items) / 100}
+    assert hot <= {row[:2] for row in result}
     for column, value, estimate, total in result:
         assert total == len(items) and exact[column, value] >= total / 200
         assert abs(estimate - exact[column, value]) <= total / 400
@@ -99,7 +100,7 @@ def test_the_key_summary_is_small_and_selective(spark, database):
     def size(rows):
         return sum(Path(path.removeprefix("file:")).stat().st_size for path in rows.inputFiles())
 
-    keys = spark.range(200_000).selectExpr("left(md5(string(id)), 16) AS order_id", "1 AS order_item_id")
+    keys = spark.range(200_000).selectExpr("left(md5(string(id)), 16)", "1").toDF(*ORDER_ITEMS.key)
     stored = database.replace("stored", keys.where("order_id < '8'"))
     summary = screening.store_key_summary(database, ORDER_ITEMS, stored)
     assert size(summary) < size(stored) / 4

@@ -54,7 +54,8 @@ def _solved_ranks(weights: dict[tuple, int]) -> list[tuple]:
         matrix[nodes[target], nodes[source]] = weight
     into, out_of = matrix.sum(axis=1), matrix.sum(axis=0)
     steps = np.where(out_of > 0, matrix / np.maximum(out_of, 1), 1 / len(nodes))
-    ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps, np.full(len(nodes), 0.15 / len(nodes)))
+    teleport = np.full(len(nodes), 0.15 / len(nodes))
+    ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps, teleport)
     return [(node, int(into[i]), int(out_of[i]), float(ranks[i])) for node, i in nodes.items()]
 
 
@@ -122,8 +123,11 @@ def test_typos_merge_and_lookalikes_stay_apart(spark):
 
 
 def test_every_spelling_gets_one_place_that_is_its_own_place(spark, data_dir):
-    buyers = Counter((u["customer_state"], u["customer_city"]) for u in by_hand.staged(data_dir, USERS))
-    sellers = Counter((s["seller_state"], s["seller_city"]) for s in by_hand.staged(data_dir, SELLERS))
+    def spellings(dataset, role):
+        rows = by_hand.staged(data_dir, dataset)
+        return Counter((row[f"{role}_state"], row[f"{role}_city"]) for row in rows)
+
+    buyers, sellers = spellings(USERS, "customer"), spellings(SELLERS, "seller")
     mapping = resolve_city_spellings(spark, data_dir).collect()
     expected = [(*each, buyers[each], sellers[each]) for each in buyers + sellers if each[1]]
     assert_rows([(m.state, m.city, m.buyers, m.sellers) for m in mapping], expected)

@@ -57,10 +57,10 @@ JOBS = {
 
 def _assert_same_tables(actual: Database, expected: Database) -> None:
     def tables(database):
-        names = database.spark.sql(f"SHOW TABLES IN {database.name}").collect()
+        listed = database.spark.sql(f"SHOW TABLES IN {database.name}").collect()
         return {
-            table.tableName: database.spark.table(f"{database.name}.{table.tableName}").drop("batch_no")
-            for table in names
+            name: database.spark.table(f"{database.name}.{name}").drop("batch_no")
+            for _, name, _ in listed
         }
 
     got, wanted = tables(actual), tables(expected)

@@ -139,7 +139,7 @@ def test_migrating_twice_changes_nothing_and_the_loader_takes_over(spark, databa
     for _ in range(2):
         migration.migrate(database, THINGS)
         stage, *clones = (
-            spark.table(f"{database.name}.things_{layer}") for layer in ("stage", "archive", "final")
+            spark.table(f"{database.name}.things_{each}") for each in ("stage", "archive", "final")
         )
         assert_rows(stage.drop("batch_no"), [("1", "a", None, None)])
         assert all(clone.isEmpty() and clone.dtypes == stage.dtypes for clone in clones)
@@ -147,19 +147,20 @@ def test_migrating_twice_changes_nothing_and_the_loader_takes_over(spark, databa
     assert _by_layer(tables.read()) == {"stage": "1a 2c", "archive": "1b"}
 
 
-def test_validation_finds_a_damaged_stage(spark, database, caplog):
+def test_validation_finds_a_damaged_stage(spark, database):
     tables = open_stage(database, THINGS)
-    damaged = _table(spark, "1a 1b 2c").replace(_table(spark, "2c").first().md5_hash, None)
+    damaged = _table(spark, "2c 1b 1a").replace(_table(spark, "2c").first().md5_hash, None)
     tables.append(damaged.selectExpr("*", "'stage' AS layer"))
-    check = validation.StageCheck(THINGS, tables)
-    assert_rows(validation.summary([check.findings()]).drop("preview_hashes"), [("things", 3, 0, 1, 1)])
-    with caplog.at_level("INFO", "quayside"):
-        check.log()
-    assert "things repeated key: {'id': '1', 'row_count': 2}" in caplog.text
+    found = validation.validate(database, {THINGS: tables})
+    assert_rows(found.summary.drop("preview_hashes"), [("things", 3, 0, 1, 1)])
+    assert_rows(found.repeated_keys, [("things", "1", 2)])
+    assert found.previews.where("row_no = 3").first().record == '{"id":"2","content":"c"}'
+
+    stage, archive = ({THINGS: tables[layer].read()} for layer in ("stage", "archive"))
     with pytest.raises(KeyViolation):
-        validation.require_sound_keys({THINGS: check.stage})
+        validation.require_sound_keys(stage)
     with pytest.raises(UnusableTable):
-        validation.require_equal_counts({THINGS: check.stage}, {THINGS: check.archive})
+        validation.require_equal_counts(stage, archive)
 
 
 def test_a_refresh_repairs_late_parents_and_then_rests(spark, database):
@@ -171,7 +172,7 @@ def test_a_refresh_repairs_late_parents_and_then_rests(spark, database):
         PRODUCTS: [(1, "p1", "tools")],
     }
     tables = {each: normalize(feed(spark, each, rows), each) for each, rows in feeds.items()}
-    first_load = {each: rows.where(rows.load_ts == rows.first().load_ts) for each, rows in tables.items()}
+    first_load = {dataset: next(as_it_grew(rows)) for dataset, rows in tables.items()}
     warehouse.write_fact(database, first_load)
 
     changes = warehouse.refresh_fact(database, tables)

@@ -80,7 +80,8 @@ def test_predict_low_score(spark, tables):
     ]
     earlier, latest = _split(forms, data_dir, FEEDBACK)
     result = {row.feedback_id: row for row in predict_low_score(spark, data_dir).collect()}
-    assert_rows([row[:2] for row in result.values()], [(f["feedback_id"], f["low"]) for f in latest])
+    expected = [(form["feedback_id"], form["low"]) for form in latest]
+    assert_rows([row[:2] for row in result.values()], expected)
     assert all(0 <= row.probability <= 1 for row in result.values())
 
     def delay(form):
@@ -115,7 +116,11 @@ def test_segment_sessions(spark, tables):
         session["row_id"]: by_hand.pick(session, segments.BEHAVIOUR)
         for session in by_hand.staged(data_dir, SESSIONS)
     }
-    sound = [key for key, each in measures.items() if all(x is not None and 0 <= x < math.inf for x in each)]
+    sound = [
+        row_id
+        for row_id, values in measures.items()
+        if all(value is not None and 0 <= value < math.inf for value in values)
+    ]
     result = segments.segment_sessions(spark, data_dir).collect()
     assert sorted(row.row_id for row in result) == sorted(sound)
 
@@ -144,7 +149,8 @@ def test_forecast_daily_orders(spark, tables):
     daily = Counter(
         (state, order["order_date"].date())
         for order in by_hand.staged(data_dir, ORDERS)
-        if order["order_date"] and (state := users.get(order["user_name"], {}).get("customer_state"))
+        if (state := users.get(order["user_name"], {}).get("customer_state"))
+        and order["order_date"]
     )
     first = by_hand.latest_load(data_dir, ORDERS).date() - timedelta(days=28)
     states = {state for state, day in daily if day < first}
@@ -182,10 +188,11 @@ def test_recommend_products(spark, tables):
     # Scoring every product for a buyer finds nothing better than the shortlist did.
     category = {each: products.get(each, {}).get("product_category") for each in buyers}
     in_category = Counter(category[product] for product in buyers.elements())
+    general = 4 / in_category.total()
     for buyer in islice(owned, 100):
         liked = Counter(filter(None, map(category.get, owned[buyer])))
         scores = {
-            product: n * (liked[category[product]] / in_category[category[product]] + 4 / in_category.total())
+            product: n * (liked[category[product]] / in_category[category[product]] + general)
             for product, n in buyers.items()
             if product not in owned[buyer]
         }
@@ -203,6 +210,8 @@ def test_recommend_products(spark, tables):
 
 def test_a_buyer_who_owns_most_products_is_offered_the_rest(spark, monkeypatch):
     monkeypatch.setattr("quayside.models.recommendations._CANDIDATES_PER_PIECE", 7)
-    pairs = [("keen", f"p{n:02}", "tools") for n in range(40)] + [("rare", "x", None), ("rare", "y", "toys")]
-    offers = recommend(frame(spark, "user_name string, product_id string, product_category string", pairs))
+    pairs = [("keen", f"p{n:02}", "tools") for n in range(40)]
+    pairs += [("rare", "x", None), ("rare", "y", "toys")]
+    schema = "user_name string, product_id string, product_category string"
+    offers = recommend(frame(spark, schema, pairs))
     assert_rows(offers.where("user_name = 'keen'"), [("keen", 1, "x"), ("keen", 2, "y")])

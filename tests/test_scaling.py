@@ -50,7 +50,7 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
 
 
 def test_a_small_batch_does_not_shuffle_a_large_table(spark):
-    stored = materialize(spark.range(20_000).selectExpr("id", "id AS first", "id AS last"), "stored")
+    stored = materialize(spark.range(20_000).selectExpr("id", "id AS first", "id AS last"), "table")
     batch = spark.range(19_999, 20_001).selectExpr(
         "id", "0L AS first", "0L AS last", "id AS load_ts", "id AS row_id", "1 AS record_no"
     )

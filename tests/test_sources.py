@@ -102,7 +102,8 @@ def test_the_raw_hash_tells_null_fields_from_absent_ones(spark):
 
 def test_rows_take_names_order_and_types_from_the_stored_table(spark, database):
     table = AppendTable(database, "stock", "size int, name string, seen timestamp_ntz, n bigint")
-    records = frame(spark, "name string, size string, n string, junk string", [(" x", "1.9", "7", "y")])
+    sent = "name string, size string, n string, junk string"
+    records = frame(spark, sent, [(" x", "1.9", "7", "y")])
     aligned = align(records, table.read().schema)
     assert aligned.dtypes == table.read().dtypes
     assert_rows(aligned, [(1, "x", None, 7)])

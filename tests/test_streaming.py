@@ -1,4 +1,4 @@
-"""A stream cut into many batches, stopped and resumed, ends like one that came in a single batch."""
+"""A stream cut into many batches, stopped and resumed, ends like one that came in one batch."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ def _feed_of(dataset):
 
 
 def _forms_and_orders(spark, folder):
-    return FeedbackDelayStream.combine(*(_feed_of(each)(spark, folder) for each in (FEEDBACK, ORDERS)))
+    streams = (read_feed(spark, folder, dataset, stream=True) for dataset in (FEEDBACK, ORDERS))
+    return FeedbackDelayStream.combine(*streams)
 
 
 # Each job with its stream and the table at which to stop it.
@@ -38,7 +39,7 @@ JOBS = {
         "api_payments_typed",
     ),
     "sessions": (SessionStream, _feed_of(SESSIONS), "dim_sessions"),
-    "payment mix": (PaymentMixStream, _feed_of(PAYMENTS), "live_payment_mix"),
+    "payment mix": (PaymentMixStream, _feed_of(PAYMENTS), "live_payment_totals"),
     "hourly orders": (HourlyOrdersStream, _feed_of(ORDERS), "live_hourly_orders"),
     "feedback delays": (FeedbackDelayStream, _forms_and_orders, "feedback_delays"),
     "order status": (StatusLogStream, _feed_of(ORDERS), "order_status_log"),
@@ -90,7 +91,8 @@ def test_failed_responses_and_keyless_records_are_quarantined(spark, dirty_dir,
     job = ApiStream(database, PAYMENTS)
     job.drain(read_responses(spark, dirty_dir, stream=True))
     records = by_hand.typed(by_hand.api_records(dirty_dir, PAYMENTS), PAYMENTS)
-    expected = [(r["response_id"], "keyless") for r in records if None in by_hand.pick(r, PAYMENTS.key)]
+    keyless = [record for record in records if None in by_hand.pick(record, PAYMENTS.key)]
+    expected = [(record["response_id"], "keyless") for record in keyless]
     for response in read_table(dirty_dir, "api_responses"):
         outcome, _ = by_hand.parse_response(response)
         if response["endpoint"] == "payments" and outcome in ("http_error", "malformed"):

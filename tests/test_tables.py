@@ -42,7 +42,7 @@ def test_a_failing_task_leaves_no_layer_changed(spark, database):
     tables = LayeredTables(database, "numbers", "n int", ["odd", "even"])
     rows = spark.range(8).selectExpr("IF(id % 2 = 0, 'even', 'odd') AS layer", "id")
     with pytest.raises(Exception, match="boom"):
-        tables.append(rows.selectExpr("layer", "int(IF(id = 7, raise_error('boom'), id)) AS n"), "x")
+        tables.append(rows.selectExpr("*", "int(IF(id = 7, raise_error('boom'), id)) AS n"), "x")
     tables = LayeredTables(database, "numbers", "n int", ["odd", "even"])
     assert tables.read().isEmpty()
     tables.append(rows.selectExpr("layer", "int(id) AS n"), "x")
