@@ -27,9 +27,9 @@ _AS_PLAIN_TIME = "$1$7-$2$5-$3$6 $4$8"
 
 def trimmed(cell: str) -> str:
     """The cell without surrounding white space, or null if nothing else is in it."""
-    # Nearly all cells begin and end in visible ASCII, and are passed through as they are.
-    last = f"substring(binary({cell}), -1)"
-    clean = f"{cell} >= '!' AND {cell} < '~' AND {last} >= X'21' AND {last} <= X'7E'"
+    # Most cells are ASCII with a visible character at both ends, and are passed through. Any other
+    # text has fewer characters than bytes, so nothing stands at the position of its last byte.
+    clean = f"{cell} >= '!' AND substring({cell}, octet_length({cell}), 1) >= '!'"
     # The lambda also keeps the projection out of whole-stage code generation, on purpose. Fused
     # with typing, a wide feed makes a method too large for the JVM to compile, at twice the cost.
     stripped = f"filter(array(regexp_extract({cell}, r'{_CONTENT}', 0)), text -> text != '')"
@@ -45,9 +45,14 @@ def as_time(text: str) -> str:
     )
 
 
+def is_float(text: str) -> str:
+    """Whether trimmed text is a number. A bare cast also takes ``nan``, ``2f`` and ``0x1p3``."""
+    return f"{text} RLIKE r'{_NUMBER}'"
+
+
 def as_float(text: str) -> str:
-    """Trimmed text as a double. A bare cast would also take ``nan``, ``2f`` and ``0x1p3``."""
-    return f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
+    """Trimmed text as a double."""
+    return f"IF({is_float(text)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def as_int(text: str) -> str:
@@ -71,14 +76,8 @@ def typed(text: str, kind: Kind) -> str:
     return text if kind is Kind.TEXT else _READERS[kind](text)
 
 
-def unreadable(text: str, kind_column: str) -> str:
-    """Whether trimmed text is lost in typing, for rows that carry their kind in a column."""
-    cases = " ".join(f"WHEN '{kind}' THEN {typed(text, kind)} IS NULL" for kind in Kind)
-    return f"({text} IS NOT NULL AND CASE {kind_column} {cases} END)"
-
-
 def same_value(left: str, right: str, kind_column: str) -> str:
-    """Whether two trimmed texts are equal once typed, null being equal to null."""
+    """Whether two trimmed texts are equal once read as the kind that ``kind_column`` names."""
     cases = " ".join(
         f"WHEN '{kind}' THEN {typed(left, kind)} <=> {typed(right, kind)}" for kind in Kind
     )

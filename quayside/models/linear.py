@@ -56,7 +56,7 @@ class Features:
 
     def fit_classifier(self, rows: DataFrame, label: str) -> PipelineModel | None:
         """A logistic regression for a label that is 0 or 1."""
-        return self.fit(LogisticRegression(regParam=0.005, maxIter=40, tol=1e-4), rows, label)
+        return self.fit(LogisticRegression(regParam=0.005, maxIter=15), rows, label)
 
     def probabilities(self, model: PipelineModel | None, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and the ``probability`` of label 1, which is 0.5 without a model."""

@@ -26,7 +26,7 @@ def upsert(
     A new key inserts its row. A known key takes only the ``refreshed`` columns from it.
     """
     kept = [column for column in stored.columns if column not in (*key, *refreshed)]
-    rows = rows.where(all_filled(key)).select(*stored.columns, *ARRIVAL)
+    rows = rows.selectExpr(*stored.columns, *ARRIVAL)
     touched, untouched = split_by_batch(stored, rows, key)
     # Stored rows get null arrival columns, which sort first.
     arrival = f"struct({', '.join(ARRIVAL)})"
@@ -35,7 +35,8 @@ def upsert(
         key,
         f"min_by(struct({', '.join(kept)}), {arrival}) AS oldest",
         f"max_by(struct({', '.join(refreshed)}), {arrival}) AS newest",
-    )
+        f"bool_or({all_filled(key)}) AS is_keyed",
+    ).where("is_keyed")
     return untouched.unionByName(merged.select(*key, "oldest.*", "newest.*"))
 
 

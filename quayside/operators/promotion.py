@@ -97,11 +97,12 @@ def judge_by_content(candidates: DataFrame, final: DataFrame, key: Sequence[str]
     """Judge one batch, with one row per key, against final and add each row's ``layer``.
 
     It is archive if final has the row's hash, else dropped if final has its key, else final.
+    The hash must cover the key, so that hardly any rows share one.
     """
     hashes = final.select("md5_hash").distinct().selectExpr("*", "true AS hash_in_final")
     return (
-        _with_hash_history(candidates, hashes, key)
-        .join(final.selectExpr(*key, "true AS key_in_final"), list(key), "left")
+        candidates.join(final.selectExpr(*key, "true AS key_in_final"), list(key), "left")
+        .join(hashes, "md5_hash", "left")
         .selectExpr(
             *candidates.columns,
             "CASE WHEN hash_in_final THEN 'archive' WHEN key_in_final THEN 'dropped' "

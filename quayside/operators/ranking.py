@@ -26,4 +26,6 @@ def leading_rows(
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each complete key, the row that arrived first."""
-    return leading_rows(rows.where(all_filled(key)), key, ARRIVAL, 1).drop("rank_no")
+    # Spark would push a filter on the key alone below the typing, and so type every key twice.
+    is_keyed = f"rank_no = int({all_filled(key)})"
+    return leading_rows(rows, key, ARRIVAL, 1).where(is_keyed).drop("rank_no")

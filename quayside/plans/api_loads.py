@@ -35,7 +35,7 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import align, drop_header_rows, stamp_load_time
 from quayside.operators.promotion import promote_by_content, promote_by_key
-from quayside.plans.loads import last_applied, load_label, unapplied
+from quayside.plans.loads import last_applied, latest_load, load_label, unapplied
 from quayside.plans.run_log import log_runs, open_run_log
 from quayside.runtime import cached, run_each
 from quayside.sources.api_pages import FAILED, api_records, response_rows, responses_of
@@ -73,9 +73,10 @@ class FullLoad:
         responses = responses_of(responses, self.dataset)
         while True:
             pending = unapplied(responses, self.runs)
-            times = pending.select("load_ts").distinct().orderBy("load_ts").take(RUNS_PER_PASS)
-            if runs := [time.load_ts for time in times]:
-                self._apply(pending.where(f"load_ts <= {time_literal(runs[-1])}"), runs)
+            runs = pending.select("load_ts").distinct().orderBy("load_ts").take(RUNS_PER_PASS)
+            if runs:
+                last = runs[-1].load_ts
+                self._apply(pending.where(f"load_ts <= {time_literal(last)}"), load_label(last))
             if len(runs) < RUNS_PER_PASS:
                 return
 
@@ -96,12 +97,10 @@ class FullLoad:
             ),
         )
 
-    def _apply(self, responses: DataFrame, runs: list[datetime]) -> None:
-        label = load_label(runs[-1])
+    def _apply(self, responses: DataFrame, label: str) -> None:
         with cached(response_rows(responses, self.dataset)) as rows:
             refused = self._store(rows, label)
-            if accepted := [run for run in runs if run not in refused]:
-                self._after_storing(accepted[-1])
+            self._after_storing(rows.where(f"NOT {FAILED} AND NOT {time_in('load_ts', refused)}"))
             log_runs(self.runs, rows, self.target.read(), label, refused)
 
     def _store(self, rows: DataFrame, label: str) -> set[datetime]:
@@ -130,14 +129,15 @@ class FullLoad:
             )
         return refused
 
-    def _after_storing(self, last_accepted_run: datetime) -> None:
+    def _after_storing(self, accepted: DataFrame) -> None:
         """A full load is done once its rows are stored."""
 
 
 class IncrementalLoad(FullLoad):
     """Stages the unseen keys of a run, then promotes the stored stage to final and archive.
 
-    A run whose unseen records hold a null or repeated key changes nothing.
+    A run whose unseen records hold a null or repeated key changes nothing, and neither does one
+    whose responses all failed. An empty answer is a run like any other, and promotes.
     """
 
     skips_stored_keys = True
@@ -147,10 +147,12 @@ class IncrementalLoad(FullLoad):
         super().__init__(database, dataset)
         self.promoted = LayeredTables(database, self.name, self.schema, ("final", "archive"))
 
-    def _after_storing(self, last_accepted_run: datetime) -> None:
-        tables = self.target.read(), self.promoted["final"].read(), self.promoted["archive"].read()
-        moves = PROMOTIONS[self.dataset](*tables, self.dataset.key, last_accepted_run)
-        self.promoted.append(moves, load_label(last_accepted_run))
+    def _after_storing(self, accepted: DataFrame) -> None:
+        if last_run := latest_load(accepted):
+            final, archive = self.promoted["final"].read(), self.promoted["archive"].read()
+            promote = PROMOTIONS[self.dataset]
+            moves = promote(self.target.read(), final, archive, self.dataset.key, last_run)
+            self.promoted.append(moves, load_label(last_run))
 
 
 def load_endpoint(database: Database, dataset: Dataset, responses: DataFrame) -> FullLoad:

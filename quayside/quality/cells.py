@@ -1,77 +1,78 @@
-"""Checks on single cells: blanks, padding, values lost in typing, and drifting types."""
+"""Checks on single cells: blanks, padding, values lost in typing, and drifting types.
+
+Each is one scan. Cells are judged and counted side by side, and only the outcome is unpivoted.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import DATASETS, SESSIONS, Dataset
-from quayside.functions.cells import as_float, trimmed, unreadable
+from quayside.datasets import DATASETS, KEYED, SESSIONS, Dataset, Kind
+from quayside.functions.cells import is_float, trimmed, typed
 from quayside.operators.frames import aggregate, union_all
-from quayside.sources.feeds import read_feed, read_keyed_feeds
+from quayside.sources.feeds import read_feed
 from quayside.sources.tables import Database
 
-type Feeds = Mapping[Dataset, DataFrame]
 
-# How many characters the text columns of a relational target hold.
-_LENGTH_LIMIT = """
-    CASE WHEN endswith(column_name, '_zip_code') THEN 20
-         WHEN endswith(column_name, '_city') OR endswith(column_name, '_state') THEN 100
-         ELSE 64 END
-"""
+def length_limit(column: str) -> int:
+    """How many characters a relational target holds in a text column."""
+    if column.endswith("_zip_code"):
+        return 20
+    return 100 if column.endswith(("_city", "_state")) else 64
 
 
-def single_cells(feeds: Feeds) -> DataFrame:
-    """One row per declared cell, with its ``kind``, the ``cell`` as received and its ``text``.
+def _with_texts(feed: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add ``<column>_text``, which is the trimmed cell, or null if the cell is blank."""
+    return feed.selectExpr("*", *(f"{trimmed(name)} AS {name}_text" for name in dataset.columns))
 
-    ``text`` is the trimmed cell, or null if it is blank.
-    """
 
-    def unpivot(dataset: Dataset, feed: DataFrame) -> DataFrame:
-        cells = ", ".join(f"'{name}', '{kind}', {name}" for name, kind in dataset.kinds.items())
-        return feed.selectExpr(
-            f"'{dataset.name}' AS dataset",
-            "row_id",
-            "load_ts",
-            f"stack({len(dataset.kinds)}, {cells}) AS (column_name, kind, cell)",
-        )
-
-    stacked = union_all(unpivot(dataset, feed) for dataset, feed in feeds.items())
-    return stacked.selectExpr("*", f"{trimmed('cell')} AS text")
-
-
-def profile(feeds: Feeds) -> DataFrame:
-    """Per feed and column: cells, how many are blank, padded or unreadable, and the longest."""
-    column = ["dataset", "column_name"]
-    counts = aggregate(
-        single_cells(feeds),
-        column,
-        "count(*) AS cells",
-        "count_if(text IS NULL) AS blank",
-        "count_if(text != cell) AS padded",
-        f"count_if({unreadable('text', 'kind')}) AS unreadable",
-        "max(length(text)) AS max_length",
+def _is_unreadable(dataset: Dataset, column: str) -> str:
+    text = f"{column}_text"
+    return f"{text} IS NOT NULL AND {typed(text, dataset.kinds[column])} IS NULL"
+
+
+def _per_column(dataset: Dataset, values: Callable[[str], str], names: str) -> str:
+    """SQL for one row per declared column, with ``column_name`` and that column's ``values``."""
+    rows = ", ".join(f"'{column}', {values(column)}" for column in dataset.columns)
+    return f"stack({len(dataset.columns)}, {rows}) AS (column_name, {names})"
+
+
+def profile(feed: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per column: its cells, how many are blank, padded or unreadable, and the longest."""
+
+    def counts(column: str) -> str:
+        return f"""
+            struct(count(*) AS cells,
+                   count(*) - count({column}_text) AS blank,
+                   count_if({column}_text != {column}) AS padded,
+                   count_if({_is_unreadable(dataset, column)}) AS unreadable,
+                   coalesce(max(length({column}_text)), 0) AS max_length) AS {column}_counts
+        """
+
+    return (
+        _with_texts(feed, dataset)
+        .selectExpr(*map(counts, dataset.columns))
+        .selectExpr(_per_column(dataset, "{}_counts".format, "counts"))
+        .selectExpr(f"'{dataset.name}' AS dataset", "column_name", "counts.*")
     )
-    # Starting from the declared columns keeps an empty feed in the result.
-    names = ", ".join(f"('{each.name}', '{name}')" for each in feeds for name in each.columns)
-    declared = counts.sparkSession.sql(f"SELECT * FROM VALUES {names}").toDF(*column)
-    return declared.join(counts, column, "left").fillna(0)
 
 
-def bad_cells(feeds: Feeds) -> DataFrame:
+def bad_cells(feed: DataFrame, dataset: Dataset) -> DataFrame:
     """The cells that are ``unreadable`` as their kind or ``too_long``, as they were received."""
-    is_bad = f"IF(kind = 'text', length(text) > {_LENGTH_LIMIT}, {unreadable('text', 'kind')})"
-    return (
-        single_cells(feeds)
-        .where(is_bad)
-        .selectExpr(
-            "dataset",
-            "row_id",
-            "column_name",
-            "IF(kind = 'text', 'too_long', 'unreadable') AS reason",
-            "cell",
-        )
+
+    def if_bad(column: str) -> str:
+        if dataset.kinds[column] is Kind.TEXT:
+            reason, is_bad = "too_long", f"length({column}_text) > {length_limit(column)}"
+        else:
+            reason, is_bad = "unreadable", _is_unreadable(dataset, column)
+        finding = f"struct('{column}' AS column_name, '{reason}' AS reason, {column} AS cell)"
+        return f"IF({is_bad}, {finding}, NULL)"
+
+    findings = f"array_compact(array({', '.join(map(if_bad, dataset.columns))}))"
+    return _with_texts(feed, dataset).selectExpr(
+        f"'{dataset.name}' AS dataset", "row_id", f"inline({findings})"
     )
 
 
@@ -80,37 +81,45 @@ def inferred_types(feed: DataFrame, dataset: Dataset) -> DataFrame:
 
     The types are empty, boolean, integer, double and string; one junk cell makes a string.
     """
-    narrowest = rf"""
-        CASE WHEN text IS NULL THEN NULL
-             WHEN text RLIKE r'^[+-]?\d++\z' AND try_cast(text AS BIGINT) IS NOT NULL THEN 'integer'
-             WHEN {as_float("text")} IS NOT NULL THEN 'double'
-             WHEN lower(text) IN ('true', 'false') THEN 'boolean'
-             ELSE 'string' END
-    """
-    common = """
-        CASE WHEN count(narrowest) = 0 THEN 'empty'
-             WHEN bool_and(narrowest = 'boolean') THEN 'boolean'
-             WHEN bool_and(narrowest = 'integer') THEN 'integer'
-             WHEN bool_and(narrowest IN ('integer', 'double')) THEN 'double'
-             ELSE 'string' END
-    """
+
+    def width(column: str) -> str:
+        text = f"{column}_text"
+        return rf"""
+            CASE WHEN {text} IS NULL THEN NULL
+                 WHEN {text} RLIKE r'^[+-]?\d++\z' AND try_cast({text} AS BIGINT) IS NOT NULL THEN 1
+                 WHEN {is_float(text)} THEN 2
+                 WHEN lower({text}) IN ('true', 'false') THEN 0
+                 ELSE 3 END AS {column}
+        """
+
+    def summary(column: str) -> str:
+        return f"""
+            struct(count({column}) AS filled,
+                   CASE WHEN count({column}) = 0 THEN 'empty'
+                        WHEN max({column}) = 0 THEN 'boolean'
+                        WHEN min({column}) = 0 OR max({column}) = 3 THEN 'string'
+                        WHEN max({column}) = 1 THEN 'integer'
+                        ELSE 'double' END AS inferred_type) AS {column}_summary
+        """
+
+    widths = _with_texts(feed, dataset).selectExpr("load_ts", *map(width, dataset.columns))
     load_before = "lag(inferred_type) OVER (PARTITION BY column_name ORDER BY load_ts)"
-    return aggregate(
-        single_cells({dataset: feed}).selectExpr("*", f"{narrowest} AS narrowest"),
-        ["load_ts", "column_name"],
-        "count(narrowest) AS filled",
-        f"{common} AS inferred_type",
-    ).selectExpr("*", f"coalesce(inferred_type != {load_before}, false) AS drifted")
+    return (
+        aggregate(widths, ["load_ts"], *map(summary, dataset.columns))
+        .selectExpr("load_ts", _per_column(dataset, "{}_summary".format, "summary"))
+        .selectExpr("load_ts", "column_name", "summary.*")
+        .selectExpr("*", f"coalesce(inferred_type != {load_before}, false) AS drifted")
+    )
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of all 60 columns of the eight feeds, repeats and keyless rows included."""
-    return profile({dataset: read_feed(spark, data_dir, dataset) for dataset in DATASETS.values()})
+    return union_all(profile(read_feed(spark, data_dir, each), each) for each in DATASETS.values())
 
 
 def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cells that loading would lose in ``cell_quarantine``, and return that table."""
-    cells = bad_cells(read_keyed_feeds(spark, data_dir))
+    cells = union_all(bad_cells(read_feed(spark, data_dir, each), each) for each in KEYED)
     return Database.scratch(spark).replace("cell_quarantine", cells)
 
 

@@ -34,7 +34,10 @@ def audit_files(uploads: DataFrame) -> DataFrame:
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
-    """Per response: its outcome, its records, and their absent, null and undeclared fields."""
+    """Per response: its outcome, its records, and their absent, null and undeclared fields.
+
+    The outcome is http_error, empty (a blank body or an empty array), malformed or ok.
+    """
 
     def count_fields(condition: str) -> str:
         in_record = f"size(filter(declared, name -> {condition}))"
@@ -48,7 +51,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         .selectExpr(
             "response_id",
             "endpoint",
-            "outcome",
+            "IF(outcome = 'blank', 'empty', outcome) AS outcome",
             "bigint(size(records)) AS record_count",
             f"{count_fields(f'NOT {sent}')} AS absent_fields",
             f"{count_fields(f'record[name] IS NULL AND {sent}')} AS null_fields",

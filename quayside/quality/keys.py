@@ -54,7 +54,7 @@ def repeats(feeds: Feeds) -> DataFrame:
     versions = aggregate(
         stack_feeds(feeds),
         [*_KEY, "md5_hash"],
-        "count(*) AS copies",
+        "count(record_key) AS copies",
         "min(load_ts) AS first_load_ts",
         "max(load_ts) AS last_load_ts",
     )
@@ -65,7 +65,7 @@ def repeats(feeds: Feeds) -> DataFrame:
         "count(*) AS versions",
         "min(first_load_ts) AS first_load_ts",
         "max(last_load_ts) AS last_load_ts",
-    ).where("row_count > 1 AND record_key IS NOT NULL")
+    ).where("row_count > 1")
 
 
 def account_for_rows(feeds: Feeds) -> DataFrame:
@@ -92,14 +92,10 @@ def account_for_rows(feeds: Feeds) -> DataFrame:
 def discarded_changes(feeds: Feeds) -> DataFrame:
     """Every cell in which a later row differs, by typed value, from its key's staged row."""
     rows = stack_feeds(feeds)
-    staged = (
-        aggregate(
-            rows, _KEY, "count(*) AS copies", f"min_by(cells, {_IN_ARRIVAL_ORDER}) AS staged_cells"
-        )
-        .where("copies > 1")
-        .drop("copies")
-    )
-    # Only cells whose text differs are typed at all.
+    # Only the rows of repeated keys, which are a small part of a feed, are compared.
+    repeated = aggregate(rows, _KEY, "count(record_key) AS copies").where("copies > 1")
+    rows = materialize(lookup(rows.drop("md5_hash"), repeated, _KEY, fact_key=_ROW), "repeats")
+    staged = first_arrivals(rows, _KEY).selectExpr(*_KEY, "cells AS staged_cells")
     unchanged = same_value("staged_cell", "later_cell", "kind")
     return (
         lookup(rows, staged, _KEY, fact_key=_ROW)

@@ -11,7 +11,8 @@ from quayside.sources.feeds import read_staged
 
 def _count_dated(orders: DataFrame, part: str, name: str) -> DataFrame:
     dated = orders.where("order_date IS NOT NULL").selectExpr(f"{part}(order_date) AS {name}")
-    return aggregate(dated, [name], "count(*) AS orders")
+    # There are at most 24 groups. In one partition they are sorted without another shuffle.
+    return aggregate(dated, [name], "count(*) AS orders").coalesce(1)
 
 
 def per_hour(orders: DataFrame) -> DataFrame:

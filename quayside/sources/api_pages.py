@@ -14,7 +14,7 @@ from quayside.functions.cells import trimmed
 from quayside.functions.hashes import raw_hash
 from quayside.operators.sizing import use_all_cores
 
-FAILED = "outcome IN ('http_error', 'malformed')"
+FAILED = "outcome IN ('http_error', 'blank', 'malformed')"
 
 # from_json rewrites numbers (10.50 becomes 10.5), so they are put in quotes first. Each match
 # starts where the last one ended, which keeps the pattern from looking inside strings.
@@ -28,9 +28,9 @@ def responses_of(responses: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``outcome`` (http_error, empty, malformed or ok) and ``records``, an array of maps.
+    """Add ``outcome`` and ``records``, an array of maps that is empty unless the outcome is ok.
 
-    ``records`` is empty unless the outcome is ok.
+    A good response is ok or empty, and a failed one is http_error, blank or malformed.
     """
     quoted = f"""regexp_replace(body, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"$2"')"""
     # from_json ignores whatever follows the first value. Reaching a mark after the body proves
@@ -38,7 +38,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     marked = f"""'[' || {quoted} || ',[{{"end of": "body"}}]]'"""
     outcome = f"""
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
-             WHEN {trimmed("body")} IS NULL THEN 'empty'
+             WHEN {trimmed("body")} IS NULL THEN 'blank'
              WHEN size(parsed) = 2 AND get(get(parsed, 1), 0)['end of'] = 'body'
                   AND forall(get(parsed, 0), record -> record IS NOT NULL)
              THEN IF(size(get(parsed, 0)) = 0, 'empty', 'ok')

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import KEYED, RECORD_ID, SESSIONS, Dataset
+from quayside.datasets import KEYED, SESSIONS, Dataset
 from quayside.operators.normalize import normalize
 from quayside.operators.ranking import first_arrivals
 from quayside.operators.sizing import use_all_cores
@@ -39,6 +39,9 @@ def read_feed(
 ) -> DataFrame:
     """The text records of ``raw_<dataset>`` with their arrival columns."""
     feed = _read(spark, data_dir, f"raw_{dataset.name}", feed_schema(dataset), stream)
+    if dataset is SESSIONS and not stream:
+        # Sessions are mostly numbers, so their files are small for the work of typing them.
+        feed = use_all_cores(feed, ["row_id"])
     return feed.selectExpr("*", "1 AS record_no")
 
 
@@ -54,9 +57,7 @@ def read_responses(spark: SparkSession, data_dir: str, stream: bool = False) ->
 
 def read_typed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Every row of a feed, typed and hashed."""
-    feed = read_feed(spark, data_dir, dataset)
-    # Sessions are mostly numbers, so their files are small for the work of typing them.
-    return normalize(use_all_cores(feed, RECORD_ID) if dataset is SESSIONS else feed, dataset)
+    return normalize(read_feed(spark, data_dir, dataset), dataset)
 
 
 def read_staged(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -130,7 +130,7 @@ def parse_response(response: dict) -> tuple[str, list[dict]]:
     if response["http_status"] is None or response["http_status"] >= 400:
         return "http_error", []
     if trim(response["body"]) is None:
-        return "empty", []
+        return "blank", []
     try:
         body = json.loads(response["body"], parse_int=str, parse_float=str, parse_constant=int)
     except ValueError:
@@ -142,11 +142,15 @@ def parse_response(response: dict) -> tuple[str, list[dict]]:
     return "ok" if body else "empty", records
 
 
+def has_failed(response: dict) -> bool:
+    return parse_response(response)[0] not in ("ok", "empty")
+
+
 def api_runs(data_dir: str, dataset: Dataset) -> dict[datetime, list[dict]]:
-    """The records of each of an endpoint's runs."""
+    """The records of each load in which an endpoint gave a good response."""
     runs: dict[datetime, list[dict]] = {}
     for response in read_table(data_dir, "api_responses"):
-        if response["endpoint"] == dataset.name:
+        if response["endpoint"] == dataset.name and not has_failed(response):
             origin = {"load_ts": response["load_ts"], "response_id": response["response_id"]}
             runs.setdefault(response["load_ts"], []).extend(
                 record | origin | {"record_no": number}

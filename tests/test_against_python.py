@@ -124,7 +124,7 @@ def test_api_run_report(spark, data_dir):
     failures = [
         (response["endpoint"], response["load_ts"])
         for response in read_table(data_dir, "api_responses")
-        if by_hand.parse_response(response)[0] in ("http_error", "malformed")
+        if by_hand.has_failed(response)
     ]
     for dataset in API_ENDPOINTS:
         runs = by_hand.api_runs(data_dir, dataset)
@@ -203,7 +203,7 @@ def test_audit_api_responses(spark, data_dir):
         declared = _declared(response["endpoint"])
         return (
             *pick(response, ["response_id", "endpoint"]),
-            outcome,
+            outcome.replace("blank", "empty"),
             len(records),
             sum(name not in record for record in records for name in declared),
             sum(record.get(name, "") is None for record in records for name in declared),

@@ -24,7 +24,7 @@ from quayside.plans import migration, validation, warehouse
 from quayside.plans.api_loads import load_endpoint
 from quayside.plans.staging import open_stage, stage_feed, stage_uploads
 from quayside.sources.tables import AppendTable, UnusableTable
-from tests.support import assert_rows, feed, frame, load_time, responses, uploads
+from tests.support import as_it_grew, assert_rows, feed, frame, load_time, responses, uploads
 
 THINGS = Dataset("things", {"id": Kind.TEXT, "content": Kind.TEXT}, key=("id",))
 
@@ -133,6 +133,16 @@ def test_a_repeat_refuses_an_incremental_run_only_while_its_key_is_unseen(spark,
     assert refused == [True, True, True, False, False]
 
 
+@pytest.mark.parametrize(
+    ("status", "body", "layers"),
+    [(200, "[]", ["final", "archive"]), (500, "[]", ["final"]), (200, "", ["final"])],
+)
+def test_only_a_good_answer_starts_a_promotion(spark, database, status, body, layers):
+    pages = [(1, "orders", 200, '[{"order_id": "a"}]'), (2, "orders", status, body)]
+    load = load_endpoint(database, ORDERS, responses(spark, pages))
+    assert_rows(load.promoted.read().select("layer"), [(layer,) for layer in layers])
+
+
 def test_migrating_twice_changes_nothing_and_the_loader_takes_over(spark, database):
     old_rows = _table(spark, "1a").selectExpr("*", "'stage' AS layer")
     migration.create_plain_stage(database, THINGS).append(old_rows)

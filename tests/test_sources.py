@@ -80,9 +80,9 @@ def test_responses_are_classified_strictly(spark):
         "<html>",
     ]
     cases = [(200, body, "malformed") for body in malformed]
-    cases += [(200, body, "empty") for body in (None, "", " \N{NO-BREAK SPACE}", " [ ] ")]
+    cases += [(200, body, "blank") for body in (None, "", " \N{NO-BREAK SPACE}")]
     cases += [(status, "[{}]", "http_error") for status in (None, 400, 503)]
-    cases += [(399, "\n[{}]\n", "ok"), (200, '[{"a": [1, {"b": 2}]}]', "ok")]
+    cases += [(200, " [ ] ", "empty"), (399, "\n[{}]\n", "ok"), (200, '[{"a": [1, {"b": 2}]}]', "ok")]
     pages = responses(spark, [(1, "pairs", status, body) for status, body, _ in cases])
     assert_rows(parse_responses(pages).select("http_status", "body", "outcome"), cases)
 
@@ -154,8 +154,8 @@ def _payments(spark, *orders):
 def test_exporting_again_leaves_one_row_per_exact_key(spark):
     target = JdbcDatabase.from_settings(spark, batch_size=1, connections=2)
     export_to_database(target, PAYMENTS, _payments(spark, "a", "b"))
-    stored = export_to_database(target, PAYMENTS, _payments(spark, "a", "A"))
-    expected = [(order, 1, None, 2, 9.5) for order in "Aab"]
+    stored = export_to_database(target, PAYMENTS, _payments(spark, "a", "A", "é" * 6000))
+    expected = [(order, 1, None, 2, 9.5) for order in (*"Aab", "é" * 6000)]
     assert_rows(stored.select(*PAYMENTS.columns), expected)
 
 

@@ -95,6 +95,6 @@ def test_failed_responses_and_keyless_records_are_quarantined(spark, dirty_dir,
     expected = [(record["response_id"], "keyless") for record in keyless]
     for response in read_table(dirty_dir, "api_responses"):
         outcome, _ = by_hand.parse_response(response)
-        if response["endpoint"] == "payments" and outcome in ("http_error", "malformed"):
+        if response["endpoint"] == "payments" and by_hand.has_failed(response):
             expected.append((response["response_id"], outcome))
     assert_rows(job.quarantine.read().select("response_id", "reason"), expected)
