@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import API_ENDPOINTS, DATASETS, KEYED, Dataset
 from quayside.plans import api_loads, end_to_end, feedback, sessions, staging, validation, warehouse
+from quayside.plans.loads import last_applied
 from quayside.queries import named_queries
 from quayside.runtime import local_session
 from quayside.sources.feeds import read_feed, read_responses, read_uploads
-from quayside.sources.landing import landed_responses, landed_uploads
+from quayside.sources.landing import landed_feed, landed_responses, landed_uploads
 from quayside.sources.tables import Database, LayeredTables
 
 type Options = argparse.Namespace
@@ -57,9 +58,16 @@ def load_files(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def load_feeds(spark: SparkSession, options: Options) -> DataFrame:
-    """Stage new loads of the keyed feeds, and check the stored tables."""
-    feeds = {dataset: read_feed(spark, options.data, dataset) for dataset in _chosen(options)}
+    """Stage new loads of the keyed feeds or of large CSV exports, and check the stored tables."""
     database = _database(spark, options)
+
+    def read(dataset: Dataset) -> DataFrame:
+        if options.data:
+            return read_feed(spark, options.data, dataset)
+        after = None if options.load_time else last_applied(staging.open_stage(database, dataset))
+        return landed_feed(spark, options.landing, dataset, options.load_time, after)
+
+    feeds = {dataset: read(dataset) for dataset in _chosen(options)}
     return _checked(database, staging.stage_feeds(database, feeds), options)
 
 
@@ -115,20 +123,19 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--verbose", action="store_true", help="show previews and counts")
         return sub
 
-    def loader(run: Callable, datasets: Iterable[Dataset] = (), landing: bool = True) -> None:
+    def loader(run: Callable, datasets: Iterable[Dataset] = ()) -> None:
         sub = command(run)
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="folder with the received tables")
-        if landing:
-            source.add_argument("--landing", help="folder with one subfolder of files per dataset")
-            sub.add_argument(
-                "--load-time", type=datetime.fromisoformat, help="take the files as one load (UTC)"
-            )
+        source.add_argument("--landing", help="folder with one subfolder of files per dataset")
+        sub.add_argument(
+            "--load-time", type=datetime.fromisoformat, help="take landed files as one load (UTC)"
+        )
         if names := [dataset.name for dataset in datasets]:
             sub.add_argument("--datasets", nargs="+", choices=names, default=names)
 
     loader(load_files, KEYED)
-    loader(load_feeds, KEYED, landing=False)
+    loader(load_feeds, KEYED)
     loader(load_api, API_ENDPOINTS)
     for run in (load_feedback, load_sessions, build_reports):
         loader(run)

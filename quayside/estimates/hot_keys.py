@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ORDER_ITEMS
+from quayside.operators.sizing import parallelism
 from quayside.sources.feeds import read_typed
 
 # A sketch that tracks this many values miscounts by less than 0.1% of the rows. Listing from 0.75%
@@ -19,9 +20,9 @@ _MOST_LISTED = 200
 def hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values that about 1% of the rows or more hold, in each of the text ``columns``.
 
-    It takes one scan, and only sketches are shuffled: one per column and core.
+    It takes one scan, and only sketches are shuffled: one per column and task.
     """
-    sketches = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).selectExpr(
+    sketches = rows.coalesce(parallelism(rows.sparkSession)).selectExpr(
         "count(*) AS total_rows",
         *(f"approx_top_k({name}, {_MOST_LISTED}, {_TRACKED}) AS top_{name}" for name in columns),
     )

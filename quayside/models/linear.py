@@ -11,7 +11,7 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from quayside.runtime import cached
+from quayside.runtime import materialize, temporary_results
 
 
 def log_size(value: str) -> str:
@@ -51,8 +51,10 @@ class Features:
             VectorAssembler(inputCols=[*self.numeric, "hashed"], outputCol="features"),
             learner,
         ]
-        with cached(self.of(rows, f"{label} AS label").where("label IS NOT NULL")) as examples:
-            return Pipeline(stages=stages).fit(examples) if examples.count() else None
+        labelled = self.of(rows, f"{label} AS label").where("label IS NOT NULL")
+        with temporary_results(rows.sparkSession):
+            examples = materialize(labelled, "examples")
+            return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
 
     def fit_classifier(self, rows: DataFrame, label: str) -> PipelineModel | None:
         """A logistic regression for a label that is 0 or 1."""

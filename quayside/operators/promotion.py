@@ -93,8 +93,8 @@ def promote_singletons(
     )
 
 
-def judge_by_content(candidates: DataFrame, final: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Judge one batch, with one row per key, against final and add each row's ``layer``.
+def place_by_content(candidates: DataFrame, final: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Compare one batch, with one row per key, with final and add each row's ``layer``.
 
     It is archive if final has the row's hash, else dropped if final has its key, else final.
     The hash must cover the key, so that hardly any rows share one.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this many probed rows, a value's share is noise.
@@ -13,7 +14,11 @@ MIN_PROBED_ROWS = 8
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def _input_bytes(plan) -> int:
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _input_bytes(plan: JavaObject) -> int:
     inputs = plan.collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
@@ -46,6 +51,11 @@ def use_all_cores(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *row_key)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """A number of tasks that fills the cluster, also before dynamic allocation has grown it."""
+    return max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+
+
 def in_probe(row_key: Sequence[str]) -> str:
     """A predicate for the 1/64 of the rows in which hot values are looked for.
 
@@ -57,4 +67,4 @@ def in_probe(row_key: Sequence[str]) -> str:
 
 def most_hot_values(spark: SparkSession) -> int:
     """How many values can be hot, which is to fill a quarter of an even shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * _shuffle_partitions(spark)

@@ -37,7 +37,7 @@ from quayside.operators.normalize import align, drop_header_rows, stamp_load_tim
 from quayside.operators.promotion import promote_by_content, promote_by_key
 from quayside.plans.loads import last_applied, latest_load, load_label, unapplied
 from quayside.plans.run_log import log_runs, open_run_log
-from quayside.runtime import cached, run_each
+from quayside.runtime import cached, materialize, run_each, temporary_results
 from quayside.sources.api_pages import FAILED, api_records, response_rows, responses_of
 from quayside.sources.feeds import read_responses
 from quayside.sources.tables import AppendTable, Database, LayeredTables
@@ -53,8 +53,8 @@ _FAILED_RESPONSES = (
 )
 
 
-class FullLoad:
-    """Appends all records of a run, or none if any key is null, stored or repeated."""
+class EndpointLoad:
+    """A full load: appends all records of a run, or none if a key is null, stored or repeated."""
 
     skips_stored_keys = False
     target_suffix = ""
@@ -98,7 +98,8 @@ class FullLoad:
         )
 
     def _apply(self, responses: DataFrame, label: str) -> None:
-        with cached(response_rows(responses, self.dataset)) as rows:
+        parsed = response_rows(responses, self.dataset)
+        with cached(parsed) as rows, temporary_results(rows.sparkSession):
             refused = self._store(rows, label)
             self._after_storing(rows.where(f"NOT {FAILED} AND NOT {time_in('load_ts', refused)}"))
             log_runs(self.runs, rows, self.target.read(), label, refused)
@@ -113,27 +114,27 @@ class FullLoad:
         # reaches the same verdicts again.
         finished = time_literal(last_applied(self.runs) or datetime.min)
         stored = self.target.read().where(f"dv_load_timestamp <= {finished}")
-
-        with cached(contested_keys(records, stored, key, skips)) as contested:
-            refused = refused_runs(contested, key, skips)
-            accepted = stamp_load_time(records.where(f"NOT {time_in('load_ts', refused)}"))
-            appends = {
-                self.target: unseen_rows(accepted, stored, key) if skips else accepted,
-                self.refused_keys: refusing_keys(contested, key, skips, refused),
-                self.failed_responses: rows.where(FAILED).selectExpr("row_id AS response_id", "*"),
-            }
-            run_each(
-                rows.sparkSession,
-                lambda table: table.append(unapplied(appends[table], table), label),
-                appends,
-            )
+        contested = materialize(contested_keys(records, stored, key, skips), "contested-keys")
+        refused = refused_runs(contested, key, skips)
+
+        accepted = stamp_load_time(records.where(f"NOT {time_in('load_ts', refused)}"))
+        appends = {
+            self.target: unseen_rows(accepted, stored, key) if skips else accepted,
+            self.refused_keys: refusing_keys(contested, key, skips, refused),
+            self.failed_responses: rows.where(FAILED).selectExpr("row_id AS response_id", "*"),
+        }
+        run_each(
+            rows.sparkSession,
+            lambda table: table.append(unapplied(appends[table], table), label),
+            appends,
+        )
         return refused
 
     def _after_storing(self, accepted: DataFrame) -> None:
         """A full load is done once its rows are stored."""
 
 
-class IncrementalLoad(FullLoad):
+class IncrementalLoad(EndpointLoad):
     """Stages the unseen keys of a run, then promotes the stored stage to final and archive.
 
     A run whose unseen records hold a null or repeated key changes nothing, and neither does one
@@ -155,9 +156,9 @@ class IncrementalLoad(FullLoad):
             self.promoted.append(moves, load_label(last_run))
 
 
-def load_endpoint(database: Database, dataset: Dataset, responses: DataFrame) -> FullLoad:
+def load_endpoint(database: Database, dataset: Dataset, responses: DataFrame) -> EndpointLoad:
     """Apply an endpoint's new runs, incrementally or in full as befits its dataset."""
-    load = (IncrementalLoad if dataset in PROMOTIONS else FullLoad)(database, dataset)
+    load = (IncrementalLoad if dataset in PROMOTIONS else EndpointLoad)(database, dataset)
     load.run(responses)
     return load
 
@@ -174,7 +175,7 @@ def load_endpoints(
     return union_all(reports.values())
 
 
-def _load(spark: SparkSession, data_dir: str, dataset: Dataset) -> FullLoad:
+def _load(spark: SparkSession, data_dir: str, dataset: Dataset) -> EndpointLoad:
     return load_endpoint(Database.scratch(spark), dataset, read_responses(spark, data_dir))
 
 

@@ -19,7 +19,7 @@ from quayside.datasets import (
 from quayside.functions.keys import time_literal
 from quayside.operators.merges import extend_history, upsert
 from quayside.operators.normalize import normalize, stamp_load_time
-from quayside.operators.promotion import judge_by_content
+from quayside.operators.promotion import place_by_content
 from quayside.operators.ranking import first_arrivals
 from quayside.plans.loads import pending_loads
 from quayside.sources.feeds import read_feed
@@ -66,7 +66,7 @@ def keep_history(database: Database, dataset: Dataset, feed: DataFrame) -> Snaps
 
 
 def promote_new_content(database: Database, dataset: Dataset, feed: DataFrame) -> LayeredTables:
-    """Judge the first row of each key in the new loads against the stored final table.
+    """Compare the first row of each key in the new loads with the stored final table.
 
     Known content is archived, a new key goes to final, and a changed row with a known key is
     dropped, so that a row in final never changes.
@@ -76,8 +76,8 @@ def promote_new_content(database: Database, dataset: Dataset, feed: DataFrame) -
     tables = LayeredTables(database, f"{dataset.name}_by_content", schema, layers)
     if pending := pending_loads(feed, tables):
         candidates = stamp_load_time(first_arrivals(normalize(pending.rows, dataset), dataset.key))
-        judged = judge_by_content(candidates, tables["final"].read(), dataset.key)
-        tables.append(judged, pending.label)
+        placed = place_by_content(candidates, tables["final"].read(), dataset.key)
+        tables.append(placed, pending.label)
         dropped = tables["dropped"].read(pending.label).count()
         logger.info("%s: dropped %d changed rows", dataset.name, dropped)
     return tables

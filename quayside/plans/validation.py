@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.datasets import AUDIT_COLUMNS, KEYED, RECORD_ID, Dataset
 from quayside.functions.keys import all_filled, key_text, text_array
@@ -14,7 +15,7 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.normalize import stamp_load_time
 from quayside.plans.staging import stage_feeds
 from quayside.runtime import materialize, run_all
-from quayside.sources.feeds import read_keyed_feeds, read_staged
+from quayside.sources.feeds import read_keyed_feeds, read_typed
 from quayside.sources.tables import AppendTable, Database, LayeredTables, UnusableTable
 
 PREVIEW_ROWS = 10
@@ -145,4 +146,10 @@ def validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten staged rows of every keyed feed, to look at before anything is stored."""
-    return preview({each: stamp_load_time(read_staged(spark, data_dir, each)) for each in KEYED})
+
+    def with_smallest_keys(dataset: Dataset) -> DataFrame:
+        rows, key = read_typed(spark, data_dir, dataset), list(dataset.key)
+        keys = rows.select(key).dropna().distinct().orderBy(key).limit(PREVIEW_ROWS)
+        return stamp_load_time(first_arrivals(rows.join(F.broadcast(keys), key), key))
+
+    return preview({dataset: with_smallest_keys(dataset) for dataset in KEYED})

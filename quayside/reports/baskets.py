@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ORDER_ITEMS, PRODUCTS
 from quayside.operators.frames import aggregate
+from quayside.operators.sizing import parallelism
 from quayside.reports.sales import with_category
 from quayside.runtime import materialize
 from quayside.sources.feeds import read_all_staged
@@ -37,7 +38,7 @@ def frequent_sets(
         # FP-growth takes the ceiling of share times count. Half a basket less avoids float error.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / basket_count,
-            numPartitions=items.sparkSession.sparkContext.defaultParallelism,
+            numPartitions=parallelism(items.sparkSession),
         )
         sets = miner.fit(baskets).freqItemsets
     return sets.where("size(items) > 1").selectExpr(

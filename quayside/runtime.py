@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def local_session(cores: int, memory: str = "4g") -> SparkSession:
     """A session on this machine, with as many shuffle partitions as cores."""
@@ -64,9 +67,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _materialized.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the folders that ``materialize`` created within the block."""
+    created: list[str] = []
+    token = _materialized.set(created)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for path in created:
+            folder, files = resolve_path(spark, path)
+            files.delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""

@@ -57,6 +57,8 @@ class JdbcDatabase:
         """
         url = spark.conf.get(URL_SETTING, None)
         if url is None:
+            if spark.sparkContext.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
             # Without this, Derby leaves a log file in the working folder.
             silence = "java.io.OutputStream.nullOutputStream"
             spark._jvm.System.setProperty("derby.stream.error.method", silence)

@@ -1,9 +1,8 @@
-"""Present landed files like the tables of uploads and responses, for the same jobs to load.
+"""Present landed files like the received tables, for the same jobs to load.
 
 A landing folder has one subfolder per dataset, such as ``orders/2024-07-01.csv``. A file was
 received when it was last modified, unless the caller names one time for the whole load. Files of
-one load arrive in the order of their paths. One task reads a whole file, so exports should be
-landed in parts of at most a few hundred megabytes.
+one load arrive in the order of their paths.
 """
 
 from __future__ import annotations
@@ -12,14 +11,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.datasets import Dataset
 from quayside.functions.keys import time_literal
 from quayside.operators.joins import lookup
 from quayside.operators.sequences import number_rows
 
 
 def landed_uploads(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
-    """The ``.csv`` files of a landing folder, shaped like ``csv_uploads``."""
-    files = _landed_files(spark, folder, "csv", load_ts)
+    """The ``.csv`` files of a landing folder, shaped like ``csv_uploads``.
+
+    Each file may have a header of its own, but must fit a task's memory; see ``landed_feed``.
+    """
+    files = _whole_files(spark, folder, "csv", load_ts)
     return files.selectExpr("file_no AS upload_id", "load_ts", "dataset", "text AS content")
 
 
@@ -27,7 +30,7 @@ def landed_responses(
     spark: SparkSession, folder: str, load_ts: datetime | None = None
 ) -> DataFrame:
     """The ``.json`` files of a landing folder, shaped like ``api_responses`` with status 200."""
-    return _landed_files(spark, folder, "json", load_ts).selectExpr(
+    return _whole_files(spark, folder, "json", load_ts).selectExpr(
         "file_no AS response_id",
         "load_ts",
         "dataset AS endpoint",
@@ -36,19 +39,56 @@ def landed_responses(
     )
 
 
-def _landed_files(
+def landed_feed(
+    spark: SparkSession,
+    folder: str,
+    dataset: Dataset,
+    load_ts: datetime | None = None,
+    after: datetime | None = None,
+    quoted_line_breaks: bool = True,
+) -> DataFrame:
+    """A dataset's ``.csv`` files of any size, modified ``after`` a time, shaped like its feed.
+
+    The files go through Spark's CSV reader, so they must share one header, and an empty cell is
+    null. Without ``quoted_line_breaks`` even a single file is split over many tasks. The records
+    are numbered in file order and kept in the shared folder, where their numbers cannot change.
+    """
+    lines = spark.read.csv(
+        f"{folder}/{dataset.name}",
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        multiLine=quoted_line_breaks,
+        pathGlobFilter="*.csv",
+    )
+    header = {name.strip(): f"`{name}`" for name in lines.columns}
+    modified = _in_utc("_metadata.file_modification_time")
+    if after:
+        lines = lines.where(f"{modified} > {time_literal(after)}")
+    records = lines.selectExpr(
+        f"{time_literal(load_ts) if load_ts else modified} AS load_ts",
+        *(f"{header.get(column, 'string(NULL)')} AS {column}" for column in dataset.columns),
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) "
+        "AS origin",
+    )
+    numbered = number_rows(records, ["origin"], "row_id")
+    return numbered.selectExpr("row_id", "load_ts", *dataset.columns, "1 AS record_no")
+
+
+def _in_utc(instant: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
+def _whole_files(
     spark: SparkSession, folder: str, extension: str, load_ts: datetime | None
 ) -> DataFrame:
     files = spark.read.load(
         folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
     )
-    modified_utc = (
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    )
     numbers = number_rows(files.select("path"), ["path"], "file_no")
     return lookup(files, numbers, ["path"], fact_key=["path"]).selectExpr(
         "file_no",
-        f"{time_literal(load_ts) if load_ts else modified_utc} AS load_ts",
+        f"{time_literal(load_ts) if load_ts else _in_utc('modificationTime')} AS load_ts",
         "split_part(path, '/', -2) AS dataset",
         "make_valid_utf8(CAST(content AS STRING)) AS text",
     )

@@ -83,7 +83,9 @@ class Database:
         self.location = files.makeQualified(folder).toString()
         self.name = name or f"quayside_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
         if not spark.catalog.databaseExists(self.name):
-            spark.sql(f"CREATE DATABASE {self.name} LOCATION {_quoted(self.location)}")
+            spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}"
+            )
         elif spark.catalog.getDatabase(self.name).locationUri != self.location:
             raise UnusableTable(f"The database {self.name} exists, but not in {self.location}")
 

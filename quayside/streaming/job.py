@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.runtime import temporary_results
 from quayside.sources.tables import Database
 
 
@@ -42,7 +43,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"stream-{number}"))
+            .foreachBatch(self._on_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -50,3 +51,7 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the ``result``."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with temporary_results(self.spark):
+            self.apply(batch, f"stream-{number}")

@@ -54,6 +54,7 @@ def test_loads(run, dirty_dir):
     assert_rows(run("load-api", "--datasets", "sellers").select("inserted"), [(1,)])
     assert_rows(run("load-feedback"), [("final", 1), ("archive", 2)])
     assert_rows(run("load-sessions"), [(1, 1)])
+    assert_rows(run("load-feeds", "--datasets", "users", "orders").select("stage_rows"), [(1,)] * 2)
     checked = run("load-feeds", "--data", dirty_dir, "--datasets", "products")
     assert_rows(checked.select("dataset", "repeated_keys"), [("products", 0)])
 

@@ -98,8 +98,8 @@ def test_promotion_by_content_drops_changed_rows(spark):
     stage, final = _table(spark, "1a 2y 3z"), _table(spark, "1a 2b")
     moves = promotion.promote_by_content(stage, final, _table(spark), THINGS.key, load_time(1))
     assert _by_layer(moves) == {"final": "3z", "archive": "1a"}
-    judged = promotion.judge_by_content(stage, final, THINGS.key)
-    assert _by_layer(judged) == {"final": "3z", "archive": "1a", "dropped": "2y"}
+    placed = promotion.place_by_content(stage, final, THINGS.key)
+    assert _by_layer(placed) == {"final": "3z", "archive": "1a", "dropped": "2y"}
 
 
 def test_promotion_of_singletons_leaves_no_twin_in_final_unless_it_came_first(spark):

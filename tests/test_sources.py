@@ -17,10 +17,10 @@ from quayside.sources.api_pages import api_records, parse_responses, response_ro
 from quayside.sources.csv_files import csv_records
 from quayside.sources.jdbc import JdbcDatabase
 from quayside.sources.json_files import read_json, write_json
-from quayside.sources.landing import landed_responses, landed_uploads
+from quayside.sources.landing import landed_feed, landed_responses, landed_uploads
 from quayside.sources.tables import AppendTable
 from tests import by_hand
-from tests.support import assert_rows, feed, frame, responses, uploads
+from tests.support import assert_rows, feed, frame, responses, settings, uploads
 
 PAIRS = Dataset("pairs", {"a": Kind.TEXT, "b": Kind.TEXT}, key=("a",))
 
@@ -132,6 +132,27 @@ def test_landed_csv_files_load_once_each(spark, like_a_cluster, database, tmp_pa
     )
 
 
+def test_a_large_export_keeps_its_order_when_it_is_split(spark, like_a_cluster, tmp_path):
+    lines = [f'x,s{number},"a ""b"", c"' for number in range(4000)]
+    header = "\N{BYTE ORDER MARK}note, seller_id ,seller_city"
+    _land(tmp_path, "sellers/old.csv", f"{header}\nx,old", day=1)
+    _land(tmp_path, "sellers/b.csv", "\r\n".join([header, *lines[3000:]]), day=2)
+    _land(tmp_path, "sellers/a.csv", "\n".join([header, *lines[:3000]]), day=2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        records = landed_feed(
+            spark, str(tmp_path), SELLERS, after=datetime(2024, 1, 1), quoted_line_breaks=False
+        )
+    day = datetime(2024, 1, 2)
+    assert_rows(records, [(n + 1, day, f"s{n}", None, 'a "b", c', None, 1) for n in range(4000)])
+
+
+def test_a_large_export_may_have_line_breaks_in_cells(spark, tmp_path):
+    text = '\N{BYTE ORDER MARK}seller_id,seller_city\ns1,"a\nb",x\ns2'
+    _land(tmp_path, "sellers/a.csv", text, day=1)
+    records = landed_feed(spark, str(tmp_path), SELLERS)
+    assert_rows(records.select("seller_id", "seller_city"), [("s1", "a\nb"), ("s2", None)])
+
+
 def test_landed_json_files_can_form_one_run(spark, database, tmp_path):
     _land(tmp_path, "users/1.json", '[{"user_name": "u1"}]', day=1)
     _land(tmp_path, "users/2.json", '[{"user_name": "u2"}]', day=2)

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from quayside.runtime import SHARED_FOLDER_SETTING, run_each, scratch_folder
+from quayside.runtime import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    run_each,
+    scratch_folder,
+    temporary_results,
+)
 from quayside.sources.tables import (
     AppendTable,
     Database,
@@ -83,6 +90,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_only_results_made_inside_a_block_are_removed_after_it(spark):
+    frames = [materialize(_numbers(spark, 1), "kept")]
+    with temporary_results(spark):
+        frames.append(materialize(_numbers(spark, 2), "temporary"))
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in frames]
+    assert [path.exists() for path in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
