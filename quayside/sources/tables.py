@@ -120,6 +120,9 @@ class _Table:
         return self.spark.catalog.tableExists(self.name)
 
     def _create(self, definition: str, location: str) -> None:
+        folder, files = resolve_path(self.spark, location)
+        if not files.mkdirs(folder):
+            raise UnusableTable(f"Cannot create {location} for {self.name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {_quoted(location)}"
         )
