@@ -25,6 +25,10 @@ from pyspark.sql.types import StructType
 from quayside.operators.frames import empty_frame
 from quayside.runtime import resolve_path, scratch_folder
 
+# A Hive metastore has no type for zoneless timestamps. Unless a table is kept in Spark's own format
+# from the start, it cannot gain such a column later.
+_FORMAT = "USING parquet OPTIONS (skipHiveMetadata 'true')"
+
 
 class UnusableTable(Exception):
     """A stored table cannot take the rows that a job means to write."""
@@ -165,7 +169,7 @@ class AppendTable(_Table):
             self._create(f"LIKE {like.name}", self.location)
         else:
             columns = f"{self.schema.toDDL()}, batch_no int"
-            self._create(f"({columns}) USING parquet PARTITIONED BY (batch_no)", self.location)
+            self._create(f"({columns}) {_FORMAT} PARTITIONED BY (batch_no)", self.location)
         self.attach(*self.folder.batches)
 
     def attach(self, *batches: Batch) -> None:
@@ -248,7 +252,7 @@ class SnapshotTable(_Table):
             self._add_missing_columns()
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(batch.path)}")
         else:
-            self._create(f"({self.schema.toDDL()}) USING parquet", batch.path)
+            self._create(f"({self.schema.toDDL()}) {_FORMAT}", batch.path)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, which may derive from the table, unless ``label`` has been applied."""

@@ -82,7 +82,8 @@ def test_responses_are_classified_strictly(spark):
     cases = [(200, body, "malformed") for body in malformed]
     cases += [(200, body, "blank") for body in (None, "", " \N{NO-BREAK SPACE}")]
     cases += [(status, "[{}]", "http_error") for status in (None, 400, 503)]
-    cases += [(200, " [ ] ", "empty"), (399, "\n[{}]\n", "ok"), (200, '[{"a": [1, {"b": 2}]}]', "ok")]
+    cases += [(200, " [ ] ", "empty")]
+    cases += [(399, "\n[{}]\n", "ok"), (200, '[{"a": [1, {"b": 2}]}]', "ok")]
     pages = responses(spark, [(1, "pairs", status, body) for status, body, _ in cases])
     assert_rows(parse_responses(pages).select("http_status", "body", "outcome"), cases)
 
