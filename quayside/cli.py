@@ -17,7 +17,7 @@ from quayside.queries import named_queries
 from quayside.runtime import local_session
 from quayside.sources.feeds import read_feed, read_responses, read_uploads
 from quayside.sources.landing import landed_feed, landed_responses, landed_uploads
-from quayside.sources.tables import Database, LayeredTables
+from quayside.sources.tables import LOCATION_SETTING, NAME_SETTING, Database, LayeredTables
 
 type Options = argparse.Namespace
 
@@ -47,7 +47,10 @@ def _checked(
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
-    """Run one of the ready-made queries on a data folder."""
+    """Run a ready-made query. With --tables, a load or stream goes on where it last stopped."""
+    if options.tables:
+        spark.conf.set(LOCATION_SETTING, options.tables)
+        spark.conf.set(NAME_SETTING, options.database)
     return named_queries()[options.name](spark, options.data)
 
 
@@ -111,13 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
 
-    def command(run: Callable, on_tables: bool = True) -> argparse.ArgumentParser:
+    def command(run: Callable) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        if on_tables:
-            sub.add_argument("--tables", required=True, help="folder in which the tables are kept")
-            sub.add_argument("--database", default="dwh", help="their database in the catalog")
+        sub.add_argument("--tables", required=run is not query, help="folder of the stored tables")
+        sub.add_argument("--database", default="dwh", help="their database in the catalog")
         sub.add_argument("--output", help="write the result to this new folder as Parquet")
         sub.add_argument("--cores", type=int, help="run on this machine with so many cores")
         sub.add_argument("--verbose", action="store_true", help="show previews and counts")
@@ -140,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     for run in (load_feedback, load_sessions, build_reports):
         loader(run)
     command(sql).add_argument("statement")
-    named = command(query, on_tables=False)
+    named = command(query)
     named.add_argument("name", choices=named_queries(), metavar="NAME")
     named.add_argument("--data", required=True, help="folder with the received tables")
     return parser

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ORDERS
 from quayside.functions.measures import ORDER_MONTH, ROUTE
 from quayside.operators.frames import aggregate
+from quayside.plans.loads import latest_load, load_label, unapplied
 from quayside.reports.routes import ROUTE_SOURCES, shipments
-from quayside.sources.feeds import read_all_staged, read_staged
+from quayside.sources.feeds import read_all_staged, read_feed, read_staged
 from quayside.sources.tables import Database, SnapshotTable
 
 # 2^14 buckets take at most 16 KB and have a standard error of about 0.8%.
@@ -27,12 +30,13 @@ def orders_per_route(
     )
 
 
-def add_to_buyer_sketches(
-    database: Database, new_orders: DataFrame, label: str | None = None
-) -> DataFrame:
-    """Fold newly staged orders into ``monthly_buyers``, one sketch per month, and return it."""
+def add_to_buyer_sketches(database: Database, orders: DataFrame, as_of: datetime) -> DataFrame:
+    """Fold the orders staged since the last call into ``monthly_buyers``, and return that table.
+
+    It has one sketch per month. ``as_of`` is the newest load that ``orders`` covers.
+    """
     table = SnapshotTable(database, "monthly_buyers", "month date, orders bigint, buyers binary")
-    dated = new_orders.selectExpr(f"{ORDER_MONTH} AS month", "user_name").dropna()
+    dated = unapplied(orders, table).selectExpr(f"{ORDER_MONTH} AS month", "user_name").dropna()
     sketches = aggregate(
         dated,
         ["month"],
@@ -45,7 +49,7 @@ def add_to_buyer_sketches(
         "sum(orders) AS orders",
         "hll_union_agg(buyers) AS buyers",
     )
-    table.replace(merged, label)
+    table.replace(merged, load_label(as_of))
     return table.read()
 
 
@@ -73,4 +77,5 @@ def approx_route_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a buyer sketch per month, and combine them into yearly and all-time figures."""
     orders = read_staged(spark, data_dir, ORDERS)
-    return buyers_per_period(add_to_buyer_sketches(Database.scratch(spark), orders))
+    as_of = latest_load(read_feed(spark, data_dir, ORDERS)) or datetime.min
+    return buyers_per_period(add_to_buyer_sketches(Database.default(spark), orders, as_of))

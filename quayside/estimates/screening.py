@@ -27,5 +27,5 @@ def screen_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the item keys of all earlier loads, and screen the latest load with the summary."""
     items = read_typed(spark, data_dir, ORDER_ITEMS)
     earlier = before_latest_load(items)
-    summary = store_key_summary(Database.scratch(spark), ORDER_ITEMS, items.where(earlier))
+    summary = store_key_summary(Database.default(spark), ORDER_ITEMS, items.where(earlier))
     return screen(items.where(f"NOT {earlier}"), ORDER_ITEMS, summary)

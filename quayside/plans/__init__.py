@@ -1,5 +1,5 @@
 """The batch jobs that fill and maintain tables.
 
 Each job takes a ``Database`` and DataFrames, and can be run again at any time. Beside it stands a
-function of ``(spark, data_dir)`` that runs it into a scratch database and returns what it stored.
+function of ``(spark, data_dir)`` that runs it on ``Database.default`` and returns what is stored.
 """

@@ -35,7 +35,7 @@ from quayside.operators.frames import aggregate, union_all
 from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import align, drop_header_rows, stamp_load_time
 from quayside.operators.promotion import promote_by_content, promote_by_key
-from quayside.plans.loads import last_applied, latest_load, load_label, unapplied
+from quayside.plans.loads import last_applied, latest_load, load_label, pending_loads, unapplied
 from quayside.plans.run_log import log_runs, open_run_log
 from quayside.runtime import cached, materialize, run_each, temporary_results
 from quayside.sources.api_pages import FAILED, api_records, response_rows, responses_of
@@ -176,7 +176,7 @@ def load_endpoints(
 
 
 def _load(spark: SparkSession, data_dir: str, dataset: Dataset) -> EndpointLoad:
-    return load_endpoint(Database.scratch(spark), dataset, read_responses(spark, data_dir))
+    return load_endpoint(Database.default(spark), dataset, read_responses(spark, data_dir))
 
 
 def api_orders_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,19 +211,25 @@ def api_products_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six endpoints, and say of every run what it stored or why it was refused."""
-    return load_endpoints(Database.scratch(spark), read_responses(spark, data_dir))
+    return load_endpoints(Database.default(spark), read_responses(spark, data_dir))
 
 
-def append_aligned(table: AppendTable, records: DataFrame, label: str | None = None) -> DataFrame:
-    """Shape text records like a stored table and append them; return them with their record id."""
-    aligned = align(records, table.read().schema, keep=RECORD_ID)
-    table.append(aligned, label)
-    return aligned
+def append_aligned(table: AppendTable, dataset: Dataset, responses: DataFrame) -> DataFrame:
+    """Shape an endpoint's records like a stored table, and append those of new loads to it.
+
+    The result has the records of all loads, after ``response_id`` and ``record_no``.
+    """
+
+    def aligned(pages: DataFrame) -> DataFrame:
+        return align(api_records(pages, dataset), table.read().schema, keep=RECORD_ID)
+
+    if pending := pending_loads(responses_of(responses, dataset), table):
+        table.append(aligned(pending.rows), pending.label)
+    return aligned(responses).withColumnRenamed("row_id", "response_id")
 
 
 def align_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the API's product pages into rows with the columns and types of the products table."""
     schema = f"{PRODUCTS.typed_schema}, {AUDIT_SCHEMA}"
-    table = AppendTable(Database.scratch(spark), "products", schema)
-    aligned = append_aligned(table, api_records(read_responses(spark, data_dir), PRODUCTS))
-    return aligned.withColumnRenamed("row_id", "response_id")
+    table = AppendTable(Database.default(spark), "products", schema)
+    return append_aligned(table, PRODUCTS, read_responses(spark, data_dir))

@@ -59,5 +59,5 @@ def run_files_to_reports(database: Database, uploads: DataFrame) -> dict[str, Da
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the uploaded files, and return the stored delivery report."""
-    reports = run_files_to_reports(Database.scratch(spark), read_uploads(spark, data_dir))
+    reports = run_files_to_reports(Database.default(spark), read_uploads(spark, data_dir))
     return delivery.slowest_first(reports["delivery_by_state"])

@@ -63,10 +63,10 @@ def load_feedback_feed(database: Database, feed: DataFrame) -> LayeredTables:
 
 def feedback_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded feedback files, and return the final and archive rows."""
-    return load_feedback_files(Database.scratch(spark), read_uploads(spark, data_dir)).read()
+    return load_feedback_files(Database.default(spark), read_uploads(spark, data_dir)).read()
 
 
 def promote_feedback_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feedback feed, and return each staged form with the layer that it went to."""
-    promoted = load_feedback_feed(Database.scratch(spark), read_feed(spark, data_dir, FEEDBACK))
+    promoted = load_feedback_feed(Database.default(spark), read_feed(spark, data_dir, FEEDBACK))
     return promoted.read().selectExpr(*FEEDBACK.columns, "layer", *AUDIT_COLUMNS)

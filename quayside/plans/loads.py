@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.keys import time_literal
 from quayside.operators.frames import union_all
-from quayside.sources.tables import AppendTable, LayeredTables, SnapshotTable
+from quayside.sources.tables import AppendTable, LayeredTables, SnapshotTable, UnusableTable
 
 type Table = AppendTable | LayeredTables | SnapshotTable
 
 _PREFIX = "load-"
+STREAM_PREFIX = "stream-"
 
 
 class Pending(NamedTuple):
@@ -60,6 +61,8 @@ def before_latest_load(*sources: DataFrame) -> str:
 
 def pending_loads(source: DataFrame, table: Table) -> Pending | None:
     """The loads that the table has yet to take, if there are any."""
+    if any(label.startswith(STREAM_PREFIX) for label in table.labels):
+        raise UnusableTable("A stream has taken this table over, and only it knows how far it got")
     rows = unapplied(source, table)
     newest = latest_load(rows)
     if newest is None:

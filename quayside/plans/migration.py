@@ -41,7 +41,7 @@ def _stage_new_keys(tables: LayeredTables, dataset: Dataset, rows: DataFrame, la
 
 def migrate_stage_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each feed's first load without audit columns, migrate, and stage the other loads."""
-    database = Database.scratch(spark)
+    database = Database.default(spark)
 
     def load_and_migrate(dataset: Dataset) -> DataFrame:
         feed = read_feed(spark, data_dir, dataset)

@@ -79,13 +79,13 @@ def load_session_dimension(database: Database, stage: AppendTable) -> AppendTabl
 
 def stage_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the uploaded session files, and return each distinct session once."""
-    stage = stage_session_uploads(Database.scratch(spark), read_uploads(spark, data_dir))
+    stage = stage_session_uploads(Database.default(spark), read_uploads(spark, data_dir))
     return stage.read().selectExpr(*SESSIONS.columns, *AUDIT_COLUMNS)
 
 
 def sessions_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the session feed through the stage, and return the dimension."""
-    database = Database.scratch(spark)
+    database = Database.default(spark)
     stage = stage_sessions(database, read_feed(spark, data_dir, SESSIONS))
     dimension = load_session_dimension(database, stage)
     return dimension.read().selectExpr("row_id", "dim_id", *SESSIONS.columns, *AUDIT_COLUMNS)

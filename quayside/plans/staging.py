@@ -86,7 +86,7 @@ def stage_uploads(
 
 def csv_stage_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all uploaded CSV files, and list key, hash and load time of each stored record."""
-    loaded = stage_uploads(Database.scratch(spark), read_uploads(spark, data_dir))
+    loaded = stage_uploads(Database.default(spark), read_uploads(spark, data_dir))
     return union_all(
         tables.read("stage", "archive").selectExpr(
             f"'{dataset.name}' AS dataset",
@@ -99,7 +99,7 @@ def csv_stage_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _destinations(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    tables = stage_feed(Database.scratch(spark), dataset, read_feed(spark, data_dir, dataset))
+    tables = stage_feed(Database.default(spark), dataset, read_feed(spark, data_dir, dataset))
     return tables.read().selectExpr(
         "row_id", "layer AS destination", *dataset.columns, *AUDIT_COLUMNS
     )

@@ -86,22 +86,22 @@ def promote_new_content(database: Database, dataset: Dataset, feed: DataFrame) -
 def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with the values of its first row and the hash and load time of its last."""
     feed = read_feed(spark, data_dir, PAYMENTS)
-    return refresh_audit(Database.scratch(spark), PAYMENTS, feed).read()
+    return refresh_audit(Database.default(spark), PAYMENTS, feed).read()
 
 
 def merge_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order as last sent, so that one first seen while open gets its delivery dates."""
-    return keep_latest(Database.scratch(spark), ORDERS, read_feed(spark, data_dir, ORDERS)).read()
+    return keep_latest(Database.default(spark), ORDERS, read_feed(spark, data_dir, ORDERS)).read()
 
 
 def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that a buyer has had, with the period in which it was valid."""
-    return keep_history(Database.scratch(spark), USERS, read_feed(spark, data_dir, USERS)).read()
+    return keep_history(Database.default(spark), USERS, read_feed(spark, data_dir, USERS)).read()
 
 
 def promote_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill final from the first load of order items, and say where the later items go."""
-    database, feed = Database.scratch(spark), read_feed(spark, data_dir, ORDER_ITEMS)
+    database, feed = Database.default(spark), read_feed(spark, data_dir, ORDER_ITEMS)
     first_load = time_literal(feed.selectExpr("min(load_ts)").first()[0] or datetime.min)
     promote_new_content(database, ORDER_ITEMS, feed.where(f"load_ts = {first_load}"))
     return (

@@ -141,7 +141,7 @@ def append_strict(
 
 def validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the seven keyed feeds, then check the stored tables."""
-    database = Database.scratch(spark)
+    database = Database.default(spark)
     return validate(database, stage_feeds(database, read_keyed_feeds(spark, data_dir))).summary
 
 

@@ -182,7 +182,7 @@ def profile_dimensions(dimensions: Tables) -> DataFrame:
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the staged feeds to final tables, rebuild the dimensions and profile them."""
-    database = Database.scratch(spark)
+    database = Database.default(spark)
 
     def promote(dataset: Dataset) -> DataFrame:
         staged = stamp_load_time(read_staged(spark, data_dir, dataset))
@@ -196,19 +196,21 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all dimensions from the staged feeds, then the sales fact, and return the fact."""
     staged = {dataset: read_staged(spark, data_dir, dataset) for dataset in KEYED}
-    _, fact = write_warehouse(Database.scratch(spark), staged)
+    _, fact = write_warehouse(Database.default(spark), staged)
     return fact
 
 
 def refresh_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact as it was before the latest load, refresh it, and list what changed.
+    """Bring the sales fact up to date, and list what changed.
 
-    The list has the new items and those whose buyer, date, states or category became known.
+    A missing fact is first stored as it was before the latest load. The list has the new items and
+    those whose buyer, date, states or category became known.
     """
-    database = Database.scratch(spark)
+    database = Database.default(spark)
     staged = {dataset: read_staged(spark, data_dir, dataset) for dataset in FACT_SOURCES}
-    earlier = before_latest_load(*(read_feed(spark, data_dir, dataset) for dataset in FACT_SOURCES))
-    write_fact(database, {dataset: rows.where(earlier) for dataset, rows in staged.items()})
+    if not open_fact(database).labels:
+        earlier = before_latest_load(*(read_feed(spark, data_dir, each) for each in FACT_SOURCES))
+        write_fact(database, {dataset: rows.where(earlier) for dataset, rows in staged.items()})
     reattributed = f"arrays_overlap(changed_columns, {text_array(_ATTRIBUTION)})"
     return (
         refresh_fact(database, staged)

@@ -120,7 +120,7 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cells that loading would lose in ``cell_quarantine``, and return that table."""
     cells = union_all(bad_cells(read_feed(spark, data_dir, each), each) for each in KEYED)
-    return Database.scratch(spark).replace("cell_quarantine", cells)
+    return Database.default(spark).replace("cell_quarantine", cells)
 
 
 def infer_session_types(spark: SparkSession, data_dir: str) -> DataFrame:

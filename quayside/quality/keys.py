@@ -1,25 +1,27 @@
 """Repeated, clashing and corrected keys.
 
-The feeds are stacked into one shape, so that each check is a single shuffle for all of them.
+The feeds are stacked into one shape, so that one plan checks all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ARRIVAL, AUDIT_SCHEMA, RECORD_ID, Dataset
 from quayside.functions.cells import same_value
 from quayside.functions.hashes import canonical_hash
-from quayside.functions.keys import declared_columns, declared_kinds, key_text
+from quayside.functions.keys import declared_columns, declared_kinds, key_text, time_literal
 from quayside.operators.constraints import KeyViolation
 from quayside.operators.frames import aggregate, empty_frame, union_all
 from quayside.operators.joins import lookup
+from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import normalize, stamp_load_time, trim_cells, typed_key
 from quayside.operators.ranking import first_arrivals
 from quayside.operators.routing import number_copies
-from quayside.plans.loads import before_latest_load
+from quayside.plans.loads import latest_load, load_label
 from quayside.plans.validation import append_strict
 from quayside.runtime import materialize, run_each
 from quayside.sources.feeds import read_keyed_feeds
@@ -155,17 +157,20 @@ def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed's earlier loads, append its latest strictly, and list the offending rows."""
-    database, feeds = Database.scratch(spark), read_keyed_feeds(spark, data_dir)
+    database, feeds = Database.default(spark), read_keyed_feeds(spark, data_dir)
     no_offenders = empty_frame(
         spark, "dataset string, row_id bigint, record_key string, violation string"
     )
 
     def offenders(dataset: Dataset) -> DataFrame:
-        rows, earlier = normalize(feeds[dataset], dataset), before_latest_load(feeds[dataset])
-        table = AppendTable(database, dataset.name, f"{dataset.typed_schema}, {AUDIT_SCHEMA}")
-        table.append(stamp_load_time(first_arrivals(rows.where(earlier), dataset.key)))
+        schema = f"{dataset.typed_schema}, {AUDIT_SCHEMA}"
+        table = AppendTable(database, f"{dataset.name}_strict", schema)
+        latest = latest_load(feeds[dataset]) or datetime.min
+        rows, is_latest = normalize(feeds[dataset], dataset), f"load_ts = {time_literal(latest)}"
+        earlier = unseen_rows(rows.where(f"NOT {is_latest}"), table.read(), dataset.key)
+        table.append(stamp_load_time(earlier))
         try:
-            append_strict(table, dataset, rows.where(f"NOT {earlier}"))
+            append_strict(table, dataset, rows.where(is_latest), load_label(latest))
         except KeyViolation as refusal:
             return refusal.rows.selectExpr(
                 f"'{dataset.name}' AS dataset", "row_id", "record_key", "violation"

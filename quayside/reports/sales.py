@@ -179,7 +179,7 @@ def scorecard(
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return ``fact_orders``, which combines items, payments and feedback per order."""
     tables = read_all_staged(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, FEEDBACK)
-    return Database.scratch(spark).replace("fact_orders", per_order(*tables))
+    return Database.default(spark).replace("fact_orders", per_order(*tables))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 from quayside.operators.frames import empty_frame
 from quayside.runtime import resolve_path, scratch_folder
 
+LOCATION_SETTING = "spark.quayside.tables"
+NAME_SETTING = "spark.quayside.database"
+
 # A Hive metastore has no type for zoneless timestamps. Unless a table is kept in Spark's own format
 # from the start, it cannot gain such a column later.
 _FORMAT = "USING parquet OPTIONS (skipHiveMetadata 'true')"
@@ -98,6 +101,13 @@ class Database:
         """A new, empty database in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "tables"))
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> Database:
+        """The database in the folder that ``spark.quayside.tables`` names, else a scratch one."""
+        if location := spark.conf.get(LOCATION_SETTING, None):
+            return cls(spark, location, spark.conf.get(NAME_SETTING, None))
+        return cls.scratch(spark)
+
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return what is stored."""
         table = SnapshotTable(self, name, rows.schema)

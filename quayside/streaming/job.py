@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.plans.loads import STREAM_PREFIX
 from quayside.runtime import temporary_results
 from quayside.sources.tables import Database
 
@@ -54,4 +55,4 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with temporary_results(self.spark):
-            self.apply(batch, f"stream-{number}")
+            self.apply(batch, f"{STREAM_PREFIX}{number}")

@@ -13,6 +13,7 @@ from quayside.functions.cells import trimmed, typed
 from quayside.functions.keys import all_filled
 from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import normalize, stamp_load_time
+from quayside.plans.loads import unapplied
 from quayside.plans.sessions import add_to_dimension, new_sessions, open_session_dimension
 from quayside.plans.staging import open_stage, stage_batch
 from quayside.runtime import cached, run_all
@@ -28,7 +29,10 @@ _QUARANTINE_SCHEMA = (
 
 
 class StageStream(StreamJob):
-    """Stages a keyed feed continuously, archiving repeats however late they come."""
+    """Stages a keyed feed continuously, archiving repeats however late they come.
+
+    It can take over from a batch backfill, whose loads it skips.
+    """
 
     def __init__(self, database: Database, dataset: Dataset):
         super().__init__(database, f"{dataset.name}_stage")
@@ -36,7 +40,7 @@ class StageStream(StreamJob):
         self.tables = open_stage(database, dataset)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stage_batch(self.tables, self.dataset, batch, label)
+        stage_batch(self.tables, self.dataset, unapplied(batch, self.tables), label)
 
     def result(self) -> DataFrame:
         return self.tables.read("stage", "archive").selectExpr(
@@ -106,16 +110,16 @@ class SessionStream(StreamJob):
 def stream_stage_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order item feed into stage and archive, and return the stored rows."""
     items = read_feed(spark, data_dir, ORDER_ITEMS, stream=True)
-    return StageStream(Database.scratch(spark), ORDER_ITEMS).drain(items)
+    return StageStream(Database.default(spark), ORDER_ITEMS).drain(items)
 
 
 def stream_api_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the API responses into a typed payments table, and return it."""
     responses = read_responses(spark, data_dir, stream=True)
-    return ApiStream(Database.scratch(spark), PAYMENTS).drain(responses)
+    return ApiStream(Database.default(spark), PAYMENTS).drain(responses)
 
 
 def stream_session_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the session feed into its dimension, and return it."""
     sessions = read_feed(spark, data_dir, SESSIONS, stream=True)
-    return SessionStream(Database.scratch(spark)).drain(sessions)
+    return SessionStream(Database.default(spark)).drain(sessions)

@@ -104,10 +104,10 @@ class FeedbackDelayStream(StreamJob):
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all versions of orders into the log of status changes, and return it."""
     orders = read_feed(spark, data_dir, ORDERS, stream=True)
-    return StatusLogStream(Database.scratch(spark)).drain(orders)
+    return StatusLogStream(Database.default(spark)).drain(orders)
 
 
 def stream_feedback_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the feedback stream with the order stream, and return the matches."""
     streams = (read_feed(spark, data_dir, dataset, stream=True) for dataset in (FEEDBACK, ORDERS))
-    return FeedbackDelayStream(Database.scratch(spark)).drain(FeedbackDelayStream.combine(*streams))
+    return FeedbackDelayStream(Database.default(spark)).drain(FeedbackDelayStream.combine(*streams))

@@ -141,10 +141,10 @@ class HourlyOrdersStream(RunningTotals):
 def stream_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payment feed into the live payment mix, and return it."""
     payments = read_feed(spark, data_dir, PAYMENTS, stream=True)
-    return PaymentMixStream(Database.scratch(spark)).drain(payments)
+    return PaymentMixStream(Database.default(spark)).drain(payments)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into hourly counts, and return them."""
     orders = read_feed(spark, data_dir, ORDERS, stream=True)
-    return HourlyOrdersStream(Database.scratch(spark)).drain(orders)
+    return HourlyOrdersStream(Database.default(spark)).drain(orders)

@@ -8,9 +8,10 @@ from pathlib import Path
 
 from quayside.datasets import ORDER_ITEMS, ORDERS, USERS
 from quayside.estimates import distinct, hot_keys, quantiles, screening
+from quayside.plans.loads import latest_load
 from quayside.sources.feeds import read_staged
 from tests import by_hand
-from tests.support import assert_rows
+from tests.support import as_it_grew, assert_rows
 
 
 def _assert_close_counts(estimates: dict, members: dict) -> None:
@@ -48,8 +49,8 @@ def test_approx_monthly_buyers(spark, data_dir):
 
 def test_buyer_sketches_can_be_extended(spark, sample_dir, database):
     orders = read_staged(spark, sample_dir, ORDERS)
-    for half in ("order_id < '8'", "order_id >= '8'"):
-        monthly = distinct.add_to_buyer_sketches(database, orders.where(half))
+    for so_far in [*as_it_grew(orders), orders]:
+        monthly = distinct.add_to_buyer_sketches(database, so_far, latest_load(so_far))
     result = distinct.buyers_per_period(monthly).collect()
     _assert_close_counts({row[:2]: row[2:] for row in result}, _buyers_by_period(sample_dir))
 

@@ -7,9 +7,10 @@ import pytest
 from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS, USERS
 from quayside.plans import api_loads, feedback, sessions, staging, upserts
 from quayside.plans.end_to_end import run_files_to_reports
+from quayside.queries import named_queries
 from quayside.sources.feeds import read_feed, read_responses, read_uploads
-from quayside.sources.tables import Database
-from tests.support import Stopped, as_it_grew, assert_rows, stop_at
+from quayside.sources.tables import LOCATION_SETTING, Database
+from tests.support import Stopped, as_it_grew, assert_rows, settings, stop_at
 
 
 def _feed_of(dataset):
@@ -64,7 +65,7 @@ def _assert_same_tables(actual: Database, expected: Database) -> None:
         }
 
     got, wanted = tables(actual), tables(expected)
-    assert got.keys() == wanted.keys()
+    assert wanted and got.keys() == wanted.keys()
     for name, rows in wanted.items():
         assert_rows(got[name], rows)
 
@@ -92,6 +93,20 @@ def test_retries_while_new_loads_arrive(spark, dirty_dir, database, name, finish
     _assert_same_tables(database, unbroken)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["align_to_table", "enforce_keys", "migrate_stage_schema", "promote_by_content", "stage_users"],
+)
+def test_a_query_can_be_repeated_on_lasting_tables(spark, dirty_dir, database, name):
+    once = Database.scratch(spark)
+    results = []
+    for target in (once, database, database):
+        with settings(spark, {LOCATION_SETTING: target.location}):
+            results.append(named_queries()[name](spark, dirty_dir).collect())
+    assert_rows(results[-1], results[0])
+    _assert_same_tables(database, once)
+
+
 def test_a_long_backlog_of_runs_takes_several_passes(spark, dirty_dir, database, monkeypatch):
     source, at_once = read_responses(spark, dirty_dir), Database.scratch(spark)
     api_loads.load_endpoint(at_once, ORDER_ITEMS, source)

@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS
+from quayside.plans.staging import stage_feed
 from quayside.sources.feeds import read_feed, read_responses
-from quayside.sources.tables import Database
+from quayside.sources.tables import Database, UnusableTable
 from quayside.streaming.loads import ApiStream, SessionStream, StageStream
 from quayside.streaming.orders import FeedbackDelayStream, StatusLogStream
 from quayside.streaming.totals import HourlyOrdersStream, PaymentMixStream
 from tests import by_hand
-from tests.support import assert_rows, read_table, stop_at
+from tests.support import as_it_grew, assert_rows, read_table, stop_at
 
 PARTS = 4
 
@@ -87,6 +88,16 @@ def test_a_running_stream_takes_batches_as_they_come(spark, dirty_dir, database,
     assert counted[-1] == len(by_hand.staged(dirty_dir, PAYMENTS))
 
 
+def test_a_stream_takes_over_from_a_backfill_for_good(spark, dirty_dir, database):
+    items = read_feed(spark, dirty_dir, ORDER_ITEMS)
+    stage_feed(database, ORDER_ITEMS, next(as_it_grew(items)))
+    job = StageStream(database, ORDER_ITEMS)
+    job.drain(read_feed(spark, dirty_dir, ORDER_ITEMS, stream=True))
+    assert_rows(job.tables.read(), stage_feed(Database.scratch(spark), ORDER_ITEMS, items).read())
+    with pytest.raises(UnusableTable):
+        stage_feed(database, ORDER_ITEMS, items)
+
+
 def test_failed_responses_and_keyless_records_are_quarantined(spark, dirty_dir, database):
     job = ApiStream(database, PAYMENTS)
     job.drain(read_responses(spark, dirty_dir, stream=True))
