@@ -28,7 +28,7 @@ from quayside.functions.keys import key_text
 from quayside.operators.frames import union_all
 from quayside.operators.normalize import stamp_load_time
 from quayside.operators.routing import route
-from quayside.plans.loads import pending_loads
+from quayside.plans.loads import before_latest_load, pending_loads
 from quayside.runtime import run_each
 from quayside.sources.csv_files import csv_records, files_of
 from quayside.sources.feeds import read_feed, read_uploads
@@ -138,3 +138,13 @@ def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feedback feed; an id reused for another order counts as a repeat."""
     return _destinations(spark, data_dir, FEEDBACK)
+
+
+def stage_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily case: stage the latest order items against the stored keys of all earlier loads."""
+    database, feed = Database.default(spark), read_feed(spark, data_dir, ORDER_ITEMS)
+    stage_feed(database, ORDER_ITEMS, feed.where(before_latest_load(feed)))
+    tables = stage_feed(database, ORDER_ITEMS, feed)
+    return tables.read(label=next(reversed(tables.labels), None)).selectExpr(
+        "row_id", "layer AS destination", *ORDER_ITEMS.key, *AUDIT_COLUMNS
+    )

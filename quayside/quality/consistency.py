@@ -178,13 +178,11 @@ def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_aware_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each staged form's order id with SQL's ``NOT IN``, against two lists of orders.
 
-    The staged order ids hold no null. The received ones may, and then no form passes the test.
+    The staged order ids are the received ones but null. A single null lets no form pass the test.
     """
     forms = read_staged(spark, data_dir, FEEDBACK).select("feedback_id", "order_id")
-    lists = {
-        "not_in_staged": read_staged(spark, data_dir, ORDERS),
-        "not_in_received": read_typed(spark, data_dir, ORDERS),
-    }
+    received = read_typed(spark, data_dir, ORDERS).select("order_id")
+    lists = {"not_in_staged": received.dropna(), "not_in_received": received}
     for flag, orders in lists.items():
         forms = flag_not_in(forms, "order_id", orders, flag, row_key=FEEDBACK.key)
     return forms.select("feedback_id", "order_id", *lists)

@@ -76,7 +76,7 @@ def account_for_rows(feeds: Feeds) -> DataFrame:
         "dataset", "load_ts", "copy_no", "IF(copy_no = 2, md5_hash, NULL) AS repeat_hash"
     )
     # Of the second copies that share a hash, one is archived, in the first load that has any.
-    first_load = "min(load_ts) OVER (PARTITION BY dataset, repeat_hash)"
+    first_load = "min(load_ts) OVER (PARTITION BY dataset, coalesce(repeat_hash, string(load_ts)))"
     counts = aggregate(numbered, numbered.columns, "count(*) AS copies").selectExpr(
         "*", f"int(copy_no = 2 AND load_ts = {first_load}) AS to_archive"
     )

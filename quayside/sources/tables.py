@@ -240,10 +240,10 @@ class LayeredTables:
             for table in self.tables.values():
                 table.attach(batch)
 
-    def read(self, *layers: str) -> DataFrame:
-        """The rows of the given layers, or of all, with their ``layer`` as the first column."""
+    def read(self, *layers: str, label: str | None = None) -> DataFrame:
+        """The rows of all or the given layers, or of one batch, with ``layer`` as first column."""
         parts = (
-            self[layer].read().selectExpr(f"'{layer}' AS layer", "*")
+            self[layer].read(label).selectExpr(f"'{layer}' AS layer", "*")
             for layer in layers or self.tables
         )
         return reduce(DataFrame.unionByName, parts)

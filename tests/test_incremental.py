@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pytest
 
 from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS, USERS
@@ -56,6 +58,15 @@ JOBS = {
 }
 
 
+@cache
+def _unbroken(spark, data_dir: str, name: str) -> Database:
+    """The tables after a single run over all loads."""
+    job, read, _ = JOBS[name]
+    database = Database.scratch(spark)
+    job(database, read(spark, data_dir))
+    return database
+
+
 def _assert_same_tables(actual: Database, expected: Database) -> None:
     def tables(database):
         listed = database.spark.sql(f"SHOW TABLES IN {database.name}").collect()
@@ -73,24 +84,22 @@ def _assert_same_tables(actual: Database, expected: Database) -> None:
 @pytest.mark.parametrize("name", JOBS)
 def test_load_by_load_equals_all_at_once(spark, dirty_dir, database, name):
     job, read, _ = JOBS[name]
-    source, at_once = read(spark, dirty_dir), Database.scratch(spark)
-    job(at_once, source)
+    source = read(spark, dirty_dir)
     for so_far in [source.limit(0), *as_it_grew(source), source]:
         job(database, so_far)
-    _assert_same_tables(database, at_once)
+    _assert_same_tables(database, _unbroken(spark, dirty_dir, name))
 
 
 @pytest.mark.parametrize("finished", [False, True], ids=["midway", "unpublished"])
 @pytest.mark.parametrize("name", JOBS)
 def test_retries_while_new_loads_arrive(spark, dirty_dir, database, name, finished):
     job, read, stops = JOBS[name]
-    source, unbroken = read(spark, dirty_dir), Database.scratch(spark)
-    job(unbroken, source)
+    source = read(spark, dirty_dir)
     for table, so_far in zip(stops, list(as_it_grew(source))[1:], strict=False):
         with stop_at(table, finished), pytest.raises(Stopped):
             job(database, so_far)
     job(database, source)
-    _assert_same_tables(database, unbroken)
+    _assert_same_tables(database, _unbroken(spark, dirty_dir, name))
 
 
 @pytest.mark.parametrize(
