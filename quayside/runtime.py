@@ -25,6 +25,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("quayside")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.defaultJavaOptions", "-Duser.timezone=UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", cores)

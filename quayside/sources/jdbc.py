@@ -93,6 +93,12 @@ class JdbcDatabase:
         if not answered:
             raise ConnectionError(f"The {self._dialect} database does not answer")
 
+    def check_time_zone(self) -> None:
+        """Refuse a JVM outside UTC: JDBC passes times through its zone, and would shift some."""
+        rules = self.spark._jvm.java.time.ZoneId.systemDefault().getRules()
+        if not rules.equals(self.spark._jvm.java.time.ZoneOffset.UTC.getRules()):
+            raise RuntimeError("Start Spark and its executors with -Duser.timezone=UTC")
+
     def create_table(self, table: str, schema: StructType, key: Sequence[str]) -> bool:
         """Create a missing table with ``key`` as its primary key; say whether it was missing."""
         types = _COLUMN_TYPES[self._dialect] | _NUMBER_TYPES

@@ -194,6 +194,17 @@ def test_an_export_survives_tasks_that_run_again_after_their_commit(spark):
     assert_rows(stored.select("order_id"), [("a",), ("b",)])
 
 
+def test_an_export_is_refused_where_times_would_shift(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(RuntimeError, match="UTC"):
+            export_to_database(JdbcDatabase.from_settings(spark), PAYMENTS, _payments(spark, "a"))
+    finally:
+        zones.setDefault(before)
+
+
 def test_an_unreachable_database_fails_before_any_work(spark):
     with pytest.raises(ConnectionError):
         export_to_database(JdbcDatabase(spark, "jdbc:derby:memory:never_created"), ORDERS, None)
