@@ -19,6 +19,7 @@ from quayside.models.low_scores import predict_low_score
 from quayside.models.recommendations import recommend, recommend_products
 from quayside.operators.normalize import normalize
 from tests import by_hand
+from tests.dirty_data import write_dirty_data
 from tests.support import assert_rows, feed, frame
 
 
@@ -110,6 +111,19 @@ def test_predict_delivery_days(spark, tables):
         assert np.abs(predicted - actual).mean() < 0.75 * np.abs(median - actual).mean()
 
 
+@pytest.mark.parametrize(
+    ("query", "fallback"),
+    [
+        (purchase_intent.predict_purchase_intent, 0.5),
+        (predict_low_score, 0.5),
+        (predict_delivery_days, None),
+    ],
+)
+def test_a_first_load_leaves_nothing_to_train_on(spark, tmp_path, monkeypatch, query, fallback):
+    monkeypatch.setattr("tests.dirty_data.LOADS", 1)
+    assert {row[-1] for row in query(spark, write_dirty_data(tmp_path)).collect()} == {fallback}
+
+
 def test_segment_sessions(spark, tables):
     data_dir, learnable = tables
     measures = {
