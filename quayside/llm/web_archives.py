@@ -42,9 +42,9 @@ _GZIP_WINDOW = 31
 
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{arc,arc.gz}") -> DataFrame:
-    """The ``path`` of every matching file in or below a folder. No file is opened."""
+    """The ``path`` URI of every matching file in or below a folder. No file is opened."""
     files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.format("binaryFile").load(folder).select("path")
+    return files.format("binaryFile").load(folder).selectExpr("_metadata.file_path AS path")
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
