@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ORDER_ITEMS
+from quayside.operators.frames import aggregate
 from quayside.operators.sizing import parallelism
 from quayside.sources.feeds import read_typed
 
@@ -15,18 +17,32 @@ from quayside.sources.feeds import read_typed
 _TRACKED = 3000
 _MIN_SHARE = 0.0075
 _MOST_LISTED = 200
+# The levels are balanced for a scan with this number squared of splits per core.
+_GROUPS_FACTOR = 8
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values that about 1% of the rows or more hold, in each of the text ``columns``.
 
-    It takes one scan, and only sketches are shuffled: one per column and task.
+    It takes one scan in its natural splits, and only sketches are shuffled. They are merged in two
+    levels, so that no task meets those of all splits.
     """
-    sketches = rows.coalesce(parallelism(rows.sparkSession)).selectExpr(
-        "count(*) AS total_rows",
-        *(f"approx_top_k({name}, {_MOST_LISTED}, {_TRACKED}) AS top_{name}" for name in columns),
+    groups = math.isqrt(parallelism(rows.sparkSession)) * _GROUPS_FACTOR
+    partial = aggregate(
+        rows.selectExpr(*columns, f"spark_partition_id() % {groups} AS split_group"),
+        ["split_group"],
+        "count(*) AS row_count",
+        *(f"approx_top_k_accumulate({name}, {_TRACKED}) AS {name}" for name in columns),
+    )
+    sketches = aggregate(
+        partial.selectExpr("*", "split_group >= 0 AS has_rows"),
+        ["has_rows"],
+        "sum(row_count) AS total_rows",
+        *(f"approx_top_k_combine({name}, {_TRACKED}) AS {name}" for name in columns),
+    )
+    by_column = ", ".join(
+        f"'{name}', approx_top_k_estimate({name}, {_MOST_LISTED})" for name in columns
     )
-    by_column = ", ".join(f"'{name}', top_{name}" for name in columns)
     return (
         sketches.selectExpr("total_rows", f"explode(map({by_column})) AS (column_name, top)")
         .selectExpr("column_name", "inline(top) AS (key_value, approx_rows)", "total_rows")

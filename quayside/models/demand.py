@@ -1,8 +1,9 @@
 """Forecast daily orders per buyer state.
 
 Most states have too few orders a day to show a pattern of their own. So the whole market is
-forecast from its recent level, its weekly pattern and last year's course, and each state gets its
-share of that.
+forecast from its recent level, its weekly pattern and its course in earlier years, and each state
+gets its share of that. Spark reduces all orders to one total per day of the calendar, from the
+first order on, and the market is fitted to that series.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import ORDERS, USERS
@@ -23,28 +25,40 @@ from quayside.sources.feeds import read_all_staged, read_feed
 HORIZON_DAYS = 28
 _YEAR_DAYS = 364
 _LEVEL_DAYS = 42
+_NEARBY_WEEKS = 3
 # A state's share follows its orders with this memory.
 _SHARE_HALF_LIFE_DAYS = 180
 
 
 def forecast_market(history: np.ndarray) -> np.ndarray:
-    """The next four weeks of a daily series that covers the last year and six weeks."""
+    """The next four weeks of a daily series, which may have any length."""
+    if not len(history):
+        return np.zeros(HORIZON_DAYS)
+    weekday = np.arange(-len(history), 0) % 7
+    usual = np.zeros(len(history))
+    for day in np.unique(weekday):
+        usual[weekday == day] = _without_peaks(history[weekday == day])
+
     # One extra order on each weekday keeps the pattern of a sparse series near even.
-    per_weekday = _without_peaks(history.reshape(-1, 7)).sum(axis=0) + 1
-    weekly = per_weekday / per_weekday.mean()
-    adjusted = (history.reshape(-1, 7) / weekly).ravel()
-
-    level = _without_peaks(adjusted[-_LEVEL_DAYS:]).mean()
-    level_last_year = _without_peaks(adjusted[:_LEVEL_DAYS]).mean()
-    course_last_year = _without_peaks(adjusted[_LEVEL_DAYS:][:HORIZON_DAYS]).mean()
-    # One year is weak evidence, so only half of its change is expected again.
-    season = np.sqrt(course_last_year / level_last_year) if level_last_year >= 1 else 1.0
+    expected = np.bincount(weekday, minlength=7) * usual.mean()
+    weekly = (np.bincount(weekday, usual, 7) + 1) / (expected + 1)
+    adjusted = usual / weekly[weekday]
+    level = usual[-_LEVEL_DAYS:].sum() / weekly[weekday[-_LEVEL_DAYS:]].sum()
+
+    changes = [
+        np.log((adjusted[day : day + HORIZON_DAYS].mean() + 0.1) / (before + 0.1))
+        for day in range(len(history) - _YEAR_DAYS, _LEVEL_DAYS - 1, -_YEAR_DAYS)
+        if (before := adjusted[day - _LEVEL_DAYS : day].mean()) >= 1
+    ]
+    # Few years are weak evidence, so they are averaged with one in which nothing changed.
+    season = np.exp(sum(changes) / (len(changes) + 1))
     return level * season * np.tile(weekly, HORIZON_DAYS // 7)
 
 
 def _without_peaks(counts: np.ndarray) -> np.ndarray:
-    """Cut sale days down to three Poisson deviations above the median."""
-    median = np.median(counts, axis=0)
+    """Cut one weekday's sale days to three Poisson deviations above the weeks around them."""
+    padded = np.pad(counts, _NEARBY_WEEKS, mode="symmetric")
+    median = np.median(sliding_window_view(padded, 2 * _NEARBY_WEEKS + 1), axis=1)
     return np.minimum(counts, median + 3 * np.sqrt(median + 1))
 
 
@@ -63,10 +77,9 @@ def forecast(orders: DataFrame, users: DataFrame, first_day: date) -> DataFrame:
     all_weight = daily.selectExpr("sum(weight)").first()[0]
     history = daily.where("day_no < 0")
 
-    market = np.zeros(_YEAR_DAYS + _LEVEL_DAYS)
-    recent = history.where(f"day_no >= -{len(market)}")
-    for day_no, count in aggregate(recent, ["day_no"], "sum(orders)").collect():
-        market[day_no] = count
+    totals = dict(aggregate(history, ["day_no"], "sum(orders)").collect())
+    market = np.zeros(-min(totals, default=0))
+    market[list(totals)] = list(totals.values())
     expected = ", ".join(f"{value!r}D" for value in forecast_market(market).tolist())
 
     return (

@@ -57,8 +57,9 @@ class Features:
             return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
 
     def fit_classifier(self, rows: DataFrame, label: str) -> PipelineModel | None:
-        """A logistic regression for a label that is 0 or 1."""
-        return self.fit(LogisticRegression(regParam=0.005, maxIter=15), rows, label)
+        """A logistic regression for a label that is 0 or 1, iterated until the loss settles."""
+        learner = LogisticRegression(regParam=0.005, tol=1e-6, maxIter=2**31 - 1)
+        return self.fit(learner, rows, label)
 
     def probabilities(self, model: PipelineModel | None, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and the ``probability`` of label 1, which is 0.5 without a model."""

@@ -1,9 +1,10 @@
 """Merge the spellings of a city into one place, so that geography groups properly.
 
-Spellings that differ only in case, accents, spacing or a trailing remark are one name. A name is
-taken for a typo of the commonest name that lies in the same state and postal area and is equal to
-it once at most one letter is dropped from each. That covers a missing, doubled, wrong or swapped
-letter, while similar names in different areas stay apart. A missing state or zip code matches any.
+Spellings that differ only in case, accents or spacing are one name. A name may stand for a commoner
+one of its state if the two are equal once at most one letter is dropped from each, which covers a
+missing, doubled, wrong or swapped letter, or if it is that name followed by `` - `` and a remark.
+Either link must pass the same test: the name has to be rare beside its rival, and the rarer the
+further their zip codes lie apart. A missing state matches any, and a missing zip code counts as near.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ from quayside.datasets import SELLERS, USERS
 from quayside.operators.frames import aggregate
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import lookup
-from quayside.runtime import materialize
+from quayside.runtime import materialize, run_all
 from quayside.sources.feeds import read_all_staged
+from quayside.sources.tables import Database
 
 _NAME = ["region", "name"]
-_POSTAL_AREA = "coalesce(left(zip_code, 2), '')"
-# The width of a city column. Longer text is not a name with a typo, and must match as a whole.
-_LONGEST_NAME = 100
 # A name with this many addresses, and this share of its rival's, is a place in its own right.
 _ESTABLISHED_ADDRESSES = 5
-_ESTABLISHED_SHARE = 0.25
+_ESTABLISHED_SHARE = 0.1
+# The most that a typo can have of its rival's addresses when their zip codes are far apart.
+_REMOTE_SHARE = 0.025
 
 _BASE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -37,46 +38,52 @@ _BASE_LETTERS = {
 def _folded(text: str) -> str:
     accented, plain = "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
     letters = f"translate(lower({text}), '{accented}', '{plain}')"
-    return rf"substring_index(regexp_replace({letters}, r'(?U)\s+', ' '), ' - ', 1)"
+    return rf"regexp_replace({letters}, r'(?U)\s+', ' ')"
 
 
 def place_mapping(users: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row per ``state`` and ``city`` as written, with the place that it stands for.
 
     A place goes by its commonest spelling, ``place_state`` and ``place_city``. ``match`` is
-    ``exact`` for that spelling, ``variant`` for another spelling of its name, and else ``typo``.
+    ``exact`` for that spelling, ``variant`` for another spelling of its name, ``remark`` for that
+    name with a remark, and else ``typo``.
     """
     addresses = (
         users.selectExpr("customer_state", "customer_city", "customer_zip_code", "1")
         .union(sellers.selectExpr("seller_state", "seller_city", "seller_zip_code", "0"))
         .toDF("state", "city", "zip_code", "buyers")
     )
-    by_area = aggregate(
-        addresses.where("city IS NOT NULL").selectExpr("*", f"{_POSTAL_AREA} AS area"),
-        ["state", "city", "area"],
+    # Read as a decimal fraction, zip codes of any length are close if they start alike.
+    location = r"try_cast('0.' || nullif(regexp_replace(zip_code, r'\D', ''), '') AS double)"
+    by_location = aggregate(
+        addresses.where("city IS NOT NULL").selectExpr("*", f"{location} AS location"),
+        ["state", "city", "location"],
         f"coalesce({_folded('state')}, '') AS region",
         f"{_folded('city')} AS name",
         "sum(buyers) AS buyers",
         "count(*) AS addresses",
     )
-    by_area = materialize(by_area, "spellings")
-    spellings = aggregate(
-        by_area, [*_NAME, "state", "city"], "sum(buyers) AS buyers", "sum(addresses) AS addresses"
-    )
+    by_location = materialize(by_location, "spellings")
+    totals = "sum(buyers) AS buyers", "sum(addresses) AS addresses"
+    spellings = aggregate(by_location, [*_NAME, "state", "city"], *totals)
+    locations = aggregate(by_location, _NAME, "percentile(location, 0.5, addresses) AS location")
 
-    names = materialize(_names(spellings), "names")
-    located = by_area.select(*_NAME, "area").distinct().join(names, _NAME)
-    places = connected_components(_typo_links(located)).toDF("standing", "place")
+    names = materialize(_names(spellings).join(locations, _NAME), "names")
+    places = connected_components(_links(names)).toDF("standing", "place")
     resolved = names.join(places, "standing", "left").selectExpr(
         *_NAME, "coalesce(place, standing) AS place"
     )
+    match = """
+        CASE WHEN state <=> place.state AND city = place.city THEN 'exact'
+             WHEN name = place.name THEN 'variant'
+             WHEN startswith(name, place.name || ' - ') THEN 'remark' ELSE 'typo' END
+    """
     return lookup(spellings, resolved, _NAME, fact_key=["state", "city"]).selectExpr(
         "state",
         "city",
         "place.state AS place_state",
         "place.city AS place_city",
-        "CASE WHEN state <=> place.state AND city = place.city THEN 'exact' "
-        "WHEN name = place.name THEN 'variant' ELSE 'typo' END AS match",
+        f"{match} AS match",
         "buyers",
         "addresses - buyers AS sellers",
     )
@@ -84,10 +91,10 @@ def place_mapping(users: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def _names(spellings: DataFrame) -> DataFrame:
     """One row per region and name, with a ``standing`` that sorts the likeliest true name first."""
-    # Between equally common names, prefer the one that neither lacks nor doubles a letter.
+    # Of equally common names, prefer one without a remark that neither lacks nor doubles a letter.
     standing = r"""
-        struct(region = '' AS stateless, -addresses AS rarity,
-               -length(regexp_replace(name, r'(.)\1+', '$1')) AS gaps, length(name) AS size,
+        struct(region = '' AS stateless, -addresses AS rarity, regexp_count(name, ' - ') AS remarks,
+               -length(regexp_replace(name, r'(.)(?=\1)', '')) AS gaps, length(name) AS size,
                name, usual.state, usual.city)
     """
     return aggregate(
@@ -95,36 +102,57 @@ def _names(spellings: DataFrame) -> DataFrame:
         _NAME,
         "sum(addresses) AS addresses",
         "min(struct(-addresses, city = upper(city), length(city), state, city)) AS usual",
-    ).selectExpr(*_NAME, f"{standing} AS standing")
+    ).selectExpr(*_NAME, "xxhash64(region, name) AS name_id", "addresses", f"{standing} AS standing")
+
 
+def _forms(names: DataFrame) -> DataFrame:
+    """Hashes of each name, of it without each letter, and of its stems before `` - ``.
 
-def _typo_links(located: DataFrame) -> DataFrame:
-    """Link each likely typo to its best rival. Names meet in blocks, never pair by pair."""
-    shortened = f"""
-        transform(sequence(0, IF(length(name) > {_LONGEST_NAME}, 0, length(name))),
-                  dropped -> left(name, dropped - 1) || substring(name, dropped + 1))
+    A hash is the XOR of one term per letter and position, so two running totals give all forms of
+    a name in time linear in its length.
     """
-    block = ["region", "area", "shortened"]
-    entries = located.selectExpr(
-        "standing", "region", "area", f"explode(array_distinct({shortened})) AS shortened"
+    so_far = "OVER (PARTITION BY name_id ORDER BY position)"
+    overall = "OVER (PARTITION BY name_id)"
+    letters = names.selectExpr(
+        "name_id", "xxhash64(region) AS region_id", "posexplode(split(name, '')) AS (position, letter)"
+    ).selectExpr("*", "xxhash64(letter, position) AS here", "xxhash64(letter, position - 1) AS moved")
+    following = ", ".join(f"lead(letter, {ahead}) {so_far}" for ahead in (1, 2, 3))
+    hashes = letters.selectExpr(
+        "name_id",
+        "region_id",
+        f"IF(position = 0, bit_xor(here) {overall}, NULL) AS whole",
+        f"bit_xor(here ^ moved) {so_far} ^ here ^ bit_xor(moved) {overall} AS shortened",
+        f"IF(concat({following}) = ' - ', bit_xor(here) {so_far}, NULL) AS stem",
     )
-    # A name also stands in the blocks where those without a state or zip code look.
-    offers = entries.selectExpr(
-        "standing",
-        "shortened",
-        "stack(4, region, area, region, '', '', area, '', '') AS (region, area)",
-    )
-    leaders = aggregate(offers, block, "min(standing) AS leader")
-    rivals = aggregate(
-        lookup(entries, leaders, block, fact_key=["standing", *block]),
-        ["standing"],
-        "min(leader) AS rival",
+    forms = "stack(3, whole, false, shortened, false, stem, true) AS (form, is_stem)"
+    return hashes.selectExpr("name_id", "region_id", forms).dropna().distinct()
+
+
+def _links(names: DataFrame) -> DataFrame:
+    """Link each name that passes the test to its likeliest rival.
+
+    Names meet by a shared form, which within a state at most one name per letter and position has.
+    """
+    forms = materialize(_forms(names), "forms")
+    # A name also stands where those without a state look.
+    offers = forms.where("NOT is_stem").selectExpr(
+        "name_id AS rival_id", "form", "explode(array(region_id, xxhash64(''))) AS region_id"
     )
-    established = (
-        f"NOT standing.stateless AND -standing.rarity >= {_ESTABLISHED_ADDRESSES} "
-        f"AND standing.rarity / rival.rarity >= {_ESTABLISHED_SHARE}"
+    candidates = forms.join(offers.hint("merge"), ["region_id", "form"]).where("name_id != rival_id")
+    rivals = names.selectExpr("name_id AS rival_id", "struct(standing, addresses, location) AS rival")
+
+    # 0 up to a distance of 300 between codes of five digits, and 1 from 30,000 on.
+    remoteness = "least(log(100, greatest(abs(location - rival.location) / 0.003, 1)), 1)"
+    most = f"rival.addresses * power({_REMOTE_SHARE}, {remoteness})"
+    established = f"greatest({_ESTABLISHED_ADDRESSES}, {_ESTABLISHED_SHARE} * rival.addresses)"
+    passed = (
+        candidates.join(names, "name_id")
+        .join(rivals, "rival_id")
+        .where("rival.standing < standing")
+        .where(f"addresses <= {most} AND (standing.stateless OR addresses < {established})")
     )
-    return rivals.where(f"NOT ({established})").toDF("a", "b")
+    best = aggregate(passed, ["standing"], f"min(struct(-({most}), rival.standing)) AS best")
+    return best.selectExpr("standing AS a", "best.standing AS b")
 
 
 def with_places(rows: DataFrame, mapping: DataFrame, role: str, key: str) -> DataFrame:
@@ -134,6 +162,19 @@ def with_places(rows: DataFrame, mapping: DataFrame, role: str, key: str) -> Dat
     return lookup(spelt, places, ["spelling"], "left", fact_key=[key]).drop("spelling")
 
 
+def write_places(database: Database, users: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Replace ``dim_places``, the mapping, and ``dim_user_places`` and ``dim_seller_places``."""
+    mapping = database.replace("dim_places", place_mapping(users, sellers))
+    placed_users = with_places(users.select(USERS.columns), mapping, "customer", "user_name")
+    placed_sellers = with_places(sellers.select(SELLERS.columns), mapping, "seller", "seller_id")
+    run_all(
+        database.spark,
+        lambda: database.replace("dim_user_places", placed_users),
+        lambda: database.replace("dim_seller_places", placed_sellers),
+    )
+    return mapping
+
+
 def resolve_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a staged buyer's or seller's city to one place."""
-    return place_mapping(*read_all_staged(spark, data_dir, USERS, SELLERS))
+    """Map every spelling of a staged buyer's or seller's city to one place, and store the places."""
+    return write_places(Database.default(spark), *read_all_staged(spark, data_dir, USERS, SELLERS))

@@ -34,12 +34,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     quoted = f"""regexp_replace(body, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"$2"')"""
     # from_json ignores whatever follows the first value. Reaching a mark after the body proves
-    # that the body was one array and nothing more.
-    marked = f"""'[' || {quoted} || ',[{{"end of": "body"}}]]'"""
+    # that the body was one array and nothing more; a body cannot forge the mark, its own hash.
+    mark = "sha2(body, 256)"
+    marked = f"""'[' || {quoted} || ',[{{"end of": "' || {mark} || '"}}]]'"""
     outcome = f"""
         CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
              WHEN {trimmed("body")} IS NULL THEN 'blank'
-             WHEN size(parsed) = 2 AND get(get(parsed, 1), 0)['end of'] = 'body'
+             WHEN size(parsed) = 2 AND get(get(parsed, 1), 0)['end of'] = {mark}
                   AND forall(get(parsed, 0), record -> record IS NOT NULL)
              THEN IF(size(get(parsed, 0)) = 0, 'empty', 'ok')
              ELSE 'malformed' END

@@ -111,6 +111,14 @@ def test_typos_merge_and_lookalikes_stay_apart(spark):
         ("South", "Orme", "20001", 1, "South", "Orme"),
         ("South", "Orrme", "20002", 1, "South", "Orme"),
         ("South", "x" * 5000, "20002", 1, "South", "x" * 5000),
+        ("East", "Santa Rita - Norte", "11100", 50, "East", "Santa Rita - Norte"),
+        ("East", "Santa Rita - Sul", "88800", 40, "East", "Santa Rita - Sul"),
+        ("East", "Santa Rita - Sul - ring twice", "88801", 1, "East", "Santa Rita - Sul"),
+        ("East", "Brightwater", "22200", 50, "East", "Brightwater"),
+        ("East", "Brightwatr", "23200", 1, "East", "Brightwater"),
+        ("East", "Brihgtwater", "91000", 1, "East", "Brightwater"),
+        ("East", "Long" * 300, "30000", 9, "East", "Long" * 300),
+        ("East", "Long" * 200 + "Lng" + "Long" * 99, "30001", 1, "East", "Long" * 300),
     ]
     rows = [(zip_code, city, state) for state, city, zip_code, n, *_ in addresses for _ in range(n)]
     users = normalize(feed(spark, USERS, [(1, str(i), *row) for i, row in enumerate(rows)]), USERS)
@@ -122,6 +130,27 @@ def test_typos_merge_and_lookalikes_stay_apart(spark):
     )
 
 
+def test_misspellings_of_known_cities_are_resolved_precisely(spark):
+    random, cities, rows = Random(1), set(), []
+    syllables = "bré dwe fex gav ish kib lom mub nur oss pra rek thi tov wen".split()
+    while len(cities) < 400:
+        cities.add("".join(random.choices(syllables, k=3)).title())
+    for number, city in enumerate(sorted(cities)):
+        for _ in range(random.choice([4, 8, 30])):
+            at = random.randrange(len(city) - 1)
+            slips = ["", city[at] * 2, "z", city[at].upper()]
+            slip = city[:at] + random.choice(slips) + city[at + 1 :]
+            written = slip if random.random() < 0.1 else city
+            rows.append((city, f"{number * 240 + random.randrange(60):05d}", written, f"S{number % 5}"))
+    users = normalize(feed(spark, USERS, [(1, *row) for row in rows]), USERS)
+    mapping = place_mapping(users, normalize(feed(spark, SELLERS, []), SELLERS))
+    placed = with_places(users, mapping, "customer", "row_id").collect()
+    changed = [row for row in placed if row.place_city != row.customer_city]
+    misspelt = [row for row in placed if row.customer_city != row.user_name]
+    mended = sum(row.place_city == row.user_name for row in changed)
+    assert mended >= 0.99 * len(changed) and mended >= 0.97 * len(misspelt) > 400
+
+
 def test_every_spelling_gets_one_place_that_is_its_own_place(spark, data_dir):
     def spellings(dataset, role):
         rows = by_hand.staged(data_dir, dataset)
