@@ -7,7 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.sizing import MIN_PROBED_ROWS, fits_broadcast, in_probe, most_hot_values
+from quayside.operators.sizing import (
+    MIN_PROBED_ROWS,
+    fits_broadcast,
+    has_small_inputs,
+    in_probe,
+    most_hot_values,
+    multiplies_rows,
+)
 
 type JoinKey = tuple[str, ...]
 
@@ -21,16 +28,17 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     *,
-    fact_key: Sequence[str],
+    fact_key: Sequence[str] | None,
 ) -> DataFrame:
     """Join facts to a dimension that has at most one row per ``on``; ``how`` is inner or left.
 
     A dimension of checked size is broadcast. Beyond that size both sides are shuffled, and the
     facts of each hot value (null included) are spread over many tasks, each of which gets a copy
     of that one dimension row. ``fact_key`` identifies a fact. The salt is a hash of it, so that
-    a retried task sends every row to the same place again.
+    a retried task sends every row to the same place again. It is None if ``on`` is unique among
+    the facts too, so that no value can be hot.
     """
-    return _lookups(facts, {tuple(on): dimension}, how, fact_key)
+    return _lookups(facts, {tuple(on): dimension}, how, fact_key or ())
 
 
 def lookup_each(
@@ -62,7 +70,9 @@ def _lookups(
     salts = _salts_for_hot_values(facts, large, fact_key)
     for on, dimension in dimensions.items():
         if on in large:
-            facts = _salted_join(facts, dimension, on, how, fact_key, salts[on])
+            # Spark's own estimate ignores generators too.
+            unsized = dimension.hint("merge") if multiplies_rows(dimension) else dimension
+            facts = _salted_join(facts, unsized, on, how, fact_key, salts[on])
         else:
             facts = facts.join(F.broadcast(dimension), list(on), how)
     return facts
@@ -95,7 +105,7 @@ def _salts_for_hot_values(
 ) -> dict[JoinKey, dict[int, int]]:
     """For each join, how many salts each hot value gets, by its hash. One probe serves them all."""
     salts: dict[JoinKey, dict[int, int]] = {on: {} for on in joins}
-    if not joins or fits_broadcast(facts):
+    if not joins or not fact_key or has_small_inputs(facts):
         return salts
     pieces = most_hot_values(facts.sparkSession)
     # The constant at the end of the array counts the probed rows, and comes out on top.

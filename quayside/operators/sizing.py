@@ -23,12 +23,25 @@ def _input_bytes(plan: JavaObject) -> int:
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
 
+def multiplies_rows(rows: DataFrame) -> bool:
+    """Whether a generator such as ``explode`` or ``stack`` lies between ``rows`` and its inputs."""
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.GENERATE())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark sizes a join as the product of its sides, so the summed size of all inputs counts as
-    well. That is a bound for filters, aggregates and many-to-one joins; do not ask it about a
-    plan that multiplies rows.
+    The size of the inputs bounds filters, aggregates and many-to-one joins. It says nothing about
+    what a generator makes of them, so such rows never fit unless they are materialized first.
+    """
+    return has_small_inputs(rows) and not multiplies_rows(rows)
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark sizes a join as the product of its sides, so the summed size of the inputs counts too.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
@@ -60,7 +73,7 @@ def in_probe(row_key: Sequence[str]) -> str:
     """A predicate for the 1/64 of the rows in which hot values are looked for.
 
     These rows only guide the partitioning; the operator itself always sees every row. Unlike a
-    random sample, the predicate repeats exactly in a retry, and Spark pushes it down to the scan.
+    random sample, the predicate repeats exactly in a retry, and is applied before any typing.
     """
     return f"xxhash64('probe', {', '.join(row_key)}) < {-(2**63) + 2**58}"
 

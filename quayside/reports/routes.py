@@ -11,7 +11,7 @@ from quayside.datasets import ORDER_ITEMS, ORDERS, SELLERS, USERS
 from quayside.functions.measures import HAS_DELIVERY_DATES, IS_LATE, ROUTE, SHIP_DAYS
 from quayside.operators.frames import aggregate
 from quayside.operators.graphs import page_rank
-from quayside.operators.joins import lookup_each
+from quayside.operators.joins import lookup, lookup_each
 from quayside.reports.delivery import with_buyer
 from quayside.sources.feeds import read_all_staged
 
@@ -47,11 +47,19 @@ def busiest(
 ) -> DataFrame:
     """The routes between states with the most distinct orders; ties go to the smaller route.
 
-    An order with sellers in several states counts once on each of its routes.
+    An order with sellers in several states counts once on each of its routes. Items are reduced to
+    one row per order ahead of the shuffle that also serves the join with the orders.
     """
-    routes = shipments(items, sellers, orders, users).selectExpr(f"{ROUTE} AS route", "order_id")
+    sold = items.select(*ORDER_ITEMS.key, "seller_id")
+    origins = sellers.select("seller_id", "seller_state")
+    origins = lookup(sold, origins, ["seller_id"], fact_key=ORDER_ITEMS.key)
+    origins = aggregate(origins, ["order_id"], "collect_set(struct(seller_state)) AS origins")
+    destinations = with_buyer(orders, users).select("order_id", "customer_state")
+    routes = lookup(origins, destinations, ["order_id"], fact_key=None).selectExpr(
+        f"explode(array_distinct(transform(origins.seller_state, seller_state -> {ROUTE}))) AS route"
+    )
     return (
-        aggregate(routes, ["route"], "count(DISTINCT order_id) AS orders")
+        aggregate(routes, ["route"], "count(*) AS orders")
         .orderBy(F.desc("orders"), "route")
         .limit(count)
     )
