@@ -7,16 +7,26 @@ import inspect
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import API_ENDPOINTS, DATASETS, KEYED, Dataset
-from quayside.plans import api_loads, end_to_end, feedback, sessions, staging, validation, warehouse
-from quayside.plans.loads import last_applied
+from quayside.plans import (
+    api_loads,
+    end_to_end,
+    feedback,
+    landed,
+    sessions,
+    staging,
+    stored_reports,
+    validation,
+    warehouse,
+)
 from quayside.queries import named_queries
 from quayside.runtime import local_session
 from quayside.sources.feeds import read_feed, read_responses, read_uploads
-from quayside.sources.landing import landed_feed, landed_responses, landed_uploads
+from quayside.sources.landing import Landing
 from quayside.sources.tables import LOCATION_SETTING, NAME_SETTING, Database, LayeredTables
 
 type Options = argparse.Namespace
@@ -26,10 +36,17 @@ def _database(spark: SparkSession, options: Options) -> Database:
     return Database(spark, options.tables, options.database)
 
 
-def _uploads(spark: SparkSession, options: Options) -> DataFrame:
+def _landing(spark: SparkSession, options: Options) -> Landing:
+    return Landing(_database(spark, options), options.landing)
+
+
+def _stage_files(
+    spark: SparkSession, options: Options, datasets: Sequence[Dataset]
+) -> Mapping[Dataset, LayeredTables]:
     if options.landing:
-        return landed_uploads(spark, options.landing, options.load_time)
-    return read_uploads(spark, options.data)
+        return landed.stage_landed_files(_landing(spark, options), datasets, options.load_time)
+    uploads = read_uploads(spark, options.data)
+    return staging.stage_uploads(_database(spark, options), uploads, datasets)
 
 
 def _chosen(options: Options) -> list[Dataset]:
@@ -56,51 +73,64 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
 
 def load_files(spark: SparkSession, options: Options) -> DataFrame:
     """Stage new CSV files of the keyed datasets, and check the stored tables."""
-    database, uploads = _database(spark, options), _uploads(spark, options)
-    return _checked(database, staging.stage_uploads(database, uploads, _chosen(options)), options)
+    loaded = _stage_files(spark, options, _chosen(options))
+    return _checked(_database(spark, options), loaded, options)
 
 
 def load_feeds(spark: SparkSession, options: Options) -> DataFrame:
     """Stage new loads of the keyed feeds or of large CSV exports, and check the stored tables."""
-    database = _database(spark, options)
-
-    def read(dataset: Dataset) -> DataFrame:
-        if options.data:
-            return read_feed(spark, options.data, dataset)
-        after = None if options.load_time else last_applied(staging.open_stage(database, dataset))
-        return landed_feed(spark, options.landing, dataset, options.load_time, after)
-
-    feeds = {dataset: read(dataset) for dataset in _chosen(options)}
-    return _checked(database, staging.stage_feeds(database, feeds), options)
+    database, datasets = _database(spark, options), _chosen(options)
+    if options.landing:
+        landing = _landing(spark, options)
+        read = partial(landing.export_records, quoted_line_breaks=not options.split)
+        loaded = landed.stage_landed_files(landing, datasets, options.load_time, read)
+    else:
+        feeds = {dataset: read_feed(spark, options.data, dataset) for dataset in datasets}
+        loaded = staging.stage_feeds(database, feeds)
+    return _checked(database, loaded, options)
 
 
 def load_api(spark: SparkSession, options: Options) -> DataFrame:
     """Load new API responses, and report on every run."""
     if options.landing:
-        responses = landed_responses(spark, options.landing, options.load_time)
-    else:
-        responses = read_responses(spark, options.data)
+        landing = _landing(spark, options)
+        return landed.load_landed_responses(landing, _chosen(options), options.load_time)
+    responses = read_responses(spark, options.data)
     return api_loads.load_endpoints(_database(spark, options), responses, _chosen(options))
 
 
 def load_feedback(spark: SparkSession, options: Options) -> DataFrame:
     """Load new feedback files, promoting unique forms and archiving repeated ones."""
-    promoted = feedback.load_feedback_files(_database(spark, options), _uploads(spark, options))
+    if options.landing:
+        promoted = landed.load_landed_feedback(_landing(spark, options), options.load_time)
+    else:
+        uploads = read_uploads(spark, options.data)
+        promoted = feedback.load_feedback_files(_database(spark, options), uploads)
     return promoted.read().groupBy("layer").count()
 
 
 def load_sessions(spark: SparkSession, options: Options) -> DataFrame:
     """Take new session files through the stage into the session dimension."""
     database = _database(spark, options)
-    stage = sessions.stage_session_uploads(database, _uploads(spark, options))
+    if options.landing:
+        stage = landed.stage_landed_sessions(_landing(spark, options), options.load_time)
+    else:
+        stage = sessions.stage_session_uploads(database, read_uploads(spark, options.data))
     dimension = sessions.load_session_dimension(database, stage).read()
     return dimension.selectExpr("count(*) AS sessions", "max(dim_id) AS largest_id")
 
 
 def build_reports(spark: SparkSession, options: Options) -> DataFrame:
     """Run everything from new CSV files to the warehouse and the seven reports."""
-    reports = end_to_end.run_files_to_reports(_database(spark, options), _uploads(spark, options))
-    return reports["delivery_by_state"]
+    loaded = _stage_files(spark, options, KEYED)
+    return end_to_end.run_stages_to_reports(_database(spark, options), loaded)["delivery_by_state"]
+
+
+def report(spark: SparkSession, options: Options) -> DataFrame:
+    """Run one report, or list the figures of all seven, on the warehouse as it is stored."""
+    if options.name:
+        return stored_reports.run_reports(_database(spark, options), [options.name])[options.name]
+    return stored_reports.report_figures(_database(spark, options))
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
@@ -125,22 +155,26 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--verbose", action="store_true", help="show previews and counts")
         return sub
 
-    def loader(run: Callable, datasets: Iterable[Dataset] = ()) -> None:
+    def loader(run: Callable, datasets: Iterable[Dataset] = ()) -> argparse.ArgumentParser:
         sub = command(run)
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="folder with the received tables")
         source.add_argument("--landing", help="folder with one subfolder of files per dataset")
         sub.add_argument(
-            "--load-time", type=datetime.fromisoformat, help="take landed files as one load (UTC)"
+            "--load-time", type=datetime.fromisoformat, help="of the new landed files (UTC; now)"
         )
         if names := [dataset.name for dataset in datasets]:
             sub.add_argument("--datasets", nargs="+", choices=names, default=names)
+        return sub
 
     loader(load_files, KEYED)
-    loader(load_feeds, KEYED)
+    loader(load_feeds, KEYED).add_argument(
+        "--split", action="store_true", help="read a file in parts; no cell may hold a line break"
+    )
     loader(load_api, API_ENDPOINTS)
     for run in (load_feedback, load_sessions, build_reports):
         loader(run)
+    command(report).add_argument("name", nargs="?", choices=stored_reports.REPORTS)
     command(sql).add_argument("statement")
     named = command(query)
     named.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -158,7 +192,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO if options.verbose else logging.WARNING)
     if options.cores:
-        spark = local_session(options.cores)
+        scratch = options.tables and f"{options.tables}/_scratch"
+        spark = local_session(options.cores, shared_folder=scratch)
     else:
         spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
     result = options.run(spark, options)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.datasets import SESSION_ATTRIBUTES, SESSION_MEASURES, SESSIONS
 from quayside.models.linear import Features, indicator, log_size
 from quayside.plans.loads import before_latest_load
-from quayside.runtime import scratch_folder
+from quayside.runtime import publish
 from quayside.sources.feeds import read_typed
+from quayside.sources.tables import Database
 
 FEATURES = Features(
     numeric={f"log_{measure}": log_size(measure) for measure in SESSION_MEASURES}
@@ -18,23 +19,27 @@ FEATURES = Features(
 )
 
 
+def model_folder(database: Database) -> str:
+    return f"{database.location}/models/purchase_intent"
+
+
 def train(sessions: DataFrame, model_dir: str) -> bool:
-    """Fit on the sessions with a known outcome and store the model; False if there are none."""
+    """Fit on the sessions with a known outcome and replace the model; False if there are none."""
     model = FEATURES.fit_classifier(sessions, "revenue")
     if model is not None:
-        model.save(model_dir)
+        publish(sessions.sparkSession, model_dir, model.save)
     return model is not None
 
 
 def score(sessions: DataFrame, model_dir: str | None) -> DataFrame:
     """Each session's probability of a purchase by the stored model."""
-    model = PipelineModel.load(model_dir) if model_dir else None
+    model = PipelineModel.load(f"{model_dir}/current") if model_dir else None
     return FEATURES.probabilities(model, sessions, "row_id", "revenue")
 
 
 def predict_purchase_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all loads but the latest, store the model, and score the latest load with it."""
     sessions = read_typed(spark, data_dir, SESSIONS)
-    earlier, model_dir = before_latest_load(sessions), scratch_folder(spark, "purchase-intent")
+    earlier, model_dir = before_latest_load(sessions), model_folder(Database.default(spark))
     trained = train(sessions.where(earlier), model_dir)
     return score(sessions.where(f"NOT {earlier}"), model_dir if trained else None)

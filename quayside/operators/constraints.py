@@ -26,7 +26,8 @@ def key_violations(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     """The rows that a strict append must refuse, with the first ``violation`` that applies.
 
     It is ``null_key``, ``stored_key``, ``repeated_key`` (an earlier new row has the key) or
-    ``repeated_hash`` (a stored or earlier new row has the hash).
+    ``repeated_hash`` (a stored or earlier new row has the hash). ``stored`` needs only the keys
+    and hashes that the rows may clash with, in the same rows or in separate ones.
     """
     # Stored rows get null arrival columns, which sort first.
     unique = [*key, "md5_hash"]

@@ -40,10 +40,10 @@ def upsert(
     return untouched.unionByName(merged.select(*key, "oldest.*", "newest.*"))
 
 
-def extend_history(
+def changed_versions(
     history: DataFrame, rows: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
-    """The version history after merging ``rows``, which are newer than all of it.
+    """The versions that ``rows`` open or close in a history, all of which is older than they are.
 
     A key's last row in a load opens a version if it differs in ``tracked`` from the version before,
     and closes that one. Besides key and tracked columns, a history has ``version_no``,
@@ -52,11 +52,11 @@ def extend_history(
     latest_first = [f"{column} DESC" for column in RECORD_ID]
     per_load = leading_rows(rows.where(all_filled(key)), [*key, "load_ts"], latest_first, 1)
     per_load = per_load.selectExpr(*key, *tracked, "load_ts AS valid_from")
-    current, untouched = split_by_batch(history.where("is_current"), per_load, key)
+    current = history.where("is_current")
 
     in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY valid_from)"
     values = f"struct({', '.join(tracked)})"
-    versions = (
+    return (
         union_all([per_load, current.select(*key, *tracked, "valid_from", "version_no")])
         .selectExpr("*", f"lag({values}) {in_order} <=> {values} AS unchanged")
         .where("NOT unchanged")
@@ -66,7 +66,8 @@ def extend_history(
             f"coalesce(max(version_no) {in_order}, 1) - 1 + row_number() {in_order} AS version_no",
             "valid_from",
             f"lead(valid_from) {in_order} AS valid_to",
+            "version_no IS NULL AS is_new",
         )
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        .where("is_new OR valid_to IS NOT NULL")
+        .selectExpr("* EXCEPT (is_new)", "valid_to IS NULL AS is_current")
     )
-    return union_all([history.where("NOT is_current"), untouched, versions])

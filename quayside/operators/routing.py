@@ -6,7 +6,7 @@ not, unless an earlier archived row has the same hash. Every other row is droppe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from quayside.datasets import ARRIVAL, RECORD_ID, Dataset
 from quayside.functions.keys import all_filled
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import split_by_batch
 from quayside.operators.normalize import trim_cells, type_cells, typed_key
 from quayside.operators.sizing import MIN_PROBED_ROWS, in_probe, most_hot_values
 
+# Given a batch's values of some columns, the stored values that may equal one of them.
+type Stored = Callable[[DataFrame], DataFrame]
+
 _ARRIVAL = ", ".join(ARRIVAL)
 
 
@@ -34,7 +36,7 @@ def number_copies(rows: DataFrame, key: Sequence[str], seen: DataFrame | None =
     )
     if seen is not None:
         # Earlier rows get null arrival columns, which sort first.
-        scattered = union_all([scattered, split_by_batch(seen, rows, key)[0]])
+        scattered = union_all([scattered, seen])
     rank = f"row_number() OVER (PARTITION BY {', '.join(key)}, scatter ORDER BY {_ARRIVAL})"
     copy_no = f"IF(scatter IS NULL, least({rank}, 3), IF({all_filled(key)}, 3, 0))"
     return scattered.selectExpr(*rows.columns, f"{copy_no} AS copy_no").where("load_ts IS NOT NULL")
@@ -64,28 +66,24 @@ def _mark_surplus(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def route(
-    records: DataFrame,
-    dataset: Dataset,
-    seen: DataFrame | None = None,
-    archived: DataFrame | None = None,
-) -> DataFrame:
-    """Normalize text records and give each its ``layer``: stage, archive or dropped.
-
-    ``seen`` has the key columns of earlier runs as for ``number_copies``, and ``archived`` the rows
-    that those runs archived.
-    """
+def numbered_rows(records: DataFrame, dataset: Dataset, seen: Stored | None = None) -> DataFrame:
+    """Normalize text records and add their ``copy_no``; ``seen`` finds the keys of earlier runs."""
     key = [f"typed_{column}" for column in dataset.key]
     cells = trim_cells(records, dataset).selectExpr(
         "*", *(f"{value} AS {name}" for value, name in zip(typed_key(dataset), key, strict=True))
     )
-    numbered = number_copies(cells, key, None if seen is None else seen.toDF(*key))
-    rows = type_cells(numbered, dataset, keep=["copy_no"])
+    earlier = seen(cells.select(*key).toDF(*dataset.key)).toDF(*key) if seen else None
+    return type_cells(number_copies(cells, key, earlier), dataset, keep=["copy_no"])
 
+
+def route(rows: DataFrame, archived: Stored | None = None) -> DataFrame:
+    """Give each numbered row its ``layer``; ``archived`` finds the hashes that are taken already.
+
+    The rows are read twice, and only the second copies are shuffled.
+    """
     seconds = rows.where("copy_no = 2")
-    if archived is not None:
-        hashes = split_by_batch(archived.select("md5_hash"), seconds, ["md5_hash"])[0]
-        seconds = union_all([seconds, hashes])
+    if archived:
+        seconds = union_all([seconds, archived(seconds.select("md5_hash"))])
     is_new_hash = f"row_number() OVER (PARTITION BY md5_hash ORDER BY {_ARRIVAL}) = 1"
     seconds = seconds.selectExpr("*", f"IF({is_new_hash}, 'archive', 'dropped') AS layer")
     others = rows.selectExpr("*", "IF(copy_no = 1, 'stage', 'dropped') AS layer")

@@ -156,8 +156,11 @@ class IncrementalLoad(EndpointLoad):
             self.promoted.append(moves, load_label(last_run))
 
 
-def load_endpoint(database: Database, dataset: Dataset, responses: DataFrame) -> EndpointLoad:
+def load_endpoint(
+    database: Database, dataset: Dataset, responses: DataFrame, source: str = "responses"
+) -> EndpointLoad:
     """Apply an endpoint's new runs, incrementally or in full as befits its dataset."""
+    database.claim(f"api_{dataset.name}", source)
     load = (IncrementalLoad if dataset in PROMOTIONS else EndpointLoad)(database, dataset)
     load.run(responses)
     return load

@@ -1,51 +1,40 @@
-"""From uploaded CSV files through stage, final tables and warehouse to the seven reports."""
+"""From uploaded files or API responses, through stage and final tables, to the warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import FEEDBACK, ORDERS, PAYMENTS, USERS, Dataset
+from quayside.datasets import FEEDBACK, KEYED, ORDER_ITEMS, PAYMENTS, Dataset
+from quayside.functions.cells import trimmed, typed
+from quayside.operators.frames import aggregate, union_all
+from quayside.operators.joins import lookup
+from quayside.operators.ranking import leading_rows
+from quayside.plans.api_loads import PROMOTIONS, load_endpoint
+from quayside.plans.feedback import load_feedback_files
 from quayside.plans.staging import stage_uploads
+from quayside.plans.stored_reports import write_reports
 from quayside.plans.validation import require_equal_counts, require_sound_keys
-from quayside.plans.warehouse import Tables, promote_to_final, write_warehouse
-from quayside.reports import delivery, payments, routes, scores, timing
+from quayside.plans.warehouse import promote_to_final, write_dimensions, write_fact, write_warehouse
+from quayside.reports import delivery
 from quayside.runtime import run_all, run_each
-from quayside.sources.feeds import read_uploads
-from quayside.sources.tables import Database
-
-# Each report with the dimensions that it reads.
-REPORTS = {
-    "payment_mix": (payments.mix, [PAYMENTS]),
-    "orders_by_hour": (timing.per_hour, [ORDERS]),
-    "orders_by_month": (timing.per_month, [ORDERS]),
-    "top_routes": (routes.busiest, routes.ROUTE_SOURCES),
-    "delivery_by_state": (delivery.per_state, [ORDERS, USERS]),
-    "avg_installments": (payments.mean_installments, [PAYMENTS]),
-    "delay_score_correlation": (scores.correlation, [ORDERS, FEEDBACK]),
-}
-
-
-def write_reports(database: Database, dimensions: Tables) -> dict[str, DataFrame]:
-    """Replace the seven ``report_<name>`` tables, side by side, and return what they hold."""
+from quayside.sources.feeds import read_responses, read_uploads
+from quayside.sources.tables import Database, LayeredTables
 
-    def write(name: str) -> DataFrame:
-        report, inputs = REPORTS[name]
-        return database.replace(f"report_{name}", report(*map(dimensions.get, inputs)))
 
-    return run_each(database.spark, write, REPORTS)
-
-
-def run_files_to_reports(database: Database, uploads: DataFrame) -> dict[str, DataFrame]:
-    """Load the new files, validate, rebuild the warehouse and write the reports.
+def run_stages_to_reports(
+    database: Database, loaded: Mapping[Dataset, LayeredTables]
+) -> dict[str, DataFrame]:
+    """Promote and validate the stages, rebuild the warehouse and write the reports.
 
     Every step is safe to repeat, so after a stop it is enough to run it again.
     """
-    loaded = stage_uploads(database, uploads)
     stages = {dataset: tables["stage"].read() for dataset, tables in loaded.items()}
 
     def promote(dataset: Dataset) -> DataFrame:
-        newest = next(reversed(loaded[dataset].labels), None)
-        return promote_to_final(database, dataset, stages[dataset], newest).read()
+        newest = loaded[dataset].last_label
+        return promote_to_final(database, dataset, stages[dataset], "stage", newest).read()
 
     finals = run_each(database.spark, promote, stages)
     run_all(
@@ -53,11 +42,69 @@ def run_files_to_reports(database: Database, uploads: DataFrame) -> dict[str, Da
         lambda: require_equal_counts(stages, finals),
         lambda: require_sound_keys(finals),
     )
-    dimensions, _ = write_warehouse(database, finals)
-    return write_reports(database, dimensions)
+    write_warehouse(database, finals)
+    return write_reports(database)
+
+
+def run_files_to_reports(database: Database, uploads: DataFrame) -> dict[str, DataFrame]:
+    """Stage the new uploaded files, and go on to the reports."""
+    return run_stages_to_reports(database, stage_uploads(database, uploads))
+
+
+def typed_dimension(texts: DataFrame, dataset: Dataset) -> DataFrame:
+    """Rows that were stored as text, trimmed and typed, with one row per complete key.
+
+    Where typing makes keys equal, the earliest load wins if the rows know theirs, and then the
+    smallest key as it was sent.
+    """
+    precedence = [*{"dv_load_timestamp"} & {*texts.columns}, *dataset.key]
+    cells = texts.selectExpr(
+        f"struct({', '.join(precedence)}) AS precedence",
+        *(f"{trimmed(column)} AS {column}" for column in dataset.columns),
+    )
+    values = (f"{typed(column, kind)} AS {column}" for column, kind in dataset.kinds.items())
+    rows = cells.selectExpr("precedence", *values).dropna(subset=list(dataset.key))
+    return leading_rows(rows, dataset.key, ["precedence"], 1).select(*dataset.columns)
+
+
+def run_api_to_warehouse(database: Database, responses: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Run the six API loaders and the feedback loader, then build the warehouse from their tables.
+
+    Failed responses and refused runs go to the loaders' report tables and stop nothing. The result
+    is the stored fact, with the numbers of payments and feedback forms of each item's order.
+    """
+
+    def load(dataset: Dataset) -> DataFrame:
+        if dataset is FEEDBACK:
+            texts = load_feedback_files(database, uploads)["final"].read()
+        elif dataset in PROMOTIONS:
+            texts = load_endpoint(database, dataset, responses).promoted["final"].read()
+        else:
+            texts = load_endpoint(database, dataset, responses).target.read().select(dataset.columns)
+        return typed_dimension(texts, dataset)
+
+    dimensions = write_dimensions(database, run_each(database.spark, load, KEYED))
+    require_sound_keys(dimensions)
+    fact = write_fact(database, dimensions)
+
+    children = union_all(
+        dimensions[child].selectExpr("order_id", f"true AS {child.name}")
+        for child in (PAYMENTS, FEEDBACK)
+    )
+    counts = aggregate(
+        children, ["order_id"], "count(payments) AS payment_count", "count(feedback) AS feedback_count"
+    )
+    counted = lookup(fact, counts, ["order_id"], "left", fact_key=ORDER_ITEMS.key)
+    return counted.fillna(0, ["payment_count", "feedback_count"])
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the uploaded files, and return the stored delivery report."""
     reports = run_files_to_reports(Database.default(spark), read_uploads(spark, data_dir))
     return delivery.slowest_first(reports["delivery_by_state"])
+
+
+def api_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the API responses and feedback files, build the warehouse, and return its sales fact."""
+    sources = read_responses(spark, data_dir), read_uploads(spark, data_dir)
+    return run_api_to_warehouse(Database.default(spark), *sources)

@@ -38,8 +38,11 @@ class FormTables:
         self.promoted.append(policy(self.stage.read(), final, archive, FEEDBACK.key), label)
 
 
-def load_feedback_files(database: Database, uploads: DataFrame) -> LayeredTables:
+def load_feedback_files(
+    database: Database, uploads: DataFrame, source: str = "uploads"
+) -> LayeredTables:
     """Load new feedback files as text; promote unique forms and archive all that repeat."""
+    database.claim("csv_feedback_stage", source)
     tables = FormTables(database, "csv_feedback", FEEDBACK.text_schema)
     log = open_run_log(database, "csv_feedback")
     if pending := pending_loads(files_of(uploads, FEEDBACK), log):

@@ -11,20 +11,23 @@ same tables as running after every load, and a backfill costs no more than its r
 from __future__ import annotations
 
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.keys import time_literal
 from quayside.operators.frames import union_all
-from quayside.sources.tables import AppendTable, LayeredTables, SnapshotTable, UnusableTable
+from quayside.sources.tables import UnusableTable
 
-type Table = AppendTable | LayeredTables | SnapshotTable
-
-_PREFIX = "load-"
+LOAD_PREFIX = "load-"
 STREAM_PREFIX = "stream-"
 
 
+class Table(Protocol):
+    @property
+    def labels(self) -> list[str]: ...
+
+
 class Pending(NamedTuple):
     """The rows of the loads to apply, and the label to apply them under."""
 
@@ -33,13 +36,19 @@ class Pending(NamedTuple):
 
 
 def load_label(load_ts: datetime) -> str:
-    return _PREFIX + load_ts.isoformat().replace("-", "").replace(":", "")
+    return LOAD_PREFIX + load_ts.isoformat().replace("-", "").replace(":", "")
+
+
+def labelled_load(label: str | None) -> datetime | None:
+    """The load that a label names, if it names one. What follows an underscore is a remark."""
+    if label is None or not label.startswith(LOAD_PREFIX):
+        return None
+    return datetime.fromisoformat(label.removeprefix(LOAD_PREFIX).partition("_")[0])
 
 
 def last_applied(table: Table) -> datetime | None:
     """The newest load that the table has taken."""
-    loads = (label.removeprefix(_PREFIX) for label in table.labels if label.startswith(_PREFIX))
-    return max(map(datetime.fromisoformat, loads), default=None)
+    return max(filter(None, map(labelled_load, table.labels)), default=None)
 
 
 def unapplied(rows: DataFrame, table: Table, column: str = "load_ts") -> DataFrame:
@@ -59,10 +68,14 @@ def before_latest_load(*sources: DataFrame) -> str:
     return f"(load_ts < {time_literal(latest_load(*sources) or datetime.min)})"
 
 
-def pending_loads(source: DataFrame, table: Table) -> Pending | None:
-    """The loads that the table has yet to take, if there are any."""
+def require_no_stream(table: Table) -> None:
     if any(label.startswith(STREAM_PREFIX) for label in table.labels):
         raise UnusableTable("A stream has taken this table over, and only it knows how far it got")
+
+
+def pending_loads(source: DataFrame, table: Table) -> Pending | None:
+    """The loads that the table has yet to take, if there are any."""
+    require_no_stream(table)
     rows = unapplied(source, table)
     newest = latest_load(rows)
     if newest is None:

@@ -44,6 +44,7 @@ def migrate_stage_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.default(spark)
 
     def load_and_migrate(dataset: Dataset) -> DataFrame:
+        database.claim(f"{dataset.name}_stage", "migration")
         feed = read_feed(spark, data_dir, dataset)
         bounds = feed.selectExpr("min(load_ts)", "max(load_ts)").first()
         first, last = (bound or datetime.min for bound in bounds)

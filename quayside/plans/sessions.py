@@ -11,16 +11,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import AUDIT_COLUMNS, AUDIT_SCHEMA, RECORD_ID, SESSIONS
+from quayside.operators.frames import union_all
 from quayside.operators.joins import without_stored
 from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import normalize, stamp_load_time
 from quayside.operators.sequences import number_rows
 from quayside.operators.sizing import use_all_cores
-from quayside.plans.loads import pending_loads, unapplied
+from quayside.plans.loads import pending_loads, require_no_stream, unapplied
 from quayside.plans.run_log import log_runs, open_run_log
 from quayside.sources.csv_files import csv_records, files_of
 from quayside.sources.feeds import read_feed, read_uploads
-from quayside.sources.tables import AppendTable, Database
+from quayside.sources.layouts import KeyIndex
+from quayside.sources.tables import AppendTable, Database, SnapshotTable
 
 _STAGE_SCHEMA = f"{SESSIONS.typed_schema}, {AUDIT_SCHEMA}, row_id bigint, record_no int"
 
@@ -29,51 +31,62 @@ def open_session_dimension(database: Database) -> AppendTable:
     return AppendTable(database, "dim_sessions", f"dim_id bigint, {_STAGE_SCHEMA}")
 
 
-def new_sessions(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first arrival of each session in the text ``records`` that is not stored yet."""
-    sessions = normalize(use_all_cores(records, RECORD_ID), SESSIONS)
-    return stamp_load_time(unseen_rows(sessions, stored, ["md5_hash"]))
-
-
 def stage_sessions(
-    database: Database, source: DataFrame, parse: Callable[[DataFrame], DataFrame] | None = None
+    database: Database,
+    received: DataFrame,
+    source: str = "feed",
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> AppendTable:
     """Append the unseen sessions of new loads to the stage, and log the records attempted.
 
-    ``source`` is the feed, or anything with load times that ``parse`` turns into text records.
+    ``received`` is the feed, or anything with load times that ``parse`` turns into text records.
     """
+    database.claim("sessions_stage", source)
     stage = AppendTable(database, "sessions_stage", _STAGE_SCHEMA)
     log = open_run_log(database, "sessions")
-    if pending := pending_loads(source, log):
+    if pending := pending_loads(received, log):
         records = parse(pending.rows) if parse else pending.rows
-        stage.append(new_sessions(records, stage.read()), pending.label)
+        sessions = normalize(use_all_cores(records, RECORD_ID), SESSIONS)
+        stored = KeyIndex(stage, "hash", ["md5_hash"]).matching(sessions)
+        stage.append(stamp_load_time(unseen_rows(sessions, stored, ["md5_hash"])), pending.label)
         log_runs(log, records, stage.read(), pending.label)
     return stage
 
 
-def stage_session_uploads(database: Database, uploads: DataFrame) -> AppendTable:
+def stage_session_uploads(
+    database: Database, uploads: DataFrame, source: str = "uploads"
+) -> AppendTable:
     """Stage the sessions in new CSV files."""
     return stage_sessions(
-        database, files_of(uploads, SESSIONS), lambda files: csv_records(files, SESSIONS)
+        database, files_of(uploads, SESSIONS), source, lambda files: csv_records(files, SESSIONS)
     )
 
 
 def add_to_dimension(dimension: AppendTable, sessions: DataFrame, label: str) -> None:
     """Append sessions that the dimension lacks, numbered on from its largest id by arrival."""
-    if label in dimension.labels:
-        return
-    largest = dimension.read().selectExpr("max(dim_id)").first()[0] if dimension.labels else None
-    order = ["dv_load_timestamp", *RECORD_ID]
-    dimension.append(number_rows(sessions, order, "dim_id", after=largest or 0), label)
+    counter = SnapshotTable(dimension.database, f"{dimension.short_name}_last_id", "dim_id bigint")
+
+    def count_on() -> None:
+        if dimension.labels:
+            ids = union_all([counter.read(), dimension.read_after(counter.last_label)])
+            counter.replace(ids.selectExpr("max(dim_id) AS dim_id"), dimension.last_label)
+
+    count_on()
+    if label not in dimension.labels:
+        largest = counter.read().selectExpr("coalesce(max(dim_id), 0)").first()[0]
+        order = ["dv_load_timestamp", *RECORD_ID]
+        dimension.append(number_rows(sessions, order, "dim_id", after=largest), label)
+        count_on()
 
 
 def load_session_dimension(database: Database, stage: AppendTable) -> AppendTable:
     """Insert the staged sessions that the dimension lacks. Stored rows and ids never change."""
     dimension = open_session_dimension(database)
+    require_no_stream(dimension)
     if stage.labels:
         recent = unapplied(stage.read(), dimension, "dv_load_timestamp")
-        unseen = without_stored(recent, dimension.read(), ["md5_hash"])
-        add_to_dimension(dimension, unseen, stage.labels[-1])
+        stored = KeyIndex(dimension, "hash", ["md5_hash"]).matching(recent)
+        add_to_dimension(dimension, without_stored(recent, stored, ["md5_hash"]), stage.last_label)
     return dimension
 
 

@@ -7,7 +7,8 @@ repeats, so that every received row can be accounted for.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +28,12 @@ from quayside.datasets import (
 from quayside.functions.keys import key_text
 from quayside.operators.frames import union_all
 from quayside.operators.normalize import stamp_load_time
-from quayside.operators.routing import route
+from quayside.operators.routing import numbered_rows, route
 from quayside.plans.loads import before_latest_load, pending_loads
-from quayside.runtime import run_each
+from quayside.runtime import cached, run_all, run_each
 from quayside.sources.csv_files import csv_records, files_of
 from quayside.sources.feeds import read_feed, read_uploads
+from quayside.sources.layouts import KeyIndex
 from quayside.sources.tables import Database, LayeredTables
 
 
@@ -41,22 +43,33 @@ def open_stage(database: Database, dataset: Dataset) -> LayeredTables:
     return LayeredTables(database, dataset.name, schema, ("stage", "archive", "dropped"))
 
 
-def stage_batch(tables: LayeredTables, dataset: Dataset, records: DataFrame, label: str) -> None:
-    """Check text records against the stored keys and append them to all three tables or none."""
-    seen = archived = None
-    if tables.labels:
+@contextmanager
+def routed_batch(tables: LayeredTables, dataset: Dataset, records: DataFrame) -> Iterator[DataFrame]:
+    """Text records as rows with their ``layer``, for the block to append to the tables.
+
+    Stored keys and hashes are looked up in bucketed indexes, so only the batch is shuffled.
+    """
+
+    def arrivals(rows: DataFrame) -> DataFrame:
         # A repeat that was dropped for its hash has still used up its key's turn.
-        dropped = tables["dropped"].read().select(*dataset.key).distinct()
-        seen = tables.read("stage", "archive").select(*dataset.key).union(dropped)
-        archived = tables["archive"].read()
-    tables.append(stamp_load_time(route(records, dataset, seen, archived)), label)
+        dropped = rows.where("layer = 'dropped'").select(*dataset.key).distinct()
+        return rows.where("layer != 'dropped'").select(*dataset.key).union(dropped)
+
+    keys = KeyIndex(tables, "key", dataset.key, arrivals)
+    hashes = KeyIndex(tables["archive"], "hash", ["md5_hash"])
+    seen, archived = (keys.matching, hashes.matching) if tables.labels else (None, None)
+    with cached(numbered_rows(records, dataset, seen)) as rows:
+        yield stamp_load_time(route(rows, archived))
+    run_all(tables.database.spark, keys.update, hashes.update)
 
 
 def stage_feed(database: Database, dataset: Dataset, feed: DataFrame) -> LayeredTables:
     """Stage the loads of a feed that the database has not taken yet."""
+    database.claim(f"{dataset.name}_stage", "feed")
     tables = open_stage(database, dataset)
     if pending := pending_loads(feed, tables):
-        stage_batch(tables, dataset, pending.rows, pending.label)
+        with routed_batch(tables, dataset, pending.rows) as rows:
+            tables.append(rows, pending.label)
     return tables
 
 
@@ -76,9 +89,14 @@ def stage_uploads(
     """
 
     def stage_files(dataset: Dataset) -> LayeredTables:
+        database.claim(f"{dataset.name}_stage", "uploads")
         tables = open_stage(database, dataset)
         if pending := pending_loads(files_of(uploads, dataset), tables):
-            stage_batch(tables, dataset, csv_records(pending.rows, dataset), pending.label)
+            with (
+                cached(csv_records(pending.rows, dataset)) as records,
+                routed_batch(tables, dataset, records) as rows,
+            ):
+                tables.append(rows, pending.label)
         return tables
 
     return run_each(database.spark, stage_files, datasets)
@@ -145,6 +163,6 @@ def stage_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     database, feed = Database.default(spark), read_feed(spark, data_dir, ORDER_ITEMS)
     stage_feed(database, ORDER_ITEMS, feed.where(before_latest_load(feed)))
     tables = stage_feed(database, ORDER_ITEMS, feed)
-    return tables.read(label=next(reversed(tables.labels), None)).selectExpr(
+    return tables.read(label=tables.last_label).selectExpr(
         "row_id", "layer AS destination", *ORDER_ITEMS.key, *AUDIT_COLUMNS
     )

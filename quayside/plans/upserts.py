@@ -17,13 +17,15 @@ from quayside.datasets import (
     Dataset,
 )
 from quayside.functions.keys import time_literal
-from quayside.operators.merges import extend_history, upsert
+from quayside.operators.frames import union_all
+from quayside.operators.merges import changed_versions, upsert
 from quayside.operators.normalize import normalize, stamp_load_time
 from quayside.operators.promotion import place_by_content
 from quayside.operators.ranking import first_arrivals
 from quayside.plans.loads import pending_loads
 from quayside.sources.feeds import read_feed
-from quayside.sources.tables import Database, LayeredTables, SnapshotTable
+from quayside.sources.layouts import KeyIndex, MergedTable
+from quayside.sources.tables import Database, LayeredTables
 
 logger = logging.getLogger(__name__)
 
@@ -32,36 +34,35 @@ _VERSION_SCHEMA = (
 )
 
 
-def refresh_audit(database: Database, dataset: Dataset, feed: DataFrame) -> SnapshotTable:
+def refresh_audit(database: Database, dataset: Dataset, feed: DataFrame) -> MergedTable:
     """Merge new loads into ``<dataset>_audited``; a known key takes only hash and load time."""
     schema = f"{dataset.typed_schema}, {AUDIT_SCHEMA}"
-    table = SnapshotTable(database, f"{dataset.name}_audited", schema)
+    table = MergedTable(database, f"{dataset.name}_audited", schema, dataset.key)
     if pending := pending_loads(feed, table):
         rows = stamp_load_time(normalize(pending.rows, dataset))
-        table.replace(upsert(table.read(), rows, dataset.key, AUDIT_COLUMNS), pending.label)
+        table.merge(rows, lambda old: upsert(old, rows, dataset.key, AUDIT_COLUMNS), pending.label)
     return table
 
 
-def keep_latest(database: Database, dataset: Dataset, feed: DataFrame) -> SnapshotTable:
+def keep_latest(database: Database, dataset: Dataset, feed: DataFrame) -> MergedTable:
     """Merge new loads into ``<dataset>_current``; a known key has all its values replaced."""
     schema = f"{dataset.typed_schema}, {AUDIT_SCHEMA}, first_load_ts timestamp_ntz"
-    table = SnapshotTable(database, f"{dataset.name}_current", schema)
+    table = MergedTable(database, f"{dataset.name}_current", schema, dataset.key)
     if pending := pending_loads(feed, table):
         rows = stamp_load_time(normalize(pending.rows, dataset))
         rows = rows.selectExpr("*", "load_ts AS first_load_ts")
         refreshed = [*dataset.payload, *AUDIT_COLUMNS]
-        table.replace(upsert(table.read(), rows, dataset.key, refreshed), pending.label)
+        table.merge(rows, lambda old: upsert(old, rows, dataset.key, refreshed), pending.label)
     return table
 
 
-def keep_history(database: Database, dataset: Dataset, feed: DataFrame) -> SnapshotTable:
-    """Merge new loads into ``<dataset>_history``, closing and opening versions in one switch."""
+def keep_history(database: Database, dataset: Dataset, feed: DataFrame) -> MergedTable:
+    """Merge new loads into ``<dataset>_history``, closing and opening versions in one write."""
     schema = f"{dataset.typed_schema}, {_VERSION_SCHEMA}"
-    table = SnapshotTable(database, f"{dataset.name}_history", schema)
+    table = MergedTable(database, f"{dataset.name}_history", schema, dataset.key, ["version_no"])
     if pending := pending_loads(feed, table):
-        rows = normalize(pending.rows, dataset)
-        history = extend_history(table.read(), rows, dataset.key, dataset.payload)
-        table.replace(history, pending.label)
+        rows, key, tracked = normalize(pending.rows, dataset), dataset.key, dataset.payload
+        table.merge(rows, lambda old: changed_versions(old, rows, key, tracked), pending.label)
     return table
 
 
@@ -76,8 +77,10 @@ def promote_new_content(database: Database, dataset: Dataset, feed: DataFrame) -
     tables = LayeredTables(database, f"{dataset.name}_by_content", schema, layers)
     if pending := pending_loads(feed, tables):
         candidates = stamp_load_time(first_arrivals(normalize(pending.rows, dataset), dataset.key))
-        placed = place_by_content(candidates, tables["final"].read(), dataset.key)
-        tables.append(placed, pending.label)
+        keys = KeyIndex(tables["final"], "key", dataset.key).matching(candidates)
+        hashes = KeyIndex(tables["final"], "hash", ["md5_hash"]).matching(candidates)
+        final = union_all([keys, hashes])
+        tables.append(place_by_content(candidates, final, dataset.key), pending.label)
         dropped = tables["dropped"].read(pending.label).count()
         logger.info("%s: dropped %d changed rows", dataset.name, dropped)
     return tables

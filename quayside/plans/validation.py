@@ -17,6 +17,7 @@ from quayside.operators.ranking import first_arrivals
 from quayside.plans.staging import stage_feeds
 from quayside.runtime import materialize, run_all
 from quayside.sources.feeds import read_keyed_feeds, read_typed
+from quayside.sources.layouts import KeyIndex
 from quayside.sources.tables import AppendTable, Database, LayeredTables, UnusableTable
 
 PREVIEW_ROWS = 10
@@ -49,12 +50,13 @@ def preview(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
 
     def smallest(dataset: Dataset, rows: DataFrame) -> DataFrame:
         row = f"struct({', '.join([*dataset.key, *dataset.payload, *AUDIT_COLUMNS])})"
+        values = f"struct({', '.join(dataset.columns)})"
         return (
             rows.orderBy(*dataset.key)
             .limit(PREVIEW_ROWS)
             .selectExpr(f"posexplode(sort_array(collect_list({row}))) AS (position, row)")
             .selectExpr("position + 1 AS row_no", "row.*")
-            .selectExpr("*", f"to_json(struct({', '.join(dataset.columns)})) AS record")
+            .selectExpr("*", f"to_json({values}, map('ignoreNullFields', 'false')) AS record")
         )
 
     leading = {dataset: smallest(dataset, rows) for dataset, rows in tables.items()}
@@ -130,13 +132,16 @@ def append_strict(
     """
     if label in table.labels:
         return
-    offenders = key_violations(rows, table.read(), dataset.key).selectExpr(
+    indexes = KeyIndex(table, "key", dataset.key), KeyIndex(table, "hash", ["md5_hash"])
+    stored = union_all(index.matching(rows) for index in indexes)
+    offenders = key_violations(rows, stored, dataset.key).selectExpr(
         *RECORD_ID, f"{key_text(dataset.key)} AS record_key", "violation"
     )
     offenders = materialize(offenders, "violations")
     if not offenders.isEmpty():
         raise KeyViolation(f"Some rows would break the key or hash of {table.name}", offenders)
     table.append(stamp_load_time(rows), label)
+    run_all(table.spark, *(index.update for index in indexes))
 
 
 def validate_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.datasets import (
     AUDIT_SCHEMA,
@@ -17,15 +18,17 @@ from quayside.datasets import (
     Dataset,
 )
 from quayside.functions.cells import value_text
-from quayside.functions.keys import all_filled, text_array
+from quayside.functions.keys import all_filled, text_array, time_literal
 from quayside.functions.measures import ORDER_MONTH
 from quayside.operators.frames import aggregate, union_all
-from quayside.operators.joins import lookup, lookup_each, without_stored
+from quayside.operators.joins import lookup, lookup_each, split_by_batch, without_stored
 from quayside.operators.normalize import stamp_load_time
-from quayside.plans.loads import before_latest_load
+from quayside.plans.loads import before_latest_load, labelled_load, latest_load, load_label
+from quayside.plans.staging import stage_feeds
 from quayside.plans.validation import require_sound_keys
-from quayside.runtime import run_each
+from quayside.runtime import materialize, run_each
 from quayside.sources.feeds import read_feed, read_staged
+from quayside.sources.layouts import KeyIndex, PartitionedTable
 from quayside.sources.tables import AppendTable, Database, SnapshotTable
 
 type Tables = Mapping[Dataset, DataFrame]
@@ -52,12 +55,14 @@ _ATTRIBUTION = ["user_name", "order_date", "customer_state", "seller_state", "pr
 
 
 def promote_to_final(
-    database: Database, dataset: Dataset, staged: DataFrame, label: str | None = None
+    database: Database, dataset: Dataset, staged: DataFrame, source: str, label: str | None = None
 ) -> AppendTable:
-    """Append the staged rows whose key ``<dataset>_final`` lacks."""
+    """Append the rows, staged from ``source``, whose key ``<dataset>_final`` lacks."""
+    database.claim(f"{dataset.name}_final", source)
     schema = f"{dataset.typed_schema}, {AUDIT_SCHEMA}"
     final = AppendTable(database, f"{dataset.name}_final", schema)
-    final.append(without_stored(staged, final.read(), dataset.key), label)
+    stored = KeyIndex(final, "key", dataset.key).matching(staged)
+    final.append(without_stored(staged, stored, dataset.key), label)
     return final
 
 
@@ -86,29 +91,31 @@ def sales_fact(items: DataFrame, tables: Tables) -> DataFrame:
     return lookup_each(items, parents, "left", fact_key=ORDER_ITEMS.key)
 
 
-def open_fact(database: Database) -> SnapshotTable:
-    return SnapshotTable(database, "fact_sales", _FACT_SCHEMA)
+def open_fact(database: Database) -> PartitionedTable:
+    return PartitionedTable(database, "fact_sales", _FACT_SCHEMA, "order_month")
+
+
+def open_dimension(database: Database, dataset: Dataset) -> SnapshotTable:
+    return SnapshotTable(database, f"dim_{dataset.name}", dataset.typed_schema)
 
 
 def open_warehouse(database: Database) -> tuple[Tables, DataFrame]:
     """The dimensions and the fact as they were last written, attached to the session's catalog."""
-    dimensions = {
-        dataset: SnapshotTable(database, f"dim_{dataset.name}", dataset.typed_schema).read()
-        for dataset in KEYED
-    }
+    dimensions = {dataset: open_dimension(database, dataset).read() for dataset in KEYED}
     return dimensions, open_fact(database).read()
 
 
-def _store_fact(fact: SnapshotTable, rows: DataFrame) -> DataFrame:
-    # Sorted files let a filter on the month skip most pages, without one more shuffle.
-    fact.replace(rows.sortWithinPartitions("order_month"))
-    return fact.read()
+def _items_label(items: DataFrame) -> str:
+    """Names the newest load among items that know theirs, so that a refresh can start after it."""
+    newest = latest_load(items) if "load_ts" in items.columns else None
+    return load_label(newest) if newest else ""
 
 
 def write_fact(database: Database, tables: Tables) -> DataFrame:
-    """Replace ``fact_sales`` whole, and return it."""
-    items = tables[ORDER_ITEMS].select(*_FROM_ITEM)
-    return _store_fact(open_fact(database), sales_fact(items, tables))
+    """Replace all months of ``fact_sales``, and return it."""
+    fact, items = open_fact(database), tables[ORDER_ITEMS]
+    fact.replace(sales_fact(items.select(*_FROM_ITEM), tables), label=_items_label(items))
+    return fact.read()
 
 
 def write_warehouse(database: Database, sources: Tables) -> tuple[Tables, DataFrame]:
@@ -117,19 +124,29 @@ def write_warehouse(database: Database, sources: Tables) -> tuple[Tables, DataFr
     return dimensions, write_fact(database, dimensions)
 
 
-def fact_changes(stored: DataFrame, tables: Tables) -> DataFrame:
+def _parents_of(items: DataFrame, tables: Tables) -> Tables:
+    """The parent tables, cut down where they are scanned to the rows that few items refer to."""
+    parents = {
+        parent: split_by_batch(tables[parent], items, parent.key)[0]
+        for parent in (ORDERS, SELLERS, PRODUCTS)
+    }
+    orders = materialize(parents[ORDERS].select("order_id", *_FROM_ORDER), "orders")
+    return parents | {ORDERS: orders, USERS: split_by_batch(tables[USERS], orders, USERS.key)[0]}
+
+
+def fact_changes(stored: DataFrame, new_items: DataFrame, tables: Tables) -> DataFrame:
     """The fact rows to insert or update, with ``change_type`` and the ``changed_columns``.
 
     A staged row never changes, so a stored fact row can only gain values where a parent was
     missing. Only such rows and the new items are looked up.
     """
-    new_items = without_stored(tables[ORDER_ITEMS].select(*_FROM_ITEM), stored, ORDER_ITEMS.key)
     incomplete = stored.where(f"NOT {all_filled(_ATTRIBUTION)}").selectExpr(
         *_FROM_ITEM, f"struct({', '.join(_LOOKED_UP)}) AS old"
     )
+    items = materialize(union_all([new_items.select(*_FROM_ITEM), incomplete]), "open-items")
     changed = ", ".join(f"IF(old.{column} <=> {column}, NULL, '{column}')" for column in _LOOKED_UP)
     return (
-        sales_fact(union_all([new_items, incomplete]), tables)
+        sales_fact(items, _parents_of(items, tables))
         .where(f"old IS NULL OR NOT old <=> struct({', '.join(_LOOKED_UP)})")
         .selectExpr(
             *_FROM_ITEM,
@@ -143,14 +160,26 @@ def fact_changes(stored: DataFrame, tables: Tables) -> DataFrame:
 def refresh_fact(database: Database, tables: Tables) -> DataFrame:
     """Merge new items and late parents into ``fact_sales``, and return the changes.
 
-    They are also kept, until the next refresh, in ``fact_sales_changes``.
+    Only the months that gain or lose a row are written. The changes are also kept, until the next
+    refresh, in ``fact_sales_changes``.
     """
-    fact = open_fact(database)
-    changes = database.replace("fact_sales_changes", fact_changes(fact.read(), tables))
-    if not changes.isEmpty():
+    fact, items = open_fact(database), tables[ORDER_ITEMS]
+    if taken := labelled_load(fact.last_label):
+        new_items = items.where(f"load_ts > {time_literal(taken)}")
+    else:
+        new_items = without_stored(items, fact.read(), ORDER_ITEMS.key)
+    changes = database.replace("fact_sales_changes", fact_changes(fact.read(), new_items, tables))
+
+    # A row whose order came late leaves the partition without a month.
+    moved = "change_type = 'update' AND array_contains(changed_columns, 'order_month')"
+    touched = changes.selectExpr(f"stack(2, order_month, IF({moved}, NULL, order_month))").distinct()
+    if months := [month for (month,) in touched.collect()]:
+        month = F.col("order_month")
+        stored = fact.read().where(month.isin(months) | (month.isNull() & F.lit(None in months)))
         updated = changes.where("change_type = 'update'")
-        unchanged = fact.read().join(updated, list(ORDER_ITEMS.key), "left_anti")
-        _store_fact(fact, unchanged.unionByName(changes.select(*unchanged.columns)))
+        unchanged = stored.join(updated, list(ORDER_ITEMS.key), "left_anti")
+        rows = unchanged.unionByName(changes.select(*unchanged.columns))
+        fact.replace(rows, months, _items_label(items))
     return changes
 
 
@@ -186,7 +215,7 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def promote(dataset: Dataset) -> DataFrame:
         staged = stamp_load_time(read_staged(spark, data_dir, dataset))
-        return promote_to_final(database, dataset, staged).read()
+        return promote_to_final(database, dataset, staged, "feed").read()
 
     finals = run_each(spark, promote, KEYED)
     require_sound_keys(finals)
@@ -201,15 +230,19 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the sales fact up to date, and list what changed.
+    """Stage the new loads, bring the sales fact up to date, and list what changed.
 
     A missing fact is first stored as it was before the latest load. The list has the new items and
     those whose buyer, date, states or category became known.
     """
     database = Database.default(spark)
-    staged = {dataset: read_staged(spark, data_dir, dataset) for dataset in FACT_SOURCES}
+    feeds = {dataset: read_feed(spark, data_dir, dataset) for dataset in FACT_SOURCES}
+    staged = {
+        dataset: tables["stage"].read().withColumnRenamed("dv_load_timestamp", "load_ts")
+        for dataset, tables in stage_feeds(database, feeds).items()
+    }
     if not open_fact(database).labels:
-        earlier = before_latest_load(*(read_feed(spark, data_dir, each) for each in FACT_SOURCES))
+        earlier = before_latest_load(*feeds.values())
         write_fact(database, {dataset: rows.where(earlier) for dataset, rows in staged.items()})
     reattributed = f"arrays_overlap(changed_columns, {text_array(_ATTRIBUTION)})"
     return (

@@ -21,10 +21,11 @@ from quayside.operators.merges import unseen_rows
 from quayside.operators.normalize import normalize, stamp_load_time, trim_cells, typed_key
 from quayside.operators.ranking import first_arrivals
 from quayside.operators.routing import number_copies
-from quayside.plans.loads import latest_load, load_label
+from quayside.plans.loads import latest_load, load_label, pending_loads
 from quayside.plans.validation import append_strict
 from quayside.runtime import materialize, run_each
 from quayside.sources.feeds import read_keyed_feeds
+from quayside.sources.layouts import KeyIndex
 from quayside.sources.tables import AppendTable, Database
 
 type Feeds = Mapping[Dataset, DataFrame]
@@ -167,8 +168,10 @@ def enforce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         table = AppendTable(database, f"{dataset.name}_strict", schema)
         latest = latest_load(feeds[dataset]) or datetime.min
         rows, is_latest = normalize(feeds[dataset], dataset), f"load_ts = {time_literal(latest)}"
-        earlier = unseen_rows(rows.where(f"NOT {is_latest}"), table.read(), dataset.key)
-        table.append(stamp_load_time(earlier))
+        if earlier := pending_loads(rows.where(f"NOT {is_latest}"), table):
+            stored = KeyIndex(table, "key", dataset.key).matching(earlier.rows)
+            unseen = unseen_rows(earlier.rows, stored, dataset.key)
+            table.append(stamp_load_time(unseen), earlier.label)
         try:
             append_strict(table, dataset, rows.where(is_latest), load_label(latest))
         except KeyViolation as refusal:

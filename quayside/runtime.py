@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -19,9 +18,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
-def local_session(cores: int, memory: str = "4g") -> SparkSession:
-    """A session on this machine, with as many shuffle partitions as cores."""
-    return (
+def local_session(cores: int, memory: str = "4g", shared_folder: str | None = None) -> SparkSession:
+    """A session on this machine, with as many shuffle partitions as cores.
+
+    ``shared_folder`` takes the intermediate results, unless the installation names a folder.
+    """
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("quayside")
         .config("spark.driver.memory", memory)
@@ -33,6 +35,9 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .getOrCreate()
     )
+    if shared_folder and not _shared_folder(spark):
+        spark.sparkContext.setCheckpointDir(shared_folder)
+    return spark
 
 
 def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -41,22 +46,52 @@ def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject
     return resolved, resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="quayside-", ignore_cleanup_errors=True)
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
+    glob, files = resolve_path(spark, f"{literal_path(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in files.globStatus(glob) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def publish(spark: SparkSession, folder: str, save: Callable[[str], object]) -> str:
+    """Make what ``save`` writes to a path the content of ``<folder>/current``, and return that.
+
+    It is written aside and renamed when whole. The version before it is kept in ``_replaced``,
+    which Spark's readers pass over.
+    """
+    folder, version = folder.rstrip("/"), uuid.uuid4().hex[:12]
+    written, files = resolve_path(spark, f"{folder}/_unfinished/{version}")
+    current, replaced = (resolve_path(spark, f"{folder}/{name}")[0] for name in ("current", "_replaced"))
+    save(written.toString())
+    moves = [(written, current)]
+    if files.exists(current) and files.mkdirs(replaced):
+        moves.insert(0, (current, replaced.suffix(f"/{version}")))
+    if not all(files.rename(*move) for move in moves):
+        raise OSError(f"Cannot publish {folder}/current")
+    return f"{folder}/current"
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the folder that every executor can reach.
 
     The folder is the one that the cluster names in ``spark.checkpoint.dir``. Only a session on
-    a single machine may leave that unset; it gets a temporary folder for the life of the process.
+    a single machine may leave that unset; it then uses Spark's warehouse folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = _shared_folder(spark)
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _local_scratch().name
+        shared = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 

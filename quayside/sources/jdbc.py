@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+import sys
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.functions.keys import key_text
 from quayside.operators.joins import without_stored
 from quayside.runtime import materialize
 
@@ -32,11 +36,23 @@ _COLUMN_TYPES = {
 }
 _NUMBER_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
 
-# A hash of the key, by which the table is read in parallel.
-_BUCKET = "read_bucket"
-_BUCKETS = 4096
+# A Derby index entry must fit half a page, whatever length its column has.
+_DERBY_KEY_BYTES = 16_000
 _WRITE_ATTEMPTS = 3
 
+# Changes to the catalog that run side by side can deadlock a database.
+_catalog_lock = threading.Lock()
+
+
+class TextTooLong(ValueError):
+    """Some text would not fit its column."""
+
+
+class StoredColumn(NamedTuple):
+    name: str
+    definition: str
+    text_length: int | None
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -99,48 +115,160 @@ class JdbcDatabase:
         if not rules.equals(self.spark._jvm.java.time.ZoneOffset.UTC.getRules()):
             raise RuntimeError("Start Spark and its executors with -Duser.timezone=UTC")
 
+    def columns(self, table: str) -> list[StoredColumn]:
+        """The columns of a table, in order; none if it does not exist."""
+        with _catalog_lock, self._connection() as connection:
+            about = connection.getMetaData()
+            exact = table.replace("_", f"{about.getSearchStringEscape()}_")
+            found = about.getColumns(connection.getCatalog(), connection.getSchema(), exact, None)
+            columns = []
+            while found.next():
+                kind, size = found.getString("TYPE_NAME").upper(), found.getInt("COLUMN_SIZE")
+                is_text = any(part in kind for part in ("CHAR", "TEXT", "CLOB"))
+                definition = f"{kind}({size})" if kind in ("CHAR", "VARCHAR", "CLOB") else kind
+                name = found.getString("COLUMN_NAME")
+                columns.append(StoredColumn(name, definition, size if is_text else None))
+            return columns
+
     def create_table(self, table: str, schema: StructType, key: Sequence[str]) -> bool:
         """Create a missing table with ``key`` as its primary key; say whether it was missing."""
         types = _COLUMN_TYPES[self._dialect] | _NUMBER_TYPES
-        columns = []
+        definitions = {}
         for column in schema:
             kind = column.dataType.simpleString()
-            kind = "key" if kind == "string" and column.name in key else kind
-            columns.append(f"{self._quoted(column.name)} {types[kind]}")
-        columns.append(f"{self._quoted(_BUCKET)} INTEGER")
-        columns.append(f"PRIMARY KEY ({', '.join(map(self._quoted, key))})")
+            definitions[column.name] = types["key" if kind == "string" and column.name in key else kind]
+        return self._create(table, self._column_list(definitions, key))
+
+    def create_like(self, table: str, model: str, key: Sequence[str]) -> bool:
+        """Create a missing table with the columns and key of another; say whether it was missing."""
+        if not (columns := self.columns(model)):
+            raise LookupError(f"The database has no table {model}")
+        clones = {
+            "mysql": f"LIKE {self._quoted(model)}",
+            "postgresql": f"(LIKE {self._quoted(model)} INCLUDING ALL)",
+            "derby": self._column_list({column.name: column.definition for column in columns}, key),
+        }
+        return self._create(table, clones[self._dialect])
 
+    def read(self, table: str, key: Sequence[str]) -> DataFrame:
+        """A table, read over several connections in ranges of its first key column."""
+        column, quoted = self._quoted(self._stored_name(table, key[0])), self._quoted(table)
+        one_row = "LIMIT {}, 1" if self._dialect == "mysql" else "OFFSET {} ROWS FETCH NEXT ROW ONLY"
         with self._connection() as connection:
-            tables = connection.getMetaData().getTables(connection.getCatalog(), None, table, None)
-            if tables.next():
-                return False
-            definition = f"CREATE TABLE {self._quoted(table)} ({', '.join(columns)})"
-            connection.createStatement().executeUpdate(definition)
-            return True
-
-    def read(self, table: str) -> DataFrame:
-        """A table written by ``insert_missing``, read over several connections."""
-        return (
-            self.spark.read.option("preferTimestampNTZ", "true")
-            .jdbc(
-                self.url,
-                self._quoted(table),
-                column=_BUCKET,
-                lowerBound=0,
-                upperBound=_BUCKETS,
-                numPartitions=self.connections,
-                properties=dict(self.properties),
-            )
-            .drop(_BUCKET)
-        )
+
+            def value(query: str) -> object:
+                found = connection.createStatement().executeQuery(query)
+                return found.getObject(1) if found.next() else None
+
+            count = value(f"SELECT count(*) FROM {quoted}")
+            step = max(-(-count // self.connections), self.batch_size)
+            ordered = f"SELECT {column} FROM {quoted} ORDER BY {column}"
+            cuts = [value(f"{ordered} {one_row.format(row)}") for row in range(step, count, step)]
+        cuts = [self._literal(cut) for cut in cuts if cut is not None]
+        lower = ["1 = 1", *(f"{column} >= {cut}" for cut in cuts)]
+        upper = [*(f"{column} < {cut}" for cut in cuts), "1 = 1"]
+        ranges = [" AND ".join(bounds) for bounds in zip(lower, upper, strict=True)]
+        reader = self.spark.read.option("preferTimestampNTZ", "true")
+        return reader.jdbc(self.url, quoted, predicates=ranges, properties=dict(self.properties))
+
+    def check_lengths(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Raise ``TextTooLong`` if the table could not hold all of the rows' text."""
+        is_derby, limits = self._dialect == "derby", {}
+        # Derby counts a character outside the basic plane twice, and stores it in six bytes.
+        length = "octet_length(encode({0}, 'UTF-16BE')) DIV 2" if is_derby else "length({0})"
+        for column in self.columns(table):
+            if column.text_length and (name := column.name.lower()) in rows.columns:
+                limits[name] = length.format(f"string({name})"), column.text_length
+        if is_derby:
+            text = key_text(key)
+            size = f"octet_length({text}) + 2 * ({length.format(text)} - length({text}))"
+            limits["the key, in bytes,"] = size, _DERBY_KEY_BYTES
+        _, *longest = rows.selectExpr("count(*)", *(f"max({n})" for n, _ in limits.values())).first()
+        for (name, (_, limit)), size in zip(limits.items(), longest, strict=True):
+            if size and size > limit:
+                raise TextTooLong(f"In {table}, {name} may be {limit} long, but a row needs {size}")
 
     def insert_missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert, in batches, the rows whose key the table lacks; ``rows`` has one row per key.
 
-        Each partition is one transaction. If a task is run again after its commit, the primary key
-        fails the write, and the next attempt sends only what is still missing.
+        A missing table is created. Text that is too long is refused before any row is written.
         """
         is_empty = self.create_table(table, rows.schema, key)
+        self.check_lengths(table, rows, key)
+        self._fill(table, rows, key, is_empty)
+
+    def insert_together(self, new_rows: Mapping[str, DataFrame], key: Sequence[str]) -> None:
+        """Add rows with new keys to several existing tables, to all of them or to none.
+
+        Tasks fill work tables in parallel, and one transaction in the database copies those over.
+        """
+        for table, rows in new_rows.items():
+            self.check_lengths(table, rows, key)
+        work = {table: f"work_{uuid.uuid4().hex}" for table in new_rows}
+        try:
+            copies = []
+            for table, rows in new_rows.items():
+                columns = [each for each in self.columns(table) if each.name.lower() in rows.columns]
+                self.insert_missing(work[table], rows.select([c.name.lower() for c in columns]), key)
+                copies.append(self._copy_statement(work[table], table, columns))
+            self._execute(*copies)
+        finally:
+            for name in filter(self.columns, work.values()):
+                with _catalog_lock:
+                    self._execute(f"DROP TABLE {self._quoted(name)}")
+
+    def _copy_statement(self, source: str, target: str, columns: Sequence[StoredColumn]) -> str:
+        # Derby alone does not convert on assignment.
+        value = "CAST({} AS {})" if self._dialect == "derby" else "{}"
+        names = ", ".join(self._quoted(column.name) for column in columns)
+        values = ", ".join(value.format(self._quoted(c.name.lower()), c.definition) for c in columns)
+        source, target = self._quoted(source), self._quoted(target)
+        return f"INSERT INTO {target} ({names}) SELECT {values} FROM {source}"
+
+    def _cast(self, column: str, kind: str) -> str:
+        """Only PostgreSQL knows infinity; elsewhere the largest finite number stands for it."""
+        if kind == "double" and self._dialect != "postgresql":
+            finite = f"sign({column}) * {sys.float_info.max!r}D"
+            return f"IF(abs({column}) = double('inf'), {finite}, {column}) AS {column}"
+        return f"CAST({column} AS {kind}) AS {column}"
+
+    def _literal(self, value: object) -> str:
+        if not isinstance(value, str):
+            return str(value)
+        escaped = value.replace("\\", "\\\\") if self._dialect == "mysql" else value
+        return "'" + escaped.replace("'", "''") + "'"
+
+    def _stored_name(self, table: str, column: str) -> str:
+        return {stored.name.lower(): stored.name for stored in self.columns(table)}[column]
+
+    def _column_list(self, definitions: Mapping[str, str], key: Sequence[str]) -> str:
+        names = {name.lower(): self._quoted(name) for name in definitions}
+        columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in definitions.items())
+        return f"({columns}, PRIMARY KEY ({', '.join(map(names.get, key))}))"
+
+    def _create(self, table: str, definition: str) -> bool:
+        if is_missing := not self.columns(table):
+            with _catalog_lock:
+                self._execute(f"CREATE TABLE {self._quoted(table)} {definition}")
+        return is_missing
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _fill(self, table: str, rows: DataFrame, key: Sequence[str], is_empty: bool) -> None:
+        """Each partition is one transaction.
+
+        If a task is run again after its commit, the primary key fails the write, and the next
+        attempt sends only what is still missing.
+        """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:
                 self._insert(table, rows if is_empty else self._missing(table, rows, key), key)
@@ -153,12 +281,15 @@ class JdbcDatabase:
 
     def _missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         # The keys are copied out first, so that no task reads the table while others write to it.
-        stored = materialize(self.read(table).select(*key), "stored-keys")
+        stored = materialize(self.read(table, key).select(*key), "stored-keys")
         return without_stored(rows, stored, key)
 
     def _insert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        bucket = f"pmod(hash({', '.join(key)}), {_BUCKETS}) AS {_BUCKET}"
-        writer = rows.selectExpr("*", bucket).repartition(self.connections, *key).write
-        writer.option("batchsize", self.batch_size).jdbc(
-            self.url, self._quoted(table), mode="append", properties=dict(self.properties)
+        """Write those of the table's columns that the rows have, in its order and with its types."""
+        options = {"batchsize": str(self.batch_size), "preferTimestampNTZ": "true", **self.properties}
+        with _catalog_lock:
+            stored = self.spark.read.jdbc(self.url, self._quoted(table), properties=options).dtypes
+        shaped = rows.repartition(self.connections, *key).selectExpr(
+            *(self._cast(name, kind) for name, kind in stored if name.lower() in rows.columns)
         )
+        shaped.write.jdbc(self.url, self._quoted(table), mode="append", properties=options)

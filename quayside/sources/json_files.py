@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import Dataset
-from quayside.sources.tables import BatchFolder
+from quayside.runtime import literal_path, publish
 
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
 
@@ -14,19 +14,16 @@ _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "fa
 def write_json(rows: DataFrame, dataset: Dataset, folder: str) -> str:
     """Export the declared columns, with nulls written out, and return the path of the files.
 
-    Each export is a new numbered subfolder, which replaces the earlier ones once it is finished.
+    That is always ``<folder>/current``, where a finished export replaces the one before it.
     """
     writer = rows.select(*dataset.columns).write.format("json").options(**_OPTIONS)
-    return BatchFolder(rows.sparkSession, folder).write(writer).path
+    return publish(rows.sparkSession, folder, writer.save)
 
 
 def read_json(spark: SparkSession, dataset: Dataset, folder: str) -> DataFrame:
     """The current export: its typed columns and ``record``, the JSON text that they came from."""
-    exports = BatchFolder(spark, folder).batches
-    if not exports:
-        raise FileNotFoundError(f"{folder} holds no finished export")
     return (
-        spark.read.text(exports[-1].path)
+        spark.read.text(f"{literal_path(folder)}/current")
         .withColumn("fields", F.from_json("value", dataset.typed_schema, _OPTIONS))
         .selectExpr("fields.*", "value AS record")
     )

@@ -1,94 +1,134 @@
-"""Present landed files like the received tables, for the same jobs to load.
+"""A landing folder, whose files are received exactly once and read like the received tables.
 
-A landing folder has one subfolder per dataset, such as ``orders/2024-07-01.csv``. A file was
-received when it was last modified, unless the caller names one time for the whole load. Files of
-one load arrive in the order of their paths.
+The folder has one subfolder per dataset, such as ``orders/2024-07-01.csv``. Files stay there and
+do not change; one that is still being written must have a name that starts with ``_`` or ``.``.
+
+A file is new if the table ``landed_files`` lacks its name. File times play no part. The new files
+of one call become one load, and get their numbers for good: whole numbers as names in numeric
+order, then other names in text order. Jobs open only the files of the loads they have yet to take.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from quayside.datasets import Dataset
-from quayside.functions.keys import time_literal
+from quayside.datasets import ARRIVAL, Dataset
+from quayside.functions.keys import text_array, time_literal
+from quayside.operators.frames import aggregate, empty_frame
 from quayside.operators.joins import lookup
 from quayside.operators.sequences import number_rows
-
-
-def landed_uploads(spark: SparkSession, folder: str, load_ts: datetime | None = None) -> DataFrame:
-    """The ``.csv`` files of a landing folder, shaped like ``csv_uploads``.
-
-    Each file may have a header of its own, but must fit a task's memory; see ``landed_feed``.
-    """
-    files = _whole_files(spark, folder, "csv", load_ts)
-    return files.selectExpr("file_no AS upload_id", "load_ts", "dataset", "text AS content")
-
-
-def landed_responses(
-    spark: SparkSession, folder: str, load_ts: datetime | None = None
-) -> DataFrame:
-    """The ``.json`` files of a landing folder, shaped like ``api_responses`` with status 200."""
-    return _whole_files(spark, folder, "json", load_ts).selectExpr(
-        "file_no AS response_id",
-        "load_ts",
-        "dataset AS endpoint",
-        "200 AS http_status",
-        "text AS body",
-    )
-
-
-def landed_feed(
-    spark: SparkSession,
-    folder: str,
-    dataset: Dataset,
-    load_ts: datetime | None = None,
-    after: datetime | None = None,
-    quoted_line_breaks: bool = True,
-) -> DataFrame:
-    """A dataset's ``.csv`` files of any size, modified ``after`` a time, shaped like its feed.
-
-    The files go through Spark's CSV reader, so they must share one header, and an empty cell is
-    null. Without ``quoted_line_breaks`` even a single file is split over many tasks. The records
-    are numbered in file order and kept in the shared folder, where their numbers cannot change.
-    """
-    lines = spark.read.csv(
-        f"{folder}/{dataset.name}",
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=quoted_line_breaks,
-        pathGlobFilter="*.csv",
-    )
-    header = {name.strip(): f"`{name}`" for name in lines.columns}
-    modified = _in_utc("_metadata.file_modification_time")
-    if after:
-        lines = lines.where(f"{modified} > {time_literal(after)}")
-    records = lines.selectExpr(
-        f"{time_literal(load_ts) if load_ts else modified} AS load_ts",
-        *(f"{header.get(column, 'string(NULL)')} AS {column}" for column in dataset.columns),
-        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) "
-        "AS origin",
-    )
-    numbered = number_rows(records, ["origin"], "row_id")
-    return numbered.selectExpr("row_id", "load_ts", *dataset.columns, "1 AS record_no")
-
-
-def _in_utc(instant: str) -> str:
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
-
-
-def _whole_files(
-    spark: SparkSession, folder: str, extension: str, load_ts: datetime | None
-) -> DataFrame:
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
-    )
-    numbers = number_rows(files.select("path"), ["path"], "file_no")
-    return lookup(files, numbers, ["path"], fact_key=["path"]).selectExpr(
-        "file_no",
-        f"{time_literal(load_ts) if load_ts else _in_utc('modificationTime')} AS load_ts",
-        "split_part(path, '/', -2) AS dataset",
-        "make_valid_utf8(CAST(content AS STRING)) AS text",
-    )
+from quayside.runtime import literal_path, matching_paths, temporary_results
+from quayside.sources.tables import AppendTable, Database
+
+_FILES = "file_no bigint, dataset string, file_name string, load_ts timestamp_ntz"
+_NAME_READ = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+
+class Landing:
+    def __init__(self, database: Database, folder: str):
+        self.database = database
+        self.spark = database.spark
+        self.folder = folder.rstrip("/")
+        self._received = AppendTable(database, "landed_files", _FILES)
+
+    def receive(
+        self, datasets: Iterable[Dataset], extension: str, load_ts: datetime | None = None
+    ) -> DataFrame:
+        """Enter the datasets' new files as one load, and return all their files received so far.
+
+        The load time is ``load_ts`` or the present, in UTC. If that is not after these datasets'
+        last load, it becomes the microsecond after that one.
+        """
+        names = [dataset.name for dataset in datasets]
+        wanted = f"array_contains({text_array(names)}, dataset) AND file_name LIKE '%.{extension}'"
+        known = self._received.read()
+        new = self._listed(names, extension).join(known, ["dataset", "file_name"], "left_anti")
+        if not new.isEmpty():
+            last_no, last_ts = known.selectExpr(
+                "coalesce(max(file_no), 0)", f"max(load_ts) FILTER (WHERE {wanted})"
+            ).first()
+            load_ts = load_ts or datetime.now(UTC).replace(tzinfo=None)
+            load_ts = max(load_ts, last_ts + timedelta(microseconds=1)) if last_ts else load_ts
+            number = rf"try_cast(regexp_extract(file_name, r'^(-?\d+)\.{extension}$') AS bigint)"
+            new = new.selectExpr(
+                "*", f"{time_literal(load_ts)} AS load_ts", f"struct({number} IS NULL, {number}) AS n"
+            )
+            with temporary_results(self.spark):
+                order = ["dataset", "n", "file_name"]
+                self._received.append(number_rows(new, order, "file_no", after=last_no))
+        return self._received.read().where(wanted)
+
+    def uploads(self, files: DataFrame, dataset: Dataset) -> DataFrame:
+        """A dataset's received ``files``, shaped like ``csv_uploads``.
+
+        Each may have a header of its own, but must fit a task's memory; see ``export_records``.
+        """
+        return self._texts(files, dataset).selectExpr(
+            "file_no AS upload_id", "load_ts", "dataset", "text AS content"
+        )
+
+    def responses(self, files: DataFrame, dataset: Dataset) -> DataFrame:
+        """A dataset's received ``files``, shaped like ``api_responses`` with status 200."""
+        return self._texts(files, dataset).selectExpr(
+            "file_no AS response_id",
+            "load_ts",
+            "dataset AS endpoint",
+            "200 AS http_status",
+            "text AS body",
+        )
+
+    def export_records(
+        self, files: DataFrame, dataset: Dataset, quoted_line_breaks: bool = True
+    ) -> DataFrame:
+        """The text records in a dataset's received CSV ``files``, which may have any size.
+
+        The files go through Spark's CSV reader, so they must share one header, and an empty cell is
+        null. Without ``quoted_line_breaks`` even a single file is split over many tasks.
+        """
+        read = partial(self.spark.read.csv, self._paths(files, dataset), header=True, escape='"')
+        lines = read(schema=read().schema, enforceSchema=False, multiLine=quoted_line_breaks)
+        header = {name.strip(): f"`{name}`" for name in lines.columns}
+        records = lines.selectExpr(
+            *(f"{header.get(column, 'string(NULL)')} AS {column}" for column in dataset.columns),
+            _NAME_READ,
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS origin",
+        )
+        numbered = number_rows(records, ["file_name", "origin"], "line_no")
+        starts = aggregate(numbered, ["file_name"], "min(line_no) AS first_no")
+        starts = starts.join(_files_of(files, dataset), "file_name")
+        return (
+            lookup(numbered, starts, ["file_name"], fact_key=["line_no"])
+            .selectExpr("*", "file_no AS row_id", "int(line_no - first_no + 1) AS record_no")
+            .select(*ARRIVAL, *dataset.columns)
+        )
+
+    def _listed(self, names: list[str], extension: str) -> DataFrame:
+        present = sorted({*names} & {*matching_paths(self.spark, self.folder, "*")})
+        folders = [literal_path(f"{self.folder}/{name}") for name in present]
+        # A scan would pass over empty files, but the list behind it has them.
+        scan = self.spark.read.load(folders, "binaryFile", pathGlobFilter=f"*.{extension}")
+        paths = [tuple(map(unquote, uri.split("/")[-2:])) for uri in scan.inputFiles()]
+        return self.spark.createDataFrame(paths, "dataset string, file_name string")
+
+    def _paths(self, files: DataFrame, dataset: Dataset) -> list[str]:
+        names = _files_of(files, dataset).select("file_name").collect()
+        return [literal_path(f"{self.folder}/{dataset.name}/{name}") for (name,) in names]
+
+    def _texts(self, files: DataFrame, dataset: Dataset) -> DataFrame:
+        if not (paths := self._paths(files, dataset)):
+            return empty_frame(self.spark, f"{_FILES}, text string")
+        files = _files_of(files, dataset)
+        texts = self.spark.read.load(paths, "binaryFile").selectExpr(
+            _NAME_READ, "make_valid_utf8(CAST(content AS STRING)) AS text"
+        )
+        empty = files.join(texts, "file_name", "left_anti").selectExpr("*", "'' AS text")
+        return lookup(texts, files, ["file_name"], fact_key=None).unionByName(empty)
+
+
+def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
+    return files.where(f"dataset = '{dataset.name}'")

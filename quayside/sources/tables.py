@@ -14,16 +14,16 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.operators.frames import empty_frame
-from quayside.runtime import resolve_path, scratch_folder
+from quayside.runtime import matching_paths, resolve_path, scratch_folder
 
 LOCATION_SETTING = "spark.quayside.tables"
 NAME_SETTING = "spark.quayside.database"
@@ -31,13 +31,14 @@ NAME_SETTING = "spark.quayside.database"
 # A Hive metastore has no type for zoneless timestamps. Unless a table is kept in Spark's own format
 # from the start, it cannot gain such a column later.
 _FORMAT = "USING parquet OPTIONS (skipHiveMetadata 'true')"
+_PARTITIONS_PER_STATEMENT = 500
 
 
 class UnusableTable(Exception):
     """A stored table cannot take the rows that a job means to write."""
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -51,33 +52,40 @@ class BatchFolder:
     """A folder of outputs named ``<number>_<label>``, of which the finished ones count."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self.batches: list[Batch] = []
-        self._last_number = 0
-
-        folder, files = resolve_path(spark, self.path)
-        entries = files.listStatus(folder) if files.exists(folder) else []
-        for name in sorted(entry.getPath().getName() for entry in entries):
+        for mark in matching_paths(spark, self.path, "[0-9]*_*/_SUCCESS"):
+            name = mark.removesuffix("/_SUCCESS")
             number, _, label = name.partition("_")
-            if number.isdigit():
-                self._last_number = int(number)
-                if files.exists(folder.suffix(f"/{name}/_SUCCESS")):
-                    self.batches.append(Batch(int(number), label, f"{self.path}/{name}"))
+            self.batches.append(Batch(int(number), label, f"{self.path}/{name}"))
 
     @property
     def labels(self) -> list[str]:
         return [batch.label for batch in self.batches]
 
-    def write(self, writer: DataFrameWriter, label: str | None = None) -> Batch | None:
+    def after(self, label: str | None) -> list[Batch]:
+        """The batches that followed the one with that label, or all."""
+        return self.batches[self.labels.index(label) + 1 if label else 0 :]
+
+    def write(self, save: Callable[[str], object], label: str | None = None) -> Batch | None:
         """Save to the next folder; do nothing and return None if ``label`` is already finished."""
         if label in self.labels:
             return None
         label = label or f"run-{uuid.uuid4().hex[:12]}"
-        self._last_number += 1
-        batch = Batch(self._last_number, label, f"{self.path}/{self._last_number:09d}_{label}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(batch.path)
-        self.batches.append(batch)
-        return batch
+        number = self.batches[-1].number + 1 if self.batches else 1
+        while self._holds(f"{number:09d}_{label}"):
+            number += 1
+        name = f"{number:09d}_{label}"
+        save(f"{self.path}/{name}")
+        if not self._holds(f"{name}/_SUCCESS"):
+            raise UnusableTable("Tables need an output committer that marks finished jobs")
+        self.batches.append(Batch(number, label, f"{self.path}/{name}"))
+        return self.batches[-1]
+
+    def _holds(self, name: str) -> bool:
+        path, files = resolve_path(self.spark, f"{self.path}/{name}")
+        return files.exists(path)
 
 
 class Database:
@@ -91,7 +99,7 @@ class Database:
         self.name = name or f"quayside_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
         if not spark.catalog.databaseExists(self.name):
             spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}"
+                f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {quoted(self.location)}"
             )
         elif spark.catalog.getDatabase(self.name).locationUri != self.location:
             raise UnusableTable(f"The database {self.name} exists, but not in {self.location}")
@@ -108,6 +116,18 @@ class Database:
             return cls(spark, location, spark.conf.get(NAME_SETTING, None))
         return cls.scratch(spark)
 
+    def claim(self, table: str, source: str) -> None:
+        """Record the source that fills a table, and refuse any other from then on.
+
+        A table's labels say how far it got in its source, and mean nothing for another one.
+        """
+        folder = f"{self.location}/_sources/{table}"
+        if not (claimed := matching_paths(self.spark, folder, "*")):
+            mark, files = resolve_path(self.spark, f"{folder}/{source}")
+            files.createNewFile(mark)
+        elif claimed != [source]:
+            raise UnusableTable(f"{self.name}.{table} is filled from {claimed[0]}, not {source}")
+
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return what is stored."""
         table = SnapshotTable(self, name, rows.schema)
@@ -115,11 +135,19 @@ class Database:
         return table.read()
 
 
-class _Table:
+class Table:
+    """What the kinds of table share: a name in the catalog, a schema and a folder of batches."""
+
     def __init__(
-        self, database: Database, name: str, schema: str | StructType, folder: BatchFolder | None
+        self,
+        database: Database,
+        name: str,
+        schema: str | StructType,
+        folder: BatchFolder | None = None,
     ):
+        self.database = database
         self.spark = database.spark
+        self.short_name = name
         self.name = f"{database.name}.{name}"
         self.location = f"{database.location}/{name}"
         self.folder = folder or BatchFolder(self.spark, self.location)
@@ -130,6 +158,13 @@ class _Table:
         """The labels of the batches applied so far, oldest first."""
         return self.folder.labels
 
+    @property
+    def last_label(self) -> str | None:
+        return next(reversed(self.labels), None)
+
+    def _whole(self) -> DataFrame:
+        return self.spark.table(self.name) if self.labels else empty_frame(self.spark, self.schema)
+
     def _exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -138,9 +173,26 @@ class _Table:
         if not files.mkdirs(folder):
             raise UnusableTable(f"Cannot create {location} for {self.name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {_quoted(location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {quoted(location)}"
         )
 
+    def _create_partitioned(self, column: str, extra_column: str = "", layout: str = "") -> None:
+        columns = ", ".join(filter(None, [self.schema.toDDL(), extra_column]))
+        self._create(f"({columns}) {_FORMAT} PARTITIONED BY ({column}) {layout}", self.location)
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _partitions(self) -> set[str]:
+        """The values of the partition column that the catalog knows."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {name.partition("=")[2] for (name,) in listed}
+
+    def _add_partitions(self, paths: Mapping[str, str]) -> None:
+        added = (f"PARTITION ({value}) LOCATION {quoted(path)}" for value, path in paths.items())
+        for some in batched(added, _PARTITIONS_PER_STATEMENT):
+            self._alter(f"ADD IF NOT EXISTS {' '.join(some)}")
+
     def _add_missing_columns(self) -> None:
         """Extend the stored table to the wanted schema; stored rows read null in new columns."""
         stored = {field.name: field.dataType for field in self.spark.table(self.name).schema}
@@ -149,19 +201,27 @@ class _Table:
             raise UnusableTable(f"{self.name} stores {', '.join(clashes)} with another type")
         missing = StructType([field for field in self.schema if field.name not in stored])
         if missing.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+            self._alter(f"ADD COLUMNS ({missing.toDDL()})")
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.selectExpr(*self.schema.names).to(self.schema).write.format("parquet")
+        return self._shaped(rows).write.format("parquet")
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        self._writer(rows).save(path)
 
-class AppendTable(_Table):
+
+class AppendTable(Table):
     """A table that only grows, by one partition per batch.
 
     Opening it creates it if it is missing, as a clone if ``like`` is given. An existing table gains
     the columns that it lacks, and is refused if a column has another type.
     """
 
+    _layout = ""
+
     def __init__(
         self,
         database: Database,
@@ -173,26 +233,23 @@ class AppendTable(_Table):
     ):
         super().__init__(database, name, schema, folder)
         self._subfolder = subfolder
+        attached: set[str] = set()
         if self._exists():
             self._add_missing_columns()
+            attached = self._partitions()
         elif like:
             self._create(f"LIKE {like.name}", self.location)
         else:
-            columns = f"{self.schema.toDDL()}, batch_no int"
-            self._create(f"({columns}) {_FORMAT} PARTITIONED BY (batch_no)", self.location)
-        self.attach(*self.folder.batches)
+            self._create_partitioned("batch_no", "batch_no int", self._layout)
+        self.attach(*(batch for batch in self.folder.batches if str(batch.number) not in attached))
 
     def attach(self, *batches: Batch) -> None:
-        partitions = " ".join(
-            f"PARTITION (batch_no = {number}) LOCATION {_quoted(path + self._subfolder)}"
-            for number, _, path in batches
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        paths = {f"batch_no = {number}": path + self._subfolder for number, _, path in batches}
+        self._add_partitions(paths)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none of them, unless ``label`` has been applied."""
-        if batch := self.folder.write(self._writer(rows), label):
+        if batch := self.folder.write(partial(self._save, rows), label):
             self.attach(batch)
 
     def read(self, label: str | None = None) -> DataFrame:
@@ -203,10 +260,17 @@ class AppendTable(_Table):
         """The rows that were stored before the batch ``label``."""
         return self._read(list(takewhile(lambda batch: batch.label != label, self.folder.batches)))
 
+    def read_after(self, label: str | None) -> DataFrame:
+        """The rows that were stored after the batch ``label``, or all."""
+        return self._read(self.folder.after(label))
+
     def _read(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._numbered(batches).drop("batch_no")
+
+    def _numbered(self, batches: Sequence[Batch]) -> DataFrame:
         numbers = [batch.number for batch in batches]
         wanted = f"batch_no >= {numbers[0]} AND batch_no <= {numbers[-1]}" if numbers else "false"
-        return self.spark.table(self.name).where(wanted).drop("batch_no")
+        return self.spark.table(self.name).where(wanted)
 
 
 class LayeredTables:
@@ -216,61 +280,80 @@ class LayeredTables:
     """
 
     def __init__(self, database: Database, name: str, schema: str, layers: Sequence[str]):
+        self.database = database
+        self.short_name = name
         self.folder = BatchFolder(database.spark, f"{database.location}/{name}_{layers[0]}")
         self.schema = StructType.fromDDL(schema)
         self.tables: dict[str, AppendTable] = {}
+        self._companions: dict[str, AppendTable] = {}
         for layer in layers:
-            first = self.tables.get(layers[0])
-            self.tables[layer] = AppendTable(
-                database, f"{name}_{layer}", self.schema, first, self.folder, f"/layer={layer}"
-            )
+            self.tables[layer] = self._open(layer, self.schema, self.tables.get(layers[0]))
+
+    def _open(self, layer: str, schema: str | StructType, like: AppendTable | None) -> AppendTable:
+        name = f"{self.short_name}_{layer}"
+        return AppendTable(self.database, name, schema, like, self.folder, f"/layer={layer}")
+
+    def companion(self, layer: str, schema: str) -> AppendTable:
+        """A table of another shape that the same writes fill, from their rows of that ``layer``."""
+        self._companions[layer] = self._open(layer, schema, None)
+        return self._companions[layer]
 
     def __getitem__(self, layer: str) -> AppendTable:
-        return self.tables[layer]
+        return (self.tables | self._companions)[layer]
 
     @property
     def labels(self) -> list[str]:
         return self.folder.labels
 
+    @property
+    def last_label(self) -> str | None:
+        return next(reversed(self.labels), None)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add each row to the table that its ``layer`` names, unless ``label`` has been applied."""
-        layered = StructType([*self.schema]).add("layer", "string")
-        writer = rows.selectExpr(*layered.names).to(layered).write.format("parquet")
-        if batch := self.folder.write(writer.partitionBy("layer"), label):
-            for table in self.tables.values():
+        tables = (self.tables | self._companions).values()
+        fields = {field.name: field for table in tables for field in table.schema}
+        layered = StructType([*fields.values()]).add("layer", "string")
+        writer = rows.selectExpr(*layered.names).to(layered).write.partitionBy("layer")
+        if batch := self.folder.write(writer.parquet, label):
+            for table in tables:
                 table.attach(batch)
 
     def read(self, *layers: str, label: str | None = None) -> DataFrame:
         """The rows of all or the given layers, or of one batch, with ``layer`` as first column."""
+        return self._stacked(layers, lambda table: table.read(label))
+
+    def read_after(self, label: str | None) -> DataFrame:
+        """The rows of all layers that were stored after the batch ``label``, or all."""
+        return self._stacked((), lambda table: table.read_after(label))
+
+    def _stacked(self, layers: Sequence[str], read: Callable[[AppendTable], DataFrame]) -> DataFrame:
         parts = (
-            self[layer].read(label).selectExpr(f"'{layer}' AS layer", "*")
-            for layer in layers or self.tables
+            read(self[layer]).selectExpr(f"'{layer}' AS layer", "*") for layer in layers or self.tables
         )
         return reduce(DataFrame.unionByName, parts)
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(Table):
     """A table that is replaced whole. The previous content stays readable until the switch."""
 
     def __init__(self, database: Database, name: str, schema: str | StructType):
-        super().__init__(database, name, schema, None)
+        super().__init__(database, name, schema)
         if self.folder.batches:
             self._switch_to(self.folder.batches[-1])
 
     def _switch_to(self, batch: Batch) -> None:
         if self._exists():
             self._add_missing_columns()
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(batch.path)}")
+            self._alter(f"SET LOCATION {quoted(batch.path)}")
         else:
             self._create(f"({self.schema.toDDL()}) {_FORMAT}", batch.path)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, which may derive from the table, unless ``label`` has been applied."""
-        if batch := self.folder.write(self._writer(rows), label):
+        if batch := self.folder.write(partial(self._save, rows), label):
             self._switch_to(batch)
 
     def read(self) -> DataFrame:
         """The current content, which is empty before the first ``replace``."""
-        if not self.folder.batches:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.table(self.name)
+        return self._whole()

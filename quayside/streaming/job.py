@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.loads import STREAM_PREFIX
-from quayside.runtime import temporary_results
+from quayside.runtime import default_settings, materialize, temporary_results
 from quayside.sources.tables import Database
 
+# Keys are never forgotten, so the state belongs on disk and not on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that applies each micro-batch to stored tables.
@@ -20,15 +28,13 @@ class StreamJob(ABC):
     lies in the database's folder, because the numbers mean nothing without it.
     """
 
-    output_mode = "append"
-
     def __init__(self, database: Database, name: str):
         self.spark = database.spark
         self.checkpoint = f"{database.location}/_checkpoints/{name}"
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself."""
-        return stream
+        """The part of the job that runs on the stream itself, in update mode, and keeps state."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -42,11 +48,12 @@ class StreamJob(ABC):
         """Start or resume; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the ``result``."""
@@ -55,4 +62,5 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with temporary_results(self.spark):
-            self.apply(batch, f"{STREAM_PREFIX}{number}")
+            # The state advances when the micro-batch is read, so it is read once, also in a replay.
+            self.apply(materialize(batch, "micro-batch"), f"{STREAM_PREFIX}{number}")

@@ -1,26 +1,24 @@
-"""Streams into tables that hold one row per key.
-
-The tables themselves remember the keys, so these jobs keep no state of their own and share their
-logic with the batch loads.
-"""
+"""Streams into tables that hold one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.datasets import AUDIT_COLUMNS, ORDER_ITEMS, PAYMENTS, SESSIONS, Dataset
+from quayside.datasets import ARRIVAL, AUDIT_COLUMNS, ORDER_ITEMS, PAYMENTS, SESSIONS, Dataset
 from quayside.functions.cells import trimmed, typed
 from quayside.functions.keys import all_filled
-from quayside.operators.merges import unseen_rows
+from quayside.operators.frames import aggregate, union_all
 from quayside.operators.normalize import normalize, stamp_load_time
+from quayside.operators.routing import route
 from quayside.plans.loads import unapplied
-from quayside.plans.sessions import add_to_dimension, new_sessions, open_session_dimension
-from quayside.plans.staging import open_stage, stage_batch
-from quayside.runtime import cached, run_all
-from quayside.sources.api_pages import FAILED, response_rows, responses_of
+from quayside.plans.sessions import add_to_dimension, open_session_dimension
+from quayside.plans.staging import open_stage
+from quayside.runtime import run_all
+from quayside.sources.api_pages import FAILED, response_rows
 from quayside.sources.feeds import read_feed, read_responses
 from quayside.sources.tables import AppendTable, Database
 from quayside.streaming.job import StreamJob
+from quayside.streaming.state import backfill, earliest, first_arrivals_once
 
 _QUARANTINE_SCHEMA = (
     "response_id bigint, record_no int, load_ts timestamp_ntz, http_status int, reason string, "
@@ -31,16 +29,49 @@ _QUARANTINE_SCHEMA = (
 class StageStream(StreamJob):
     """Stages a keyed feed continuously, archiving repeats however late they come.
 
-    It can take over from a batch backfill, whose loads it skips.
+    The state holds each key's first two arrivals and the hashes of the second ones. The job can
+    take over from a batch backfill, whose loads it skips.
     """
 
     def __init__(self, database: Database, dataset: Dataset):
         super().__init__(database, f"{dataset.name}_stage")
+        database.claim(f"{dataset.name}_stage", "feed")
         self.dataset = dataset
         self.tables = open_stage(database, dataset)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The typed rows and, once each, the ``news`` of a first copy, second copy or new hash."""
+        key, rows = list(self.dataset.key), normalize(unapplied(stream, self.tables), self.dataset)
+        stored = (
+            old.selectExpr("*", "dv_load_timestamp AS load_ts", "true AS is_stored")
+            for old in backfill(self.tables)
+        )
+        copies = union_all([rows.selectExpr("*", "false AS is_stored"), *stored]).dropna(subset=key)
+        news = (
+            copies.groupBy(key)
+            .agg(earliest([*ARRIVAL, "md5_hash", "is_stored"], 2).alias("copies"))
+            .selectExpr("posexplode(copies) AS (position, copy)")
+            .select("position", "copy.*")
+            .selectExpr(
+                "is_stored",
+                f"""stack(2, position + 1, struct({", ".join(ARRIVAL)}), NULL,
+                          NULL, NULL, IF(position = 1, md5_hash, NULL))
+                    AS (copy_no, arrival, md5_hash)""",
+            )
+            .where("copy_no IS NOT NULL OR md5_hash IS NOT NULL")
+            .dropDuplicates()
+        )
+        return union_all([rows, news.selectExpr("struct(*) AS news")])
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        stage_batch(self.tables, self.dataset, unapplied(batch, self.tables), label)
+        copies = batch.where("news.copy_no IS NOT NULL").select("news.arrival.*", "news.copy_no")
+        hashes = batch.select("news.md5_hash", "news.is_stored").dropna()
+        new_hashes = aggregate(hashes, ["md5_hash"], "bool_or(is_stored) AS old").where("NOT old")
+        rows = batch.where("news IS NULL").drop("news").join(copies, list(ARRIVAL), "left")
+        routed = route(
+            rows.fillna(3, ["copy_no"]), lambda seconds: seconds.join(new_hashes, "md5_hash", "anti")
+        )
+        self.tables.append(stamp_load_time(routed), label)
 
     def result(self) -> DataFrame:
         return self.tables.read("stage", "archive").selectExpr(
@@ -63,23 +94,21 @@ class ApiStream(StreamJob):
         self.quarantine = AppendTable(database, f"{name}_quarantine", _QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return responses_of(stream, self.dataset)
+        rows, dataset = response_rows(stream, self.dataset), self.dataset
+        unseen = first_arrivals_once(normalize(rows, dataset), dataset.key, dataset.payload)
+        unseen = stamp_load_time(unseen).withColumnRenamed("row_id", "response_id")
+        return union_all([unseen, self._rejects(rows).select(self.quarantine.schema.names)])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(response_rows(batch, self.dataset)) as rows:
-            run_all(
-                self.spark,
-                lambda: self.table.append(self._new_records(rows), label),
-                lambda: self.quarantine.append(self._rejects(rows), label),
-            )
+        run_all(
+            self.spark,
+            lambda: self.table.append(batch.where("reason IS NULL"), label),
+            lambda: self.quarantine.append(batch.where("reason IS NOT NULL"), label),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _new_records(self, rows: DataFrame) -> DataFrame:
-        unseen = unseen_rows(normalize(rows, self.dataset), self.table.read(), self.dataset.key)
-        return stamp_load_time(unseen).withColumnRenamed("row_id", "response_id")
-
     def _rejects(self, rows: DataFrame) -> DataFrame:
         kinds = self.dataset.kinds
         has_key = all_filled(typed(trimmed(column), kinds[column]) for column in self.dataset.key)
@@ -98,8 +127,15 @@ class SessionStream(StreamJob):
         super().__init__(database, "dim_sessions")
         self.dimension = open_session_dimension(database)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Stored sessions get null arrival columns, which sort first.
+        stored = (old.select("md5_hash") for old in backfill(self.dimension))
+        sessions = union_all([normalize(stream, SESSIONS), *stored])
+        unseen = first_arrivals_once(sessions, ["md5_hash"], SESSIONS.columns)
+        return stamp_load_time(unseen.where("load_ts IS NOT NULL"))
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        add_to_dimension(self.dimension, new_sessions(batch, self.dimension.read()), label)
+        add_to_dimension(self.dimension, batch, label)
 
     def result(self) -> DataFrame:
         return self.dimension.read().selectExpr(

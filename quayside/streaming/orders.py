@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.datasets import ARRIVAL, FEEDBACK, ORDERS
+from quayside.functions.keys import time_literal
 from quayside.functions.measures import DELAY_DAYS
-from quayside.operators.frames import union_all
-from quayside.operators.joins import lookup, split_by_batch
-from quayside.operators.merges import unseen_rows
+from quayside.operators.frames import aggregate, union_all
+from quayside.operators.joins import lookup
 from quayside.operators.normalize import normalize, trim_cells
 from quayside.operators.ranking import leading_rows
 from quayside.operators.sequences import value_changes
-from quayside.runtime import run_all
 from quayside.sources.feeds import read_feed
-from quayside.sources.tables import AppendTable, Database
+from quayside.sources.tables import AppendTable, Database, SnapshotTable
 from quayside.streaming.job import StreamJob
+from quayside.streaming.state import BATCH_TIME, earliest
 
 
 class StatusLogStream(StreamJob):
-    """Logs an order's first status and every change of it; the case of a status doesn't matter."""
+    """Logs an order's first status and every change of it; the case of a status doesn't matter.
+
+    The state holds an order's first ``REMEMBERED_ROWS`` rows, which for nearly all orders is their
+    whole history. Where the few busier ones stand is kept in a small table. So no micro-batch reads
+    the log, and no task has to follow all rows of one order.
+    """
+
+    REMEMBERED_ROWS = 32
 
     def __init__(self, database: Database):
         super().__init__(database, "order_status_log")
@@ -28,18 +36,43 @@ class StatusLogStream(StreamJob):
             "row_id bigint, load_ts timestamp_ntz"
         )
         self.log = AppendTable(database, "order_status_log", schema)
+        standing = "order_id string, to_status string, change_no int"
+        self.busy = SnapshotTable(database, "order_status_busy", standing)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """The rows, and for each of their orders the statuses remembered from ``earlier`` batches."""
         cells = trim_cells(stream, ORDERS)
-        return cells.selectExpr("order_id", "lower(order_status) AS to_status", *ARRIVAL).dropna()
+        rows = cells.selectExpr("order_id", "lower(order_status) AS to_status", *ARRIVAL).dropna()
+        history = earliest(["batch_time", *ARRIVAL, "to_status"], self.REMEMBERED_ROWS)
+        remembered = (
+            rows.selectExpr("*", BATCH_TIME)
+            .groupBy("order_id")
+            .agg(history.alias("history"), F.max("batch_time").alias("this_batch"))
+            .selectExpr(
+                "order_id",
+                "filter(history, row -> row.batch_time < this_batch).to_status AS earlier",
+                f"size(history) = {self.REMEMBERED_ROWS} AS is_busy",
+            )
+        )
+        return union_all([rows, remembered])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.log.labels:
-            return
-        logged, _ = split_by_batch(self.log.read(), batch, ORDERS.key)
-        latest = leading_rows(logged, ORDERS.key, ["change_no DESC"], 1)
-        changes = value_changes(batch, "order_id", "to_status", latest)
-        self.log.append(changes.withColumnRenamed("previous_value", "from_status"), label)
+        is_whole = f"size(earlier) BETWEEN 1 AND {self.REMEMBERED_ROWS - 1}"
+        latest = self.busy.read().union(
+            batch.where(is_whole).selectExpr(
+                "order_id",
+                "element_at(earlier, -1)",
+                "size(filter(earlier, (status, i) -> NOT status <=> get(earlier, i - 1)))",
+            )
+        )
+        if label not in self.log.labels:
+            rows = batch.where("earlier IS NULL").drop("earlier", "is_busy")
+            changes = value_changes(rows, "order_id", "to_status", latest)
+            self.log.append(changes.withColumnRenamed("previous_value", "from_status"), label)
+        if not batch.where("is_busy").isEmpty():
+            busy = union_all([self.busy.read(), batch.where("is_busy")]).select("order_id")
+            standings = union_all([latest, self.log.read(label)]).join(busy, "order_id", "semi")
+            self.busy.replace(leading_rows(standings, ORDERS.key, ["change_no DESC"], 1), label)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -48,20 +81,18 @@ class StatusLogStream(StreamJob):
 class FeedbackDelayStream(StreamJob):
     """Gives each feedback form its order's delivery delay, as soon as both have arrived.
 
-    Either side may wait without limit, so both wait in narrow tables. The state of a stream-stream
-    join would never be evicted either, and would keep all forms of one order in one partition.
+    The state holds each form and order, and a form looks its order up there. Forms that come before
+    their order wait in a table, since one order may have any number of them. It is read only when
+    an awaited order arrives, and only from the time when the wait for that order began.
     """
 
     def __init__(self, database: Database):
         name = "feedback_delays"
         super().__init__(database, name)
         form = "feedback_id string, order_id string, feedback_score int"
-        order = "user_name string, delay_days int"
-        self.forms = AppendTable(database, f"{name}_forms", f"{form}, load_ts timestamp_ntz")
-        self.orders = AppendTable(
-            database, f"{name}_orders", f"order_id string, {order}, load_ts timestamp_ntz"
-        )
-        self.matches = AppendTable(database, name, f"{form}, {order}, matched_at timestamp_ntz")
+        self.waiting = AppendTable(database, f"{name}_waiting", f"{form}, load_ts timestamp_ntz")
+        match = f"{form}, user_name string, delay_days int, matched_at timestamp_ntz"
+        self.matches = AppendTable(database, name, match)
 
     @staticmethod
     def combine(feedback: DataFrame, orders: DataFrame) -> DataFrame:
@@ -74,29 +105,39 @@ class FeedbackDelayStream(StreamJob):
         )
         return union_all([forms, delays])
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        forms = unseen_rows(batch.where("is_form"), self.forms.read(), FEEDBACK.key)
-        orders = unseen_rows(batch.where("NOT is_form"), self.orders.read(), ORDERS.key)
-        run_all(
-            self.spark,
-            lambda: self.forms.append(forms, label),
-            lambda: self.orders.append(orders, label),
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The first row of each form and order that the micro-batch names."""
+        mentions = stream.selectExpr(
+            "*", BATCH_TIME, "stack(2, true, feedback_id, false, order_id) AS (of_form, id)"
         )
+        row = f"struct(batch_time, {', '.join(stream.columns)})"
+        return aggregate(
+            mentions.where("id IS NOT NULL"),
+            ["of_form", "id"],
+            f"min(IF(is_form = of_form, {row}, NULL)) AS first",
+            "max(batch_time) AS this_batch",
+            "IF(min(batch_time) < max(batch_time), min(load_ts), NULL) AS awaited_since",
+        ).selectExpr("first.*", "first.batch_time = this_batch AS is_new", "awaited_since")
 
-        # A match is new if its form is, or if an older form has been waiting for a new order.
-        new_forms, new_orders = self.forms.read(label), self.orders.read(label)
-        their_orders, _ = split_by_batch(self.orders.read(), new_forms, ORDERS.key)
-        waiting, _ = split_by_batch(self.forms.read_before(label), new_orders, ORDERS.key)
-        matches = self._match(new_forms, their_orders).union(self._match(waiting, new_orders))
+    def apply(self, batch: DataFrame, label: str) -> None:
+        forms = batch.where("is_form AND is_new AND order_id IS NOT NULL")
+        orders, new_orders = batch.where("NOT is_form"), batch.where("NOT is_form AND is_new")
+        paired = self._pair(forms.select(self.waiting.schema.names), orders, "left")
+        self.waiting.append(paired.where("order_load_ts IS NULL"), label)
+
+        matches = paired.where("order_load_ts IS NOT NULL")
+        if since := new_orders.selectExpr("min(awaited_since)").first()[0]:
+            waiting = self.waiting.read_before(label).where(f"load_ts >= {time_literal(since)}")
+            matches = matches.union(self._pair(waiting, new_orders, "inner"))
         self.matches.append(matches, label)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
     @staticmethod
-    def _match(forms: DataFrame, orders: DataFrame) -> DataFrame:
-        orders = orders.withColumnRenamed("load_ts", "order_load_ts")
-        return lookup(forms, orders, ORDERS.key, fact_key=FEEDBACK.key).selectExpr(
+    def _pair(forms: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+        orders = orders.selectExpr("order_id", "user_name", "delay_days", "load_ts AS order_load_ts")
+        return lookup(forms, orders, ORDERS.key, how, fact_key=FEEDBACK.key).selectExpr(
             "*", "greatest(load_ts, order_load_ts) AS matched_at"
         )
 

@@ -1,78 +1,34 @@
-"""Reports that stay current as rows stream in.
-
-A report does not hold the keys behind it, so these jobs keep them in Spark's state store. The work
-of a micro-batch then depends on its own rows and not on the length of the history.
-"""
+"""Reports that stay current as rows stream in."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from quayside.datasets import ARRIVAL, ORDERS, PAYMENTS, Dataset
+from quayside.datasets import ORDERS, PAYMENTS
 from quayside.operators.frames import aggregate
 from quayside.operators.normalize import normalize
 from quayside.reports.payments import with_share
-from quayside.runtime import default_settings
 from quayside.sources.feeds import read_feed
 from quayside.sources.tables import Database, SnapshotTable
 from quayside.streaming.job import StreamJob
-
-# Keys are never forgotten, so the state belongs on disk and not on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def first_arrivals_once(stream: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of each complete key's first row, given once by a stream in update mode.
-
-    ``dropDuplicates`` would keep any one of a key's rows in a micro-batch. An aggregation keeps
-    the earliest, and reduces a hot key before the shuffle. ``current_timestamp`` is the logged time
-    of the micro-batch, the same in a replay, so a key is new as long as it has only one such time.
-    """
-    rows = normalize(stream, dataset).dropna(subset=list(dataset.key))
-    return (
-        aggregate(
-            rows.selectExpr("*", "current_timestamp() AS batch_time"),
-            dataset.key,
-            f"min(struct({', '.join([*ARRIVAL, *columns])})) AS first",
-            "min(batch_time) = max(batch_time) AS is_new",
-        )
-        .where("is_new")
-        .select("first.*")
-    )
+from quayside.streaming.state import first_arrivals_once
 
 
 class RunningTotals(StreamJob):
     """Folds the new rows of each micro-batch into a small stored table of totals."""
 
-    output_mode = "update"
-
     def __init__(self, database: Database, name: str, schema: str):
         super().__init__(database, name)
         self.table = SnapshotTable(database, name, schema)
 
     @abstractmethod
     def fold(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The totals after ``batch``, which must be read exactly once."""
+        """The totals after ``batch``."""
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.table.labels:
-            # The state advances only when the micro-batch is read, so a replay must read it too.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.replace(self.fold(self.table.read(), batch), label)
-
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        with default_settings(self.spark, _STATE_ON_DISK):
-            return super().start(stream, **trigger)
+        self.table.replace(self.fold(self.table.read(), batch), label)
 
 
 class PaymentMixStream(RunningTotals):
@@ -86,7 +42,8 @@ class PaymentMixStream(RunningTotals):
         self.report = SnapshotTable(database, "live_payment_mix", report)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals_once(stream, PAYMENTS, ["payment_type", "payment_installments"])
+        columns = ["payment_type", "payment_installments"]
+        return first_arrivals_once(normalize(stream, PAYMENTS), PAYMENTS.key, columns)
 
     def fold(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         payments = batch.selectExpr(
@@ -118,7 +75,7 @@ class HourlyOrdersStream(RunningTotals):
         super().__init__(database, "live_hourly_orders", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals_once(stream, ORDERS, ["order_date"])
+        return first_arrivals_once(normalize(stream, ORDERS), ORDERS.key, ["order_date"])
 
     def fold(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         orders = batch.selectExpr("window(order_date, '1 hour') AS hour", "load_ts").selectExpr(

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quayside.runtime import SHARED_FOLDER_SETTING, local_session
+from quayside.runtime import local_session
 from quayside.sources.tables import Database
 from tests.dirty_data import write_dirty_data, write_empty_data
 from tests.support import NO_BROADCAST, settings
@@ -14,10 +14,8 @@ from tests.support import NO_BROADCAST, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = local_session(cores=4, memory="6g")
+    session = local_session(4, "6g", shared_folder=str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.datasets import Dataset
 from quayside.functions.keys import time_literal
 from quayside.sources.feeds import RESPONSE_SCHEMA, UPLOAD_SCHEMA, feed_schema
-from quayside.sources.tables import BatchFolder
+from quayside.sources.tables import BatchFolder, Database
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -119,8 +120,8 @@ def stop_at(table: str, finished: bool = False) -> Iterator[None]:
     """Stop when ``table`` is written: midway, or after the files are finished but not published."""
     write = BatchFolder.write
 
-    def write_and_stop(folder: BatchFolder, writer, label=None):
-        batch = write(folder, writer, label)
+    def write_and_stop(folder: BatchFolder, save, label=None):
+        batch = write(folder, save, label)
         if batch and folder.path.endswith(f"/{table}"):
             if not finished:
                 Path(batch.path.removeprefix("file:"), "_SUCCESS").unlink()
@@ -150,3 +151,34 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan that ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Afterwards, the rows that the block's stages ``read`` from files and ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    jobs = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        figures = context.statusStore().lastStageAttempt(stage)
+        work.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+
+
+def assert_same_tables(actual: Database, expected: Database) -> None:
+    """Compare all tables but the bucketed ones, whose batches lie behind an index or a view."""
+
+    def tables(database):
+        listed = database.spark.sql(f"SHOW TABLES IN {database.name}").collect()
+        return {
+            name: database.spark.table(f"{database.name}.{name}").drop("batch_no")
+            for _, name, _ in listed
+            if not name.endswith("_buckets")
+        }
+
+    got, wanted = tables(actual), tables(expected)
+    assert wanted and got.keys() == wanted.keys()
+    for name, rows in wanted.items():
+        assert_rows(got[name], rows)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -57,8 +58,16 @@ def test_preview_rows(spark, data_dir):
         rows = {pick(row, dataset.key): row for row in by_hand.staged(data_dir, dataset)}
         for number, key in enumerate(sorted(rows)[:10], 1):
             audit = pick(rows[key], ["md5_hash", "load_ts"])
-            expected.append((dataset.name, "|".join(map(str, key)), number, *audit))
-    assert_rows(validation.preview_rows(spark, data_dir).drop("record"), expected)
+            record = [(column, _as_json(rows[key][column])) for column in dataset.columns]
+            expected.append((dataset.name, "|".join(map(str, key)), number, *audit, record))
+    shown = validation.preview_rows(spark, data_dir).collect()
+    assert_rows([(*row[:-1], [*json.loads(row.record).items()]) for row in shown], expected)
+
+
+def _as_json(value):
+    if isinstance(value, datetime):
+        return value.isoformat(timespec="milliseconds")
+    return json.dumps(value) if value in (float("inf"), float("-inf")) else value
 
 
 def test_files_to_reports(spark, data_dir):
@@ -147,6 +156,36 @@ def test_feedback_etl(spark, data_dir):
     assert_rows(feedback.feedback_etl(spark, data_dir), by_hand.feedback_load(data_dir))
 
 
+def test_api_to_warehouse(spark, data_dir):
+    def dimension(dataset):
+        if dataset is FEEDBACK:
+            stored = by_hand.feedback_load(data_dir)
+        elif dataset in api_loads.PROMOTIONS:
+            stored = by_hand.incremental_load(data_dir, dataset)
+        else:
+            stored = [("final", *row, "", 0) for row in by_hand.full_load(data_dir, dataset)]
+        names = ["layer", *dataset.columns, "md5_hash", "load_ts"]
+        texts = [dict(zip(names, row, strict=True)) for row in stored if row[0] == "final"]
+        texts.sort(key=lambda row: pick(row, ["load_ts", *dataset.key]))
+        return by_hand.firsts(by_hand.typed(texts, dataset), dataset)
+
+    def by_id(dataset):
+        unknown = dict.fromkeys(dataset.columns)
+        return defaultdict(lambda: unknown, {row[dataset.key[0]]: row for row in dimension(dataset)})
+
+    orders, users, sellers, products = map(by_id, (ORDERS, USERS, SELLERS, PRODUCTS))
+    counts = [Counter(row["order_id"] for row in dimension(each)) for each in (PAYMENTS, FEEDBACK)]
+    result, expected = end_to_end.api_to_warehouse(spark, data_dir), []
+    for item in dimension(ORDER_ITEMS):
+        order = orders[item["order_id"]]
+        row = users[order["user_name"]] | sellers[item["seller_id"]] | products[item["product_id"]]
+        row |= order | item
+        row["order_month"] = row["order_date"] and row["order_date"].date().replace(day=1)
+        row["payment_count"], row["feedback_count"] = (each[row["order_id"]] for each in counts)
+        expected.append(pick(row, result.columns))
+    assert_rows(result, expected)
+
+
 def test_align_to_table(spark, data_dir):
     columns = ["response_id", "record_no", *PRODUCTS.columns]
     expected = [(*pick(row, columns), None, None) for row in _typed_api(data_dir, PRODUCTS)]

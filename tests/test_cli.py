@@ -35,7 +35,7 @@ def run(spark, tmp_path):
         name = f"cli_{uuid.uuid4().hex}"
         where = ["--tables", str(tmp_path / tables), "--database", database or name]
         landing = ["--landing", str(tmp_path / "landing")]
-        source = [] if {"sql", "--data"} & {*arguments} else landing
+        source = [] if {"sql", "report", "--data"} & {*arguments} else landing
         main([*arguments, *where, *source, "--output", str(tmp_path / name)])
         return spark.read.parquet(str(tmp_path / name))
 
@@ -45,6 +45,10 @@ def run(spark, tmp_path):
 def test_reports_are_built_and_the_warehouse_answers_sql_in_another_catalog(run):
     assert_rows(run("build-reports"), [("North", 9.0, 0.0, 100.0)])
     assert_rows(run("sql", "SELECT order_id FROM later.dim_orders", database="later"), [("o1",)])
+    assert_rows(run("report", "orders_by_hour"), [(0, 1)])
+    assert run("report").where("label = 'North'").count() == 3
+    with pytest.raises(UnusableTable):
+        run("report", tables="nowhere")
     with pytest.raises(UnusableTable):
         run("sql", "SELECT 1", database="later", tables="elsewhere")
 
@@ -54,7 +58,8 @@ def test_loads(run, dirty_dir):
     assert_rows(run("load-api", "--datasets", "sellers").select("inserted"), [(1,)])
     assert_rows(run("load-feedback"), [("final", 1), ("archive", 2)])
     assert_rows(run("load-sessions"), [(1, 1)])
-    assert_rows(run("load-feeds", "--datasets", "users", "orders").select("stage_rows"), [(1,)] * 2)
+    again = run("load-feeds", "--split", "--load-time", "2999-01-01", "--datasets", "users", "orders")
+    assert_rows(again.select("stage_rows", "archive_rows"), [(1, 0)] * 2)
     checked = run("load-feeds", "--data", dirty_dir, "--datasets", "products")
     assert_rows(checked.select("dataset", "repeated_keys"), [("products", 0)])
 

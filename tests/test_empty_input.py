@@ -10,6 +10,7 @@ ALWAYS_PRESENT = {
     "avg_installments": 1,
     "delay_score_correlation": 1,
     "revenue_rollup": 1,
+    "reports_from_warehouse": 3,
     "validate_loads": 7,
     "build_dimensions": 42,
     "profile_raw_columns": 60,

@@ -8,11 +8,11 @@ import pytest
 
 from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, SESSIONS, USERS
 from quayside.plans import api_loads, feedback, sessions, staging, upserts
-from quayside.plans.end_to_end import run_files_to_reports
+from quayside.plans.end_to_end import run_api_to_warehouse, run_files_to_reports
 from quayside.queries import named_queries
 from quayside.sources.feeds import read_feed, read_responses, read_uploads
-from quayside.sources.tables import LOCATION_SETTING, Database
-from tests.support import Stopped, as_it_grew, assert_rows, settings, stop_at
+from quayside.sources.tables import LOCATION_SETTING, Database, UnusableTable
+from tests.support import Stopped, as_it_grew, assert_rows, assert_same_tables, settings, stop_at
 
 
 def _feed_of(dataset):
@@ -67,27 +67,13 @@ def _unbroken(spark, data_dir: str, name: str) -> Database:
     return database
 
 
-def _assert_same_tables(actual: Database, expected: Database) -> None:
-    def tables(database):
-        listed = database.spark.sql(f"SHOW TABLES IN {database.name}").collect()
-        return {
-            name: database.spark.table(f"{database.name}.{name}").drop("batch_no")
-            for _, name, _ in listed
-        }
-
-    got, wanted = tables(actual), tables(expected)
-    assert wanted and got.keys() == wanted.keys()
-    for name, rows in wanted.items():
-        assert_rows(got[name], rows)
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_load_by_load_equals_all_at_once(spark, dirty_dir, database, name):
     job, read, _ = JOBS[name]
     source = read(spark, dirty_dir)
     for so_far in [source.limit(0), *as_it_grew(source), source]:
         job(database, so_far)
-    _assert_same_tables(database, _unbroken(spark, dirty_dir, name))
+    assert_same_tables(database, _unbroken(spark, dirty_dir, name))
 
 
 @pytest.mark.parametrize("finished", [False, True], ids=["midway", "unpublished"])
@@ -99,7 +85,7 @@ def test_retries_while_new_loads_arrive(spark, dirty_dir, database, name, finish
         with stop_at(table, finished), pytest.raises(Stopped):
             job(database, so_far)
     job(database, source)
-    _assert_same_tables(database, _unbroken(spark, dirty_dir, name))
+    assert_same_tables(database, _unbroken(spark, dirty_dir, name))
 
 
 @pytest.mark.parametrize(
@@ -113,7 +99,7 @@ def test_a_query_can_be_repeated_on_lasting_tables(spark, dirty_dir, database, n
         with settings(spark, {LOCATION_SETTING: target.location}):
             results.append(named_queries()[name](spark, dirty_dir).collect())
     assert_rows(results[-1], results[0])
-    _assert_same_tables(database, once)
+    assert_same_tables(database, once)
 
 
 def test_a_long_backlog_of_runs_takes_several_passes(spark, dirty_dir, database, monkeypatch):
@@ -121,7 +107,7 @@ def test_a_long_backlog_of_runs_takes_several_passes(spark, dirty_dir, database,
     api_loads.load_endpoint(at_once, ORDER_ITEMS, source)
     monkeypatch.setattr(api_loads, "RUNS_PER_PASS", 2)
     api_loads.load_endpoint(database, ORDER_ITEMS, source)
-    _assert_same_tables(database, at_once)
+    assert_same_tables(database, at_once)
 
 
 def test_files_to_reports_finishes_after_a_stop(spark, dirty_dir, database):
@@ -131,4 +117,24 @@ def test_files_to_reports_finishes_after_a_stop(spark, dirty_dir, database):
         run_files_to_reports(database, source)
     assert not spark.catalog.tableExists(f"{database.name}.fact_sales")
     run_files_to_reports(database, source)
-    _assert_same_tables(database, unbroken)
+    assert_same_tables(database, unbroken)
+
+
+def test_api_to_warehouse_finishes_after_a_stop(spark, dirty_dir, database):
+    sources = read_responses(spark, dirty_dir), read_uploads(spark, dirty_dir)
+    run_api_to_warehouse(unbroken := Database.scratch(spark), *sources)
+    with stop_at("dim_payments"), pytest.raises(Stopped):
+        run_api_to_warehouse(database, *sources)
+    assert not spark.catalog.tableExists(f"{database.name}.fact_sales")
+    run_api_to_warehouse(database, *sources)
+    assert_same_tables(database, unbroken)
+
+
+def test_a_table_refuses_a_second_source(spark, dirty_dir, database):
+    uploads = read_uploads(spark, dirty_dir)
+    staging.stage_uploads(database, uploads, [ORDERS])
+    sessions.stage_session_uploads(database, uploads)
+    with settings(spark, {LOCATION_SETTING: database.location}):
+        for name in ("stage_orders", "sessions_to_dimension", "migrate_stage_schema"):
+            with pytest.raises(UnusableTable, match="filled from uploads"):
+                named_queries()[name](spark, dirty_dir)

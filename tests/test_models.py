@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -14,13 +14,15 @@ import pytest
 from quayside.datasets import FEEDBACK, ORDER_ITEMS, ORDERS, PRODUCTS, SESSIONS, USERS
 from quayside.models import purchase_intent, segments
 from quayside.models.delivery_days import predict_delivery_days
-from quayside.models.demand import forecast_daily_orders
+from quayside.models.demand import forecast, forecast_daily_orders
 from quayside.models.low_scores import predict_low_score
 from quayside.models.recommendations import recommend, recommend_products
 from quayside.operators.normalize import normalize
+from quayside.sources.feeds import read_typed
+from quayside.sources.tables import LOCATION_SETTING
 from tests import by_hand
 from tests.dirty_data import write_dirty_data
-from tests.support import assert_rows, feed, frame
+from tests.support import assert_rows, feed, frame, settings
 
 
 @pytest.fixture(params=["sample", "large", "dirty"])
@@ -71,6 +73,30 @@ def test_a_classifier_that_saw_one_outcome_predicts_it(spark, tmp_path, outcome)
     assert purchase_intent.score(sessions, f"{tmp_path}/model").first().probability == outcome
 
 
+def test_a_classifier_is_fitted_until_its_loss_settles(spark, sample_dir):
+    model = purchase_intent.FEATURES.fit_classifier(read_typed(spark, sample_dir, SESSIONS), "revenue")
+    *_, before, last = losses = model.stages[-1].summary.objectiveHistory
+    assert len(losses) > 16 and before - last < 1e-6 * last
+
+
+def test_the_stored_model_scores_again_and_ignores_the_latest_labels(
+    spark, sample_dir, database, tmp_path
+):
+    sessions = spark.read.parquet(f"{sample_dir}/raw_sessions.parquet")
+    is_latest = f"load_ts = TIMESTAMP_NTZ '{by_hand.latest_load(sample_dir, SESSIONS)}'"
+    relabelled = sessions.selectExpr("* EXCEPT (revenue)", f"IF({is_latest}, '1', revenue) revenue")
+    relabelled.coalesce(1).write.parquet(f"{tmp_path}/raw_sessions.parquet")
+    with settings(spark, {LOCATION_SETTING: database.location}):
+        first, second = (
+            purchase_intent.predict_purchase_intent(spark, folder).drop("revenue").collect()
+            for folder in (sample_dir, str(tmp_path))
+        )
+    assert_rows(second, first)
+    latest = read_typed(spark, sample_dir, SESSIONS).where(is_latest)
+    again = purchase_intent.score(latest, purchase_intent.model_folder(database))
+    assert_rows(again.drop("revenue"), first)
+
+
 def test_predict_low_score(spark, tables):
     data_dir, learnable = tables
     orders = by_hand.staged_by_key(data_dir, ORDERS)
@@ -174,7 +200,7 @@ def test_forecast_daily_orders(spark, tables):
     assert_rows([row[:3] for row in result], [(*cell, daily[cell]) for cell in grid])
     assert all(0 <= row.forecast_orders < math.inf for row in result)
     if learnable:
-        error = sum(abs(actual - forecast) for _, _, actual, forecast in result)
+        error = sum(abs(actual - expected) for _, _, actual, expected in result)
         last_week_error = sum(
             abs(actual - daily[state, first + timedelta(days=(day - first).days % 7 - 7)])
             for state, day, actual, _ in result
@@ -182,6 +208,19 @@ def test_forecast_daily_orders(spark, tables):
         assert error < last_week_error
 
 
+@pytest.mark.parametrize("weeks", [2, 26, 150])
+def test_a_forecast_keeps_level_and_weekly_shape_with_any_history(spark, weeks):
+    monday = date(2024, 1, 1)
+    days = spark.range(-7 * weeks, 0).selectExpr(f"date_add(DATE '{monday}', int(id)) AS order_date")
+    orders = days.selectExpr(
+        "*", "'u' AS user_name", "explode(sequence(1, IF(weekday(order_date) < 5, 100, 20))) order_id"
+    )
+    users = frame(spark, "user_name string, customer_state string", [("u", "North")])
+    result = forecast(orders, users, monday).orderBy("order_day").collect()
+    expected = ([100] * 5 + [20] * 2) * 4
+    assert [row.forecast_orders for row in result] == pytest.approx(expected, rel=0.03)
+
+
 def test_recommend_products(spark, tables):
     data_dir, learnable = tables
     orders, products = (by_hand.staged_by_key(data_dir, each) for each in (ORDERS, PRODUCTS))

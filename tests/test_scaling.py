@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import re
 from random import Random
+from unittest import mock
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.datasets import ORDER_ITEMS, ORDERS, USERS
+from quayside.estimates.hot_keys import hot_values
 from quayside.operators.joins import flag_not_in, lookup, split_by_batch
 from quayside.operators.merges import upsert
-from quayside.operators.routing import route
+from quayside.operators.routing import numbered_rows, route
 from quayside.operators.sequences import number_rows, value_changes
 from quayside.operators.sizing import fits_broadcast
 from quayside.plans.loads import pending_loads
-from quayside.plans.staging import stage_feed
+from quayside.plans.staging import stage_feed, stage_uploads
 from quayside.reports.timing import orders_by_hour
 from quayside.runtime import materialize
-from quayside.sources.csv_files import csv_records
 from quayside.sources.feeds import read_feed, read_uploads
-from tests.support import as_it_grew, assert_rows, frame, plan_of, settings
+from quayside.sources.tables import LayeredTables
+from tests.support import as_it_grew, assert_rows, frame, plan_of, settings, work_done
 
 
 def _largest_task_share(rows) -> float:
@@ -79,9 +81,34 @@ def test_a_report_reads_only_its_columns_and_reduces_before_the_shuffle(spark, s
     assert "md5" not in plan and "Python" not in plan
 
 
-def test_both_sides_of_the_routing_share_one_scan_and_shuffle(spark, dirty_dir):
-    plan = plan_of(route(csv_records(read_uploads(spark, dirty_dir), ORDERS), ORDERS))
-    assert plan.count("FileScan") == 1 and "EqualTo(dataset,orders)" in plan
+def test_an_exploded_side_is_not_broadcast_for_its_small_input(spark):
+    seeds = materialize(spark.range(10), "seeds")
+    exploded = seeds.selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS id")
+    assert fits_broadcast(seeds) and not fits_broadcast(exploded.distinct())
+    assert "Broadcast" not in plan_of(lookup(spark.range(50), exploded, ["id"], fact_key=["id"]))
+
+
+def test_uploads_are_parsed_once_and_their_keys_numbered_once(spark, dirty_dir, database):
+    with mock.patch.object(LayeredTables, "append") as append:
+        append.side_effect = lambda rows, _: plans.append(rows._jdf.queryExecution().optimizedPlan())
+        plans = []
+        stage_uploads(database, read_uploads(spark, dirty_dir), [ORDERS])
+
+    def caches_under(plan):
+        leaves = plan.collectLeaves()
+        return [leaves.apply(n).cacheBuilder() for n in range(leaves.size())]
+
+    numbered, numbered_again = caches_under(plans[0])
+    assert numbered.equals(numbered_again)
+    parsed, parsed_again = caches_under(numbered.cachedPlan().inputPlan().logicalLink().get())
+    assert parsed.equals(parsed_again) and "EqualTo(dataset,orders)" in parsed.cachedPlan().toString()
+
+
+def test_hot_values_are_sketched_in_the_natural_splits(spark):
+    rows = spark.range(0, 6000, 1, 60).selectExpr("string(IF(id % 3 = 0, -1, id)) AS key")
+    with work_done(spark) as work:
+        assert [row.key_value for row in hot_values(rows, ["key"]).collect()] == ["-1"]
+    assert 60 < work["shuffled"] < 120
 
 
 @pytest.mark.parametrize(("hot_key", "kept"), [("'hot'", ["stage", "archive"]), ("NULL", [])])
@@ -94,7 +121,7 @@ def test_routing_is_even_and_exact_under_a_hot_key(spark, like_a_cluster, hot_ke
         *(f"'x' AS {column}" for column in USERS.payload),
     )
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
-        routed = route(records, USERS)
+        routed = route(numbered_rows(records, USERS))
         assert _largest_task_share(routed) < 0.06
         assert routed.count() == 90_000
         of_hot_key = routed.where("row_id % 3 = 0 AND layer != 'dropped'").select("layer", "row_id")

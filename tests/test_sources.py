@@ -1,24 +1,19 @@
-"""CSV files, API pages, landed folders and exports. The broken texts are made up for the tests."""
+"""CSV files, API pages and exports. The broken texts are made up for the tests."""
 
 from __future__ import annotations
 
-import os
-from datetime import UTC, datetime
 from unittest import mock
 
 import pytest
 
-from quayside.datasets import FEEDBACK, ORDERS, PAYMENTS, SELLERS, USERS, Dataset, Kind
+from quayside.datasets import FEEDBACK, ORDERS, PAYMENTS, Dataset, Kind
 from quayside.operators.normalize import align, normalize, stamp_load_time
-from quayside.plans.api_loads import load_endpoint
-from quayside.plans.exports import export_to_database
-from quayside.plans.staging import stage_uploads
+from quayside.plans.exports import export_feedback_json, export_to_database
 from quayside.sources.api_pages import api_records, parse_responses, response_rows
 from quayside.sources.csv_files import csv_records
-from quayside.sources.jdbc import JdbcDatabase
+from quayside.sources.jdbc import JdbcDatabase, TextTooLong
 from quayside.sources.json_files import read_json, write_json
-from quayside.sources.landing import landed_feed, landed_responses, landed_uploads
-from quayside.sources.tables import AppendTable
+from quayside.sources.tables import LOCATION_SETTING, AppendTable
 from tests import by_hand
 from tests.support import assert_rows, feed, frame, responses, settings, uploads
 
@@ -65,6 +60,7 @@ def test_responses_are_classified_strictly(spark):
         '[{"a": 1}]]',
         '[{"a": 1}],[{"a": 2}]',
         '[{"a": 1},]',
+        '[{"a": 1}],[{"end of":"body"}]] junk',
         '[{"a": 1}, null]',
         '[{"a": 1}, 2]',
         '[{"a": 1}, ""]',
@@ -110,62 +106,18 @@ def test_rows_take_names_order_and_types_from_the_stored_table(spark, database):
     assert_rows(aligned, [(1, "x", None, 7)])
 
 
-def _land(folder, name, text, day):
-    path = folder / name
-    path.parent.mkdir(exist_ok=True)
-    path.write_bytes(text.encode())
-    os.utime(path, (0, datetime(2024, 1, day, tzinfo=UTC).timestamp()))
-
-
-def test_landed_csv_files_load_once_each(spark, like_a_cluster, database, tmp_path):
-    _land(tmp_path, "sellers/b.csv", "seller_id,seller_city\ns1,Later", day=1)
-    _land(tmp_path, "sellers/a.csv", "\N{BYTE ORDER MARK}seller_city,seller_id\r\nÉvry,s1", day=1)
-    stage_uploads(database, landed_uploads(spark, str(tmp_path)), [SELLERS])
-    _land(tmp_path, "sellers/0.csv", "seller_id\ns2", day=2)
-    tables = stage_uploads(database, landed_uploads(spark, str(tmp_path)), [SELLERS])[SELLERS]
-    assert_rows(
-        tables.read().select("layer", "seller_id", "seller_city", "dv_load_timestamp"),
-        [
-            ("stage", "s1", "Évry", datetime(2024, 1, 1)),
-            ("archive", "s1", "Later", datetime(2024, 1, 1)),
-            ("stage", "s2", None, datetime(2024, 1, 2)),
-        ],
-    )
-
-
-def test_a_large_export_keeps_its_order_when_it_is_split(spark, like_a_cluster, tmp_path):
-    lines = [f'x,s{number},"a ""b"", c"' for number in range(4000)]
-    header = "\N{BYTE ORDER MARK}note, seller_id ,seller_city"
-    _land(tmp_path, "sellers/old.csv", f"{header}\nx,old", day=1)
-    _land(tmp_path, "sellers/b.csv", "\r\n".join([header, *lines[3000:]]), day=2)
-    _land(tmp_path, "sellers/a.csv", "\n".join([header, *lines[:3000]]), day=2)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
-        records = landed_feed(
-            spark, str(tmp_path), SELLERS, after=datetime(2024, 1, 1), quoted_line_breaks=False
-        )
-    day = datetime(2024, 1, 2)
-    assert_rows(records, [(n + 1, day, f"s{n}", None, 'a "b", c', None, 1) for n in range(4000)])
-
-
-def test_a_large_export_may_have_line_breaks_in_cells(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}seller_id,seller_city\ns1,"a\nb",x\ns2'
-    _land(tmp_path, "sellers/a.csv", text, day=1)
-    records = landed_feed(spark, str(tmp_path), SELLERS)
-    assert_rows(records.select("seller_id", "seller_city"), [("s1", "a\nb"), ("s2", None)])
-
-
-def test_landed_json_files_can_form_one_run(spark, database, tmp_path):
-    _land(tmp_path, "users/1.json", '[{"user_name": "u1"}]', day=1)
-    _land(tmp_path, "users/2.json", '[{"user_name": "u2"}]', day=2)
-    load_ts = datetime(2024, 5, 1)
-    load = load_endpoint(database, USERS, landed_responses(spark, str(tmp_path), load_ts))
-    assert_rows(load.runs.read(), [(load_ts, 2, 2, False)])
-
-
-def test_a_new_json_export_replaces_the_old_one(spark, tmp_path):
-    for form in ("old", "new"):
-        write_json(normalize(feed(spark, FEEDBACK, [(1, form)]), FEEDBACK), FEEDBACK, str(tmp_path))
+def test_a_new_json_export_replaces_the_old_one_at_the_same_path(spark, tmp_path):
+    forms = (normalize(feed(spark, FEEDBACK, [(1, form)]), FEEDBACK) for form in ("old", "new"))
+    assert len({write_json(rows, FEEDBACK, str(tmp_path)) for rows in forms}) == 1
     assert_rows(read_json(spark, FEEDBACK, str(tmp_path)).select("feedback_id"), [("new",)])
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == 1
+
+
+def test_the_feedback_export_lies_with_the_lasting_tables(spark, dirty_dir, database):
+    with settings(spark, {LOCATION_SETTING: database.location}):
+        counts = [export_feedback_json(spark, dirty_dir).count() for _ in range(2)]
+    exported = spark.read.text(f"{database.location}/exports/feedback", recursiveFileLookup=True)
+    assert counts == [exported.count()] * 2
 
 
 def _payments(spark, *orders):
@@ -181,6 +133,13 @@ def test_exporting_again_leaves_one_row_per_exact_key(spark):
     assert_rows(stored.select(*PAYMENTS.columns), expected)
 
 
+def test_an_overlong_key_is_refused_before_any_row_is_written(spark):
+    target = JdbcDatabase.from_settings(spark)
+    with pytest.raises(TextTooLong, match="key"):
+        export_to_database(target, PAYMENTS, _payments(spark, *"abcdef", "😀" * 3000))
+    assert target.read("payments_stage", PAYMENTS.key).isEmpty()
+
+
 def test_an_export_survives_tasks_that_run_again_after_their_commit(spark):
     insert = JdbcDatabase._insert
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from quayside.streaming.loads import ApiStream, SessionStream, StageStream
 from quayside.streaming.orders import FeedbackDelayStream, StatusLogStream
 from quayside.streaming.totals import HourlyOrdersStream, PaymentMixStream
 from tests import by_hand
-from tests.support import as_it_grew, assert_rows, read_table, stop_at
+from tests.support import as_it_grew, assert_rows, read_table, stop_at, work_done
 
 PARTS = 4
 
@@ -109,3 +110,22 @@ def test_failed_responses_and_keyless_records_are_quarantined(spark, dirty_dir,
         if response["endpoint"] == "payments" and by_hand.has_failed(response):
             expected.append((response["response_id"], outcome))
     assert_rows(job.quarantine.read().select("response_id", "reason"), expected)
+
+
+@pytest.mark.parametrize("name", ["stage", "api", "sessions", "feedback delays", "order status"])
+def test_a_micro_batch_reads_no_history(spark, sample_dir, database, tmp_path, name):
+    job, read, _ = JOBS[name]
+    tables = ["api_responses", *(f"raw_{each}" for each in (FEEDBACK, ORDERS, ORDER_ITEMS, SESSIONS))]
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in tables}
+    for table, rows in tables.items():
+        os.makedirs(tmp_path / f"{table}.parquet")
+        pq.write_table(rows, tmp_path / f"{table}.parquet/0.parquet")
+    stored = job(database).drain(read(spark, str(tmp_path))).count()
+    for table, rows in tables.items():
+        if table == "api_responses":
+            rows = rows.filter(pc.field("endpoint") == "payments")
+        repeat = rows[-1:].set_column(0, rows.column_names[0], [[2**62]])
+        pq.write_table(repeat, tmp_path / f"{table}.parquet/1.parquet")
+    with work_done(spark) as work:
+        job(database).drain(read(spark, str(tmp_path)))
+    assert 0 < work["read"] < 50 < stored / 10

@@ -87,7 +87,8 @@ def test_a_location_may_hold_quotes_and_spaces(spark, tmp_path):
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert scratch_folder(spark, "x").startswith(shared)
 
 
 def test_only_results_made_inside_a_block_are_removed_after_it(spark):
