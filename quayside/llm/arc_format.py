@@ -51,7 +51,8 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         content = _read_up_to(stream, length)
         if is_description:
             version = {b"1 ": 1, b"2 ": 2}.get(content[:2])
-        yield ArcRecord(content=content, is_truncated=len(content) < length, skipped=skipped, **fields)
+        is_short = len(content) < length
+        yield ArcRecord(content=content, is_truncated=is_short, skipped=skipped, **fields)
         skipped = 0
 
 

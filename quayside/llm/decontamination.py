@@ -97,7 +97,8 @@ def drop_contaminated(
     rule: LeakRule | None = None,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    return find_leaks(docs, benchmark, retrieval, rule).where("size(leaks) = 0").select("document.*")
+    marked = find_leaks(docs, benchmark, retrieval, rule)
+    return marked.where("size(leaks) = 0").select("document.*")
 
 
 def _term_counts(
@@ -107,7 +108,8 @@ def _term_counts(
     row_bounds = bounds_of(-(-np.diff(bounds) // words))
     known = np.flatnonzero(terms)
     shift = np.repeat(row_bounds[:-1] * words - bounds[:-1], np.diff(known.searchsorted(bounds)))
-    return SparseRows.count((known + shift) // words, terms[known], row_bounds[-1], width), row_bounds
+    rows = (known + shift) // words
+    return SparseRows.count(rows, terms[known], row_bounds[-1], width), row_bounds
 
 
 def _latent_passages(
@@ -199,7 +201,7 @@ def _search(rows: DataFrame, items: Items, retrieval: Retrieval, rule: LeakRule)
             *keys.columns,
             [items.ids[item] for _, item in best],
             [cosine for _, cosine in best.values()],
-            *([found[field] for found, _ in best.values()] for field in range(len(Evidence._fields))),
+            *([getattr(found, name) for found, _ in best.values()] for name in Evidence._fields),
         ]
 
     return map_chunks(encoded, search_passages, _LEAKS, sized_by="terms", size=_CHUNK_BYTES)

@@ -200,4 +200,4 @@ def _block_spread(run_pages: np.ndarray, block_cuts: np.ndarray, run_words: int)
     padded = np.pad(run_pages, run_words - 1)
     word_pages = np.lib.stride_tricks.sliding_window_view(padded, run_words).max(axis=1)
     blocks = np.split(word_pages, block_cuts)
-    return np.array([np.sort(block)[(len(block) - 1) // 2] if len(block) else -1 for block in blocks])
+    return np.array([np.sort(own)[(len(own) - 1) // 2] if len(own) else -1 for own in blocks])

@@ -54,7 +54,8 @@ def build_index(
         members = pa.table({"ids": ids, "vector": _lists(distinct), "leaves": _lists(leaves)})
         forest = pa.table({"tree": np.arange(trees), "planes": _lists(planes.reshape(trees, -1))})
         rows = pa.concat_tables([members, forest], promote_options="default")
-        return pa.table([*(pa.repeat(part, len(rows)) for part in key), *rows.columns], schema=output)
+        keys = (pa.repeat(part, len(rows)) for part in key)
+        return pa.table([*keys, *rows.columns], schema=output)
 
     shards = _dealt(_usable(vectors), f"count(*) * 8 * dimension / {shard_bytes}", "shard")
     return stored(shards.groupBy("dimension", "shard").applyInArrow(grow_forest, _INDEX), "forest")
@@ -115,7 +116,7 @@ def _dealt(rows: DataFrame, wanted_parts: str, name: str) -> DataFrame:
     """Deal the vectors of each length by id into as many parts as the aggregate asks for."""
     counts = stored(aggregate(rows, ["dimension"], f"ceil({wanted_parts}) AS parts"), "parts")
     dealt = lookup(rows, counts, ["dimension"], fact_key=["vec_id"])
-    return dealt.selectExpr("* EXCEPT (parts)", f"pmod(xxhash64('{name}', vec_id), parts) AS {name}")
+    return dealt.selectExpr("*", f"pmod(xxhash64('{name}', vec_id), parts) AS {name}").drop("parts")
 
 
 def _for_each(rows: DataFrame, others: DataFrame, part: str, row_key: list[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
-    """The chain that the folder's labels can train: first ``junk`` (low quality), then ``toxic``."""
+    """The chain that the labels can train: first ``junk`` (low quality), then ``toxic``."""
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality junk", "toxic")
     return fit_chain(read_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
 

@@ -62,7 +62,7 @@ def right_singular_vectors(
     axes within it. Only matrices of ``width`` by ``rank`` are broadcast or collected.
     """
 
-    def total(term: Callable[[SparseRows, np.ndarray], np.ndarray], dense: np.ndarray) -> np.ndarray:
+    def total(term: Callable[..., np.ndarray], dense: np.ndarray) -> np.ndarray:
         shared = rows.sparkSession.sparkContext.broadcast(dense.astype(np.float32))
         result = sum_over_blocks(
             rows, blocks, lambda block: term(block, shared.value), term(local_rows, dense)

@@ -74,7 +74,9 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Mapping[bytes, int]])
             np.ravel(counts),
         ]
 
-    texts = docs.selectExpr("bigint(doc_id)", "string(source)", "string(lang)", f"{VALID_TEXT} text")
+    texts = docs.selectExpr(
+        "bigint(doc_id)", "string(source)", "string(lang)", f"{VALID_TEXT} AS text"
+    )
     return map_chunks(texts, token_counts, _ENTRIES, size=_CHUNK_BYTES)
 
 
@@ -116,10 +118,11 @@ class TokenLedger:
         label = quote(f"batch-{batch_id}", safe="").replace("~", "%7E").replace("%", "~")
         is_new = label not in self._journal.labels
         if is_new:
+            columns = self._journal.schema.names
             if revisions is not None:
-                revisions = stored(revisions.select(*self._journal.schema.names), "revisions")
+                revisions = stored(revisions.select(columns), "revisions")
             parts = [inserts, revisions, self._withdrawn(revisions, deletes)]
-            entries = (part.select(*self._journal.schema.names) for part in parts if part is not None)
+            entries = (part.select(columns) for part in parts if part is not None)
             self._journal.append(union_all(entries), label)
         self._catch_up()
         return is_new
@@ -145,7 +148,8 @@ class TokenLedger:
         if revisions is not None:
             targets.append(revisions.selectExpr("doc_id", "tokenizer", "false AS is_deleted"))
         if deletes is not None:
-            targets.append(deletes.selectExpr("doc_id", "string(NULL) tokenizer", "true is_deleted"))
+            everything = "string(NULL) AS tokenizer", "true AS is_deleted"
+            targets.append(deletes.selectExpr("doc_id", *everything))
         if not targets:
             return empty_frame(self._journal.spark, _ENTRIES)
         wanted = "collect_set(struct(tokenizer)) AS revised", "bool_or(is_deleted) AS is_deleted"

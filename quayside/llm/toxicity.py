@@ -83,7 +83,7 @@ def fit_chain(
     folds: int = 3,
     penalty: float = 0.03,
 ) -> ClassifierChain:
-    """Train on the documents that ``labels`` marks 0 or 1, by ``doc_id``, in columns ``categories``.
+    """Train on the documents whose ``doc_id`` has a 0 or 1 in the ``categories`` of ``labels``.
 
     The sample is the ``max_training_rows`` labelled ids with the smallest hashes, and each model
     uses the ``max_words`` words that tell most about its category; together they bound what is
@@ -105,7 +105,8 @@ def fit_chain(
         scale = np.append(np.zeros(len(words)), np.ones(inputs.width - len(words)))
         scale[words.searchsorted(own["word"].to_numpy().view(np.uint64))] = own["ratio"]
         chosen = (fold != held_out) & ~np.isnan(targets[:, link])
-        return fit_logistic(inputs.take(chosen), targets[chosen, link], scale, features.width, penalty)
+        training = inputs.take(chosen), targets[chosen, link]
+        return fit_logistic(*training, scale, features.width, penalty)
 
     known = np.zeros_like(targets)
     weights = []
@@ -148,7 +149,7 @@ def _examples(
 
 
 def _telling_words(examples: DataFrame, links: int, folds: int, max_words: int) -> pd.DataFrame:
-    """The words of each model, by its ``link`` in the chain and ``held_out`` fold, with a ``ratio``.
+    """Each model's words and their ``ratio``, by its ``link`` in the chain and ``held_out`` fold.
 
     Holding out fold number ``folds``, which no row has, gives the final models.
     """
@@ -167,8 +168,11 @@ def _telling_words(examples: DataFrame, links: int, folds: int, max_words: int)
         f" count_if(fold != {fold} AND targets[{link}] = 0) AS no)"
         for link, fold in models
     )
-    totals = examples.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
-    bags = map_chunks(examples, distinct_words, "fold int, targets array<double>, words array<long>")
+    totals = examples.selectExpr(f"array({tallies}) AS tallies").selectExpr(
+        "inline(tallies) AS (link, held_out, all_yes, all_no)"
+    )
+    schema = "fold int, targets array<double>, words array<long>"
+    bags = map_chunks(examples, distinct_words, schema)
     occurrences = bags.selectExpr("fold", "targets", "explode(words) AS word")
     counts = aggregate(occurrences, ["word"], f"array({tallies}) AS tallies", "count(*) AS texts")
 
@@ -182,7 +186,7 @@ def _telling_words(examples: DataFrame, links: int, folds: int, max_words: int)
     tested = (
         counts.where("texts > 1")
         .selectExpr("word", "inline(tallies)")
-        .join(F.broadcast(totals.toDF("link", "held_out", "all_yes", "all_no")), ["link", "held_out"])
+        .join(F.broadcast(totals), ["link", "held_out"])
         .selectExpr("*", f"2 * ({entropy('all_yes', 'all_no')} - ({split})) AS g")
         .where(f"g > {_SIGNIFICANT}")
     )
@@ -196,7 +200,8 @@ def _features(texts: pa.Array, words: Tokens, vocabulary: pd.Index) -> SparseRow
     lengths = np.maximum(np.diff(words.bounds), 1)
     columns = vocabulary.get_indexer(words.hashes)
     rows = owners(words.bounds)
-    counts = SparseRows.count(rows[columns >= 0], columns[columns >= 0], len(texts), len(vocabulary))
+    is_known = columns >= 0
+    counts = SparseRows.count(rows[is_known], columns[is_known], len(texts), len(vocabulary))
     shares = counts.with_values(np.sqrt(counts.values / lengths[counts.rows]))
 
     data, bounds = flat_bytes(texts)

@@ -86,7 +86,8 @@ def convert_arc_files(
     target = f"{folder_uri(arc_files.sparkSession, folder)}/run-{uuid.uuid4().hex[:12]}"
     paths = _spread(arc_files)
     captures = stored(_captures(paths, min_revisit_bytes, priority_header), "captures")
-    best = "min(struct(priority IS NULL, ~priority, date, record_id, path, number, url)) AS original"
+    precedence = "priority IS NULL, ~priority, date, record_id"
+    best = f"min(struct({precedence}, path, number, url)) AS original"
     originals = aggregate(captures, ["payload_key"], best, "count(*) AS copies").where("copies > 1")
     revisits = (
         lookup(captures, originals, ["payload_key"], fact_key=["path", "number"])
@@ -107,7 +108,9 @@ def convert_arc_files(
 
     # A row here stands for a whole file's work, so the tasks must not be merged for being small.
     tasks = 4 * parallelism(arc_files.sparkSession)
-    files, revisits = (rows.repartition(tasks, "path").groupBy("path") for rows in (paths, revisits))
+    files, revisits = (
+        rows.repartition(tasks, "path").groupBy("path") for rows in (paths, revisits)
+    )
     return stored(files.cogroup(revisits).applyInArrow(write_warc, _CONVERTED), "archives")
 
 

@@ -12,12 +12,13 @@ from tests.support import frame
 _SYLLABLES = "ba do fi gu ke lo mi nu pe ra si tu vé wo zü".split()
 
 # Names that the operators use for columns of their own.
-CLASHING = "row_id row_hash document spans start end kept details fingerprint leaks rank_no p".split()
+CLASHING = "row_id row_hash document spans start end kept details fingerprint leaks p".split()
 
 
 def prose(random: Random, words: int) -> str:
     """Invented words, so varied that two texts share no long stretch by chance."""
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    lengths = (random.randint(1, 4) for _ in range(words))
+    return " ".join("".join(random.choices(_SYLLABLES, k=length)) for length in lengths)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

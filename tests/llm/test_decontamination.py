@@ -56,10 +56,14 @@ def test_copies_and_paraphrases_are_found_and_lookalikes_are_not(spark, block_by
         # A repeated word would lengthen the common subsequence of a reordered item by chance.
         return " ".join([*dict.fromkeys(prose(random, 2 * count).split())][:count])
 
-    items = [(n, without_repeats(random.choice([18, 30, 60])), prose(random, 3)) for n in range(150)]
+    lengths = (random.choice([18, 30, 60]) for _ in range(150))
+    items = [(n, without_repeats(length), prose(random, 3)) for n, length in enumerate(lengths)]
 
     def reworded(words):
-        return [prose(random, random.randint(0, 2)) if at % 4 == 2 else w for at, w in enumerate(words)]
+        return [
+            prose(random, random.randint(0, 2)) if at % 4 == 2 else word
+            for at, word in enumerate(words)
+        ]
 
     def reordered(words):
         third = len(words) // 3

@@ -32,7 +32,7 @@ PAGES = {
     "<body class=sidebar><div class=has-sidebar><p class=cookieNotice>c<p>x": ["x"],
     "<form><div class=menu>m</div><main>x</main>f</form>": ["x"],
     "<p hidden>h<p style='display: none'>h<div role=navigation>n</div>x": ["x"],
-    "<ul><li><a href=/a/>Home</a><li><a href=b>About</a></ul><p>see <a>it</a> here": ["see it here"],
+    "<ul><li><a href=/a/>Home</a><li><a href=b>Shop</a></ul><p>see <a>it</a> here": ["see it here"],
     "<div>other</div><div class=post-content><p>the story</div>": ["the story"],
     f"<p>&#{'9' * 5000};": ["\N{REPLACEMENT CHARACTER}"],
     "<div>" * 50_000 + "deep": ["deep"],

@@ -4,7 +4,6 @@ import struct
 from random import Random
 
 import numpy as np
-import pytest
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
@@ -77,5 +76,5 @@ def test_the_best_total_wins_and_unknown_input_is_marked(spark):
     expected = [([2, 3, 7], True), ([2, 8], False), ([2, 3, 0], False), ([], True)]
     assert_rows(encoded.select("token_ids", "round_trips"), expected)
     ids = [(1, [1, 2, 3, 99, None]), (2, None)]
-    decoded = decode_documents(spark.createDataFrame(ids, "doc_id int, token_ids array<int>"), model)
-    assert_rows(decoded, [(1, "a ⁇  ⁇ "), (2, "")])
+    odd_ids = spark.createDataFrame(ids, "doc_id int, token_ids array<int>")
+    assert_rows(decode_documents(odd_ids, model), [(1, "a ⁇  ⁇ "), (2, "")])

@@ -88,8 +88,8 @@ def test_removal_keeps_the_columns_and_leaves_valid_text(spark):
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").collect()
-    expected = []
-    for doc, spans in zip(docs, _spans_by_brute_force([doc.text for doc in docs], 400), strict=True):
+    expected, repeats = [], _spans_by_brute_force([doc.text for doc in docs], 400)
+    for doc, spans in zip(docs, repeats, strict=True):
         kept = bytearray(text := doc.text.encode())
         for start, end in reversed(spans):
             del kept[start:end]

@@ -32,7 +32,7 @@ def test_a_category_with_few_labels_leans_on_the_earlier_ones(spark, tmp_path):
     insults, threats = ([f"{n}{kind}" for n in range(10, 25)] for kind in ("snarf", "zonk"))
     for number in range(2400):
         insult, threat = (int(random.random() < 0.15) for _ in range(2))
-        words = [prose(random, 25), random.choice(insults) * insult, random.choice(threats) * threat]
+        words = prose(random, 25), random.choice(insults) * insult, random.choice(threats) * threat
         rows.append((number, " ".join(words)))
         labels.append((number, insult, threat, insult | threat if number < 60 else None))
         truth[number] = insult | threat
