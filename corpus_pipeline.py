@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds
-``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns they get.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that
+holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they get.
 """
 
 from __future__ import annotations
