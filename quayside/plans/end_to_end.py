@@ -80,7 +80,8 @@ def run_api_to_warehouse(database: Database, responses: DataFrame, uploads: Data
         elif dataset in PROMOTIONS:
             texts = load_endpoint(database, dataset, responses).promoted["final"].read()
         else:
-            texts = load_endpoint(database, dataset, responses).target.read().select(dataset.columns)
+            full_load = load_endpoint(database, dataset, responses)
+            texts = full_load.target.read().select(dataset.columns)
         return typed_dimension(texts, dataset)
 
     dimensions = write_dimensions(database, run_each(database.spark, load, KEYED))
@@ -91,9 +92,8 @@ def run_api_to_warehouse(database: Database, responses: DataFrame, uploads: Data
         dimensions[child].selectExpr("order_id", f"true AS {child.name}")
         for child in (PAYMENTS, FEEDBACK)
     )
-    counts = aggregate(
-        children, ["order_id"], "count(payments) AS payment_count", "count(feedback) AS feedback_count"
-    )
+    measures = "count(payments) AS payment_count", "count(feedback) AS feedback_count"
+    counts = aggregate(children, ["order_id"], *measures)
     counted = lookup(fact, counts, ["order_id"], "left", fact_key=ORDER_ITEMS.key)
     return counted.fillna(0, ["payment_count", "feedback_count"])
 

@@ -44,7 +44,9 @@ def open_stage(database: Database, dataset: Dataset) -> LayeredTables:
 
 
 @contextmanager
-def routed_batch(tables: LayeredTables, dataset: Dataset, records: DataFrame) -> Iterator[DataFrame]:
+def routed_batch(
+    tables: LayeredTables, dataset: Dataset, records: DataFrame
+) -> Iterator[DataFrame]:
     """Text records as rows with their ``layer``, for the block to append to the tables.
 
     Stored keys and hashes are looked up in bucketed indexes, so only the batch is shuffled.

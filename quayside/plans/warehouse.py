@@ -172,8 +172,8 @@ def refresh_fact(database: Database, tables: Tables) -> DataFrame:
 
     # A row whose order came late leaves the partition without a month.
     moved = "change_type = 'update' AND array_contains(changed_columns, 'order_month')"
-    touched = changes.selectExpr(f"stack(2, order_month, IF({moved}, NULL, order_month))").distinct()
-    if months := [month for (month,) in touched.collect()]:
+    touched = changes.selectExpr(f"stack(2, order_month, IF({moved}, NULL, order_month))")
+    if months := [month for (month,) in touched.distinct().collect()]:
         month = F.col("order_month")
         stored = fact.read().where(month.isin(months) | (month.isNull() & F.lit(None in months)))
         updated = changes.where("change_type = 'update'")

@@ -4,7 +4,7 @@ Spellings that differ only in case, accents or spacing are one name. A name may
 one of its state if the two are equal once at most one letter is dropped from each, which covers a
 missing, doubled, wrong or swapped letter, or if it is that name followed by `` - `` and a remark.
 Either link must pass the same test: the name has to be rare beside its rival, and the rarer the
-further their zip codes lie apart. A missing state matches any, and a missing zip code counts as near.
+further their zip codes lie apart. A missing state or zip code matches any.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def _names(spellings: DataFrame) -> DataFrame:
         _NAME,
         "sum(addresses) AS addresses",
         "min(struct(-addresses, city = upper(city), length(city), state, city)) AS usual",
-    ).selectExpr(*_NAME, "xxhash64(region, name) AS name_id", "addresses", f"{standing} AS standing")
+    ).selectExpr("* EXCEPT (usual)", "xxhash64(region, name) AS name_id", f"{standing} AS standing")
 
 
 def _forms(names: DataFrame) -> DataFrame:
@@ -114,8 +114,12 @@ def _forms(names: DataFrame) -> DataFrame:
     so_far = "OVER (PARTITION BY name_id ORDER BY position)"
     overall = "OVER (PARTITION BY name_id)"
     letters = names.selectExpr(
-        "name_id", "xxhash64(region) AS region_id", "posexplode(split(name, '')) AS (position, letter)"
-    ).selectExpr("*", "xxhash64(letter, position) AS here", "xxhash64(letter, position - 1) AS moved")
+        "name_id",
+        "xxhash64(region) AS region_id",
+        "posexplode(split(name, '')) AS (position, letter)",
+    ).selectExpr(
+        "*", "xxhash64(letter, position) AS here", "xxhash64(letter, position - 1) AS moved"
+    )
     following = ", ".join(f"lead(letter, {ahead}) {so_far}" for ahead in (1, 2, 3))
     hashes = letters.selectExpr(
         "name_id",
@@ -138,15 +142,18 @@ def _links(names: DataFrame) -> DataFrame:
     offers = forms.where("NOT is_stem").selectExpr(
         "name_id AS rival_id", "form", "explode(array(region_id, xxhash64(''))) AS region_id"
     )
-    candidates = forms.join(offers.hint("merge"), ["region_id", "form"]).where("name_id != rival_id")
-    rivals = names.selectExpr("name_id AS rival_id", "struct(standing, addresses, location) AS rival")
+    candidates = forms.join(offers.hint("merge"), ["region_id", "form"])
+    rivals = names.selectExpr(
+        "name_id AS rival_id", "struct(standing, addresses, location) AS rival"
+    )
 
     # 0 up to a distance of 300 between codes of five digits, and 1 from 30,000 on.
     remoteness = "least(log(100, greatest(abs(location - rival.location) / 0.003, 1)), 1)"
     most = f"rival.addresses * power({_REMOTE_SHARE}, {remoteness})"
     established = f"greatest({_ESTABLISHED_ADDRESSES}, {_ESTABLISHED_SHARE} * rival.addresses)"
     passed = (
-        candidates.join(names, "name_id")
+        candidates.where("name_id != rival_id")
+        .join(names, "name_id")
         .join(rivals, "rival_id")
         .where("rival.standing < standing")
         .where(f"addresses <= {most} AND (standing.stateless OR addresses < {established})")
@@ -176,5 +183,5 @@ def write_places(database: Database, users: DataFrame, sellers: DataFrame) -> Da
 
 
 def resolve_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a staged buyer's or seller's city to one place, and store the places."""
+    """Map every spelling of a staged buyer's or seller's city to one place, and store it."""
     return write_places(Database.default(spark), *read_all_staged(spark, data_dir, USERS, SELLERS))

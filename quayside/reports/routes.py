@@ -55,8 +55,9 @@ def busiest(
     origins = lookup(sold, origins, ["seller_id"], fact_key=ORDER_ITEMS.key)
     origins = aggregate(origins, ["order_id"], "collect_set(struct(seller_state)) AS origins")
     destinations = with_buyer(orders, users).select("order_id", "customer_state")
+    labels = f"transform(origins.seller_state, seller_state -> {ROUTE})"
     routes = lookup(origins, destinations, ["order_id"], fact_key=None).selectExpr(
-        f"explode(array_distinct(transform(origins.seller_state, seller_state -> {ROUTE}))) AS route"
+        f"explode(array_distinct({labels})) AS route"
     )
     return (
         aggregate(routes, ["route"], "count(*) AS orders")

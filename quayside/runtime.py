@@ -67,7 +67,8 @@ def publish(spark: SparkSession, folder: str, save: Callable[[str], object]) ->
     """
     folder, version = folder.rstrip("/"), uuid.uuid4().hex[:12]
     written, files = resolve_path(spark, f"{folder}/_unfinished/{version}")
-    current, replaced = (resolve_path(spark, f"{folder}/{name}")[0] for name in ("current", "_replaced"))
+    current, _ = resolve_path(spark, f"{folder}/current")
+    replaced, _ = resolve_path(spark, f"{folder}/_replaced")
     save(written.toString())
     moves = [(written, current)]
     if files.exists(current) and files.mkdirs(replaced):

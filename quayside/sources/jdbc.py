@@ -136,11 +136,12 @@ class JdbcDatabase:
         definitions = {}
         for column in schema:
             kind = column.dataType.simpleString()
-            definitions[column.name] = types["key" if kind == "string" and column.name in key else kind]
+            kind = "key" if kind == "string" and column.name in key else kind
+            definitions[column.name] = types[kind]
         return self._create(table, self._column_list(definitions, key))
 
     def create_like(self, table: str, model: str, key: Sequence[str]) -> bool:
-        """Create a missing table with the columns and key of another; say whether it was missing."""
+        """Create a missing table shaped like another; say whether it was missing."""
         if not (columns := self.columns(model)):
             raise LookupError(f"The database has no table {model}")
         clones = {
@@ -153,7 +154,7 @@ class JdbcDatabase:
     def read(self, table: str, key: Sequence[str]) -> DataFrame:
         """A table, read over several connections in ranges of its first key column."""
         column, quoted = self._quoted(self._stored_name(table, key[0])), self._quoted(table)
-        one_row = "LIMIT {}, 1" if self._dialect == "mysql" else "OFFSET {} ROWS FETCH NEXT ROW ONLY"
+        one_row = {"mysql": "LIMIT {}, 1"}.get(self._dialect, "OFFSET {} ROWS FETCH NEXT ROW ONLY")
         with self._connection() as connection:
 
             def value(query: str) -> object:
@@ -176,14 +177,15 @@ class JdbcDatabase:
         is_derby, limits = self._dialect == "derby", {}
         # Derby counts a character outside the basic plane twice, and stores it in six bytes.
         length = "octet_length(encode({0}, 'UTF-16BE')) DIV 2" if is_derby else "length({0})"
-        for column in self.columns(table):
-            if column.text_length and (name := column.name.lower()) in rows.columns:
+        for name, column in self._shared_columns(table, rows).items():
+            if column.text_length:
                 limits[name] = length.format(f"string({name})"), column.text_length
         if is_derby:
             text = key_text(key)
             size = f"octet_length({text}) + 2 * ({length.format(text)} - length({text}))"
             limits["the key, in bytes,"] = size, _DERBY_KEY_BYTES
-        _, *longest = rows.selectExpr("count(*)", *(f"max({n})" for n, _ in limits.values())).first()
+        maxima = (f"max({size})" for size, _ in limits.values())
+        _, *longest = rows.selectExpr("count(*)", *maxima).first()
         for (name, (_, limit)), size in zip(limits.items(), longest, strict=True):
             if size and size > limit:
                 raise TextTooLong(f"In {table}, {name} may be {limit} long, but a row needs {size}")
@@ -208,8 +210,8 @@ class JdbcDatabase:
         try:
             copies = []
             for table, rows in new_rows.items():
-                columns = [each for each in self.columns(table) if each.name.lower() in rows.columns]
-                self.insert_missing(work[table], rows.select([c.name.lower() for c in columns]), key)
+                columns = self._shared_columns(table, rows)
+                self.insert_missing(work[table], rows.select(*columns), key)
                 copies.append(self._copy_statement(work[table], table, columns))
             self._execute(*copies)
         finally:
@@ -217,11 +219,18 @@ class JdbcDatabase:
                 with _catalog_lock:
                     self._execute(f"DROP TABLE {self._quoted(name)}")
 
-    def _copy_statement(self, source: str, target: str, columns: Sequence[StoredColumn]) -> str:
+    def _shared_columns(self, table: str, rows: DataFrame) -> dict[str, StoredColumn]:
+        """The table's columns that the rows have too, by their name in the rows."""
+        stored = {column.name.lower(): column for column in self.columns(table)}
+        return {name: column for name, column in stored.items() if name in rows.columns}
+
+    def _copy_statement(self, source: str, target: str, columns: Mapping[str, StoredColumn]) -> str:
         # Derby alone does not convert on assignment.
         value = "CAST({} AS {})" if self._dialect == "derby" else "{}"
-        names = ", ".join(self._quoted(column.name) for column in columns)
-        values = ", ".join(value.format(self._quoted(c.name.lower()), c.definition) for c in columns)
+        names = ", ".join(self._quoted(column.name) for column in columns.values())
+        values = ", ".join(
+            value.format(self._quoted(name), column.definition) for name, column in columns.items()
+        )
         source, target = self._quoted(source), self._quoted(target)
         return f"INSERT INTO {target} ({names}) SELECT {values} FROM {source}"
 
@@ -285,8 +294,8 @@ class JdbcDatabase:
         return without_stored(rows, stored, key)
 
     def _insert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Write those of the table's columns that the rows have, in its order and with its types."""
-        options = {"batchsize": str(self.batch_size), "preferTimestampNTZ": "true", **self.properties}
+        """Write those of the table's columns that the rows have, in its order and types."""
+        options = dict(self.properties, batchsize=str(self.batch_size), preferTimestampNTZ="true")
         with _catalog_lock:
             stored = self.spark.read.jdbc(self.url, self._quoted(table), properties=options).dtypes
         shaped = rows.repartition(self.connections, *key).selectExpr(

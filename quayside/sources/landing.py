@@ -30,6 +30,8 @@ _NAME_READ = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 class Landing:
+    """A landing folder, and what a database has received from it."""
+
     def __init__(self, database: Database, folder: str):
         self.database = database
         self.spark = database.spark
@@ -56,10 +58,12 @@ class Landing:
             load_ts = max(load_ts, last_ts + timedelta(microseconds=1)) if last_ts else load_ts
             number = rf"try_cast(regexp_extract(file_name, r'^(-?\d+)\.{extension}$') AS bigint)"
             new = new.selectExpr(
-                "*", f"{time_literal(load_ts)} AS load_ts", f"struct({number} IS NULL, {number}) AS n"
+                "*",
+                f"{time_literal(load_ts)} AS load_ts",
+                f"struct({number} IS NULL, {number}) AS by_number",
             )
             with temporary_results(self.spark):
-                order = ["dataset", "n", "file_name"]
+                order = ["dataset", "by_number", "file_name"]
                 self._received.append(number_rows(new, order, "file_no", after=last_no))
         return self._received.read().where(wanted)
 

@@ -1,4 +1,4 @@
-"""Tables that use Spark's buckets and partitions, so that a small load leaves a large table alone."""
+"""Tables in Spark's buckets and partitions, so that a small load leaves a large table alone."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ class BucketedTable(AppendTable):
         super().__init__(database, name, schema, folder=folder)
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The stored rows, with ``batch_no``, that have a key of the batch. Only those keys move."""
+        """The stored rows, with ``batch_no``, that have a key of the batch. They do not move."""
         keys = batch.select(*self.key).distinct()
         how = "broadcast" if fits_broadcast(keys) else "shuffle_hash"
         return self._numbered(self.folder.batches).join(keys.hint(how), self.key, "left_semi")

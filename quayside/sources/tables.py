@@ -327,9 +327,12 @@ class LayeredTables:
         """The rows of all layers that were stored after the batch ``label``, or all."""
         return self._stacked((), lambda table: table.read_after(label))
 
-    def _stacked(self, layers: Sequence[str], read: Callable[[AppendTable], DataFrame]) -> DataFrame:
+    def _stacked(
+        self, layers: Sequence[str], read: Callable[[AppendTable], DataFrame]
+    ) -> DataFrame:
         parts = (
-            read(self[layer]).selectExpr(f"'{layer}' AS layer", "*") for layer in layers or self.tables
+            read(self[layer]).selectExpr(f"'{layer}' AS layer", "*")
+            for layer in layers or self.tables
         )
         return reduce(DataFrame.unionByName, parts)
 

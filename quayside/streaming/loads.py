@@ -68,9 +68,8 @@ class StageStream(StreamJob):
         hashes = batch.select("news.md5_hash", "news.is_stored").dropna()
         new_hashes = aggregate(hashes, ["md5_hash"], "bool_or(is_stored) AS old").where("NOT old")
         rows = batch.where("news IS NULL").drop("news").join(copies, list(ARRIVAL), "left")
-        routed = route(
-            rows.fillna(3, ["copy_no"]), lambda seconds: seconds.join(new_hashes, "md5_hash", "anti")
-        )
+        rows = rows.fillna(3, ["copy_no"])
+        routed = route(rows, archived=lambda seconds: seconds.join(new_hashes, "md5_hash", "anti"))
         self.tables.append(stamp_load_time(routed), label)
 
     def result(self) -> DataFrame:

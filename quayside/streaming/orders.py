@@ -40,7 +40,7 @@ class StatusLogStream(StreamJob):
         self.busy = SnapshotTable(database, "order_status_busy", standing)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The rows, and for each of their orders the statuses remembered from ``earlier`` batches."""
+        """The rows, and for each of their orders the statuses of ``earlier`` batches."""
         cells = trim_cells(stream, ORDERS)
         rows = cells.selectExpr("order_id", "lower(order_status) AS to_status", *ARRIVAL).dropna()
         history = earliest(["batch_time", *ARRIVAL, "to_status"], self.REMEMBERED_ROWS)
@@ -136,8 +136,8 @@ class FeedbackDelayStream(StreamJob):
 
     @staticmethod
     def _pair(forms: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-        orders = orders.selectExpr("order_id", "user_name", "delay_days", "load_ts AS order_load_ts")
-        return lookup(forms, orders, ORDERS.key, how, fact_key=FEEDBACK.key).selectExpr(
+        known = orders.selectExpr("order_id", "user_name", "delay_days", "load_ts AS order_load_ts")
+        return lookup(forms, known, ORDERS.key, how, fact_key=FEEDBACK.key).selectExpr(
             "*", "greatest(load_ts, order_load_ts) AS matched_at"
         )
 

@@ -24,7 +24,7 @@ BATCH_TIME = "current_timestamp() AS batch_time"
 
 
 def first_arrivals_once(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Key, arrival and ``columns`` of each complete key's first row, in the batch that brings it."""
+    """Key, arrival and ``columns`` of each complete key's first row, given once."""
     return (
         aggregate(
             rows.selectExpr("*", BATCH_TIME),

@@ -122,7 +122,8 @@ def csv_records(data_dir: str, dataset: Dataset) -> Iterator[dict]:
         if upload["dataset"] == dataset.name:
             header, lines = csv_lines(upload["content"])
             for line in lines:
-                yield dict(zip(header, line, strict=False)) | {"load_ts": upload["load_ts"]}
+                origin = {name: upload[name] for name in ("upload_id", "load_ts")}
+                yield dict(zip(header, line, strict=False)) | origin
 
 
 def parse_response(response: dict) -> tuple[str, list[dict]]:

@@ -170,8 +170,8 @@ def test_api_to_warehouse(spark, data_dir):
         return by_hand.firsts(by_hand.typed(texts, dataset), dataset)
 
     def by_id(dataset):
-        unknown = dict.fromkeys(dataset.columns)
-        return defaultdict(lambda: unknown, {row[dataset.key[0]]: row for row in dimension(dataset)})
+        rows = {row[dataset.key[0]]: row for row in dimension(dataset)}
+        return defaultdict(lambda: dict.fromkeys(dataset.columns), rows)
 
     orders, users, sellers, products = map(by_id, (ORDERS, USERS, SELLERS, PRODUCTS))
     counts = [Counter(row["order_id"] for row in dimension(each)) for each in (PAYMENTS, FEEDBACK)]

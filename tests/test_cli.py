@@ -58,7 +58,8 @@ def test_loads(run, dirty_dir):
     assert_rows(run("load-api", "--datasets", "sellers").select("inserted"), [(1,)])
     assert_rows(run("load-feedback"), [("final", 1), ("archive", 2)])
     assert_rows(run("load-sessions"), [(1, 1)])
-    again = run("load-feeds", "--split", "--load-time", "2999-01-01", "--datasets", "users", "orders")
+    later = "--split", "--load-time", "2999-01-01"
+    again = run("load-feeds", *later, "--datasets", "users", "orders")
     assert_rows(again.select("stage_rows", "archive_rows"), [(1, 0)] * 2)
     checked = run("load-feeds", "--data", dirty_dir, "--datasets", "products")
     assert_rows(checked.select("dataset", "repeated_keys"), [("products", 0)])

@@ -81,4 +81,5 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(spark, like_a_cluster,
     warehouse.write_fact(database, first_load)
     elsewhere = Database(spark, database.location, f"{database.name}_again")
     for catalog in (database, elsewhere):
-        assert_rows(warehouse.open_fact(catalog).read().select("order_id"), [("january",), ("late",)])
+        fact = warehouse.open_fact(catalog).read()
+        assert_rows(fact.select("order_id"), [("january",), ("late",)])

@@ -141,7 +141,8 @@ def test_misspellings_of_known_cities_are_resolved_precisely(spark):
             slips = ["", city[at] * 2, "z", city[at].upper()]
             slip = city[:at] + random.choice(slips) + city[at + 1 :]
             written = slip if random.random() < 0.1 else city
-            rows.append((city, f"{number * 240 + random.randrange(60):05d}", written, f"S{number % 5}"))
+            zip_code = f"{number * 240 + random.randrange(60):05d}"
+            rows.append((city, zip_code, written, f"S{number % 5}"))
     users = normalize(feed(spark, USERS, [(1, *row) for row in rows]), USERS)
     mapping = place_mapping(users, normalize(feed(spark, SELLERS, []), SELLERS))
     placed = with_places(users, mapping, "customer", "row_id").collect()

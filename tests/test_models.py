@@ -74,7 +74,8 @@ def test_a_classifier_that_saw_one_outcome_predicts_it(spark, tmp_path, outcome)
 
 
 def test_a_classifier_is_fitted_until_its_loss_settles(spark, sample_dir):
-    model = purchase_intent.FEATURES.fit_classifier(read_typed(spark, sample_dir, SESSIONS), "revenue")
+    sessions = read_typed(spark, sample_dir, SESSIONS)
+    model = purchase_intent.FEATURES.fit_classifier(sessions, "revenue")
     *_, before, last = losses = model.stages[-1].summary.objectiveHistory
     assert len(losses) > 16 and before - last < 1e-6 * last
 
@@ -211,10 +212,9 @@ def test_forecast_daily_orders(spark, tables):
 @pytest.mark.parametrize("weeks", [2, 26, 150])
 def test_a_forecast_keeps_level_and_weekly_shape_with_any_history(spark, weeks):
     monday = date(2024, 1, 1)
-    days = spark.range(-7 * weeks, 0).selectExpr(f"date_add(DATE '{monday}', int(id)) AS order_date")
-    orders = days.selectExpr(
-        "*", "'u' AS user_name", "explode(sequence(1, IF(weekday(order_date) < 5, 100, 20))) order_id"
-    )
+    days = spark.range(-7 * weeks, 0).selectExpr(f"DATE '{monday}' + int(id) AS order_date")
+    per_day = "IF(weekday(order_date) < 5, 100, 20)"
+    orders = days.selectExpr("*", "'u' AS user_name", f"explode(sequence(1, {per_day})) order_id")
     users = frame(spark, "user_name string, customer_state string", [("u", "North")])
     result = forecast(orders, users, monday).orderBy("order_day").collect()
     expected = ([100] * 5 + [20] * 2) * 4

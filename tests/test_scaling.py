@@ -89,9 +89,12 @@ def test_an_exploded_side_is_not_broadcast_for_its_small_input(spark):
 
 
 def test_uploads_are_parsed_once_and_their_keys_numbered_once(spark, dirty_dir, database):
-    with mock.patch.object(LayeredTables, "append") as append:
-        append.side_effect = lambda rows, _: plans.append(rows._jdf.queryExecution().optimizedPlan())
-        plans = []
+    plans = []
+
+    def keep_plan(_tables, rows, _label):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+
+    with mock.patch.object(LayeredTables, "append", keep_plan):
         stage_uploads(database, read_uploads(spark, dirty_dir), [ORDERS])
 
     def caches_under(plan):
@@ -101,7 +104,8 @@ def test_uploads_are_parsed_once_and_their_keys_numbered_once(spark, dirty_dir,
     numbered, numbered_again = caches_under(plans[0])
     assert numbered.equals(numbered_again)
     parsed, parsed_again = caches_under(numbered.cachedPlan().inputPlan().logicalLink().get())
-    assert parsed.equals(parsed_again) and "EqualTo(dataset,orders)" in parsed.cachedPlan().toString()
+    assert parsed.equals(parsed_again)
+    assert "EqualTo(dataset,orders)" in parsed.cachedPlan().toString()
 
 
 def test_hot_values_are_sketched_in_the_natural_splits(spark):

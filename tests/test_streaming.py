@@ -115,7 +115,8 @@ def test_failed_responses_and_keyless_records_are_quarantined(spark, dirty_dir,
 @pytest.mark.parametrize("name", ["stage", "api", "sessions", "feedback delays", "order status"])
 def test_a_micro_batch_reads_no_history(spark, sample_dir, database, tmp_path, name):
     job, read, _ = JOBS[name]
-    tables = ["api_responses", *(f"raw_{each}" for each in (FEEDBACK, ORDERS, ORDER_ITEMS, SESSIONS))]
+    feeds = (f"raw_{dataset}" for dataset in (FEEDBACK, ORDERS, ORDER_ITEMS, SESSIONS))
+    tables = ["api_responses", *feeds]
     tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in tables}
     for table, rows in tables.items():
         os.makedirs(tmp_path / f"{table}.parquet")

@@ -50,7 +50,7 @@ FEEDS = {
         (1, "f2", "o1", "1", "", "2024-01-20"),
         (1, "f3", "o2", "5"),
     ],
-    "sessions": [(1, pages, *[""] * 16, bought) for pages, bought in ("11", "11", "20", "30", "4?")],
+    "sessions": [(1, pages, *[""] * 16, paid) for pages, paid in ("11", "11", "20", "30", "4?")],
 }
 
 
