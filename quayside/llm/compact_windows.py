@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from quayside.llm.arrays import ranges, sliding_argmin, starts_group
+from quayside.llm.arrays import mix, ranges, sliding_argmin, starts_group
 
 
 def compact_windows(
@@ -41,6 +41,35 @@ def compact_windows(
     return text, first, centres, last
 
 
+def signature_groups(
+    tokens: np.ndarray, bounds: np.ndarray, width: int, functions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, signature, first and last token of the groups of subsequences with one signature.
+
+    The windows of the numbered hash ``functions`` are joined where they hold a common subsequence
+    of ``width`` tokens. Its signature is made of its two outermost min-hash tokens, which ask the
+    most of a match. If these lie within a sixth of the width, the token at that distance stands in
+    for the second, so that a common phrase is never enough.
+    """
+    trees = []
+    for factor in mix(functions.astype(np.uint64) + 1) | 1:
+        windows = compact_windows((tokens * factor >> 32).astype(np.uint32), bounds, width)
+        _, first, centre, _ = windows
+        trees.append((np.maximum(first, centre - width + 1), np.array(windows)))
+
+    # Each tree's windows tile the starts of those subsequences, so the join is a merge.
+    begins = np.sort(np.concatenate([own for own, _ in trees]))
+    joined = [windows.take(own.searchsorted(begins, "right") - 1, axis=1) for own, windows in trees]
+    (text, *_), first, centres, last = np.stack(joined, axis=1)
+    left = centres.min(axis=0)
+    right = np.clip(left + width // 6, centres.max(axis=0), bounds[text + 1] - 1)
+    signature = mix(tokens[left] + factor) ^ tokens[right]
+
+    firsts = np.flatnonzero(starts_group(text, signature))
+    first = np.minimum.reduceat(first.max(axis=0), firsts)
+    return text[firsts], signature[firsts], first, np.maximum.reduceat(last.min(axis=0), firsts)
+
+
 def _next_lower(heights: np.ndarray, slots: np.ndarray, step: int) -> np.ndarray:
     """For each slot, the nearest lower one in the direction of ``step``, by pointer jumping."""
     pointers = np.arange(len(heights)) + step

@@ -2,19 +2,20 @@
 
 1. For each hash function, a text's word shingles yield their compact windows, which stand for the
    min-hashes of all its long subsequences.
-2. Windows whose min-hash is unique in the corpus are left out. Each of the others is matched with
-   the earliest window of the same min-hash, so a passage in n documents makes n matches, not n²,
-   and is traced to the copy that stays.
-3. An interval join over the matches between two documents finds the places where the windows of
-   enough hash functions hold a common subsequence, on both sides.
-4. Only those places are cut out of the texts and verified by their exact Jaccard similarity.
+2. An interval join of the windows across each band of hash functions groups the subsequences that
+   share a signature. One min-hash would not do: in a large corpus most shingles occur elsewhere.
+3. Groups whose signature is unique are left out. Each of the others is matched with the earliest
+   group of that signature, so a passage in n documents makes n matches, not n², and is traced to
+   the copy that stays.
+4. The matches between two documents are merged into stretches. Only those are cut out of the texts
+   and verified by their exact Jaccard similarity.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,59 +23,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounds_of, group_bounds, is_repeated, mix, starts_group
-from quayside.llm.compact_windows import compact_windows
+from quayside.llm.arrays import bounds_of, group_bounds, is_repeated, starts_group
+from quayside.llm.compact_windows import signature_groups
 from quayside.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, cut_documents, keyed, with_spans
 from quayside.llm.tasks import Columns, chunks_of, map_chunks, stored
 from quayside.llm.text import cut_bytes, flat_bytes, words_of
 from quayside.operators.frames import aggregate
 from quayside.operators.joins import lookup
 
-# Places are byte offsets: where the window starts, where its centre starts, and where it ends.
-_WINDOW = np.dtype(
-    [(name, "<i8") for name in (*ROW_KEY, "min_hash")]
-    + [(name, "<i4") for name in ("start", "centre", "end")]
+# Half of the row hash is enough to tell apart rows that share an id.
+_TAG = "int(shiftright(row_hash, 32)) AS tag"
+_GROUP = np.dtype(
+    [("row_id", "<i8"), ("tag", "<i4"), ("signature", "<i8"), ("start", "<i4"), ("end", "<i4")]
 )
-_WINDOW_SCHEMA = f"{ROW_KEY_SCHEMA}, min_hash long, start int, centre int, end int"
-_SOURCE_KEY = ["source_id", "source_hash"]
-_PAIR_SCHEMA = f"{ROW_KEY_SCHEMA}, source_id long, source_hash long"
+_GROUP_SCHEMA = "row_id long, tag int, signature long, start int, end int"
+_PAIR = ["row_id", "tag", "source_id", "source_tag"]
+_PLACES = "start int, end int, source_start int, source_end int"
 
-# The lowest bits of a min-hash name its hash function.
-_FUNCTION_BITS = 6
-_BUCKET_WINDOWS = 2**19
+_BUCKET_GROUPS = 2**17
 _PACKED_TEXT_BYTES = 2**23
-_MISS_RATE = 0.01
+# Stretches are cut out with this many bytes more, to tell whether they begin or end within a word.
+_MARGIN = 4
 
 
 @dataclass(frozen=True)
 class PassageRule:
-    """Passages of at least ``min_words`` words match if their shingle sets are this similar."""
+    """Passages of at least ``min_words`` words match if their shingle sets are this similar.
+
+    Exact copies always share a signature. With the default ``bands`` of ``band_hashes`` hash
+    functions, so do about 95% of the shortest, least similar matches, and nearly all longer ones.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    hash_functions: int = 8
+    bands: int = 4
+    band_hashes: int = 3
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.min_words or not 0 < self.similarity <= 1:
             raise ValueError("A shingle must fit in a passage, and the similarity be in (0, 1]")
-        if not 1 <= self.hash_functions <= 2**_FUNCTION_BITS:
-            raise ValueError(f"There can be 1 to {2**_FUNCTION_BITS} hash functions")
+        if min(self.bands, self.band_hashes) < 1:
+            raise ValueError("There must be a band with a hash function")
 
     @property
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
-    @property
-    def min_collisions(self) -> int:
-        """As many equal min-hashes as 99% of the shortest, least similar matches still have."""
-        count, hit, missed = self.hash_functions, self.similarity, 0.0
-        for hits in range(count):
-            missed += math.comb(count, hits) * hit**hits * (1 - hit) ** (count - hits)
-            if missed > _MISS_RATE:
-                return max(hits, 1)
-        return count
-
 
 def find_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``text``, ``document``, ``passages`` and ``spans``.
@@ -90,8 +85,8 @@ def find_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Data
     rule = rule or PassageRule()
     rows = keyed(docs)
     texts = rows.select(*ROW_KEY, "text")
-    windows = stored(_shared_windows(texts, rule), "windows")
-    candidates = stored(_candidates(windows, rule), "candidates")
+    groups = stored(_shared_groups(texts, rule), "signatures")
+    candidates = stored(_candidates(groups), "candidates")
     found = stored(_verified(candidates, texts, rule), "passages")
     passage = f"""struct(start, end, nullif(source_id, {2**63 - 1}) AS source_id,
                          source_start, source_end, similarity)"""
@@ -105,169 +100,132 @@ def remove_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Da
     return cut_documents(find_near_passages(docs, rule))
 
 
-def _windows_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
+def _groups_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     shingles = words_of(chunk["text"]).shingles(rule.shingle_words)
-    factors = mix(np.arange(1, rule.hash_functions + 1, dtype=np.uint64)) | 1
-    for function, factor in enumerate(factors):
-        hashes = (shingles.hashes * factor >> 32).astype(np.uint32)
-        text, first, centre, last = compact_windows(hashes, shingles.bounds, rule.min_shingles)
-        min_hash = (shingles.hashes[centre] << _FUNCTION_BITS | function).view(np.int64)
-        places = shingles.starts[first], shingles.starts[centre], shingles.ends[last]
-        keys = (chunk[name].to_numpy()[text] for name in ROW_KEY)
-        yield np.rec.fromarrays([*keys, min_hash, *places], dtype=_WINDOW)
+    for band in np.arange(rule.bands * rule.band_hashes).reshape(rule.bands, -1):
+        text, signature, first, last = signature_groups(
+            shingles.hashes, shingles.bounds, rule.min_shingles, band
+        )
+        keys = (chunk[name].to_numpy()[text] for name in ("row_id", "tag"))
+        places = shingles.starts[first], shingles.ends[last]
+        yield np.rec.fromarrays([*keys, signature.view(np.int64), *places], dtype=_GROUP)
 
 
-def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose min-hash another window has too.
+def _shared_groups(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The groups of subsequences whose signature another group has too.
 
-    There is a window for about every third word, so they travel packed, in buckets by min-hash.
-    A chunk sends only one window of a min-hash there, and says whether it has more. Those others
+    There is a group for about every second word, so they travel packed, in buckets by signature.
+    A chunk sends only one group of a signature there, and says whether it has more. Those others
     are known to be shared and may go to any bucket, so a frequent passage crowds none.
     """
     spaces = "octet_length(text) - octet_length(replace(text, ' '))"
     words = texts.selectExpr(f"sum(greatest({spaces}, octet_length(text) / 8))").first()[0] or 0
-    buckets = 1 + int(words * 2 * rule.hash_functions / (rule.min_shingles + 1) / _BUCKET_WINDOWS)
+    expected = words * 2 * rule.bands * rule.band_hashes / (rule.min_shingles + 1)
+    buckets = 1 + int(expected / _BUCKET_GROUPS)
 
-    def pack_windows(chunk: pa.RecordBatch) -> Columns:
+    def pack_groups(chunk: pa.RecordBatch) -> Columns:
         parts = (chunk[part] for part in chunks_of(chunk["text"]))
-        windows = np.concatenate([found for part in parts for found in _windows_of(part, rule)])
-        min_hashes = pd.Index(windows["min_hash"].copy())
-        anywhere = windows["row_hash"] + np.arange(len(windows))
-        target = np.where(min_hashes.duplicated(), anywhere, windows["min_hash"] >> _FUNCTION_BITS)
-        packet = target % buckets * 2 + min_hashes.duplicated(keep=False)
-        order = np.sort(packet << 32 | np.arange(len(windows))) & 0xFFFFFFFF
+        groups = np.concatenate([found for part in parts for found in _groups_of(part, rule)])
+        signatures = groups["signature"].copy()
+        number, _ = pd.factorize(signatures)
+        is_first = starts_group(np.maximum.accumulate(number))
+        target = signatures + np.arange(len(groups)) * ~is_first
+        packet = target % buckets * 2 + (np.bincount(number)[number] > 1)
+        order = np.sort(packet << 32 | np.arange(len(groups))) & 0xFFFFFFFF
         bounds = group_bounds(starts_group(packet[order]))
-        packed = cut_bytes(windows.take(order).view(np.uint8), bounds * _WINDOW.itemsize)
+        packed = cut_bytes(groups.take(order).view(np.uint8), bounds * _GROUP.itemsize)
         packet = packet[order[bounds[:-1]]]
         return [packet // 2, packet % 2 == 1, packed.cast(pa.binary())]
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(bucket["windows"].combine_chunks())
-        windows = data.view(_WINDOW)
-        is_shared = np.repeat(bucket["is_shared"].to_numpy(), np.diff(bounds) // _WINDOW.itemsize)
-        windows = windows[is_shared | is_repeated(windows["min_hash"].copy())]
-        return pa.table({name: windows[name].copy() for name in _WINDOW.names})
+        data, bounds = flat_bytes(bucket["groups"].combine_chunks())
+        groups = data.view(_GROUP)
+        is_shared = np.repeat(bucket["is_shared"].to_numpy(), np.diff(bounds) // _GROUP.itemsize)
+        groups = groups[is_shared | is_repeated(groups["signature"].copy())]
+        return pa.table({name: groups[name].copy() for name in _GROUP.names})
 
-    schema = "bucket long, is_shared boolean, windows binary"
-    packets = map_chunks(texts, pack_windows, schema, size=_PACKED_TEXT_BYTES)
-    return packets.groupBy("bucket").applyInArrow(keep_shared, _WINDOW_SCHEMA)
+    schema = "bucket long, is_shared boolean, groups binary"
+    packets = map_chunks(texts.selectExpr("*", _TAG), pack_groups, schema, size=_PACKED_TEXT_BYTES)
+    return packets.groupBy("bucket").applyInArrow(keep_shared, _GROUP_SCHEMA)
 
 
-def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
+def _candidates(groups: DataFrame) -> DataFrame:
     """Pairs of a stretch of a document and one of an earlier source that may hold a match."""
-    earliest = "min(struct(row_id, row_hash, centre, start, end)) AS source"
-    sources = aggregate(windows, ["min_hash"], earliest)
+    sources = aggregate(groups, ["signature"], "min(struct(row_id, tag, start, end)) AS source")
     matches = (
-        lookup(windows, sources, ["min_hash"], fact_key=[*ROW_KEY, "centre"])
-        .where("row_id != source.row_id OR row_hash != source.row_hash")
-        .selectExpr(
-            *ROW_KEY,
-            "source.row_id AS source_id",
-            "source.row_hash AS source_hash",
-            f"""struct(centre, start, end, source.centre AS source_centre,
-                       source.start AS source_start, source.end AS source_end,
-                       int(min_hash & {2**_FUNCTION_BITS - 1}) AS function) AS match""",
-        )
+        lookup(groups, sources, ["signature"], fact_key=["row_id", "tag", "start"])
+        .where("row_id != source.row_id OR tag != source.tag")
+        .selectExpr("*", "source.row_id AS source_id", "source.tag AS source_tag")
     )
-    # A pair has no more matches than its later document has windows.
-    pairs = aggregate(matches, [*ROW_KEY, *_SOURCE_KEY], "sort_array(collect_set(match)) AS matches")
-
-    def join_intervals(chunk: pa.RecordBatch) -> Columns:
-        pair, *stretches = _joined_stretches(chunk["matches"], rule.min_collisions)
-        return [*chunk.select([*ROW_KEY, *_SOURCE_KEY]).take(pair).columns, *stretches]
-
-    schema = f"{_PAIR_SCHEMA}, start int, end int, source_start int, source_end int"
-    pairs = pairs.where(F.size("matches") >= rule.min_collisions)
-    return map_chunks(pairs, join_intervals, schema, sized_by="matches", size=2**17)
-
-
-def _joined_stretches(lists: pa.ListArray, min_collisions: int) -> list[np.ndarray]:
-    """Pair, start, end, source start and source end of the places where enough windows meet.
+    # A pair has no more matches than its later document has groups.
+    places = "struct(start, end, source.start AS source_start, source.end AS source_end)"
+    pairs = aggregate(matches, _PAIR, f"collect_set({places}) AS matches")
+
+    def merge_matches(chunk: pa.RecordBatch) -> Columns:
+        pair = np.repeat(np.arange(len(chunk)), chunk["matches"].value_lengths())
+        columns = [column.to_numpy() for column in chunk["matches"].flatten().flatten()]
+        order = np.argsort(pair << 32 | columns[0])
+        start, end, source_start, source_end = (column[order] for column in columns)
+        reached = np.maximum.accumulate(np.append(-1, pair << 32 | end))[:-1]
+        firsts = np.flatnonzero(pair << 32 | start > reached)
+        return [
+            *chunk.select(_PAIR).take(pair[firsts]).columns,
+            start[firsts],
+            np.maximum.reduceat(end, firsts),
+            np.minimum.reduceat(source_start, firsts),
+            np.maximum.reduceat(source_end, firsts),
+        ]
 
-    Two windows hold a common subsequence if each contains the other's centre.
-    """
-    pair = np.repeat(np.arange(len(lists)), lists.value_lengths())
-    fields = [field.to_numpy().astype(np.int64) for field in lists.flatten().flatten()]
-    centre, start, end, source_centre, source_start, source_end, function = fields
-
-    def contains(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        here, there = centre[other], source_centre[other]
-        in_source = (source_start[one] <= there) & (there < source_end[one])
-        return (start[one] <= here) & (here < end[one]) & in_source
-
-    own_function = np.uint64(1) << function.astype(np.uint64)
-    functions = own_function.copy()
-    for step in (-1, 1):
-        one = other = np.arange(len(pair))
-        while len(one):
-            other = other + step
-            one, other = (slots[(other >= 0) & (other < len(pair))] for slots in (one, other))
-            in_reach = (start[one] <= centre[other]) & (centre[other] < end[one])
-            is_short = np.bitwise_count(functions[one]) < min_collisions
-            goes_on = (pair[one] == pair[other]) & in_reach & is_short
-            one, other = one[goes_on], other[goes_on]
-            functions[one] |= own_function[other] * (contains(one, other) & contains(other, one))
-
-    # What both windows of a match cover, when their centres are laid over each other.
-    before = np.minimum(centre - start, source_centre - source_start)
-    behind = np.minimum(end - centre, source_end - source_centre)
-    chosen = np.flatnonzero(np.bitwise_count(functions) >= min_collisions)
-    chosen = chosen[np.argsort((pair << 32 | centre - before)[chosen])]
-    pair, centre, source_centre, before, behind = (
-        column[chosen] for column in (pair, centre, source_centre, before, behind)
-    )
-    reached = np.maximum.accumulate(np.append(-1, pair << 32 | centre + behind))[:-1]
-    firsts = np.flatnonzero(pair << 32 | centre - before > reached)
-    return [
-        pair[firsts],
-        np.minimum.reduceat(centre - before, firsts),
-        np.maximum.reduceat(centre + behind, firsts),
-        np.minimum.reduceat(source_centre - before, firsts),
-        np.maximum.reduceat(source_centre + behind, firsts),
-    ]
+    schema = f"row_id long, tag int, source_id long, source_tag int, {_PLACES}"
+    return map_chunks(pairs, merge_matches, schema, sized_by="matches")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    texts = texts.dropDuplicates(ROW_KEY)
+    texts = texts.selectExpr("*", _TAG).dropDuplicates(["row_id", "tag"])
 
     def with_stretch(pairs: DataFrame, key: list[str], side: str) -> DataFrame:
-        stretch = f"substring(binary(text), {side}start + 1, {side}end - {side}start)"
-        joined = lookup(pairs, texts.toDF(*key, "text"), key, fact_key=candidates.columns)
+        origin = f"greatest({side}start - {_MARGIN}, 0)"
+        stretch = f"substring(binary(text), {origin} + 1, {side}end + {_MARGIN} - {origin})"
+        named = texts.toDF(key[0], f"{side}row_hash", "text", key[1])
+        joined = lookup(pairs, named, key, fact_key=candidates.columns)
         return joined.selectExpr("* EXCEPT (text)", f"{stretch} AS {side}stretch")
 
     def verify_passages(chunk: pa.RecordBatch) -> Columns:
-        own, source = (
-            words_of(_as_text(chunk[name])).shingles(rule.shingle_words)
-            for name in ("stretch", "source_stretch")
-        )
-        sides = (np.split(side.hashes, side.bounds[1:-1]) for side in (own, source))
+        keys = zip(*chunk.select([*ROW_KEY, "source_id"]).to_pydict().values(), strict=True)
+        sides = (_shingled(chunk, side, rule.shingle_words) for side in ("", "source_"))
         found = [
-            (row, *match)
-            for row, stretches in enumerate(zip(*sides, strict=True))
-            for match in similar_ranges(*stretches, rule)
-        ]
-        table = np.array(found, np.float64).reshape(-1, 6)
-        row, first, behind, source_first, source_behind = table[:, :5].astype(np.int64).T
-        start, source_start = (chunk[name].to_numpy()[row] for name in ("start", "source_start"))
-        return [
-            *chunk.select([*ROW_KEY, *_SOURCE_KEY]).take(row).columns,
-            start + own.starts[own.bounds[row] + first],
-            start + own.ends[own.bounds[row] + behind - 1],
-            source_start + source.starts[source.bounds[row] + source_first],
-            source_start + source.ends[source.bounds[row] + source_behind - 1],
-            table[:, 5].copy(),
+            (*key, *own.span(*ranges[:2]), *source.span(*ranges[2:]), similarity)
+            for key, own, source in zip(keys, *sides, strict=True)
+            for *ranges, similarity in similar_ranges(own.hashes, source.hashes, rule)
         ]
+        return [[row[column] for row in found] for column in range(len(schema.split(",")))]
 
-    pairs = with_stretch(with_stretch(candidates, _SOURCE_KEY, "source_"), ROW_KEY, "")
-    places = "start int, end int, source_start int, source_end int"
-    schema = f"{_PAIR_SCHEMA}, {places}, similarity double"
+    pairs = with_stretch(with_stretch(candidates, _PAIR[2:], "source_"), _PAIR[:2], "")
+    schema = f"{ROW_KEY_SCHEMA}, source_id long, {_PLACES}, similarity double"
     return map_chunks(pairs, verify_passages, schema, sized_by="source_stretch")
 
 
-def _as_text(stretches: pa.Array) -> pa.Array:
-    """Each byte of a character that was cut becomes a question mark, which keeps all offsets."""
-    texts = (part.decode(errors="surrogateescape") for part in stretches.to_pylist())
-    return pa.array([text.encode(errors="replace") for text in texts], pa.binary())
+class _Stretch(NamedTuple):
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def span(self, first: int, behind: int) -> tuple[int, int]:
+        return int(self.starts[first]), int(self.ends[behind - 1])
+
+
+def _shingled(chunk: pa.RecordBatch, side: str, width: int) -> Iterator[_Stretch]:
+    """The shingles that lie whole within each stretch, with their byte offsets in its document."""
+    # Each byte of a character that the margin cuts becomes a question mark.
+    texts = (part.decode(errors="surrogateescape") for part in chunk[f"{side}stretch"].to_pylist())
+    texts = pa.array([text.encode(errors="replace") for text in texts], pa.binary())
+    shingles = words_of(texts).shingles(width)
+    rows = zip(chunk[f"{side}start"].to_pylist(), chunk[f"{side}end"].to_pylist(), strict=True)
+    for row, (start, end) in enumerate(rows):
+        own, origin = slice(*shingles.bounds[row : row + 2]), max(start - _MARGIN, 0)
+        starts, ends = shingles.starts[own] + origin, shingles.ends[own] + origin
+        inside = slice(starts.searchsorted(start), ends.searchsorted(end, "right"))
+        yield _Stretch(shingles.hashes[own][inside], starts[inside], ends[inside])
 
 
 def similar_ranges(
