@@ -37,7 +37,7 @@ from quayside.operators.normalize import align, drop_header_rows, stamp_load_tim
 from quayside.operators.promotion import promote_by_content, promote_by_key
 from quayside.plans.loads import last_applied, latest_load, load_label, pending_loads, unapplied
 from quayside.plans.run_log import log_runs, open_run_log
-from quayside.runtime import cached, materialize, run_each, temporary_results
+from quayside.runtime import materialize, run_each, temporary_results
 from quayside.sources.api_pages import FAILED, api_records, response_rows, responses_of
 from quayside.sources.feeds import read_responses
 from quayside.sources.tables import AppendTable, Database, LayeredTables
@@ -98,8 +98,8 @@ class EndpointLoad:
         )
 
     def _apply(self, responses: DataFrame, label: str) -> None:
-        parsed = response_rows(responses, self.dataset)
-        with cached(parsed) as rows, temporary_results(rows.sparkSession):
+        with temporary_results(responses.sparkSession):
+            rows = materialize(response_rows(responses, self.dataset), "responses")
             refused = self._store(rows, label)
             self._after_storing(rows.where(f"NOT {FAILED} AND NOT {time_in('load_ts', refused)}"))
             log_runs(self.runs, rows, self.target.read(), label, refused)

@@ -16,7 +16,7 @@ from quayside.operators.normalize import normalize, stamp_load_time
 from quayside.operators.promotion import promote_by_hash, promote_singletons
 from quayside.plans.loads import pending_loads
 from quayside.plans.run_log import log_runs, open_run_log
-from quayside.runtime import cached
+from quayside.runtime import materialize, temporary_results
 from quayside.sources.csv_files import csv_records, files_of
 from quayside.sources.feeds import read_feed, read_uploads
 from quayside.sources.tables import AppendTable, Database, LayeredTables
@@ -49,7 +49,9 @@ def load_feedback_files(
         cells = csv_records(pending.rows, FEEDBACK).selectExpr(
             *ARRIVAL, *(f"nullif({column}, '') AS {column}" for column in FEEDBACK.columns)
         )
-        with cached(cells.selectExpr("*", f"{raw_hash(FEEDBACK.payload)} AS md5_hash")) as forms:
+        with temporary_results(database.spark):
+            forms = cells.selectExpr("*", f"{raw_hash(FEEDBACK.payload)} AS md5_hash")
+            forms = materialize(forms, "forms")
             tables.load(forms, promote_singletons, pending.label)
             log_runs(log, forms, tables.stage.read(), pending.label)
     return tables.promoted

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.datasets import (
     AUDIT_SCHEMA,
@@ -174,10 +173,8 @@ def refresh_fact(database: Database, tables: Tables) -> DataFrame:
     moved = "change_type = 'update' AND array_contains(changed_columns, 'order_month')"
     touched = changes.selectExpr(f"stack(2, order_month, IF({moved}, NULL, order_month))")
     if months := [month for (month,) in touched.distinct().collect()]:
-        month = F.col("order_month")
-        stored = fact.read().where(month.isin(months) | (month.isNull() & F.lit(None in months)))
         updated = changes.where("change_type = 'update'")
-        unchanged = stored.join(updated, list(ORDER_ITEMS.key), "left_anti")
+        unchanged = fact.read(months).join(updated, list(ORDER_ITEMS.key), "left_anti")
         rows = unchanged.unionByName(changes.select(*unchanged.columns))
         fact.replace(rows, months, _items_label(items))
     return changes

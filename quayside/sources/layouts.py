@@ -150,9 +150,13 @@ class PartitionedTable(Table):
         batch = self.folder.write(writer.parquet, f"{label or 'run'}_{uuid.uuid4().hex[:12]}")
         self._publish(batch.number)
 
-    def read(self) -> DataFrame:
-        """The current content, which is empty before the first ``replace``."""
-        return self._whole().select(*self.schema.names)
+    def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+        """The content of some or all partitions, which is empty before the first ``replace``."""
+        rows = self._whole().select(*self.schema.names)
+        if partitions is None:
+            return rows
+        value = f"coalesce(string({self.column}), 'None')"
+        return rows.where(f"array_contains({text_array(map(str, partitions))}, {value})")
 
     def _publish(self, first_number: int) -> None:
         """Point each partition that the batches from that number on replace at its newest files."""

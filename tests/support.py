@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -122,7 +123,7 @@ def stop_at(table: str, finished: bool = False) -> Iterator[None]:
 
     def write_and_stop(folder: BatchFolder, save, label=None):
         batch = write(folder, save, label)
-        if batch and folder.path.endswith(f"/{table}"):
+        if batch and re.search(rf"/{table}(_buckets/of_\d+)?$", folder.path):
             if not finished:
                 Path(batch.path.removeprefix("file:"), "_SUCCESS").unlink()
             raise Stopped(table)
