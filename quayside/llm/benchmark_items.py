@@ -41,7 +41,7 @@ class Evidence(NamedTuple):
 
 
 class Items:
-    """Items with ``item_id``, ``text`` and ``answer``. Their words are terms 1, 2, ...; others 0."""
+    """Items with ``item_id``, ``text`` and ``answer``. Their words are terms from 1; others 0."""
 
     def __init__(self, table: pa.Table):
         words, answers = (words_of(table[name].combine_chunks()) for name in ("text", "answer"))
@@ -66,16 +66,21 @@ class Items:
         origin = place - offset
         near = text[max(origin + first - slack, 0) : origin + first + len(excerpt) + slack]
 
+        wanted = set(excerpt.tolist())
+        weights = memoryview(idf)
+        total = sum(map(weights.__getitem__, wanted))
+        anywhere_near = sum(map(weights.__getitem__, wanted.intersection(near.tolist())))
+        if anywhere_near < rule.min_coverage * total:
+            return None
+
         # Only the best stretch of half again the length counts, since any long text holds the
         # common words in some order.
-        wanted = np.unique(excerpt)
-        slots = wanted.searchsorted(near)
-        is_wanted = wanted.take(slots, mode="clip") == near
+        is_wanted = np.isin(near, excerpt)
         length = min(len(excerpt) * 3 // 2, len(near))
         worth = np.append(0, np.cumsum(idf[near] * is_wanted))
         start = np.argmax(worth[length:] - worth[:-length])
         found = near[start : start + length][is_wanted[start : start + length]]
-        coverage = float(idf[np.unique(found)].sum() / idf[wanted].sum())
+        coverage = float(idf[np.unique(found)].sum() / idf[np.unique(excerpt)].sum())
         if coverage < rule.min_coverage:
             return None
 
