@@ -15,7 +15,7 @@ from quayside.plans.loads import pending_loads, unapplied
 from quayside.plans.run_log import open_run_log
 from quayside.plans.sessions import stage_session_uploads
 from quayside.plans.staging import open_stage, routed_batch
-from quayside.runtime import cached, run_each
+from quayside.runtime import materialize, run_each, temporary_results
 from quayside.sources.csv_files import csv_records, files_of
 from quayside.sources.landing import Landing
 from quayside.sources.tables import AppendTable, LayeredTables
@@ -49,11 +49,12 @@ def stage_landed_files(
         tables = open_stage(landing.database, dataset)
         tables.companion("files", _LEDGER)
         if pending := pending_loads(files_of(received, dataset), tables):
-            with (
-                cached((read_records or whole_files)(pending.rows, dataset)) as records,
-                routed_batch(tables, dataset, records) as rows,
-            ):
-                tables.append(union_all([rows, _ledger_rows(pending.rows, rows)]), pending.label)
+            with temporary_results(landing.spark):
+                files = pending.rows
+                records = materialize((read_records or whole_files)(files, dataset), "records")
+                with routed_batch(tables, dataset, records) as rows:
+                    rows = materialize(rows, "routed")
+                    tables.append(union_all([rows, _ledger_rows(files, rows)]), pending.label)
         return tables
 
     return run_each(landing.spark, stage_files, datasets)
