@@ -29,7 +29,6 @@ def fit_logistic(
         weights[bias_column] = _CERTAIN_LOGIT if targets.any() else -_CERTAIN_LOGIT
         return weights
     inputs = inputs.with_values(inputs.values * scale[inputs.columns])
-    squares = inputs.with_values(inputs.values**2)
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs.dot(weights)
@@ -41,7 +40,7 @@ def fit_logistic(
         return _solve(
             lambda way: inputs.transposed_dot(curvature * inputs.dot(way)) + penalty * way,
             inputs.transposed_dot(targets - predicted) - penalty * weights,
-            squares.transposed_dot(curvature) + penalty,
+            inputs.with_values(inputs.values**2).transposed_dot(curvature) + penalty,
         )
 
     before = loss(weights)

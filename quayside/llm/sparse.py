@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ENTRIES_PER_STEP = 2**17
+
 
 class SparseRows(NamedTuple):
     """The entries of a matrix, in the order of their rows."""
@@ -28,20 +30,21 @@ class SparseRows(NamedTuple):
     def with_values(self, values: np.ndarray) -> SparseRows:
         return self._replace(values=values)
 
-    def take(self, is_chosen: np.ndarray) -> SparseRows:
-        """The flagged rows."""
-        kept = is_chosen[self.rows]
-        rows = (np.cumsum(is_chosen) - 1)[self.rows[kept]]
+    def take(self, is_chosen: np.ndarray, is_used: np.ndarray) -> SparseRows:
+        """The chosen rows, with only their entries in the used columns."""
+        kept = is_chosen[self.rows] & is_used[self.columns]
+        rows = (np.cumsum(is_chosen, dtype=self.rows.dtype) - 1)[self.rows[kept]]
         return SparseRows(rows, self.columns[kept], self.values[kept], is_chosen.sum(), self.width)
 
     def beside(self, dense: np.ndarray) -> SparseRows:
         """This matrix with the columns of ``dense`` appended."""
         rows, columns = np.nonzero(dense)
-        order = np.argsort(np.append(self.rows, rows), kind="stable")
+        places = self.rows.searchsorted(rows.astype(self.rows.dtype), "right")
+        value_type = np.result_type(self.values, np.float32)
         return SparseRows(
-            np.append(self.rows, rows)[order],
-            np.append(self.columns, self.width + columns)[order],
-            np.append(self.values, dense[rows, columns])[order],
+            np.insert(self.rows, places, rows),
+            np.insert(self.columns, places, self.width + columns),
+            np.insert(self.values.astype(value_type, copy=False), places, dense[rows, columns]),
             self.height,
             self.width + dense.shape[1],
         )
@@ -52,10 +55,18 @@ class SparseRows(NamedTuple):
         return SparseRows(*entries, self.width, self.height)
 
     def dot(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.height)
+        return self._sums(self.rows, self.height, self.columns, vector)
 
     def transposed_dot(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * vector[self.rows], self.width)
+        return self._sums(self.columns, self.width, self.rows, vector)
+
+    def _sums(self, slots: np.ndarray, size: int, places: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """Add up a slice of the entries at a time, which keeps the temporary arrays small."""
+        totals = np.zeros(size)
+        for start in range(0, len(slots), _ENTRIES_PER_STEP):
+            part = slice(start, start + _ENTRIES_PER_STEP)
+            totals += np.bincount(slots[part], self.values[part] * of.take(places[part]), size)
+        return totals
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Rows of similar length are padded and done together."""

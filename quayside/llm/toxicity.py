@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,23 +100,25 @@ def fit_chain(
         words = np.unique(telling["word"].to_numpy().view(np.uint64))
         features, fold, targets = _collect(examples, words, len(categories))
 
-    def fit(link: int, held_out: int, inputs: SparseRows) -> np.ndarray:
+    # The last columns are the bias and the out-of-fold probabilities found so far.
+    known = np.column_stack((np.ones(len(targets)), np.zeros_like(targets)))
+
+    def fit(link: int, held_out: int) -> np.ndarray:
         own = telling[(telling["link"] == link) & (telling["held_out"] == held_out)]
         # Scaling by the log-count ratio penalises one-sided words least (Wang and Manning, 2012).
-        scale = np.append(np.zeros(len(words)), np.ones(inputs.width - len(words)))
+        scale = np.append(np.zeros(len(words)), np.ones(_STYLE_FEATURES + known.shape[1]))
         scale[words.searchsorted(own["word"].to_numpy().view(np.uint64))] = own["ratio"]
         chosen = (fold != held_out) & ~np.isnan(targets[:, link])
-        training = inputs.take(chosen), targets[chosen, link]
-        return fit_logistic(*training, scale, features.width, penalty)
+        inputs = features.take(chosen, scale != 0).beside(known[chosen])
+        return fit_logistic(inputs, targets[chosen, link], scale, features.width, penalty)
 
-    known = np.zeros_like(targets)
     weights = []
     for link in range(len(categories)):
-        inputs = features.beside(np.column_stack((np.ones(len(known)), known)))
-        weights.append(fit(link, folds, inputs))
-        for held_out in range(folds) if link < len(categories) - 1 else ():
-            predicted = sigmoid(inputs.dot(fit(link, held_out, inputs)))
-            known[fold == held_out, link] = predicted[fold == held_out]
+        weights.append(fit(link, folds))
+        if link < len(categories) - 1:
+            for held_out, model in [(each, fit(link, each)) for each in range(folds)]:
+                predicted = sigmoid(features.dot(model) + known @ model[features.width :])
+                known[fold == held_out, 1 + link] = predicted[fold == held_out]
     return ClassifierChain(tuple(categories), words, np.array(weights))
 
 
@@ -222,19 +225,15 @@ def _collect(
 
     def feature_rows(chunk: pa.RecordBatch) -> Columns:
         features = _features(chunk["text"], words_of(chunk["text"]), vocabulary)
-        entries = (features.columns.astype(np.int32), features.values)
+        entries = (features.columns.astype(np.int32), features.values.astype(np.float32))
         lists = [pa.ListArray.from_arrays(features.bounds(), values) for values in entries]
         return [chunk["doc_id"], chunk["fold"], chunk["targets"], *lists]
 
-    schema = "doc_id long, fold int, targets array<double>, places array<int>, values array<double>"
+    schema = "doc_id long, fold int, targets array<double>, places array<int>, values array<float>"
     sample = map_chunks(examples, feature_rows, schema).toArrow().sort_by("doc_id")
-    targets, places, values = (sample[name].combine_chunks() for name in sample.column_names[2:])
-    features = SparseRows(
-        places.value_parent_indices().to_numpy(),
-        places.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-        len(sample),
-        len(words) + _STYLE_FEATURES,
-    )
-    targets = targets.flatten().to_numpy(zero_copy_only=False).reshape(-1, links)
-    return features, sample["fold"].to_numpy(), targets
+    pa.default_memory_pool().release_unused()
+    targets, places, values = (pc.list_flatten(lists).to_numpy() for lists in sample.columns[2:])
+    lengths = pc.list_value_length(sample["places"]).to_numpy()
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), lengths)
+    features = SparseRows(rows, places, values, len(sample), len(words) + _STYLE_FEATURES)
+    return features, sample["fold"].to_numpy(), targets.reshape(-1, links)
