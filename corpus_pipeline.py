@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs more than once."""
-    return suffix_dedup.remove_repeats(docs, min_bytes=400)
+    """Cut out the repeated passages that have over 50 words or at least 400 bytes."""
+    return suffix_dedup.remove_repeated_passages(docs, min_words=51, min_bytes=400)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

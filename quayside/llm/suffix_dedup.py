@@ -83,6 +83,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return cut_documents(find_repeats(docs, min_bytes))
 
 
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 51, min_bytes: int = 400, window_bytes: int = 200
+) -> DataFrame:
+    """The same rows and columns, without the repeats that are long in words or in bytes.
+
+    Fifty words of prose take only about 300 bytes, so ``remove_repeats`` spares many such passages,
+    while a shorter string would also cost a text its common sayings and notices. Here the spans of
+    ``find_repeats`` for strings of ``window_bytes`` are cut only if they have ``min_words`` words,
+    split at white space, or ``min_bytes`` bytes. A repeat of less than ``window_bytes`` stays,
+    however many words it has. Odd rows fare as in ``find_repeats``.
+    """
+    if window_bytes > min_bytes:
+        raise ValueError("window_bytes must not exceed min_bytes")
+    passage = "make_valid_utf8(string(substring(bytes, span.start + 1, span.end - span.start)))"
+    is_long = rf"""span.end - span.start >= {min_bytes}
+                   OR regexp_count({passage}, r'\S+') >= {min_words}"""
+    # The outer lambda turns a text into bytes once, and not once per span.
+    long_spans = f"transform(array(binary(text)), bytes -> filter(spans, span -> {is_long}))[0]"
+    return cut_documents(find_repeats(docs, window_bytes).withColumn("spans", F.expr(long_spans)))
+
+
 def _numbered(work: DataFrame) -> DataFrame:
     """The stored number lets a splitter fall between equal runs, in the same place on a retry."""
     return stored(work.withColumn("number", F.monotonically_increasing_id()), "suffixes")

@@ -20,6 +20,10 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, is_e
     toxic = {number: f"{prose(random, 60)} snarf" for number in range(100, 130)}
     others = {201: long, 202: f"{long} more", 300: f"a{passage}b", 301: f"c{passage}d", 501: ""}
     others[400] = f"{prose(random, 50)} {item} {prose(random, 50)}"
+    brief, saying = prose(random, 51), prose(random, 40)
+    assert 200 < len(saying.encode()) < len(brief.encode()) < 400
+    others |= {310: f"e{brief}f", 311: f"g{brief}h"}
+    clean |= {number: f"{prose(random, 60)} {saying}" for number in (320, 321)}
     labels = [(number, 1, int(number in toxic)) for number in range(0, 130, 2)]
     tables = {
         "documents": documents(spark, (clean | toxic | others).items()),
@@ -30,5 +34,5 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, is_e
         (rows.limit(0) if is_empty else rows).write.parquet(f"{tmp_path}/{name}.parquet")
 
     texts = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), piece_model())
-    expected = clean | {300: "ab", 301: "cd", 500: ""}
+    expected = clean | {300: "ab", 301: "cd", 310: "ef", 311: "gh", 500: ""}
     assert_rows(texts, [] if is_empty else expected.items())

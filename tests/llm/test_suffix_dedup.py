@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.documents import read_table
 from quayside.llm.queries import repeated_bytes
-from quayside.llm.suffix_dedup import find_repeats, remove_repeats
+from quayside.llm.suffix_dedup import find_repeats, remove_repeated_passages, remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -96,3 +96,22 @@ def test_the_query_matches_brute_force(spark, sample_dir):
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc.doc_id, len(text), len(text) - len(kept), len(spans), digest))
     assert_rows(repeated_bytes(spark, sample_dir), expected)
+
+
+def test_passages_go_if_they_are_long_in_words_or_in_bytes(spark):
+    words = [f"é{number:02}" for number in range(51)]
+    repeats = {
+        "\n".join(words): True,
+        " ".join(words[:50]): False,
+        "".join(f"a{number:03}" for number in range(100)): True,
+        "".join(f"b{number:03}" for number in range(100))[:399]: False,
+    }
+    rows = odd_rows(Random(1))
+    expected = [(doc_id, "" if doc_id == 903 else text) for doc_id, text in rows]
+    for number, (repeat, is_cut) in enumerate(2 * list(repeats.items())):
+        rows.append((number, f"{number}{repeat}{number}"))
+        expected.append((number, f"{number}{number}") if is_cut else rows[-1])
+    docs = documents(spark, rows)
+    cleaned = remove_repeated_passages(docs)
+    assert cleaned.dtypes == docs.dtypes
+    assert_rows(cleaned.select("doc_id", "text"), expected)
