@@ -9,12 +9,16 @@
    the copy that stays.
 4. The matches between two documents are merged into stretches. Only those are cut out of the texts
    and verified by their exact Jaccard similarity.
+5. The earliest group may fail that check where a later one would pass. So in what is left of the
+   stretches, every shortest passage becomes a group with a hash of all its words as the signature,
+   and steps 3 and 4 run again. After that no passage stands word for word in two documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounds_of, group_bounds, is_repeated, starts_group
+from quayside.llm.arrays import bounds_of, group_bounds, is_repeated, owners, starts_group
 from quayside.llm.compact_windows import signature_groups
 from quayside.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, cut_documents, keyed, with_spans
 from quayside.llm.tasks import Columns, chunks_of, map_chunks, stored
 from quayside.llm.text import cut_bytes, flat_bytes, words_of
-from quayside.operators.frames import aggregate
+from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import lookup
 
 # Half of the row hash is enough to tell apart rows that share an id.
@@ -85,9 +89,9 @@ def find_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Data
     rule = rule or PassageRule()
     rows = keyed(docs)
     texts = rows.select(*ROW_KEY, "text")
-    groups = stored(_shared_groups(texts, rule), "signatures")
-    candidates = stored(_candidates(groups), "candidates")
-    found = stored(_verified(candidates, texts, rule), "passages")
+    candidates, found = _matched(_min_hash_groups(texts, rule), texts, rule)
+    _, missed = _matched(_exact_groups(texts, candidates, found, rule), texts, rule)
+    found = found.union(missed)
     passage = f"""struct(start, end, nullif(source_id, {2**63 - 1}) AS source_id,
                          source_start, source_end, similarity)"""
     passages = aggregate(found, ROW_KEY, f"sort_array(collect_set({passage})) AS passages")
@@ -100,6 +104,20 @@ def remove_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Da
     return cut_documents(find_near_passages(docs, rule))
 
 
+def _matched(groups: DataFrame, texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The candidates that the shared signatures give, and the passages verified in them."""
+    candidates = stored(_candidates(stored(groups, "signatures")), "candidates")
+    apart = candidates.where("row_id != source_id OR tag != source_tag")
+    return candidates, stored(_verified(apart, texts, rule), "passages")
+
+
+def _min_hash_groups(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    spaces = "octet_length(text) - octet_length(replace(text, ' '))"
+    words = texts.selectExpr(f"sum(greatest({spaces}, octet_length(text) / 8))").first()[0] or 0
+    expected = words * 2 * rule.bands * rule.band_hashes / (rule.min_shingles + 1)
+    return _shared_groups(texts.selectExpr("*", _TAG), partial(_groups_of, rule=rule), expected)
+
+
 def _groups_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     shingles = words_of(chunk["text"]).shingles(rule.shingle_words)
     for band in np.arange(rule.bands * rule.band_hashes).reshape(rule.bands, -1):
@@ -111,21 +129,52 @@ def _groups_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]
         yield np.rec.fromarrays([*keys, signature.view(np.int64), *places], dtype=_GROUP)
 
 
-def _shared_groups(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The groups of subsequences whose signature another group has too.
+def _exact_groups(
+    texts: DataFrame, candidates: DataFrame, found: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The shortest passages that repeat exactly among the candidates, outside what was found."""
+    tried = candidates.selectExpr("row_id", "tag", "struct(start, end) AS tried")
+    cut = found.selectExpr("row_id", _TAG, "struct(start, end) AS cut")
+    lists = "collect_set(tried) AS tried", "collect_set(cut) AS cut"
+    stretches = stored(aggregate(union_all([tried, cut]), _PAIR[:2], *lists), "stretches")
+
+    def uncut_passages(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+        passages = words_of(chunk["text"]).shingles(rule.min_words)
+        text = owners(passages.bounds)
+        places = text << 32 | passages.starts, text << 32 | passages.ends
+        is_open = _lies_in(*places, chunk["tried"]) & ~_lies_in(*places, chunk["cut"])
+        keys = (chunk[name].to_numpy()[text[is_open]] for name in ("row_id", "tag"))
+        columns = passages.hashes.view(np.int64), passages.starts, passages.ends
+        yield np.rec.fromarrays([*keys, *(column[is_open] for column in columns)], dtype=_GROUP)
+
+    extent = stretches.selectExpr("sum(array_max(tried.end) - array_min(tried.start))").first()[0]
+    texts = texts.selectExpr("*", _TAG).join(stretches, _PAIR[:2])
+    return _shared_groups(texts, uncut_passages, (extent or 0) / 8)
+
+
+def _lies_in(starts: np.ndarray, ends: np.ndarray, intervals: pa.ListArray) -> np.ndarray:
+    """Whether one interval of its text holds each span; a place has its text in the high bits."""
+    text = np.repeat(np.arange(len(intervals)), intervals.value_lengths()) << 32
+    first, behind = (text | column.to_numpy() for column in intervals.flatten().flatten())
+    order = np.argsort(first)
+    reached = np.maximum.accumulate(np.append(-1, behind[order]))
+    return ends <= reached[first[order].searchsorted(starts, "right")]
+
+
+def _shared_groups(
+    texts: DataFrame, groups_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: float
+) -> DataFrame:
+    """Of about ``expected`` groups of subsequences, those whose signature another one has too.
 
     There is a group for about every second word, so they travel packed, in buckets by signature.
     A chunk sends only one group of a signature there, and says whether it has more. Those others
     are known to be shared and may go to any bucket, so a frequent passage crowds none.
     """
-    spaces = "octet_length(text) - octet_length(replace(text, ' '))"
-    words = texts.selectExpr(f"sum(greatest({spaces}, octet_length(text) / 8))").first()[0] or 0
-    expected = words * 2 * rule.bands * rule.band_hashes / (rule.min_shingles + 1)
     buckets = 1 + int(expected / _BUCKET_GROUPS)
 
     def pack_groups(chunk: pa.RecordBatch) -> Columns:
         parts = (chunk[part] for part in chunks_of(chunk["text"]))
-        groups = np.concatenate([found for part in parts for found in _groups_of(part, rule)])
+        groups = np.concatenate([found for part in parts for found in groups_of(part)])
         signatures = groups["signature"].copy()
         number, _ = pd.factorize(signatures)
         is_first = starts_group(np.maximum.accumulate(number))
@@ -145,16 +194,16 @@ def _shared_groups(texts: DataFrame, rule: PassageRule) -> DataFrame:
         return pa.table({name: groups[name].copy() for name in _GROUP.names})
 
     schema = "bucket long, is_shared boolean, groups binary"
-    packets = map_chunks(texts.selectExpr("*", _TAG), pack_groups, schema, size=_PACKED_TEXT_BYTES)
+    packets = map_chunks(texts, pack_groups, schema, size=_PACKED_TEXT_BYTES)
     return packets.groupBy("bucket").applyInArrow(keep_shared, _GROUP_SCHEMA)
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
-    """Pairs of a stretch of a document and one of an earlier source that may hold a match."""
+    """Pairs of a stretch and an earlier one, maybe of the same document, that may hold a match."""
     sources = aggregate(groups, ["signature"], "min(struct(row_id, tag, start, end)) AS source")
     matches = (
         lookup(groups, sources, ["signature"], fact_key=["row_id", "tag", "start"])
-        .where("row_id != source.row_id OR tag != source.tag")
+        .where("struct(row_id, tag, start, end) != source")
         .selectExpr("*", "source.row_id AS source_id", "source.tag AS source_tag")
     )
     # A pair has no more matches than its later document has groups.
@@ -262,12 +311,24 @@ def similar_ranges(
         similarity = common / (len(members) + len(others) - common)
         if similarity >= rule.similarity:
             yield first, behind, source_first, source_behind, similarity
+        elif (place := _place_of(own[first:behind], source)) is not None:
+            # Where a text repeats itself, its densest stretch need not be the matching one.
+            yield first, behind, place, place + behind - first, 1.0
         elif behind - first > width:
             # The parts may come from different places of the source.
             middle = (first + behind - width) // 2
             pending += [(first, middle + width), (middle + 1, behind)]
 
 
+def _place_of(part: np.ndarray, whole: np.ndarray) -> int | None:
+    """Where a sequence of hashes first stands in another one."""
+    wanted, searched, at = part.tobytes(), whole.tobytes(), -1
+    while (at := searched.find(wanted, at + 1)) >= 0:
+        if at % whole.itemsize == 0:
+            return at // whole.itemsize
+    return None
+
+
 def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(ordered.searchsorted(values), mode="clip") == values
 

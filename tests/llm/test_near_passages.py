@@ -102,3 +102,30 @@ def test_most_of_the_shortest_and_least_similar_matches_are_found(spark):
         for doc_id, passage in ((number, words), (1000 + number, edited)):
             rows.append((doc_id, " ".join([prose(random, 60), *passage, prose(random, 60)])))
     assert find_near_passages(documents(spark, rows)).where("size(spans) > 0").count() >= 0.92 * 300
+
+
+def test_an_exact_repeat_is_found_although_earlier_texts_have_its_signatures(spark):
+    random = Random(6)
+    notice = prose(random, 43)
+    rows = [(n, f"{prose(random, 30)} {notice} {prose(random, 30)}") for n in range(200)]
+    for number in range(60):
+        passage = f"{notice} {' '.join(f'w{number}x{place}' for place in range(7))}"
+        rows += [(1000 + number, passage), (2000 + number, passage)]
+    found = find_near_passages(documents(spark, rows)).where("size(spans) > 0 AND doc_id >= 1000")
+    expected = [(2000 + number, [1000 + number]) for number in range(60)]
+    assert_rows(found.selectExpr("doc_id", "array_distinct(passages.source_id)"), expected)
+
+
+def test_no_passage_is_left_whole_in_two_texts(spark, like_a_cluster):
+    random = Random(7)
+    lines = [prose(random, random.choice([4, 9, 30, 43])) for _ in range(25)]
+    lines += [" ".join([word] * 40) for word in ("ba", "do", "fi")]
+    rows = [(n, " ".join(random.choices(lines, k=random.randint(2, 4)))) for n in range(500)]
+    holders = {}
+    for row in find_near_passages(documents(spark, rows)).collect():
+        cuts = [0, *(edge for span in row.spans for edge in span), None]
+        for start, end in zip(cuts[::2], cuts[1::2], strict=True):
+            words = row.text.encode()[start:end].split()
+            for at in range(len(words) - 49):
+                assert holders.setdefault(tuple(words[at : at + 50]), row.doc_id) == row.doc_id
+    assert holders
