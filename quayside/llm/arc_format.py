@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator
 from typing import BinaryIO, NamedTuple
 
 # The header line of a record in each version. Old crawlers left spaces in URLs and content types.
@@ -31,11 +31,12 @@ class ArcRecord(NamedTuple):
     location: str | None = None
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
+def read_arc(stream: BinaryIO) -> Generator[ArcRecord, None, int]:
     """The records of a file, beginning with the ``filedesc:`` record that states its version.
 
     Content is taken by its declared length, whatever it holds. After a damaged place reading goes
     on at the next valid header line, and a record that the end of the file cuts off is marked.
+    The generator returns the number of damaged bytes behind the last record.
     """
     version, skipped = None, 0
     while line := stream.readline(_LONGEST_HEADER_LINE):
@@ -54,6 +55,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         is_short = len(content) < length
         yield ArcRecord(content=content, is_truncated=is_short, skipped=skipped, **fields)
         skipped = 0
+    return skipped
 
 
 def _read_up_to(stream: BinaryIO, length: int) -> bytes:

@@ -19,6 +19,14 @@ _HTTP_RESPONSE = "application/http; msgtype=response"
 _END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n|\Z")
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
+# The field names of the standard, which a file may write in any case.
+_FIELD_NAMES = """Content-Length Content-Type WARC-Block-Digest WARC-Concurrent-To WARC-Date
+    WARC-Filename WARC-Identified-Payload-Type WARC-IP-Address WARC-Payload-Digest WARC-Profile
+    WARC-Record-ID WARC-Refers-To WARC-Refers-To-Date WARC-Refers-To-Target-URI WARC-Segment-Number
+    WARC-Segment-Origin-ID WARC-Segment-Total-Length WARC-Target-URI WARC-Truncated WARC-Type
+    WARC-Warcinfo-ID"""
+_USUAL_SPELLING = {name.lower(): name for name in _FIELD_NAMES.split()}
+
 
 class WarcRecord(NamedTuple):
     """The record's block is its ``http_head``, which may be empty, and then its ``payload``."""
@@ -101,7 +109,10 @@ def read_warc(stream: BinaryIO) -> Iterator[WarcRecord]:
                 fields[name] += f" {line.strip()}"
             else:
                 name, _, value = line.partition(":")
+                name = _USUAL_SPELLING.get(name.lower(), name)
                 fields[name] = value.strip()
+        if not fields.get("Content-Length", "").isdecimal():
+            raise ValueError(f"The WARC record {fields.get('WARC-Record-ID')} states no length")
         block = stream.read(length := int(fields["Content-Length"]))
         stated = fields.get("WARC-Block-Digest", "")
         if len(block) < length or (re.fullmatch("sha1:.{32}", stated) and stated != digest(block)):

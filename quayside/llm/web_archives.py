@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm.arc_format import read_arc
+from quayside.llm.arc_format import ArcRecord, read_arc
+from quayside.llm.gzip_members import GZIP_WINDOW, GzipMembers
 from quayside.llm.tasks import arrow_schema, stored
 from quayside.llm.warc_format import WarcRecord, from_arc, read_warc
 from quayside.operators.frames import aggregate
@@ -32,13 +33,13 @@ from quayside.runtime import resolve_path
 _CAPTURES = """path string, number long, payload_key binary, priority long, date string,
     record_id string, url string"""
 _CONVERTED = """arc_path string, path string, records long, revisits long, truncated long,
-    skipped_bytes long"""
+    skipped_bytes long, gzip_ends_early boolean"""
 _RECORDS = """path string, record_id string, record_type string, date string, url string,
     payload_digest string, refers_to string, http_head string, payload_bytes long, payload binary"""
 _RECORD_FIELDS = ("Record-ID", "Type", "Date", "Target-URI", "Payload-Digest", "Refers-To")
 
 _BATCH_BYTES = 2**22
-_GZIP_WINDOW = 31
+_BUFFER_BYTES = 2**18
 
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{arc,arc.gz}") -> DataFrame:
@@ -61,7 +62,7 @@ def write_archive(uri: str, records: Iterable[bytes], gzip_level: int) -> None:
     attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
     with files.open_output_stream(attempt, compression=None, buffer_size=_BATCH_BYTES) as stream:
         for record in records:
-            stream.write(zlib.compress(record, gzip_level, _GZIP_WINDOW))
+            stream.write(zlib.compress(record, gzip_level, GZIP_WINDOW))
     files.move(attempt, path)
 
 
@@ -80,8 +81,9 @@ def convert_arc_files(
     truncated record is never compared. Null and repeated paths are left out.
 
     The result has a row per file: ``arc_path``, the WARC file's ``path``, and counts of its
-    ``records``, ``revisits`` and ``truncated`` records and of the damaged ``skipped_bytes`` between
-    them. A retried task writes the same bytes under the same name.
+    ``records``, ``revisits`` and ``truncated`` records and of the damaged ``skipped_bytes`` around
+    them. A file whose ``gzip_ends_early`` is converted as far as it goes, while corrupt gzip data
+    fails the job. A retried task writes the same bytes under the same name.
     """
     target = f"{folder_uri(arc_files.sparkSession, folder)}/run-{uuid.uuid4().hex[:12]}"
     paths = _spread(arc_files)
@@ -148,10 +150,10 @@ def _file_name(uri: str) -> str:
 
 
 @contextmanager
-def _opened(uri: str) -> Iterator[BinaryIO]:
+def _opened(uri: str, compression: str | None = "detect") -> Iterator[BinaryIO]:
     files, path = FileSystem.from_uri(uri)
-    with files.open_input_stream(path, compression="detect") as stream:
-        yield io.BufferedReader(stream, 2**18)
+    with files.open_input_stream(path, compression=compression) as stream:
+        yield io.BufferedReader(stream, _BUFFER_BYTES)
 
 
 def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -167,12 +169,22 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch([*map(list, zip(*batch, strict=True))], schema=schema)
 
 
-def _converted(arc_path: str) -> Iterator[tuple[int, WarcRecord, int]]:
-    """Each record's number, its WARC form, and the damaged bytes before it."""
+def _arc_records(arc_path: str, damage: Counter[str]) -> Iterator[ArcRecord]:
+    is_gzipped = arc_path.endswith(".gz")
+    with _opened(arc_path, None if is_gzipped else "detect") as stream:
+        if is_gzipped:
+            stream = io.BufferedReader(GzipMembers(stream), _BUFFER_BYTES)
+        skipped_at_end = yield from read_arc(stream)
+        damage["skipped_bytes"] += skipped_at_end
+        damage["gzip_ends_early"] = is_gzipped and stream.raw.ends_early
+
+
+def _converted(arc_path: str, damage: Counter[str]) -> Iterator[tuple[int, WarcRecord]]:
+    """Each record's number and its WARC form. What could not be read is noted in ``damage``."""
     name = _file_name(arc_path)
-    with _opened(arc_path) as stream:
-        for number, record in enumerate(read_arc(stream)):
-            yield number, from_arc(record, name, number), record.skipped
+    for number, record in enumerate(_arc_records(arc_path, damage)):
+        damage["skipped_bytes"] += record.skipped
+        yield number, from_arc(record, name, number)
 
 
 def _captures(paths: DataFrame, min_bytes: int, priority_header: str | None) -> DataFrame:
@@ -180,7 +192,7 @@ def _captures(paths: DataFrame, min_bytes: int, priority_header: str | None) ->
     output = arrow_schema(_CAPTURES)
 
     def rows_of(path: str) -> Iterator[tuple]:
-        for number, record, _ in _converted(path):
+        for number, record in _converted(path, Counter()):
             fields, head, payload = record
             if head and len(payload) >= min_bytes and "WARC-Truncated" not in fields:
                 priority = _whole_number(priority_header and record.http_header(priority_header))
@@ -205,7 +217,7 @@ def _final_records(
     arc_path: str, name: str, originals: dict[int, dict], counts: Counter[str]
 ) -> Iterator[bytes]:
     description = {}
-    for number, record, skipped in _converted(arc_path):
+    for number, record in _converted(arc_path, counts):
         if record.fields["WARC-Type"] == "warcinfo":
             record.fields["WARC-Filename"] = name
             description = {"WARC-Warcinfo-ID": record.fields["WARC-Record-ID"]}
@@ -216,5 +228,4 @@ def _final_records(
         counts["records"] += 1
         counts["revisits"] += number in originals
         counts["truncated"] += "WARC-Truncated" in record.fields
-        counts["skipped_bytes"] += skipped
         yield record.to_bytes()

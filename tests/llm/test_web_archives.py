@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -64,7 +65,7 @@ def test_damage_is_skipped_or_marked():
     found = [(r.skipped, r.is_truncated, r.content[-3:]) for r in read_arc(io.BytesIO(data))]
     assert found[1:] == [(8, False, b"ole"), (0, True, b"cut")]
     written = _converted(data)[1].to_bytes()
-    for damaged in (written.replace(b"whole", b"wrong"), written[:-6], b"no archive"):
+    for damaged in (written.replace(b"whole", b"wrong"), written[:-6], written[:40], b"no archive"):
         with pytest.raises(ValueError):
             list(read_warc(io.BytesIO(damaged)))
 
@@ -96,3 +97,40 @@ def test_a_header_can_choose_the_capture_that_keeps_the_payload(spark, tmp_path)
     files = list_archives(spark, str(tmp_path))
     records = read_warc_files(convert_arc_files(files, str(tmp_path), priority_header="rank"))
     assert_rows(records.where("record_type = 'response'").select("url"), [("http://1/",)])
+
+
+def test_damaged_ends_of_files_are_reported_and_cost_no_whole_record(spark, tmp_path):
+    noise = Random(1).randbytes(400_000)
+    whole = _arc(1), _record(1, "http://whole/", HEAD + b"x" * 900_000)
+    members = b"".join(map(gzip.compress, whole))
+    last = gzip.compress(_record(1, "http://last/", HEAD + noise))
+    contents = {
+        "in-content.arc.gz": members + last[:-1000],
+        "in-header.arc.gz": members + last[:5],
+        "padded.arc.gz": members + last + bytes(40_000),
+        "rubbish.arc": b"".join(whole) + b"rubbish",
+        "no-archive.arc": b"rubbish\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    written = convert_arc_files(list_archives(spark, str(tmp_path)), f"{tmp_path}/new")
+    report = "substring_index(arc_path, '/', -1)", "records", "truncated", "skipped_bytes"
+    expected = [
+        ("in-content.arc.gz", 3, 1, 0, True),
+        ("in-header.arc.gz", 2, 0, 0, True),
+        ("padded.arc.gz", 3, 0, 0, False),
+        ("rubbish.arc", 2, 0, 7, False),
+        ("no-archive.arc", 0, 0, 8, False),
+    ]
+    assert_rows(written.selectExpr(*report, "gzip_ends_early"), expected)
+    payloads = read_warc_files(written).where("url = 'http://last/'").orderBy("payload_bytes")
+    cut, complete = (row.payload for row in payloads.collect())
+    assert complete == noise and noise.startswith(cut) and len(cut) > len(noise) - 1100
+
+
+def test_warc_field_names_may_have_any_case():
+    record = _converted(_arc(1, ("http://a.example/", HEAD + b"text")))[1]
+    written = record.to_bytes()
+    for name in record.fields:
+        written = written.replace(f"\n{name}:".encode(), f"\n{name.lower()}:".encode(), 1)
+    assert list(read_warc(io.BytesIO(written))) == [record]
