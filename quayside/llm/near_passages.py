@@ -9,13 +9,15 @@
    the copy that stays.
 4. The matches between two documents are merged into stretches. Only those are cut out of the texts
    and verified by their exact Jaccard similarity.
-5. The earliest group may fail that check where a later one would pass. So in what is left of the
-   stretches, every shortest passage becomes a group with a hash of all its words as the signature,
-   and steps 3 and 4 run again. After that no passage stands word for word in two documents.
+5. The earliest group may fail that check where a later one would pass, so the stretches whose
+   signatures have further holders are indexed by shingle. A shortest passage shares with its match
+   both end shingles and one of any few others. Each that is not yet cut looks up the rarest such
+   choice, and is verified against ever more of its holders, until it is cut or none is left.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,11 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounds_of, group_bounds, is_repeated, owners, starts_group
+from quayside.llm.arrays import bounds_of, group_bounds, is_repeated, owners, ranges, starts_group
 from quayside.llm.compact_windows import signature_groups
 from quayside.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, cut_documents, keyed, with_spans
 from quayside.llm.tasks import Columns, chunks_of, map_chunks, stored
-from quayside.llm.text import cut_bytes, flat_bytes, words_of
+from quayside.llm.text import Tokens, cut_bytes, flat_bytes, words_of
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import lookup
 
@@ -43,11 +45,24 @@ _GROUP = np.dtype(
 _GROUP_SCHEMA = "row_id long, tag int, signature long, start int, end int"
 _PAIR = ["row_id", "tag", "source_id", "source_tag"]
 _PLACES = "start int, end int, source_start int, source_end int"
+_GROUP_KEY = ["row_id", "tag", "start"]
+_PROBE_SCHEMA = f"{_GROUP_SCHEMA}, holders long"
+_PASSAGE_SCHEMA = f"{ROW_KEY_SCHEMA}, source_id long, {_PLACES}, similarity double"
+_EARLIEST = "min(struct(row_id, tag, start, end)) AS source"
+_MATCH = [
+    *_GROUP_KEY,
+    "end",
+    "source.row_id AS source_id",
+    *(f"source.{name} AS source_{name}" for name in ("tag", "start", "end")),
+]
 
 _BUCKET_GROUPS = 2**17
 _PACKED_TEXT_BYTES = 2**23
 # Stretches are cut out with this many bytes more, to tell whether they begin or end within a word.
 _MARGIN = 4
+# Each pass tries this many times more holders of a shingle than the one before.
+_WIDENING = 32
+_PASSAGES_PER_STEP = 2**14
 
 
 @dataclass(frozen=True)
@@ -74,6 +89,11 @@ class PassageRule:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """Two sets of one size reach the similarity s when they share 2s / (1 + s) of it."""
+        return math.ceil(2 * self.similarity / (1 + self.similarity) * self.min_shingles - 1e-9)
+
 
 def find_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``text``, ``document``, ``passages`` and ``spans``.
@@ -89,9 +109,9 @@ def find_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Data
     rule = rule or PassageRule()
     rows = keyed(docs)
     texts = rows.select(*ROW_KEY, "text")
-    candidates, found = _matched(_min_hash_groups(texts, rule), texts, rule)
-    _, missed = _matched(_exact_groups(texts, candidates, found, rule), texts, rule)
-    found = found.union(missed)
+    candidates = _min_hash_candidates(texts, rule)
+    found = stored(_verified(candidates, texts, rule), "passages")
+    found = _with_hidden_passages(_contested_texts(texts, candidates, found), found, rule)
     passage = f"""struct(start, end, nullif(source_id, {2**63 - 1}) AS source_id,
                          source_start, source_end, similarity)"""
     passages = aggregate(found, ROW_KEY, f"sort_array(collect_set({passage})) AS passages")
@@ -104,18 +124,12 @@ def remove_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Da
     return cut_documents(find_near_passages(docs, rule))
 
 
-def _matched(groups: DataFrame, texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
-    """The candidates that the shared signatures give, and the passages verified in them."""
-    candidates = stored(_candidates(stored(groups, "signatures")), "candidates")
-    apart = candidates.where("row_id != source_id OR tag != source_tag")
-    return candidates, stored(_verified(apart, texts, rule), "passages")
-
-
-def _min_hash_groups(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _min_hash_candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
     spaces = "octet_length(text) - octet_length(replace(text, ' '))"
     words = texts.selectExpr(f"sum(greatest({spaces}, octet_length(text) / 8))").first()[0] or 0
     expected = words * 2 * rule.bands * rule.band_hashes / (rule.min_shingles + 1)
-    return _shared_groups(texts.selectExpr("*", _TAG), partial(_groups_of, rule=rule), expected)
+    groups = _shared_groups(texts.selectExpr("*", _TAG), partial(_groups_of, rule=rule), expected)
+    return stored(_candidates(_earliest_matches(stored(groups, "signatures"))), "candidates")
 
 
 def _groups_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
@@ -129,27 +143,150 @@ def _groups_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]
         yield np.rec.fromarrays([*keys, signature.view(np.int64), *places], dtype=_GROUP)
 
 
-def _exact_groups(
-    texts: DataFrame, candidates: DataFrame, found: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """The shortest passages that repeat exactly among the candidates, outside what was found."""
-    tried = candidates.selectExpr("row_id", "tag", "struct(start, end) AS tried")
-    cut = found.selectExpr("row_id", _TAG, "struct(start, end) AS cut")
-    lists = "collect_set(tried) AS tried", "collect_set(cut) AS cut"
-    stretches = stored(aggregate(union_all([tried, cut]), _PAIR[:2], *lists), "stretches")
-
-    def uncut_passages(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
-        passages = words_of(chunk["text"]).shingles(rule.min_words)
-        text = owners(passages.bounds)
-        places = text << 32 | passages.starts, text << 32 | passages.ends
-        is_open = _lies_in(*places, chunk["tried"]) & ~_lies_in(*places, chunk["cut"])
-        keys = (chunk[name].to_numpy()[text[is_open]] for name in ("row_id", "tag"))
-        columns = passages.hashes.view(np.int64), passages.starts, passages.ends
-        yield np.rec.fromarrays([*keys, *(column[is_open] for column in columns)], dtype=_GROUP)
-
-    extent = stretches.selectExpr("sum(array_max(tried.end) - array_min(tried.start))").first()[0]
-    texts = texts.selectExpr("*", _TAG).join(stretches, _PAIR[:2])
-    return _shared_groups(texts, uncut_passages, (extent or 0) / 8)
+def _contested_texts(texts: DataFrame, candidates: DataFrame, found: DataFrame) -> DataFrame:
+    """Texts with their ``contested`` stretches, and ``copied`` ones that a source stands for."""
+    contested = candidates.where("is_contested").selectExpr(
+        "row_id", "tag", "struct(start, end) AS contested"
+    )
+    copied = found.where("similarity = 1").selectExpr("row_id", _TAG, "struct(start, end) copied")
+    lists = "collect_set(contested) AS contested", "collect_set(copied) AS copied"
+    stretches = aggregate(union_all([contested, copied]), _PAIR[:2], *lists)
+    is_copied = "exists(copied, copy -> copy.start <= own.start AND own.end <= copy.end)"
+    stretches = stretches.where(f"exists(contested, own -> NOT {is_copied})")
+    texts = texts.selectExpr("*", _TAG).join(stretches.hint("shuffle_hash"), _PAIR[:2])
+    return stored(texts.dropDuplicates(_PAIR[:2]), "contested")
+
+
+def _with_hidden_passages(texts: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """``found``, and the passages of contested stretches that match another such stretch."""
+    extent = texts.selectExpr("sum(array_max(contested.end) - array_min(contested.start))")
+    index = _shared_groups(texts, partial(_indexed, rule=rule), (extent.first()[0] or 0) / 6)
+    index = stored(index, "shingles")
+    counts = "count(*) AS holders", "min(struct(row_id, tag)) AS earliest"
+    counts = stored(aggregate(index, ["signature"], *counts), "holders")
+    seen = lookup(index, counts, ["signature"], fact_key=_GROUP_KEY)
+    seen = seen.where("struct(row_id, tag) != earliest")
+    seen = aggregate(seen, _PAIR[:2], "collect_set(struct(signature, holders)) AS seen")
+    searching = texts.join(seen.hint("merge"), _PAIR[:2]).drop("copied")
+    searching, tried = stored(searching, "searching"), 1
+
+    def rare_shingles(chunk: pa.RecordBatch) -> Columns:
+        return _probes(chunk, rule)
+
+    while True:
+        probes = map_chunks(with_spans(searching, found), rare_shingles, _PROBE_SCHEMA)
+        probes = stored(probes.where(f"holders > {tried}"), "probes")
+        if probes.isEmpty():
+            return found
+        tried *= _WIDENING
+        candidates = stored(_candidates(_probe_matches(probes, index, tried)), "candidates")
+        more = _verified(candidates, texts.select(*ROW_KEY, "text"), rule)
+        found = found.unionByName(stored(_cutting_more(more, found), "passages"))
+        searching = searching.join(probes.where(f"holders > {tried}"), _PAIR[:2], "semi")
+
+
+def _indexed(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
+    """A group for each shingle of the shortest passages that are contested and not copied."""
+    shingles = words_of(chunk["text"]).shingles(rule.shingle_words)
+    first, places = _shortest_passages(shingles, rule.min_shingles)
+    first = first[_lies_in(*places, chunk["contested"]) & ~_lies_in(*places, chunk["copied"])]
+    lengths = np.minimum(np.diff(first, append=len(shingles.hashes)), rule.min_shingles)
+    yield _surroundings(chunk, shingles, ranges(first, lengths), rule)[0]
+
+
+def _probes(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Shingles of which a text must hold one to match a contested passage with an uncut word."""
+    words, width = words_of(chunk["text"]), rule.min_shingles
+    shingles = words.shingles(rule.shingle_words)
+    # A shingle that no earlier text has counts as having no holders.
+    signatures, counts = (column.to_numpy() for column in chunk["seen"].flatten().flatten())
+    seen = pd.Index(signatures + np.repeat(np.arange(len(chunk)), chunk["seen"].value_lengths()))
+    known = seen.get_indexer(shingles.hashes.view(np.int64) + owners(shingles.bounds))
+    holders = np.append(counts, 0)[known]
+
+    first, places = _shortest_passages(shingles, width)
+    first_word, _ = _shortest_passages(words, rule.min_words)
+    uncut = bounds_of(~_lies_in(*_shortest_passages(words, 1)[1], chunk["spans"]))
+    shared = bounds_of(holders > 0)
+    first = first[
+        _lies_in(*places, chunk["contested"])
+        & (uncut[first_word + rule.min_words] > uncut[first_word])
+        & (shared[first + width] - shared[first] >= rule.min_shared)
+    ]
+
+    is_chosen = np.zeros(len(holders), bool)
+    ranked = holders << 32 | np.arange(len(holders))
+    for at in range(0, len(first), _PASSAGES_PER_STEP):
+        passages = ranked[first[at : at + _PASSAGES_PER_STEP, None] + np.arange(width)]
+        end = np.minimum(passages[:, 0], passages[:, -1])
+        rarest = np.sort(passages)[:, : width - rule.min_shared + 1]
+        by_end = end >> 32 <= (rarest >> 32).sum(axis=1)
+        is_chosen[np.append(end[by_end], rarest[~by_end]) & 0xFFFFFFFF] = True
+    groups, chosen = _surroundings(chunk, shingles, np.flatnonzero(is_chosen & (holders > 0)), rule)
+    return [*(groups[name].copy() for name in _GROUP.names), holders[chosen]]
+
+
+def _shortest_passages(tokens: Tokens, width: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The first token of every ``width`` consecutive ones, and their places for ``_lies_in``."""
+    first = ranges(tokens.bounds[:-1], np.maximum(np.diff(tokens.bounds) - width + 1, 0))
+    text = owners(tokens.bounds)[first] << 32
+    return first, (text | tokens.starts[first], text | tokens.ends[first + width - 1])
+
+
+def _surroundings(
+    chunk: pa.RecordBatch, shingles: Tokens, chosen: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Groups for the text around the chosen shingles, and their shingles; close repeats merge."""
+    reach = 2 * rule.min_shingles
+    chosen = chosen[np.argsort(shingles.hashes[chosen], kind="stable")]
+    text, signature = owners(shingles.bounds)[chosen], shingles.hashes[chosen].view(np.int64)
+    bounds = group_bounds(starts_group(text, signature) | (np.diff(chosen, prepend=0) > 2 * reach))
+    heads, tails = bounds[:-1], bounds[1:] - 1
+    text = text[heads]
+    first = np.maximum(chosen[heads] - reach, shingles.bounds[text])
+    last = np.minimum(chosen[tails] + reach, shingles.bounds[text + 1] - 1)
+    keys = (chunk[name].to_numpy()[text] for name in ("row_id", "tag"))
+    columns = [*keys, signature[heads], shingles.starts[first], shingles.ends[last]]
+    return np.rec.fromarrays(columns, dtype=_GROUP), chosen[heads]
+
+
+def _probe_matches(probes: DataFrame, index: DataFrame, lots: int) -> DataFrame:
+    """Probes with all earlier holders, or of more than ``lots`` with the earliest of each lot."""
+    wanted = probes.select("signature", "holders").distinct()
+    place = f"xxhash64({', '.join(_GROUP_KEY)})"
+    sources = lookup(index, wanted, ["signature"], fact_key=_GROUP_KEY).selectExpr(
+        "*", f"IF(holders > {lots}, pmod({place}, {lots}), {place}) AS lot"
+    )
+    sources = aggregate(sources, ["signature", "lot"], _EARLIEST)
+    sources = aggregate(sources, ["signature"], "collect_list(source) AS sources")
+    return (
+        lookup(probes, sources, ["signature"], fact_key=_GROUP_KEY)
+        .selectExpr(*_GROUP.names, "explode(sources) AS source")
+        .where("struct(source.row_id, source.tag) < struct(row_id, tag)")
+        .selectExpr(*_MATCH, "true AS is_contested")
+    )
+
+
+def _cutting_more(passages: DataFrame, found: DataFrame) -> DataFrame:
+    """The passages that cut more than ``found`` and those with earlier sources do."""
+    fields = ["source_id", "start", "end", "source_start", "source_end", "similarity"]
+    passage = f"min(struct({', '.join(fields)})) AS passage"
+    passages = aggregate(passages, [*ROW_KEY, "start", "end"], passage)
+    passages = aggregate(passages, ROW_KEY, "sort_array(collect_list(passage)) AS passages")
+
+    def keep_needed(chunk: pa.RecordBatch) -> Columns:
+        kept = []
+        for row in chunk.to_pylist():
+            is_cut = np.zeros(max(own["end"] for own in row["passages"]), bool)
+            for span in row["spans"]:
+                is_cut[span["start"] : span["end"]] = True
+            for own in row["passages"]:
+                if not is_cut[own["start"] : own["end"]].all():
+                    is_cut[own["start"] : own["end"]] = True
+                    kept.append(row | own)
+        return [[row[name] for row in kept] for name in (*ROW_KEY, *fields)]
+
+    return map_chunks(with_spans(passages, found), keep_needed, _PASSAGE_SCHEMA, "passages")
 
 
 def _lies_in(starts: np.ndarray, ends: np.ndarray, intervals: pa.ListArray) -> np.ndarray:
@@ -198,23 +335,26 @@ def _shared_groups(
     return packets.groupBy("bucket").applyInArrow(keep_shared, _GROUP_SCHEMA)
 
 
-def _candidates(groups: DataFrame) -> DataFrame:
-    """Pairs of a stretch and an earlier one, maybe of the same document, that may hold a match."""
-    sources = aggregate(groups, ["signature"], "min(struct(row_id, tag, start, end)) AS source")
-    matches = (
-        lookup(groups, sources, ["signature"], fact_key=["row_id", "tag", "start"])
+def _earliest_matches(groups: DataFrame) -> DataFrame:
+    """Each group with the earliest of its signature; it is contested if there is a third."""
+    sources = aggregate(groups, ["signature"], _EARLIEST, "count(*) > 2 AS is_contested")
+    return (
+        lookup(groups, sources, ["signature"], fact_key=_GROUP_KEY)
         .where("struct(row_id, tag, start, end) != source")
-        .selectExpr("*", "source.row_id AS source_id", "source.tag AS source_tag")
+        .selectExpr(*_MATCH, "is_contested")
     )
-    # A pair has no more matches than its later document has groups.
-    places = "struct(start, end, source.start AS source_start, source.end AS source_end)"
+
+
+def _candidates(matches: DataFrame) -> DataFrame:
+    """Pairs of a stretch and an earlier one, maybe of the same document, that may hold a match."""
+    places = "struct(start, end, source_start, source_end, int(is_contested) AS is_contested)"
     pairs = aggregate(matches, _PAIR, f"collect_set({places}) AS matches")
 
     def merge_matches(chunk: pa.RecordBatch) -> Columns:
         pair = np.repeat(np.arange(len(chunk)), chunk["matches"].value_lengths())
         columns = [column.to_numpy() for column in chunk["matches"].flatten().flatten()]
         order = np.argsort(pair << 32 | columns[0])
-        start, end, source_start, source_end = (column[order] for column in columns)
+        start, end, source_start, source_end, is_contested = (column[order] for column in columns)
         reached = np.maximum.accumulate(np.append(-1, pair << 32 | end))[:-1]
         firsts = np.flatnonzero(pair << 32 | start > reached)
         return [
@@ -223,13 +363,16 @@ def _candidates(groups: DataFrame) -> DataFrame:
             np.maximum.reduceat(end, firsts),
             np.minimum.reduceat(source_start, firsts),
             np.maximum.reduceat(source_end, firsts),
+            np.maximum.reduceat(is_contested, firsts) > 0,
         ]
 
-    schema = f"row_id long, tag int, source_id long, source_tag int, {_PLACES}"
+    keys = "row_id long, tag int, source_id long, source_tag int"
+    schema = f"{keys}, {_PLACES}, is_contested boolean"
     return map_chunks(pairs, merge_matches, schema, sized_by="matches")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    candidates = candidates.where("row_id != source_id OR tag != source_tag")
     texts = texts.selectExpr("*", _TAG).dropDuplicates(["row_id", "tag"])
 
     def with_stretch(pairs: DataFrame, key: list[str], side: str) -> DataFrame:
@@ -243,15 +386,14 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
         keys = zip(*chunk.select([*ROW_KEY, "source_id"]).to_pydict().values(), strict=True)
         sides = (_shingled(chunk, side, rule.shingle_words) for side in ("", "source_"))
         found = [
-            (*key, *own.span(*ranges[:2]), *source.span(*ranges[2:]), similarity)
+            (*key, *own.span(*edges[:2]), *source.span(*edges[2:]), similarity)
             for key, own, source in zip(keys, *sides, strict=True)
-            for *ranges, similarity in similar_ranges(own.hashes, source.hashes, rule)
+            for *edges, similarity in similar_ranges(own.hashes, source.hashes, rule)
         ]
-        return [[row[column] for row in found] for column in range(len(schema.split(",")))]
+        return [[row[at] for row in found] for at in range(len(_PASSAGE_SCHEMA.split(",")))]
 
     pairs = with_stretch(with_stretch(candidates, _PAIR[2:], "source_"), _PAIR[:2], "")
-    schema = f"{ROW_KEY_SCHEMA}, source_id long, {_PLACES}, similarity double"
-    return map_chunks(pairs, verify_passages, schema, sized_by="source_stretch")
+    return map_chunks(pairs, verify_passages, _PASSAGE_SCHEMA, sized_by="source_stretch")
 
 
 class _Stretch(NamedTuple):
@@ -288,12 +430,10 @@ def similar_ranges(
         yield 0, len(own), 0, len(source), 1.0
         return
 
-    # Two sets of one size reach the similarity s when they share 2s / (1 + s) of their members.
     ordered = np.sort(source)
     is_shared = _is_in(own, ordered)
     shared = bounds_of(is_shared)
-    needed = 2 * rule.similarity / (1 + rule.similarity) * width - 1e-9
-    is_dense = shared[width:] - shared[:-width] >= needed
+    is_dense = shared[width:] - shared[:-width] >= rule.min_shared
     edges = np.flatnonzero(np.diff(is_dense, prepend=False, append=False)).reshape(-1, 2)
     pending = [(first, behind + width - 1) for first, behind in edges.tolist()]
     while pending:

@@ -129,3 +129,34 @@ def test_no_passage_is_left_whole_in_two_texts(spark, like_a_cluster):
             for at in range(len(words) - 49):
                 assert holders.setdefault(tuple(words[at : at + 50]), row.doc_id) == row.doc_id
     assert holders
+
+
+def _edited_copies(notice):
+    for number in range(60):
+        own = [f"w{number}x{place}" for place in range(7)]
+        yield 1000 + number, " ".join([*notice, *own])
+        yield 2000 + number, " ".join([*notice[:-1], f"other{number}", *own])
+
+
+def _traced(spark, rows):
+    found = find_near_passages(documents(spark, rows)).where("doc_id >= 1000")
+    return set(map(tuple, found.selectExpr("doc_id", "explode(passages.source_id)").collect()))
+
+
+def test_an_edited_copy_is_found_although_earlier_texts_have_its_signatures(spark):
+    random = Random(6)
+    notice = prose(random, 43).split()
+    earlier = [(n, " ".join([prose(random, 30), *notice, prose(random, 30)])) for n in range(200)]
+    copies = list(_edited_copies(notice))
+    planted = {(2000 + number, 1000 + number) for number in range(60)}
+    assert set() < _traced(spark, copies) <= _traced(spark, earlier + copies) <= planted
+
+
+def test_a_source_is_found_among_many_holders_of_each_of_its_shingles(spark):
+    random = Random(8)
+    words = prose(random, 50).split()
+    parts = [words[:45], words[5:]]
+    rows = [(n, " ".join([f"a{n}"] * 9 + parts[n % 2] + [f"b{n}"] * 9)) for n in range(600)]
+    rows += [(1000, " ".join(words)), (1001, " ".join([*words[:25], "other", *words[26:]]))]
+    found = find_near_passages(documents(spark, rows)).where("size(spans) > 0")
+    assert_rows(found.select("doc_id", "passages.source_id"), [(1001, [1000])])
