@@ -56,6 +56,8 @@ _MATCH = [
     *(f"source.{name} AS source_{name}" for name in ("tag", "start", "end")),
 ]
 
+# Bands are independent, so taking a few at a time bounds the shuffle files on disk.
+_BANDS_PER_SHUFFLE = 4
 _BUCKET_GROUPS = 2**17
 _PACKED_TEXT_BYTES = 2**23
 # Stretches are cut out with this many bytes more, to tell whether they begin or end within a word.
@@ -69,21 +71,26 @@ _PASSAGES_PER_STEP = 2**14
 class PassageRule:
     """Passages of at least ``min_words`` words match if their shingle sets are this similar.
 
-    Exact copies always share a signature. With the default ``bands`` of ``band_hashes`` hash
-    functions, so do about 95% of the shortest, least similar matches, and nearly all longer ones.
+    Exact copies always share a signature. There are so many bands of ``band_hashes`` hash functions
+    that a match of just this similarity shares none with a chance of at most ``miss_rate``.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 4
+    miss_rate: float = 0.01
     band_hashes: int = 3
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.min_words or not 0 < self.similarity <= 1:
             raise ValueError("A shingle must fit in a passage, and the similarity be in (0, 1]")
-        if min(self.bands, self.band_hashes) < 1:
-            raise ValueError("There must be a band with a hash function")
+        if self.band_hashes < 1 or not 0 < self.miss_rate < 1:
+            raise ValueError("A band must have a hash function, and the miss rate be in (0, 1)")
+
+    @property
+    def bands(self) -> int:
+        band_miss = 1 - self.similarity**self.band_hashes
+        return math.ceil(math.log(self.miss_rate, band_miss)) if band_miss else 1
 
     @property
     def min_shingles(self) -> int:
@@ -127,14 +134,19 @@ def remove_near_passages(docs: DataFrame, rule: PassageRule | None = None) -> Da
 def _min_hash_candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
     spaces = "octet_length(text) - octet_length(replace(text, ' '))"
     words = texts.selectExpr(f"sum(greatest({spaces}, octet_length(text) / 8))").first()[0] or 0
-    expected = words * 2 * rule.bands * rule.band_hashes / (rule.min_shingles + 1)
-    groups = _shared_groups(texts.selectExpr("*", _TAG), partial(_groups_of, rule=rule), expected)
-    return stored(_candidates(_earliest_matches(stored(groups, "signatures"))), "candidates")
+    per_function = words * 2 / (rule.min_shingles + 1)
+    functions, groups = np.arange(rule.bands * rule.band_hashes).reshape(rule.bands, -1), []
+    for bands in np.array_split(functions, -(-rule.bands // _BANDS_PER_SHUFFLE)):
+        groups_of = partial(_groups_of, rule=rule, bands=bands)
+        shared = _shared_groups(texts.selectExpr("*", _TAG), groups_of, per_function * bands.size)
+        groups.append(stored(shared, "signatures"))
+    candidates = [stored(_candidates(_earliest_matches(part)), "candidates") for part in groups]
+    return stored(_candidates(union_all(candidates)), "candidates")
 
 
-def _groups_of(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
+def _groups_of(chunk: pa.RecordBatch, rule: PassageRule, bands: np.ndarray) -> Iterator[np.ndarray]:
     shingles = words_of(chunk["text"]).shingles(rule.shingle_words)
-    for band in np.arange(rule.bands * rule.band_hashes).reshape(rule.bands, -1):
+    for band in bands:
         text, signature, first, last = signature_groups(
             shingles.hashes, shingles.bounds, rule.min_shingles, band
         )

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from quayside.llm.arrays import bounds_of
 from quayside.llm.compact_windows import compact_windows
-from quayside.llm.near_passages import find_near_passages, remove_near_passages
+from quayside.llm.near_passages import PassageRule, find_near_passages, remove_near_passages
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -149,7 +149,8 @@ def test_an_edited_copy_is_found_although_earlier_texts_have_its_signatures(spar
     earlier = [(n, " ".join([prose(random, 30), *notice, prose(random, 30)])) for n in range(200)]
     copies = list(_edited_copies(notice))
     planted = {(2000 + number, 1000 + number) for number in range(60)}
-    assert set() < _traced(spark, copies) <= _traced(spark, earlier + copies) <= planted
+    assert _traced(spark, copies) == planted
+    assert _traced(spark, earlier + copies) == planted
 
 
 def test_a_source_is_found_among_many_holders_of_each_of_its_shingles(spark):
@@ -160,3 +161,9 @@ def test_a_source_is_found_among_many_holders_of_each_of_its_shingles(spark):
     rows += [(1000, " ".join(words)), (1001, " ".join([*words[:25], "other", *words[26:]]))]
     found = find_near_passages(documents(spark, rows)).where("size(spans) > 0")
     assert_rows(found.select("doc_id", "passages.source_id"), [(1001, [1000])])
+
+
+@given(st.floats(0.3, 1), st.integers(1, 4))
+def test_the_bands_miss_at_most_one_in_a_hundred_matches_at_the_threshold(similarity, band_hashes):
+    rule = PassageRule(similarity=similarity, band_hashes=band_hashes)
+    assert (1 - similarity**band_hashes) ** rule.bands <= 0.01 + 1e-12
