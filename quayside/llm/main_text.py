@@ -7,7 +7,8 @@ distinct pages are the host's template; the blocks that they cover go, and the u
 A large host is dealt into shards of bounded size without changing the result (Savasere et al.,
 1995): a run on some share of the host's pages reaches that share in at least one shard, so the
 shards' suffix arrays propose all such runs, and a second pass counts them over the whole host.
-Pages are parsed and shuffled once, and all passes read that one shuffle.
+A section's template may be rare in every shard, so outside articles all runs are counted across the
+shards as well. Pages are parsed and shuffled once, and all passes read that one shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import group_bounds, owners, starts_group
@@ -26,7 +27,7 @@ from quayside.llm.html_blocks import main_blocks
 from quayside.llm.sparse import SparseRows
 from quayside.llm.tasks import Columns, arrow_schema, map_chunks, stored
 from quayside.llm.text import Tokens, words_of
-from quayside.operators.frames import aggregate
+from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import lookup
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -41,7 +42,9 @@ class TemplateRule:
     """A run of ``run_words`` words is template if it is on enough of its host's pages.
 
     Inside an article element a repeat is more often a quotation or licence than template, so it
-    must be on nearly all pages there.
+    must be on nearly all pages there. Outside one, ``section_pages`` distinct pages are enough
+    however large the host is, since a section or language may have a template of its own. Copies do
+    not count towards these: a page must have ``own_runs`` runs, or half its runs, on fewer pages.
     """
 
     run_words: int = 6
@@ -49,6 +52,8 @@ class TemplateRule:
     min_share: float = 0.4
     min_pages_in_article: int = 8
     min_share_in_article: float = 0.9
+    section_pages: int = 50
+    own_runs: int = 20
 
 
 def extract_main_text(
@@ -77,9 +82,9 @@ def extract_main_text(
     )
     shards = _parsed(placed).repartition(*_SHARD).groupBy(*_SHARD)
 
-    def for_each_shard(runs: DataFrame) -> DataFrame:
+    def in_each_shard(runs: DataFrame) -> DataFrame:
         names = hosts.selectExpr("host", "explode(sequence(0, shards - 1)) AS shard")
-        return names.join(runs, "host").groupBy(*_SHARD)
+        return names.join(runs, "host")
 
     def propose_runs(shard: pa.Table) -> pa.Table:
         runs = _widespread_runs(shard, rule)
@@ -97,7 +102,7 @@ def extract_main_text(
         return pa.table([shard["page_id"], shard["url"], texts, removed], schema=output)
 
     proposed = shards.applyInArrow(propose_runs, "host string, run long").where("host != ''")
-    counts = shards.cogroup(for_each_shard(proposed.distinct())).applyInArrow(
+    counts = shards.cogroup(in_each_shard(proposed.distinct()).groupBy(*_SHARD)).applyInArrow(
         count_runs, "host string, run long, pages long"
     )
     template = (
@@ -105,7 +110,50 @@ def extract_main_text(
         .join(hosts, "host")
         .where(f"pages >= greatest({rule.min_pages}, {rule.min_share} * host_pages)")
     )
-    return shards.cogroup(for_each_shard(template)).applyInArrow(remove_template, schema)
+    template = union_all([in_each_shard(template), _section_runs(shards, rule).join(hosts, "host")])
+    return shards.cogroup(template.groupBy(*_SHARD)).applyInArrow(remove_template, schema)
+
+
+def _section_runs(shards: GroupedData, rule: TemplateRule) -> DataFrame:
+    """Each shard's runs outside articles that enough distinct pages have, with their ``pages``."""
+
+    def list_runs(shard: pa.Table) -> pa.Table:
+        shard = shard.filter(~pc.field("in_article") & (pc.field("host") != ""))
+        if not len(shard):
+            return output.empty_table()
+        runs = words_of(shard["text"].combine_chunks()).shingles(rule.run_words)
+        order = np.argsort(runs.hashes, kind="stable")
+        run, page = runs.hashes[order].view(np.int64), owners(runs.bounds)[order]
+        is_new = starts_group(run, page)
+        run, page = run[is_new], page[is_new]
+        content = np.zeros(len(shard), np.int64)
+        np.add.at(content, page, run)
+        fields = [page, content[page], np.bincount(page)[page]]
+        bounds = group_bounds(starts_group(run))
+        holders = pa.StructArray.from_arrays(fields, ["page", "content", "runs"])
+        keys = (pa.repeat(shard[name][0], len(bounds) - 1) for name in _SHARD)
+        columns = [*keys, run[bounds[:-1]], pa.ListArray.from_arrays(bounds, holders)]
+        return pa.table(columns, schema=output)
+
+    holders = "holders array<struct<page: long, content: long, runs: long>>"
+    output = arrow_schema(schema := f"host string, shard long, run long, {holders}")
+    # A run has one row per shard, however many pages it is on.
+    over_host = "OVER (PARTITION BY host, run)"
+    frequent = (
+        shards.applyInArrow(list_runs, schema)
+        .selectExpr("*", f"sum(size(holders)) {over_host} AS pages")
+        .where(f"pages >= {rule.section_pages}")
+        .selectExpr(*_SHARD, "run", "pages", "inline(holders)")
+    )
+    own = "runs - count(*) OVER (PARTITION BY host, shard, page)"
+    frequent = frequent.selectExpr("*", f"{own} >= least({rule.own_runs}, runs / 2) AS is_original")
+    # No more pages need be told apart than it takes to reach the bar.
+    originals = f"slice(collect_set(IF(is_original, content, NULL)), 1, {rule.section_pages})"
+    frequent = aggregate(frequent, [*_SHARD, "run", "pages"], f"{originals} AS originals")
+    distinct = frequent.selectExpr("host", "run", "explode(originals)").distinct()
+    template = aggregate(distinct, ["host", "run"], "count(*) AS originals")
+    template = template.where(f"originals >= {rule.section_pages}")
+    return frequent.join(template.hint("merge"), ["host", "run"], "semi").drop("originals")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -171,8 +219,9 @@ def _without_template(
         return shard["text"], removed
     words = words_of(shard["text"].combine_chunks())
     runs = words.shingles(rule.run_words)
-    run = pd.Index(template["run"].to_numpy()).get_indexer(runs.hashes.view(np.int64))
-    run_pages = np.append(template["pages"].to_numpy(), 0)[run]
+    pages = pd.Series(template["pages"].to_numpy()).groupby(template["run"].to_numpy()).max()
+    run = pages.index.get_indexer(runs.hashes.view(np.int64))
+    run_pages = np.append(pages, 0)[run]
     host_pages = pc.max(template["host_pages"]).as_py()
     article_bar = max(rule.min_pages_in_article, rule.min_share_in_article * host_pages)
 

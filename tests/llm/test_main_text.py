@@ -92,6 +92,19 @@ def test_an_article_loses_only_what_is_on_nearly_all_pages(spark):
     assert_rows(_extracted(spark, rows), expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [2**20, 2000])
+def test_each_section_loses_its_own_template_and_copies_keep_their_text(spark, shard_bytes):
+    random = Random(5)
+    footers, story = [prose(random, 40) for _ in range(3)], prose(random, 80)
+    kept = [[prose(random, 30)] for _ in range(180)] + [[story, f"Seen {n}"] for n in range(60)]
+    rows = [
+        (n, f"//a.example/{n}", "".join(f"<div>{block}</div>" for block in [*own, footers[n % 3]]))
+        for n, own in enumerate(kept)
+    ]
+    expected = [(n, "\n".join(own)) for n, own in enumerate(kept)]
+    assert_rows(_extracted(spark, rows, shard_bytes=shard_bytes), expected)
+
+
 def test_odd_rows(spark):
     short, long = prose(Random(3), 20), prose(Random(4), 200_000)
     rows = [(1, None, None), (2, "http://a.example", ""), (None, "no url", f"<p>{short}<p>a")]
