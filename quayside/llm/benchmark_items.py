@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from quayside.llm.arrays import bounds_of, group_bounds, mix, ranges, starts_group
 from quayside.llm.text import words_of
 
 # A long item is compared by the excerpt around the passage that was retrieved.
@@ -26,12 +27,18 @@ class LeakRule:
     It must hold ``min_coverage`` of the item's terms, weighted by rarity, and ``min_lcs`` of its
     words in order. If the item's answer stands near, ``min_lcs_with_answer`` is enough. The common
     subsequence must have ``min_words`` words in any case, so shorter items match nothing.
+
+    A word-for-word quote of ``quote_words`` words or more counts whatever share of the item it is.
+    To rule out stock phrases, its terms must have ``min_quote_weight`` of the weight of that many
+    average terms of the item.
     """
 
     min_coverage: float = 0.5
     min_lcs: float = 0.5
     min_lcs_with_answer: float = 0.25
     min_words: int = 6
+    quote_words: int = 13
+    min_quote_weight: float = 0.5
 
 
 class Evidence(NamedTuple):
@@ -85,14 +92,75 @@ class Items:
             return None
 
         common = longest_common_subsequence(excerpt.tolist(), found.tolist())
-        answer = self._answers[item] if len(self._answers[item]) else terms[-_CLOSING_WORDS:]
-        around = text[max(origin - slack, 0) : origin + len(terms) + len(answer) + 2 * slack]
-        has_answer = _contains(around, answer)
+        has_answer = self.has_answer(item, text, origin)
         needed = rule.min_lcs_with_answer if has_answer else rule.min_lcs
         if common < max(needed * len(excerpt), rule.min_words):
             return None
         return Evidence(common / len(excerpt), coverage, has_answer)
 
+    def has_answer(self, item: int, text: np.ndarray, origin: int) -> bool:
+        """Whether the answer stands near a copy of the item that would start at word ``origin``."""
+        terms, slack = self.terms[self.bounds[item] : self.bounds[item + 1]], _EXCERPT_WORDS // 3
+        answer = self._answers[item] if len(self._answers[item]) else terms[-_CLOSING_WORDS:]
+        around = text[max(origin - slack, 0) : origin + len(terms) + len(answer) + 2 * slack]
+        return _contains(around, answer)
+
+
+class Quotes:
+    """An index of the items' shortest quotes, which are too short for retrieval to be sure of."""
+
+    def __init__(self, items: Items, idf: np.ndarray, rule: LeakRule):
+        self._items, self._idf, self._rule = items, idf, rule
+        phrases = _phrases(items.terms, items.bounds, rule.quote_words)
+        order = np.argsort(phrases[0])
+        self._hashes, self._item, self._offset = (column[order] for column in phrases)
+        weights = [idf[np.unique(own)] for own in np.split(items.terms, items.bounds[1:-1])]
+        self._weights = [(own.sum(), len(own)) for own in weights]
+
+    def find(
+        self, terms: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, Evidence]]:
+        """Text, first word in it, item, first word in that and evidence of each maximal quote."""
+        hashes, rows, places = _phrases(terms, bounds, self._rule.quote_words)
+        low, high = (self._hashes.searchsorted(hashes, side) for side in ("left", "right"))
+        for row in np.unique(rows[high > low]):
+            text = terms[bounds[row] : bounds[row + 1]]
+            own = slice(*rows.searchsorted([row, row + 1]))
+            counts = high[own] - low[own]
+            entry, place = ranges(low[own], counts), np.repeat(places[own], counts)
+            hits = np.array([place, place - self._offset[entry], self._item[entry]])
+            place, origin, item = hits[:, np.lexsort(hits)]
+            runs = group_bounds(starts_group(item, origin, place - np.arange(len(place))))
+            for at, count in zip(runs[:-1], np.diff(runs), strict=True):
+                quote = text[place[at] : place[at] + count + self._rule.quote_words - 1]
+                if evidence := self._weighed(item[at], quote, text, origin[at]):
+                    yield row, place[at], item[at], place[at] - origin[at], evidence
+
+    def _weighed(
+        self, item: int, quote: np.ndarray, text: np.ndarray, origin: int
+    ) -> Evidence | None:
+        items, rule = self._items, self._rule
+        weight, (total, distinct) = self._idf[np.unique(quote)].sum(), self._weights[item]
+        if weight < rule.min_quote_weight * rule.quote_words * total / distinct:
+            return None
+        share = len(quote) / int(items.bounds[item + 1] - items.bounds[item])
+        return Evidence(share, float(weight / total), items.has_answer(item, text, origin))
+
+
+def _phrases(
+    terms: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word of every ``width`` consecutive words that are all terms."""
+    known = bounds_of(terms > 0)
+    first = np.flatnonzero(known[width:] - known[:-width] == width)
+    text = bounds.searchsorted(first, "right") - 1
+    is_whole = first + width <= bounds[text + 1]
+    first, text = first[is_whole], text[is_whole]
+    hashes = np.zeros(len(first), np.uint64)
+    for offset, factor in enumerate(mix(np.arange(1, width + 1, dtype=np.uint64))):
+        hashes += terms[first + offset] * factor
+    return hashes, text, first - bounds[text]
+
 
 def longest_common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
     """Its length, with a whole row of the usual table held in one integer (Hyyrö, 2004)."""

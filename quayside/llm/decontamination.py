@@ -6,6 +6,7 @@
    total weight, gives the latent space. The corpus alone would spend it on its common words.
 4. Every passage is compared with every benchmark passage by their cosine in that space.
 5. Close pairs are checked by longest common subsequence and for the item's answer.
+6. Word-for-word quotes are looked up directly, however small a part of their item they are.
 
 The corpus is scanned but never shuffled.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounds_of, owners, ranges
-from quayside.llm.benchmark_items import Evidence, Items, LeakRule
+from quayside.llm.benchmark_items import Evidence, Items, LeakRule, Quotes
 from quayside.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, VALID_TEXT, keyed
 from quayside.llm.randomized_svd import right_singular_vectors, sum_over_blocks
 from quayside.llm.sparse import SparseRows
@@ -186,6 +187,12 @@ def _search(rows: DataFrame, items: Items, retrieval: Retrieval, rule: LeakRule)
     idf, term_vectors = _latent_space(encoded, items, retrieval)
     stride = retrieval.stride
     item_of, offset_of, wanted = _latent_passages(items.terms, items.bounds, stride, term_vectors)
+    quotes = Quotes(items, idf, rule)
+
+    def direction(vectors: np.ndarray, text_of: np.ndarray, text: int, word: int) -> np.ndarray:
+        first, behind = text_of.searchsorted([text, text + 1])
+        vector = vectors[min(first + word // stride, behind - 1)]
+        return vector / max(np.linalg.norm(vector), 1e-12)
 
     def search_passages(chunk: pa.RecordBatch) -> Columns:
         terms, bounds = _unpacked(chunk["terms"], items.term_type)
@@ -196,6 +203,10 @@ def _search(rows: DataFrame, items: Items, retrieval: Retrieval, rule: LeakRule)
             text = terms[bounds[row] : bounds[row + 1]]
             if evidence := items.check(item, offset_of[other], text, place_of[passage], idf, rule):
                 best[pair] = max(best.get(pair, ()), (evidence, cosine))
+        for row, place, item, offset, evidence in quotes.find(terms, bounds):
+            own = direction(passages, text_of, row, place)
+            cosine = float(own @ direction(wanted, item_of, item, offset))
+            best[row, item] = max(best.get((row, item), ()), (evidence, cosine))
         keys = chunk.select(ROW_KEY).take(pa.array([row for row, _ in best], pa.int64()))
         return [
             *keys.columns,

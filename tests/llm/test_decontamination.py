@@ -76,8 +76,9 @@ def test_copies_and_paraphrases_are_found_and_lookalikes_are_not(spark, block_by
             (True, [f"{word.upper()}," for word in words]),
             (True, reworded(words)),
             (True, [*reordered(words), "so", answer]),
-            (False, reordered(words)),
-            (False, [*words[: len(words) // 4], answer]),
+            # A third or a quarter of the longest items is a quote in its own right.
+            (len(words) // 3 >= 13, reordered(words)),
+            (len(words) // 4 >= 13, [*words[: len(words) // 4], answer]),
             (False, []),
         ][number % 6]
         before, after = prose(random, random.randint(0, 300)), prose(random, random.randint(0, 300))
@@ -98,6 +99,26 @@ def test_an_item_is_found_in_a_third_of_all_documents_and_by_an_excerpt(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(900) if n % 3])
 
 
+def test_a_quote_counts_whatever_share_of_its_item_it_is(spark):
+    random, rows, expected = Random(4), [], []
+    stock = prose(random, 14)
+    items = [[f"w{n}x{at}" for at in range(59 if n % 2 else 400)] for n in range(40)]
+    for number, words in enumerate(items):
+        length = [12, 13, 25, 40][number // 10]
+        start = random.randint(0, len(words) - length)
+        quote = " ".join(words[start : start + length])
+        rows.append((number, f"{prose(random, number)} {quote} {prose(random, 50)}"))
+        expected.append((number, [number] * (length >= 13)))
+    shuffled = [word for at in range(50, -1, -10) for word in items[1][at : at + 10]]
+    clean = [" ".join(shuffled), "0 " * 20, *(f"{stock} {prose(random, 9)}" for _ in range(300))]
+    rows += enumerate(clean, 100)
+    expected += [(number, []) for number, _ in enumerate(clean, 100)]
+    texts = [*map(" ".join, items), f"{stock} {'0 ' * 20} {prose(random, 80)}"]
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(texts))
+    found = find_leaks(documents(spark, rows), benchmark)
+    assert_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_odd_rows(spark, like_a_cluster):
     random = Random(3)
     item, clean = prose(random, 30), odd_rows(random)
