@@ -84,16 +84,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 51, min_bytes: int = 400, window_bytes: int = 200
+    docs: DataFrame, min_words: int = 51, min_bytes: int = 400, window_bytes: int | None = None
 ) -> DataFrame:
     """The same rows and columns, without the repeats that are long in words or in bytes.
 
     Fifty words of prose take only about 300 bytes, so ``remove_repeats`` spares many such passages,
     while a shorter string would also cost a text its common sayings and notices. Here the spans of
     ``find_repeats`` for strings of ``window_bytes`` are cut only if they have ``min_words`` words,
-    split at white space, or ``min_bytes`` bytes. A repeat of less than ``window_bytes`` stays,
-    however many words it has. Odd rows fare as in ``find_repeats``.
+    split at white space, or ``min_bytes`` bytes. By default the window is the least that such a
+    repeat can take, a byte per word and one between words; a longer one spares the repeats that do
+    not fill it. Odd rows fare as in ``find_repeats``.
     """
+    if window_bytes is None:
+        window_bytes = min(2 * min_words - 1, min_bytes)
     if window_bytes > min_bytes:
         raise ValueError("window_bytes must not exceed min_bytes")
     passage = "make_valid_utf8(string(substring(bytes, span.start + 1, span.end - span.start)))"

@@ -115,3 +115,12 @@ def test_passages_go_if_they_are_long_in_words_or_in_bytes(spark):
     cleaned = remove_repeated_passages(docs)
     assert cleaned.dtypes == docs.dtypes
     assert_rows(cleaned.select("doc_id", "text"), expected)
+
+
+def test_a_passage_of_the_shortest_words_goes(spark):
+    random = Random(4)
+    long, short = (" ".join(random.choices("0123456789", k=words)) for words in (51, 50))
+    kept = [(3, f"e{short}000f"), (4, f"g{short}000h")]
+    docs = documents(spark, [(1, f"a{long}b"), (2, f"c{long}d"), *kept])
+    cleaned = remove_repeated_passages(docs)
+    assert_rows(cleaned.select("doc_id", "text"), [(1, "ab"), (2, "cd"), *kept])
