@@ -57,7 +57,8 @@ def stage_landed_files(
                     tables.append(union_all([rows, _ledger_rows(files, rows)]), pending.label)
         return tables
 
-    return run_each(landing.spark, stage_files, datasets)
+    with landing.many_files():
+        return run_each(landing.spark, stage_files, datasets)
 
 
 def _ledger_rows(files: DataFrame, routed: DataFrame) -> DataFrame:
@@ -83,19 +84,22 @@ def load_landed_responses(
         files = unapplied(received, open_run_log(database, f"api_{dataset.name}"))
         return load_endpoint(database, dataset, landing.responses(files, dataset), _SOURCE).report()
 
-    return union_all(run_each(landing.spark, load, datasets).values())
+    with landing.many_files():
+        return union_all(run_each(landing.spark, load, datasets).values())
 
 
 def load_landed_feedback(landing: Landing, load_ts: datetime | None = None) -> LayeredTables:
     """Load new feedback files, promoting unique forms and archiving repeated ones."""
-    uploads = _unlogged_uploads(landing, FEEDBACK, "csv_feedback", load_ts)
-    return load_feedback_files(landing.database, uploads, _SOURCE)
+    with landing.many_files():
+        uploads = _unlogged_uploads(landing, FEEDBACK, "csv_feedback", load_ts)
+        return load_feedback_files(landing.database, uploads, _SOURCE)
 
 
 def stage_landed_sessions(landing: Landing, load_ts: datetime | None = None) -> AppendTable:
     """Stage the sessions in new files."""
-    uploads = _unlogged_uploads(landing, SESSIONS, "sessions", load_ts)
-    return stage_session_uploads(landing.database, uploads, _SOURCE)
+    with landing.many_files():
+        uploads = _unlogged_uploads(landing, SESSIONS, "sessions", load_ts)
+        return stage_session_uploads(landing.database, uploads, _SOURCE)
 
 
 def _unlogged_uploads(

@@ -10,23 +10,34 @@ order, then other names in text order. Jobs open only the files of the loads the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
-from functools import partial
-from urllib.parse import unquote
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from quayside.datasets import ARRIVAL, Dataset
 from quayside.functions.keys import text_array, time_literal
 from quayside.operators.frames import aggregate, empty_frame
 from quayside.operators.joins import lookup
 from quayside.operators.sequences import number_rows
-from quayside.runtime import literal_path, matching_paths, temporary_results
+from quayside.operators.sizing import parallelism
+from quayside.runtime import (
+    default_settings,
+    literal_path,
+    matching_paths,
+    materialize,
+    run_each,
+    temporary_results,
+)
 from quayside.sources.tables import AppendTable, Database
 
 _FILES = "file_no bigint, dataset string, file_name string, load_ts timestamp_ntz"
-_NAME_READ = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_DECODED_NAME = "url_decode(replace({}, '+', '%2B')) AS file_name"
+_NAME_READ = _DECODED_NAME.format("_metadata.file_name")
+_NAMES_PER_ROW = 1000
+_OPEN_COST_BYTES = 32 * 2**10
 
 
 class Landing:
@@ -38,6 +49,18 @@ class Landing:
         self.folder = folder.rstrip("/")
         self._received = AppendTable(database, "landed_files", _FILES)
 
+    def many_files(self) -> AbstractContextManager[None]:
+        """Within the block, a task takes many small files, unless the session says otherwise.
+
+        By itself, Spark starts a task to look up each named file, and counts each as 4 MB to read.
+        """
+        tasks = parallelism(self.spark)
+        packed = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+            "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        }
+        return default_settings(self.spark, packed)
+
     def receive(
         self, datasets: Iterable[Dataset], extension: str, load_ts: datetime | None = None
     ) -> DataFrame:
@@ -50,19 +73,20 @@ class Landing:
         wanted = f"array_contains({text_array(names)}, dataset) AND file_name LIKE '%.{extension}'"
         known = self._received.read()
         new = self._listed(names, extension).join(known, ["dataset", "file_name"], "left_anti")
-        if not new.isEmpty():
-            last_no, last_ts = known.selectExpr(
-                "coalesce(max(file_no), 0)", f"max(load_ts) FILTER (WHERE {wanted})"
-            ).first()
-            load_ts = load_ts or datetime.now(UTC).replace(tzinfo=None)
-            load_ts = max(load_ts, last_ts + timedelta(microseconds=1)) if last_ts else load_ts
-            number = rf"try_cast(regexp_extract(file_name, r'^(-?\d+)\.{extension}$') AS bigint)"
-            new = new.selectExpr(
-                "*",
-                f"{time_literal(load_ts)} AS load_ts",
-                f"struct({number} IS NULL, {number}) AS by_number",
-            )
-            with temporary_results(self.spark):
+        number = rf"try_cast(regexp_extract(file_name, r'^(-?\d+)\.{extension}$') AS bigint)"
+        with temporary_results(self.spark):
+            new = materialize(new, "new-files")
+            if not new.isEmpty():
+                last_no, last_ts = known.selectExpr(
+                    "coalesce(max(file_no), 0)", f"max(load_ts) FILTER (WHERE {wanted})"
+                ).first()
+                load_ts = load_ts or datetime.now(UTC).replace(tzinfo=None)
+                load_ts = max(load_ts, last_ts + timedelta(microseconds=1)) if last_ts else load_ts
+                new = new.selectExpr(
+                    "*",
+                    f"{time_literal(load_ts)} AS load_ts",
+                    f"struct({number} IS NULL, {number}) AS by_number",
+                )
                 order = ["dataset", "by_number", "file_name"]
                 self._received.append(number_rows(new, order, "file_no", after=last_no))
         return self._received.read().where(wanted)
@@ -94,8 +118,10 @@ class Landing:
         The files go through Spark's CSV reader, so they must share one header, and an empty cell is
         null. Without ``quoted_line_breaks`` even a single file is split over many tasks.
         """
-        read = partial(self.spark.read.csv, self._paths(files, dataset), header=True, escape='"')
-        lines = read(schema=read().schema, enforceSchema=False, multiLine=quoted_line_breaks)
+        paths = self._paths(files, dataset)
+        reader = self.spark.read.format("csv").options(header=True, escape='"')
+        reader = reader.schema(self._load(reader, paths).schema)
+        lines = self._load(reader.options(enforceSchema=False, multiLine=quoted_line_breaks), paths)
         header = {name.strip(): f"`{name}`" for name in lines.columns}
         records = lines.selectExpr(
             *(f"{header.get(column, 'string(NULL)')} AS {column}" for column in dataset.columns),
@@ -112,12 +138,33 @@ class Landing:
         )
 
     def _listed(self, names: list[str], extension: str) -> DataFrame:
+        def listing(name: str) -> list[tuple[str]]:
+            folder = literal_path(f"{self.folder}/{name}")
+            # A scan would pass over empty files, but the list behind it has them.
+            scan = self.spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{extension}")
+            # PySpark would fetch the list with calls to the JVM for each file. No URI has a space.
+            strings = getattr(self.spark._jvm, "org.apache.hadoop.util.StringUtils")
+            uris = strings.join(" ", scan._jdf.inputFiles()).split(" ")
+            paths = ("/".join(uri.rsplit("/", 2)[1:]) for uri in uris if uri)
+            return [(" ".join(some),) for some in batched(paths, _NAMES_PER_ROW)]
+
         present = sorted({*names} & {*matching_paths(self.spark, self.folder, "*")})
-        folders = [literal_path(f"{self.folder}/{name}") for name in present]
-        # A scan would pass over empty files, but the list behind it has them.
-        scan = self.spark.read.load(folders, "binaryFile", pathGlobFilter=f"*.{extension}")
-        paths = [tuple(map(unquote, uri.split("/")[-2:])) for uri in scan.inputFiles()]
-        return self.spark.createDataFrame(paths, "dataset string, file_name string")
+        lists = [row for rows in run_each(self.spark, listing, present).values() for row in rows]
+        return (
+            self.spark.createDataFrame(lists, "paths string")
+            .selectExpr("explode(split(paths, ' ')) AS path")
+            .selectExpr(
+                "substring_index(path, '/', 1) AS dataset",
+                _DECODED_NAME.format("substring_index(path, '/', -1)"),
+            )
+        )
+
+    def _load(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        """``reader.load(paths)`` without a call to the JVM for each path."""
+        if not paths:
+            return reader.load([])
+        separator = getattr(self.spark._jvm, "java.util.regex.Pattern").compile(r"\x00")
+        return DataFrame(reader._jreader.load(separator.split("\0".join(paths))), self.spark)
 
     def _paths(self, files: DataFrame, dataset: Dataset) -> list[str]:
         names = _files_of(files, dataset).select("file_name").collect()
@@ -127,7 +174,7 @@ class Landing:
         if not (paths := self._paths(files, dataset)):
             return empty_frame(self.spark, f"{_FILES}, text string")
         files = _files_of(files, dataset)
-        texts = self.spark.read.load(paths, "binaryFile").selectExpr(
+        texts = self._load(self.spark.read.format("binaryFile"), paths).selectExpr(
             _NAME_READ, "make_valid_utf8(CAST(content AS STRING)) AS text"
         )
         empty = files.join(texts, "file_name", "left_anti").selectExpr("*", "'' AS text")

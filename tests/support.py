@@ -156,16 +156,19 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter[str]]:
-    """Afterwards, the rows that the block's stages ``read`` from files and ``shuffled``."""
+    """Afterwards, the block's ``tasks`` and the rows ``read`` from files and ``shuffled``."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     jobs = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session soon forgets the stages that it skipped, and those did no work.
+    for stage in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
         figures = context.statusStore().lastStageAttempt(stage)
         work.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+        work.update(tasks=figures.numCompleteTasks())
 
 
 def assert_same_tables(actual: Database, expected: Database) -> None:

@@ -11,7 +11,7 @@ import pytest
 from quayside.datasets import SELLERS, USERS
 from quayside.plans.landed import load_landed_responses, stage_landed_files
 from quayside.sources.landing import Landing
-from tests.support import Stopped, assert_rows, settings, stop_at
+from tests.support import Stopped, assert_rows, settings, stop_at, work_done
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day) for day in (1, 2, 3))
 
@@ -61,6 +61,19 @@ def test_each_file_loads_once_whatever_its_time(like_a_cluster, landing):
     )
 
 
+def test_many_small_files_share_few_tasks(spark, landing):
+    for number in range(1200):
+        _land(landing, f"sellers/{number}.csv", f"seller_id\ns{number % 1100}")
+    with work_done(spark) as work, settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        ledger = _stage(landing, MONDAY)["files"].read()
+    assert work["tasks"] < 200
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    assert_rows(
+        ledger,
+        [(n + 1, f"{n}.csv", MONDAY, 1, int(n < 1100), int(n >= 1100), 0) for n in range(1200)],
+    )
+
+
 def test_a_stopped_run_stores_nothing_and_an_old_load_time_loses_nothing(landing):
     _land(landing, "sellers/a.csv", "seller_id\ns1")
     with stop_at("sellers_stage"), pytest.raises(Stopped):
