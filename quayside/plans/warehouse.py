@@ -22,6 +22,7 @@ from quayside.functions.measures import ORDER_MONTH
 from quayside.operators.frames import aggregate, union_all
 from quayside.operators.joins import lookup, lookup_each, split_by_batch, without_stored
 from quayside.operators.normalize import stamp_load_time
+from quayside.operators.sizing import fits_broadcast
 from quayside.plans.loads import before_latest_load, labelled_load, latest_load, load_label
 from quayside.plans.staging import stage_feeds
 from quayside.plans.validation import require_sound_keys
@@ -51,6 +52,7 @@ _FACT_SCHEMA = (
 )
 # The looked-up columns by which sales are attributed. Every parent gives at least one of them.
 _ATTRIBUTION = ["user_name", "order_date", "customer_state", "seller_state", "product_category"]
+_IS_COMPLETE = all_filled(_ATTRIBUTION)
 
 
 def promote_to_final(
@@ -129,7 +131,11 @@ def _parents_of(items: DataFrame, tables: Tables) -> Tables:
         parent: split_by_batch(tables[parent], items, parent.key)[0]
         for parent in (ORDERS, SELLERS, PRODUCTS)
     }
-    orders = materialize(parents[ORDERS].select("order_id", *_FROM_ORDER), "orders")
+    orders, wanted = parents[ORDERS].select("order_id", *_FROM_ORDER), items.select("order_id")
+    if not fits_broadcast(wanted):
+        # Cutting the orders takes a shuffle here, but spares a copy and two shuffles of them all.
+        orders = orders.join(wanted.distinct(), "order_id", "left_semi")
+    orders = materialize(orders, "orders")
     return parents | {ORDERS: orders, USERS: split_by_batch(tables[USERS], orders, USERS.key)[0]}
 
 
@@ -139,7 +145,7 @@ def fact_changes(stored: DataFrame, new_items: DataFrame, tables: Tables) -> Dat
     A staged row never changes, so a stored fact row can only gain values where a parent was
     missing. Only such rows and the new items are looked up.
     """
-    incomplete = stored.where(f"NOT {all_filled(_ATTRIBUTION)}").selectExpr(
+    incomplete = stored.where(f"NOT {_IS_COMPLETE}").selectExpr(
         *_FROM_ITEM, f"struct({', '.join(_LOOKED_UP)}) AS old"
     )
     items = materialize(union_all([new_items.select(*_FROM_ITEM), incomplete]), "open-items")
@@ -159,8 +165,9 @@ def fact_changes(stored: DataFrame, new_items: DataFrame, tables: Tables) -> Dat
 def refresh_fact(database: Database, tables: Tables) -> DataFrame:
     """Merge new items and late parents into ``fact_sales``, and return the changes.
 
-    Only the months that gain or lose a row are written. The changes are also kept, until the next
-    refresh, in ``fact_sales_changes``.
+    Only the months that gain or lose a row are written. Their complete rows cannot change, and are
+    copied without a shuffle. The changes are also kept, until the next refresh, in
+    ``fact_sales_changes``.
     """
     fact, items = open_fact(database), tables[ORDER_ITEMS]
     if taken := labelled_load(fact.last_label):
@@ -173,9 +180,10 @@ def refresh_fact(database: Database, tables: Tables) -> DataFrame:
     moved = "change_type = 'update' AND array_contains(changed_columns, 'order_month')"
     touched = changes.selectExpr(f"stack(2, order_month, IF({moved}, NULL, order_month))")
     if months := [month for (month,) in touched.distinct().collect()]:
-        updated = changes.where("change_type = 'update'")
-        unchanged = fact.read(months).join(updated, list(ORDER_ITEMS.key), "left_anti")
-        rows = unchanged.unionByName(changes.select(*unchanged.columns))
+        stored, updated = fact.read(months), changes.where("change_type = 'update'")
+        incomplete = stored.where(f"NOT {_IS_COMPLETE}")
+        unchanged = incomplete.join(updated, list(ORDER_ITEMS.key), "left_anti")
+        rows = union_all([stored.where(_IS_COMPLETE), unchanged, changes.select(*stored.columns)])
         fact.replace(rows, months, _items_label(items))
     return changes
 

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.keys import text_array
 from quayside.operators.frames import union_all
-from quayside.operators.sizing import fits_broadcast
+from quayside.operators.sizing import fits_broadcast, has_small_inputs
 from quayside.runtime import matching_paths
-from quayside.sources.tables import AppendTable, BatchFolder, Database, LayeredTables, Table, quoted
+from quayside.sources.tables import (
+    AppendTable,
+    BatchFolder,
+    Database,
+    LayeredTables,
+    Table,
+    quoted,
+    table_writer,
+)
 
 BUCKETS_SETTING = "spark.quayside.buckets"
 
@@ -140,14 +148,20 @@ class PartitionedTable(Table):
     def replace(
         self, rows: DataFrame, partitions: Collection[date | None] | None = None, label: str = ""
     ) -> None:
-        """Make ``rows`` the content of their partitions and of those listed, by default of all."""
+        """Make ``rows`` the content of their partitions and of those listed, by default of all.
+
+        Each task writes the rows that it holds, as one file per partition. Only a small input,
+        whose files would be tiny, is gathered by partition first.
+        """
         rows = self._shaped(rows).selectExpr("*", "'rows' AS content")
+        if has_small_inputs(rows):
+            rows = rows.hint("rebalance", self.column)
         if values := self._shown if partitions is None else [*map(str, partitions)]:
             # A partition without rows has no folder, so a mark says that it was replaced.
             marked = f"explode(try_cast({text_array(values)} AS array<date>)) AS {self.column}"
             rows = union_all([rows, self.spark.sql(f"SELECT {marked}, 'mark' AS content")])
-        writer = rows.hint("rebalance", self.column).write.partitionBy("content", self.column)
-        batch = self.folder.write(writer.parquet, f"{label or 'run'}_{uuid.uuid4().hex[:12]}")
+        writer = table_writer(rows).partitionBy("content", self.column)
+        batch = self.folder.write(writer.save, f"{label or 'run'}_{uuid.uuid4().hex[:12]}")
         self._publish(batch.number)
 
     def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:

@@ -42,6 +42,15 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with the session's codec, or Zstandard if it names none.
+
+    Stored rows are largely ids and hashes in hex, which Spark's default, Snappy, hardly shortens.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.format("parquet").option("compression", codec)
+
+
 class Batch(NamedTuple):
     number: int
     label: str
@@ -207,7 +216,7 @@ class Table:
         return rows.selectExpr(*self.schema.names).to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._shaped(rows).write.format("parquet")
+        return table_writer(self._shaped(rows))
 
     def _save(self, rows: DataFrame, path: str) -> None:
         self._writer(rows).save(path)
@@ -314,8 +323,8 @@ class LayeredTables:
         tables = (self.tables | self._companions).values()
         fields = {field.name: field for table in tables for field in table.schema}
         layered = StructType([*fields.values()]).add("layer", "string")
-        writer = rows.selectExpr(*layered.names).to(layered).write.partitionBy("layer")
-        if batch := self.folder.write(writer.parquet, label):
+        writer = table_writer(rows.selectExpr(*layered.names).to(layered)).partitionBy("layer")
+        if batch := self.folder.write(writer.save, label):
             for table in tables:
                 table.attach(batch)
 

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from quayside.datasets import ORDER_ITEMS, ORDERS, USERS
+from quayside.datasets import ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, USERS
 from quayside.operators.normalize import normalize
 from quayside.plans import upserts, warehouse
 from quayside.plans.staging import stage_feed
@@ -55,6 +55,33 @@ def test_stored_rows_are_not_shuffled(spark, like_a_cluster, database, job, expe
     assert "Exchange" not in plan_of(touched)
 
 
+def test_a_refresh_does_not_shuffle_the_complete_rows_of_a_month(spark, like_a_cluster, database):
+    complete = [(1, "o1", str(number), "p1", "s1") for number in range(1000)]
+    feeds = {
+        ORDER_ITEMS: [
+            *complete,
+            (1, "o2", "1", "p1", "late"),
+            (1, "o2", "2", "p1", "unknown"),
+            (2, "o2", "3", "p1", "s1"),
+        ],
+        ORDERS: [(1, order, "u1", "new", "2024-01-05") for order in ("o1", "o2")],
+        USERS: [(1, "u1", "01", "Town", "North")],
+        SELLERS: [(1, "s1", "02", "Port", "South"), (2, "late", "03", "Bay", "West")],
+        PRODUCTS: [(1, "p1", "tools")],
+    }
+    tables = {each: normalize(feed(spark, each, rows), each) for each, rows in feeds.items()}
+    first_load = {each: rows.where("month(load_ts) = 3") for each, rows in tables.items()}
+    warehouse.write_fact(database, first_load)
+    with work_done(spark) as work:
+        warehouse.refresh_fact(database, tables)
+    assert work["shuffled"] < 100
+    assert_rows(
+        warehouse.open_fact(database).read().select("order_id", "order_item_id", "seller_state"),
+        [("o1", number, "South") for number in range(1000)]
+        + [("o2", 1, "West"), ("o2", 2, None), ("o2", 3, "South")],
+    )
+
+
 def test_a_refresh_leaves_the_files_of_other_months_alone(spark, like_a_cluster, database):
     feeds = dict.fromkeys(warehouse.FACT_SOURCES, []) | {
         ORDER_ITEMS: [(1, "january", "1"), (1, "late", "1"), (2, "february", "1")],
