@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import group_bounds, is_repeated, mix, sliding_argmin, starts_group
@@ -55,7 +55,9 @@ class _Runs(NamedTuple):
         return _Runs(*(column[chosen] for column in self))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 2**15) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 2**15, min_words: int | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``text``, the row as ``document``, and ``spans``.
 
     The spans are the maximal runs of UTF-8 bytes covered by strings of ``min_bytes`` bytes that
@@ -63,19 +65,20 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 2**15
     row is another occurrence. Null, empty and shorter texts have no spans; a null or repeated
     ``doc_id`` makes no difference. A bucket holds about ``bucket_runs`` runs, each of less than
     twice ``min_bytes``; the result does not depend on it.
+
+    A repeat can have many words and still fewer bytes than that. With ``min_words``, a second
+    search adds ``passages``: the spans that ``remove_repeated_passages`` would cut.
     """
     if min_bytes < 1 or bucket_runs < 64:
         raise ValueError("min_bytes must be positive, and bucket_runs at least 64")
-    rows = keyed(docs)
-    lead = min(_LONGEST_FIRST_LEAD, 2 ** max(0, min_bytes.bit_length() - 3))
-    texts = rows.select(*ROW_KEY, "text").where(F.octet_length("text") >= min_bytes)
-    passes = [_numbered(_shared_runs(texts, min_bytes, lead))]
-    while run_count := (runs := passes[-1].where("offset IS NOT NULL")).count():
-        narrower = min_bytes - (min_bytes - lead) // _NARROWING
-        buckets = -(-run_count // bucket_runs)
-        passes.append(_numbered(_sort_buckets(runs, buckets, min_bytes, lead, narrower)))
-        lead = narrower
-    return with_spans(rows, union_all(passes).where("offset IS NULL")).drop(*ROW_KEY)
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
+    marked = rows = keyed(docs)
+    if min_words:
+        repeated = _repeated_intervals(rows, _shortest_passage(min_words, min_bytes), bucket_runs)
+        passages = _long_spans(min_words, min_bytes)
+        marked = with_spans(rows, repeated).withColumn("passages", passages).drop("spans")
+    return with_spans(marked, _repeated_intervals(rows, min_bytes, bucket_runs)).drop(*ROW_KEY)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -96,15 +99,37 @@ def remove_repeated_passages(
     not fill it. Odd rows fare as in ``find_repeats``.
     """
     if window_bytes is None:
-        window_bytes = min(2 * min_words - 1, min_bytes)
+        window_bytes = _shortest_passage(min_words, min_bytes)
     if window_bytes > min_bytes:
         raise ValueError("window_bytes must not exceed min_bytes")
+    marked = find_repeats(docs, window_bytes)
+    return cut_documents(marked.withColumn("spans", _long_spans(min_words, min_bytes)))
+
+
+def _shortest_passage(min_words: int, min_bytes: int) -> int:
+    return min(2 * min_words - 1, min_bytes)
+
+
+def _long_spans(min_words: int, min_bytes: int) -> Column:
+    """Those ``spans`` of ``text`` that have ``min_words`` words or ``min_bytes`` bytes."""
     passage = "make_valid_utf8(string(substring(bytes, span.start + 1, span.end - span.start)))"
     is_long = rf"""span.end - span.start >= {min_bytes}
                    OR regexp_count({passage}, r'\S+') >= {min_words}"""
     # The outer lambda turns a text into bytes once, and not once per span.
-    long_spans = f"transform(array(binary(text)), bytes -> filter(spans, span -> {is_long}))[0]"
-    return cut_documents(find_repeats(docs, window_bytes).withColumn("spans", F.expr(long_spans)))
+    return F.expr(f"transform(array(binary(text)), bytes -> filter(spans, span -> {is_long}))[0]")
+
+
+def _repeated_intervals(rows: DataFrame, min_bytes: int, bucket_runs: int) -> DataFrame:
+    """Intervals of keyed rows that together cover their repeated strings of ``min_bytes``."""
+    lead = min(_LONGEST_FIRST_LEAD, 2 ** max(0, min_bytes.bit_length() - 3))
+    texts = rows.select(*ROW_KEY, "text").where(F.octet_length("text") >= min_bytes)
+    passes = [_numbered(_shared_runs(texts, min_bytes, lead))]
+    while run_count := (runs := passes[-1].where("offset IS NOT NULL")).count():
+        narrower = min_bytes - (min_bytes - lead) // _NARROWING
+        buckets = -(-run_count // bucket_runs)
+        passes.append(_numbered(_sort_buckets(runs, buckets, min_bytes, lead, narrower)))
+        lead = narrower
+    return union_all(passes).where("offset IS NULL")
 
 
 def _numbered(work: DataFrame) -> DataFrame:

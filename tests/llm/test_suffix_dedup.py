@@ -89,15 +89,30 @@ def test_removal_keeps_the_columns_and_leaves_valid_text(spark):
 def test_the_query_matches_brute_force(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").collect()
     expected, repeats = [], _spans_by_brute_force([doc.text for doc in docs], 400)
-    for doc, spans in zip(docs, repeats, strict=True):
+    short_repeats = _spans_by_brute_force([doc.text for doc in docs], 101)
+    for doc, spans, short_spans in zip(docs, repeats, short_repeats, strict=True):
         kept = bytearray(text := doc.text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc.doc_id, len(text), len(text) - len(kept), len(spans), digest))
+        runs = (text[start:end] for start, end in short_spans)
+        passages = [len(run) for run in runs if len(run) >= 400 or len(run.split()) > 50]
+        removal = (doc.doc_id, len(text), len(text) - len(kept), len(spans), digest)
+        expected.append((*removal, sum(passages), len(passages)))
     assert_rows(repeated_bytes(spark, sample_dir), expected)
 
 
+def test_the_query_reports_passages_that_are_too_short_to_remove(spark, tmp_path):
+    long, short = (" ".join(f"{mark}{n:02}" for n in range(mark)) for mark in (51, 50))
+    rows = [(1, f"a{long}b"), (2, f"c{long}d"), (3, f"e{short}f"), (4, f"g{short}h"), (5, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = repeated_bytes(spark, str(tmp_path))
+    assert_rows(
+        counts.select("doc_id", "n_removed", "n_passage_bytes", "n_passages"),
+        [(1, 0, len(long), 1), (2, 0, len(long), 1), (3, 0, 0, 0), (4, 0, 0, 0), (5, 0, 0, 0)],
+    )
+
+
 def test_passages_go_if_they_are_long_in_words_or_in_bytes(spark):
     words = [f"é{number:02}" for number in range(51)]
     repeats = {
